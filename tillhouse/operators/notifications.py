@@ -25,7 +25,9 @@ def announced_objects(body: Column | str) -> Column:
     enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"whole":true}'))
     parsed = F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
     elements = F.get(F.transform(parsed, _records_of_sound_body), 0)
-    records = F.transform(elements, lambda text: F.from_json(text, _ELEMENT, _STRICT_JSON)["s3"])
+    # Read as text, a string with JSON in it looks like an object. It can't be without an escape.
+    typed = F.when(F.contains(body, F.lit("\\")), F.from_json(body, "Records array<variant>"))
+    records = F.zip_with(elements, F.coalesce(typed["Records"], F.array()), _parse_element)
     objects = F.transform(
         records,
         lambda record, index: F.struct(
@@ -46,6 +48,11 @@ def _records_of_sound_body(envelope: Column) -> Column:
     return F.when(sound, F.get(bodies, 0)["Records"])
 
 
+def _parse_element(text: Column, typed: Column) -> Column:
+    is_string = F.schema_of_variant(typed).eqNullSafe("STRING")
+    return F.when(~is_string, F.from_json(text, _ELEMENT, _STRICT_JSON)["s3"])
+
+
 def explode_events(notifications: DataFrame) -> DataFrame:
     """One event per usable record of every row, repeated rows included. Works on streams too."""
     objects = notifications.select(

@@ -30,9 +30,11 @@ def identified(records: DataFrame) -> DataFrame:
 
 
 def sale_id_sketches(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its number of `rows` and a HyperLogLog `sketch` of their sale ids."""
-    sketch = F.hll_sketch_agg(F.xxhash64("venda_id_origem"), _HLL_PRECISION)
-    return sales.groupBy(*by).agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    """Per group: the number of `rows` that have a sale id, and a HyperLogLog `sketch` of the ids."""
+    sale_id = F.col("venda_id_origem")
+    # A sketch passes over the empty text, but not over its hash.
+    sketch = F.hll_sketch_agg(F.when(sale_id.isNotNull(), F.xxhash64(sale_id)), _HLL_PRECISION)
+    return sales.groupBy(*by).agg(F.count(sale_id).alias("rows"), sketch.alias("sketch"))
 
 
 def distinct_sale_estimates(sketches: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import strip
 from tillhouse.operators import sketches
 from tillhouse.schemas import SALE_KEY, Table
 from tillhouse.session import default_settings
@@ -21,7 +22,7 @@ _ROOM_FOR_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold
 def add_sale_id_sketches(store: TableStore, sales: DataFrame, records: DataFrame) -> None:
     """Add sketches of stored sales and of waiting raw records. Each call adds to the earlier."""
     stored = sales.select(*SALE_KEY, F.lit(True).alias("stored"))
-    waiting = sketches.identified(records).select(*SALE_KEY, F.lit(False).alias("stored"))
+    waiting = records.select("origem", F.nullif(strip("venda_id_origem"), F.lit("")), F.lit(False))
     rows = sketches.sale_id_sketches(stored.union(waiting), ["origem", "stored"])
     with default_settings(store.spark, _ROOM_FOR_SKETCHES):
         store.commit(append=[store.write(SALE_ID_SKETCHES, rows)])

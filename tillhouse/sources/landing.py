@@ -72,8 +72,8 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
     version = F.concat_ws(
         "~", F.lit("upload"), F.unix_micros("put_at"), "delivery_id", F.url_encode("bucket_name")
     )
-    # An empty name, or one that ends in a dot, is closed with a tilde, which encoding never leaves.
-    name = F.regexp_replace(F.url_encode("object_key"), r"(?<![^.])\z", "~")
+    # A tilde, which encoding never leaves, closes names that would be empty, `..` or in transit.
+    name = F.regexp_replace(F.url_encode("object_key"), r"(?<![^._])\z", "~")
     path = F.concat_ws("/", utc_date("put_at"), version, F.regexp_replace(name, _LONG_NAME, "$1/"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
