@@ -98,9 +98,9 @@ def test_absurd_exponents_are_judged_without_being_expanded(spark, catalog):
     assert found == [("price_overflow",)] * 2 + [("price_zero",)] * 2
 
 
-@pytest.mark.parametrize("records_per_task", [100, 3, 0], ids=["whole", "mixed", "spread"])
-def test_repeats_and_blocked_files(spark, catalog, monkeypatch, records_per_task):
-    monkeypatch.setattr(validation, "MAX_RECORDS_PER_TASK", records_per_task)
+@pytest.mark.parametrize("whole_file_limit", [100, 3, 0], ids=["whole", "mixed", "spread"])
+def test_repeats_and_blocked_files(spark, catalog, monkeypatch, whole_file_limit):
+    monkeypatch.setattr(validation, "MAX_WHOLE_FILE_RECORDS", whole_file_limit)
     records = [
         record("f1", 2, "a", quantidade="0"),
         record("f1", 3, "a"),

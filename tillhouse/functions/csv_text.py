@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import or_empty
 
-# All repetitions are possessive, so matching takes linear time and no stack on any input.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+# Repeated groups are possessive, so matching takes linear time and no stack on any input.
+_INSIDE_QUOTES = '(?:[^"]+|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"?'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++|\A'
-_FIELD_AFTER_COMMA = f",((?:{_QUOTED})?[^,]*+)"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++|\A'
+_FIELD_AFTER_COMMA = f",((?:{_QUOTED})?[^,]*)"
 
 
 def split_records(text: Column) -> Column:

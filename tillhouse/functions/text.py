@@ -16,8 +16,14 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """The text without surrounding white space; an absent value becomes the empty text."""
-    return F.btrim(or_empty(text), F.lit(WHITESPACE))
+    """The text without surrounding white space; an absent value becomes the empty text.
+
+    Trimming a set of characters is slow, so text with printable ASCII at both ends skips it.
+    """
+    text = or_empty(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def without(text: Column | str, part: str) -> Column:

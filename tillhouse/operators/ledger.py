@@ -31,19 +31,25 @@ def plan_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give each distinct content its `action` and `file_id`.
 
     Content with any completed ledger row is skipped, and other known content is resumed. Both go
-    by the id of their earliest ledger row.
+    by the id of their earliest ledger row. If a load wrote that row, its `bronze_uri` is taken
+    over; the address in an adopted row points outside the archive.
     """
-    rows = ledger.select("sha256", "received_at", "file_id", "status")
+    own_row = F.col("file_id") == objects.file_id("sha256")
+    address = F.when(~is_completed() & own_row, F.col("bronze_uri")).alias("address")
+    rows = ledger.select("sha256", "received_at", "file_id", "status", address)
     known = first_per_key(
         rows, ["sha256"], ["received_at", "file_id"], completed=F.max(is_completed())
-    ).select("sha256", "file_id", "completed")
-    action = (
-        F.when(F.isnull("file_id"), Action.NEW)
-        .when(F.col("completed"), Action.SKIP)
-        .otherwise(Action.RESUME)
-    )
-    decided = {"action": action, "file_id": F.coalesce("file_id", objects.file_id("sha256"))}
-    return files.join(known, "sha256", "left").withColumns(decided).drop("completed")
+    ).select("sha256", "file_id", "address", "completed")
+    decided = {
+        "action": (
+            F.when(F.isnull("file_id"), Action.NEW)
+            .when(F.col("completed"), Action.SKIP)
+            .otherwise(Action.RESUME)
+        ),
+        "file_id": F.coalesce("file_id", objects.file_id("sha256")),
+        "bronze_uri": F.coalesce("bronze_uri", "address"),
+    }
+    return files.join(known, "sha256", "left").withColumns(decided).drop("completed", "address")
 
 
 def new_ledger_rows(planned: DataFrame, run_id: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading sales files, held as bytes in a `content` column, into numbered raw records."""
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,30 +26,38 @@ def parse_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def number_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per data record, still as text, with the `positions` of the fields in its header."""
-    content = F.col("content")
-    lines = files.where(is_text(content)).select(
-        *keep, split_records(content.cast("string")).alias("lines")
-    )
-    reversed_header = F.reverse(split_fields(F.get("lines", 0)))
-    # A name that is missing gets position -1, at which no record has a field.
-    from_end = [F.array_position("header", field) for field in SALE_FIELDS]
-    positions = [F.when(at > 0, F.size("header") - at).otherwise(-1).cast("int") for at in from_end]
-    data_lines = F.slice("lines", 2, F.size("lines"))
+    readable = files.where(is_text(F.col("content")))
+    data_lines = F.posexplode(F.slice("lines", 2, F.size("lines")))
     return (
-        lines.withColumn("header", reversed_header)
-        .withColumn("positions", F.array(*positions))
-        .select(*keep, "positions", F.posexplode(data_lines).alias("linha_origem", "line"))
+        reduce(DataFrame.withColumns, _header_steps(), readable)
+        .select(*keep, "positions", data_lines.alias("linha_origem", "line"))
         .withColumn("linha_origem", F.col("linha_origem") + FIRST_RECORD_NUMBER)
     )
 
 
 def pick_fields(lines: DataFrame) -> DataFrame:
     """Turn the rows of `number_lines` into the seven raw fields."""
-    fields = {
-        field: F.get("cells", F.get("positions", index)) for index, field in enumerate(SALE_FIELDS)
-    }
-    cells = lines.withColumn("cells", split_fields(F.col("line")))
-    return cells.withColumns(fields).drop("line", "cells", "positions")
+    return reduce(DataFrame.withColumns, _field_steps(), lines).drop("line", "cells", "positions")
+
+
+@cache
+def _header_steps() -> list[dict[str, Column]]:
+    # A name that is missing gets position -1, at which no record has a field.
+    from_end = [F.array_position("reversed_header", field) for field in SALE_FIELDS]
+    positions = [F.when(at > 0, F.size("reversed_header") - at).otherwise(-1) for at in from_end]
+    return [
+        {"lines": split_records(F.col("content").cast("string"))},
+        {"reversed_header": F.reverse(split_fields(F.get("lines", 0)))},
+        {"positions": F.array(*positions).cast("array<int>")},
+    ]
+
+
+@cache
+def _field_steps() -> list[dict[str, Column]]:
+    return [
+        {"cells": split_fields(F.col("line"))},
+        {name: F.get("cells", F.get("positions", index)) for index, name in enumerate(SALE_FIELDS)},
+    ]
 
 
 def raw_payload() -> Column:

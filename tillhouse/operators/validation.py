@@ -1,7 +1,7 @@
 """Judging raw records: the field and catalog rules, Silver's limits, and repeats within a file."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,18 +10,21 @@ from tillhouse.functions import fields, money
 from tillhouse.functions.text import strip
 from tillhouse.operators.keyed import count_by
 from tillhouse.operators.records import raw_payload
-from tillhouse.schemas import SALE_FIELDS, SALE_KEY, Reason
+from tillhouse.schemas import RECORD_KEY, SALE_FIELDS, SALE_KEY, Reason
+from tillhouse.session import task_count
 from tillhouse.sources.scratch import Scratch
 
 # The rules that a record is judged by on its own, in the order in which they are reported.
 RULES = (Reason.SALE_ID, Reason.DATE, Reason.QUANTITY, Reason.PRICE, Reason.PRODUCT)
 # A file with more records than this is never handed to a single task.
-MAX_RECORDS_PER_TASK = 100_000
+MAX_WHOLE_FILE_RECORDS = 100_000
+_MIN_TASK_RECORDS = 5_000
+_MAX_TASK_RECORDS = 2_000_000
 
 
 def clean_fields(records: DataFrame) -> DataFrame:
     """Strip the seven fields; an absent one becomes empty. Case and accents are kept."""
-    return records.withColumns({field: strip(field) for field in SALE_FIELDS})
+    return records.withColumns(_stripped_fields())
 
 
 def flag_broken_rules(records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -31,15 +34,8 @@ def flag_broken_rules(records: DataFrame, catalog: DataFrame) -> DataFrame:
     its size allows.
     """
     listed = catalog.select("produto", "categoria", F.lit(True).alias("listed"))
-    dated = clean_fields(records).withColumn("data_venda", fields.parse_date(F.col("data_venda")))
-    broken = {
-        Reason.SALE_ID: F.col("venda_id_origem") == "",
-        Reason.DATE: F.isnull("data_venda"),
-        Reason.QUANTITY: ~fields.is_quantity(F.col("quantidade")),
-        Reason.PRICE: ~fields.is_price(F.col("valor_unitario")),
-        Reason.PRODUCT: F.isnull("listed"),
-    }
-    return dated.join(listed, ["produto", "categoria"], "left").withColumns(broken).drop("listed")
+    looked_up = clean_fields(records).join(listed, ["produto", "categoria"], "left")
+    return reduce(DataFrame.withColumns, _rule_steps(), looked_up).drop("listed")
 
 
 def first_broken_rule() -> Column:
@@ -53,21 +49,43 @@ def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     The fields come back cleaned and typed. Invalid records get `motivo` and `detalhe`, valid ones
     that Silver can't hold get `violation`, and all get their `payload_raw`.
     """
-    as_written = {
+    flagged = flag_broken_rules(records.withColumns(_as_written()), catalog)
+    checked = reduce(DataFrame.withColumns, _verdict_steps(), flagged)
+    return checked.drop(*RULES, "raw_date", "raw_quantity", "raw_price", "digits")
+
+
+# These expressions take a while to build and a stream needs them for every batch, so they are kept.
+@cache
+def _as_written() -> dict[str, Column]:
+    return {
         "payload_raw": raw_payload(),
         "raw_date": F.col("data_venda"),
         "raw_quantity": F.col("quantidade"),
         "raw_price": F.col("valor_unitario"),
     }
-    checked = flag_broken_rules(records.withColumns(as_written), catalog)
-    for columns in _verdict_steps():
-        checked = checked.withColumns(columns)
-    return checked.drop(*RULES, "raw_date", "raw_quantity", "raw_price", "digits")
+
+
+@cache
+def _stripped_fields() -> dict[str, Column]:
+    return {field: strip(field) for field in SALE_FIELDS}
+
+
+@cache
+def _rule_steps() -> list[dict[str, Column]]:
+    return [
+        {"data_venda": fields.parse_date(F.col("data_venda"))},
+        {
+            Reason.SALE_ID: F.col("venda_id_origem") == "",
+            Reason.DATE: F.isnull("data_venda"),
+            Reason.QUANTITY: ~fields.is_quantity(F.col("quantidade")),
+            Reason.PRICE: ~fields.is_price(F.col("valor_unitario")),
+            Reason.PRODUCT: F.isnull("listed"),
+        },
+    ]
 
 
 @cache
 def _verdict_steps() -> list[dict[str, Column]]:
-    """Projections that each use the one before. Built once, as a stream needs them every batch."""
     reason, digits = F.col("motivo"), F.col("digits")
     quantity, price, total = F.col("quantidade"), F.col("valor_unitario"), F.col("valor_total")
     detail = (
@@ -108,14 +126,15 @@ def classify(records: DataFrame, catalog: DataFrame) -> DataFrame:
     oversized ones are spread over the cluster.
     """
     sizes = count_by(records, ["file_id"], "size")
-    oversized = sizes.where(F.col("size") > MAX_RECORDS_PER_TASK).select("file_id")
-    if oversized.isEmpty():
-        return classify_whole_files(records.repartition("file_id"), catalog, ["file_id"])
+    total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
+    tasks = task_count(records.sparkSession, total, _MIN_TASK_RECORDS, _MAX_TASK_RECORDS)
+    if largest <= MAX_WHOLE_FILE_RECORDS:
+        return classify_whole_files(records.repartition(tasks, "file_id"), catalog, ["file_id"])
 
     scratch = Scratch(records.sparkSession)
-    oversized = scratch.stage(oversized)
-    ordinary = records.repartition("file_id").join(oversized, "file_id", "left_anti")
-    large = records.join(oversized, "file_id", "left_semi").repartition("file_id", "linha_origem")
+    oversized = scratch.stage(sizes.where(F.col("size") > MAX_WHOLE_FILE_RECORDS).drop("size"))
+    ordinary = records.join(oversized, "file_id", "left_anti").repartition(tasks, "file_id")
+    large = records.join(oversized, "file_id", "left_semi").repartition(tasks, *RECORD_KEY)
     return classify_whole_files(ordinary, catalog, ["file_id"]).unionByName(
         classify_spread_files(large, catalog, scratch)
     )

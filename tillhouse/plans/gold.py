@@ -1,5 +1,7 @@
 """Publishing Gold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Part, TableStore
 
 MERGED_PRODUCTS = Table(GOLD_PRODUCTS.name, {**GOLD_PRODUCTS.columns, "merge_action": "string"})
 _COVERED_PARTS = "silver_parts_in_gold"
@@ -24,31 +26,37 @@ _COVERED_PARTS = "silver_parts_in_gold"
 
 def refresh_gold(lake: Lake, run: Run | None = None) -> None:
     """Recompute the four Gold tables from all of Silver and publish them together."""
-    _publish(lake, gold.base_totals(lake.read(SALES)), run or Run())
+    lake.commit(replace=write_gold(lake, lake.parts(SALES), run or Run(), from_scratch=True))
 
 
 def catch_up_gold(lake: Lake, run: Run | None = None) -> None:
-    """Bring Gold up to date with the least reading; the figures equal those of `refresh_gold`.
+    """Bring Gold up to date with the least reading; the figures equal those of `refresh_gold`."""
+    if parts := write_gold(lake, lake.parts(SALES), run or Run()):
+        lake.commit(replace=parts)
+
 
-    Gold remembers which parts of Silver it covers. While Silver has only grown, the new parts are
-    added to the published sums, so a load's cost doesn't grow with the lake's history.
+def write_gold(
+    lake: Lake, silver: Sequence[Part], run: Run, from_scratch: bool = False
+) -> list[Part]:
+    """Write the Gold tables for these parts of Silver, uncommitted; nothing if Gold is current.
+
+    Gold remembers which parts it covers. While Silver has only grown, the new parts are added to
+    the published sums, so the cost doesn't grow with the lake's history.
     """
-    parts = lake.parts(SALES)
-    covered = set(lake.marks.get(_COVERED_PARTS, ()))
-    if not covered or not covered <= {part.folder for part in parts}:
-        refresh_gold(lake, run)
-    elif added := [part for part in parts if part.folder not in covered]:
+    folders, covered = [part.folder for part in silver], lake.marks.get(_COVERED_PARTS)
+    if from_scratch or covered is None or not set(covered) <= set(folders):
+        totals = gold.base_totals(lake.read(SALES, silver))
+    elif added := [part for part in silver if part.folder not in covered]:
         published = gold.published_totals(lake.read(GOLD_BRANCHES), lake.read(GOLD_PRODUCTS))
         totals = gold.base_totals(lake.read(SALES, added)).unionByName(published)
-        _publish(lake, totals, run or Run())
-
+    else:
+        return []
 
-def _publish(lake: Lake, totals: DataFrame, run: Run) -> None:
     stamp = {"id": F.lit(1), "atualizado_em": F.lit(run.started_at)}
     with Scratch(lake.spark) as scratch:
         marts = gold.marts(scratch.stage(totals))
         parts = lake.write_all({table: rows.withColumns(stamp) for table, rows in marts.items()})
-    lake.commit(replace=parts, marks={_COVERED_PARTS: [part.folder for part in lake.parts(SALES)]})
+    return [Part(part.table, part.folder, {_COVERED_PARTS: folders}) for part in parts]
 
 
 def read_gold(lake: Lake) -> DataFrame:

@@ -151,6 +151,7 @@ def archive_uploads(
         work = deliveries.of_uploads(uploads, run.started_at, scratch)
         archived = narrowed(archive.read(), work.attempts, ["sha256"], work.size)
         missing = absent_from(ledger.distinct_files(work.attempts), archived, ["sha256"])
+        missing, measured = scratch.stage_measured(missing, bytes=F.sum("size_bytes"))
         address = bronze_uri(processing_date, "origem", "sha256", "original_name")
         files = work.contents.join(missing.withColumn("bronze_uri", address), work.content_key)
-        archive.append(files, processing_date)
+        archive.append(files, processing_date, measured["bytes"])

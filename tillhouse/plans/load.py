@@ -1,14 +1,12 @@
 """One load of many files: register, archive, validate, store, publish.
 
-The result is that of loading the files one by one in their order of arrival. A load commits three
-times, and can be run again from the start after a stop anywhere:
+The result is that of loading the files one by one in their order of arrival. A load commits twice,
+and can be run again from the start after a stop anywhere:
 
 1. new contents enter the ledger as 'processando';
-2. sales, rejects, counters and outcomes become visible together;
-3. Gold catches up with Silver.
+2. sales, rejects, counters, outcomes and Gold become visible together.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from enum import Enum, auto
 from typing import Any
@@ -23,10 +21,10 @@ from tillhouse.operators.deliveries import Deliveries
 from tillhouse.operators.keyed import narrowed
 from tillhouse.operators.ledger import Action
 from tillhouse.operators.silver import new_sales
-from tillhouse.plans.gold import catch_up_gold
+from tillhouse.plans.gold import write_gold
 from tillhouse.plans.run import Run
 from tillhouse.schemas import ARRIVAL, COUNTERS, LEDGER, OUTCOMES, REJECTS, SALES, Outcome
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, task_count
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part
@@ -71,22 +69,22 @@ class Load:
         The parts `along_with` and the `marks` are committed together with the load's rows.
         """
         lake = self._lake
-        self._register()
         if until is Step.REGISTERED:
+            self._register()
             return lake.read(OUTCOMES, [])
 
-        _, (rows, results) = concurrently(lake.spark, self._archive, self._write_rows)
+        _, (rows, results) = concurrently(lake.spark, self._register_and_archive, self._write_rows)
         if until is Step.ROWS_WRITTEN:
             return lake.read(OUTCOMES, [])
 
-        ledger_update, outcomes = concurrently(
+        silver = [*lake.parts(SALES), *(part for part in rows if part.table is SALES)]
+        ledger_update, outcomes, marts = concurrently(
             lake.spark,
             lambda: self._write_ledger_update(results),
             lambda: lake.write(OUTCOMES, self._outcomes(results)),
+            lambda: write_gold(lake, silver, self._run) if until is Step.GOLD_REFRESHED else [],
         )
-        lake.commit(append=[*rows, *ledger_update, outcomes, *along_with], marks=marks)
-        if until is Step.GOLD_REFRESHED:
-            catch_up_gold(lake, self._run)
+        lake.commit([*rows, *ledger_update, outcomes, *along_with], replace=marts, marks=marks)
         return lake.read(OUTCOMES, [outcomes])
 
     def _plan(self) -> tuple[DataFrame, dict[str, int]]:
@@ -98,15 +96,15 @@ class Load:
         files, workload = self._scratch.stage_measured(
             ledger.plan_files(ledger.distinct_files(attempts), known),
             new=F.count_if(action == Action.NEW),
-            resumed=F.count_if(action == Action.RESUME),
+            unlocated=F.count_if((action == Action.RESUME) & F.isnull("bronze_uri")),
             pending=F.count(size),
             unarchived=F.count_if(size.isNotNull() & F.isnull("bronze_uri")),
             bytes=or_zero(F.sum(size)),
             oversized_bytes=or_zero(F.sum(F.when(size > MAX_WHOLE_FILE_BYTES, size))),
         )
         # Files are archived after they are registered, so only a resumed one can be there already.
-        if workload["resumed"] and self._lake.archive.folder.exists():
-            files = self._with_archive_addresses(files, workload["resumed"])
+        if workload["unlocated"] and self._lake.archive.folder.exists():
+            files = self._with_archive_addresses(files, workload["unlocated"])
         address = bronze_uri(self._run.processing_date, "origem", "sha256", "original_name")
         located = {
             "archived": F.isnotnull("bronze_uri"),
@@ -115,7 +113,7 @@ class Load:
         return files.withColumns(located), workload
 
     def _with_archive_addresses(self, files: DataFrame, resumed_files: int) -> DataFrame:
-        resumed = files.where(F.col("action") == Action.RESUME)
+        resumed = files.where((F.col("action") == Action.RESUME) & F.isnull("bronze_uri"))
         archived = narrowed(self._lake.archive.read(), resumed, ["sha256"], resumed_files)
         addresses = archived.groupBy("sha256").agg(F.min("bronze_uri").alias("address"))
         located = files.join(addresses, "sha256", "left")
@@ -131,11 +129,12 @@ class Load:
             rows = ledger.new_ledger_rows(planned, self._run.id)
             self._lake.commit(append=[self._lake.write(LEDGER, rows)])
 
-    def _archive(self) -> None:
+    def _register_and_archive(self) -> None:
+        self._register()
         if self._workload["unarchived"]:
             missing = self._pending().where(~F.col("archived"))
             files = self._deliveries.contents.join(missing, self._deliveries.content_key)
-            self._lake.archive.append(files, self._run.processing_date)
+            self._lake.archive.append(files, self._run.processing_date, self._workload["bytes"])
 
     def _write_rows(self) -> tuple[list[Part], DataFrame]:
         """Write the new sales and rejects. Returns them, uncommitted, and each file's results."""
@@ -195,8 +194,7 @@ class Load:
         return classified.drop("violation", "file_records", *(set(key) - set(ARRIVAL)))
 
     def _tasks_for(self, size: int) -> int:
-        cores = self._lake.spark.sparkContext.defaultParallelism
-        return max(math.ceil(size / _MAX_TASK_BYTES), min(cores, size // _MIN_TASK_BYTES), 1)
+        return task_count(self._lake.spark, size, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
 
     def _write_ledger_update(self, results: DataFrame) -> list[Part]:
         if not self._workload["pending"]:

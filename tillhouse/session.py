@@ -1,5 +1,6 @@
 """Building a Spark session and running work on it."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,6 +45,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """Into how many tasks to cut work: `most` each at most, and all cores if each gets `least`.
+
+    Adaptive execution sizes tasks by shuffled bytes, which understates work such as parsing.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(work / most), min(cores, work // least), 1)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

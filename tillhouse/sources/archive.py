@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import ARCHIVE
+from tillhouse.session import default_settings
 from tillhouse.sources.filesystem import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALL_BATCH_BYTES = 64 * 1024 * 1024
 _FOLDER_COLUMNS = "ingest_date date, origin string"
 _USABLE_FOLDER_NAME = r"^[A-Za-z0-9.-]{1,64}\z"
 # An origin never holds an underscore, so this folder name can't belong to one.
@@ -30,18 +33,26 @@ class Archive:
         schema = f"{ARCHIVE.ddl}, {_FOLDER_COLUMNS}"
         if not self.folder.exists():
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.folder.uri)
+        # By default Spark lists every folder in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).parquet(self.folder.uri)
 
-    def append(self, files: DataFrame, processing_date: date) -> None:
-        """Add files that the archive doesn't hold yet.
+    def append(self, files: DataFrame, processing_date: date, max_bytes: int | None = None) -> None:
+        """Add files that the archive doesn't hold yet, of at most `max_bytes` in all if known.
 
-        Rebalancing gathers each origin into few large Parquet files and splits a hot one over
-        many tasks. Origins that make no usable folder name share one; the row keeps the real one.
+        Rebalancing gathers each origin into few large Parquet files and splits a hot one over many
+        tasks. A small batch spends its time opening files instead, so it uses every core. Origins
+        that make no usable folder name share one; the row keeps the real one.
         """
         sender = F.col("origem")
         folders = {
             "ingest_date": F.lit(processing_date),
             "origin": F.when(sender.rlike(_USABLE_FOLDER_NAME), sender).otherwise(_OTHER_ORIGINS),
         }
-        rows = ARCHIVE.conform(files).withColumns(folders).hint("rebalance", "origin")
+        rows = ARCHIVE.conform(files).withColumns(folders)
+        if max_bytes is not None and max_bytes <= _SMALL_BATCH_BYTES:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "origin")
+        else:
+            rows = rows.hint("rebalance", "origin")
         rows.write.mode("append").partitionBy(*folders).parquet(self.folder.uri)

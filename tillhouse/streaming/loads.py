@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators import deliveries
 from tillhouse.operators.keyed import absent_from
 from tillhouse.operators.notifications import arrival_events
-from tillhouse.plans.gold import catch_up_gold
-from tillhouse.plans.load import Load, Step
+from tillhouse.plans.load import Load
 from tillhouse.plans.run import Run
 from tillhouse.schemas import EVENTS, OBJECT_ADDRESS
 from tillhouse.sources import landing
@@ -30,11 +29,11 @@ def start_upload_loads(
     trigger: Trigger = CONTINUOUSLY,
     after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Load a stream of uploads. `after_batch` is called once a batch is in Gold."""
+    """Load a stream of uploads. `after_batch` is called once a batch is committed."""
 
     def load(batch: Batch, run: Run, scratch: Scratch) -> None:
         work = deliveries.of_uploads(batch.rows, run.started_at, scratch)
-        Load(lake, work, catalog, run, scratch).execute(Step.COMPLETED, marks=batch.marks)
+        Load(lake, work, catalog, run, scratch).execute(marks=batch.marks)
 
     return _start_loads(uploads, lake, "uploads", load, trigger, after_batch)
 
@@ -54,7 +53,7 @@ def start_folder_loads(
 
     def load(batch: Batch, run: Run, scratch: Scratch) -> None:
         work = deliveries.of_files(scratch.stage(batch.rows), run.started_at, scratch)
-        Load(lake, work, catalog, run, scratch).execute(Step.COMPLETED, marks=batch.marks)
+        Load(lake, work, catalog, run, scratch).execute(marks=batch.marks)
 
     files = landing.watch_uploads(lake.spark, folder)
     return _start_loads(files, lake, "landing_folder", load, trigger, after_batch)
@@ -83,7 +82,7 @@ def start_notified_loads(
             "origem",
         )
         work = deliveries.of_requests(requests, read_uploads(), run.started_at, scratch)
-        Load(lake, work, catalog, run, scratch).execute(Step.COMPLETED, [events], batch.marks)
+        Load(lake, work, catalog, run, scratch).execute(along_with=[events], marks=batch.marks)
 
     return _start_loads(notifications, lake, "notifications", load, trigger, after_batch)
 
@@ -110,9 +109,4 @@ def _start_loads(
         with Scratch(lake.spark) as scratch:
             load(batch, Run(), scratch)
 
-    def publish(number: int) -> None:
-        catch_up_gold(lake)
-        if after_batch:
-            after_batch(number)
-
-    return start_stream(stream, lake, name, store_batch, trigger, publish)
+    return start_stream(stream, lake, name, store_batch, trigger, after_batch)
