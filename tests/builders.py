@@ -52,7 +52,9 @@ def upload(delivery_id: int, key: str, content: bytes, second=None, bucket="land
 
 
 def notification(notification_id: int, second: float, *keys: str) -> dict:
-    records = [{"s3": {"bucket": {"name": "landing"}, "object": {"key": quote_plus(k)}}} for k in keys]
+    records = [
+        {"s3": {"bucket": {"name": "landing"}, "object": {"key": quote_plus(k)}}} for k in keys
+    ]
     body = json.dumps({"Records": records})
     return {"notification_id": notification_id, "received_at": at(second), "body": body}
 

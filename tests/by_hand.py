@@ -56,7 +56,9 @@ def amounts(quantity: int, price: Decimal) -> tuple:
         "total_mismatch": total != cents * quantity,
     }
     violation = next((name for name, broken in limits.items() if broken), None)
-    return (violation, None, None) if violation else (None, Decimal(cents) / 100, Decimal(total) / 100)
+    if violation:
+        return violation, None, None
+    return None, Decimal(cents) / 100, Decimal(total) / 100
 
 
 def events_of(body: str | None) -> list[tuple]:

@@ -19,7 +19,9 @@ def ordered(tuples) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, duck, sql: str) -> None:
     expected = duck.sql(sql)
     assert result.columns == expected.columns
-    got, wanted = (Counter(map(_comparable, found)) for found in (result.collect(), expected.fetchall()))
+    got, wanted = (
+        Counter(map(_comparable, found)) for found in (result.collect(), expected.fetchall())
+    )
     assert wanted, "the definition gives no row, so it proves nothing"
     surplus, missing = list(got - wanted), list(wanted - got)
     assert (surplus[:5], missing[:5]) == ([], [])

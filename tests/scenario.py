@@ -14,7 +14,9 @@ UPLOADS_OF_THE_DAY = [
     upload(9, "V_N1_first.csv", FIRST, second=0),
     upload(1, "again/V_S2_copy.csv", FIRST, bucket="other"),
     upload(2, "V_N1_blocked.csv", BLOCKED),
-    upload(3, "V_N1_first.csv", sales_file(line("a", "7"), line("c"), line("d", branch="")), second=4),
+    upload(
+        3, "V_N1_first.csv", sales_file(line("a", "7"), line("c"), line("d", branch="")), second=4
+    ),
     upload(4, "V_N1_tie.csv", sales_file(line("d", "5")), second=4),
     upload(5, "V__nameless.csv", sales_file(line("a", "1", "0.05", product="Regador,Jardim"))),
     upload(6, "empty", b""),

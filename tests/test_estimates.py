@@ -25,7 +25,9 @@ def test_distinct_sales_are_within_three_percent(spark, data_dir, duck):
     estimates = rows(inspection.approx_distinct_sales(spark, data_dir))
     assert {found[0] for found in estimates} == {key[0] for key in [*stored, *incoming.values()]}
     for origin, *figures in estimates:
-        old, new = ([key for key in side if key[0] == origin] for side in (stored, incoming.values()))
+        old, new = (
+            [key for key in side if key[0] == origin] for side in (stored, incoming.values())
+        )
         assert figures[:2] == [len(old), len(new)]
         for estimate, keys in zip(figures[2:], (old, new, old + new)):
             assert abs(estimate - len(set(keys))) <= 0.03 * len(set(keys)) + 1
@@ -33,7 +35,9 @@ def test_distinct_sales_are_within_three_percent(spark, data_dir, duck):
 
 def test_sketches_of_later_loads_merge_with_earlier_ones(spark, store):
     def sales(first, last):
-        return spark.range(first, last).selectExpr("'N1' AS origem", "string(id) AS venda_id_origem")
+        return spark.range(first, last).selectExpr(
+            "'N1' AS origem", "string(id) AS venda_id_origem"
+        )
 
     without_ids = [record("f", 2, None, origem="S2"), record("f", 3, " ", origem="S2")]
     summaries.add_sale_id_sketches(store, sales(0, 300_000), frame(spark, RAW_RECORDS, without_ids))
@@ -47,7 +51,9 @@ def test_the_key_filter_misses_no_stored_key_and_passes_few_others(spark, data_d
     stored, incoming = sale_keys(duck)
     answers = {found[:2]: found[2] for found in rows(inspection.approx_known_keys(spark, data_dir))}
     assert answers.keys() == incoming.keys()
-    passed, refused = ({incoming[place] for place in answers if answers[place] is b} for b in (True, False))
+    passed, refused = (
+        {incoming[place] for place in answers if answers[place] is b} for b in (True, False)
+    )
     assert not refused & (set(stored) | passed)
     assert len(passed - set(stored)) <= 0.005 * len(refused)
 
@@ -60,11 +66,15 @@ def test_an_empty_key_filter_passes_nothing(spark, store):
 
 def test_quantiles_are_real_values_close_in_rank(spark, data_dir, duck):
     groups = defaultdict(list)
-    for branch, amount in duck.sql("SELECT filial, valor_total FROM silver_vendas ORDER BY 2").fetchall():
+    for branch, amount in duck.sql(
+        "SELECT filial, valor_total FROM silver_vendas ORDER BY 2"
+    ).fetchall():
         groups[branch].append(amount)
         groups[None].append(amount)
     found = rows(revenue.approx_ticket_quantiles(spark, data_dir))
-    assert {row[:2] for row in found} == {(branch, len(amounts)) for branch, amounts in groups.items()}
+    assert {row[:2] for row in found} == {
+        (branch, len(amounts)) for branch, amounts in groups.items()
+    }
     for branch, size, *quantiles in found:
         for fraction, value in zip((0.5, 0.9, 0.99), quantiles):
             below, through = bisect_left(groups[branch], value), bisect_right(groups[branch], value)
@@ -74,7 +84,9 @@ def test_quantiles_are_real_values_close_in_rank(spark, data_dir, duck):
 
 def test_quantiles_keep_extreme_amounts_exact(spark):
     sales = frame(spark, SALES, [sale("a")]).withColumn("valor_total", F.expr("-999999999999.99"))
-    assert {str(row.p99) for row in sketches.ticket_quantiles(sales).collect()} == {"-999999999999.99"}
+    assert {str(row.p99) for row in sketches.ticket_quantiles(sales).collect()} == {
+        "-999999999999.99"
+    }
     assert sketches.ticket_quantiles(frame(spark, SALES, [])).isEmpty()
 
 
@@ -83,7 +95,9 @@ def test_frequent_values_are_found_among_very_many(spark):
     values = [*Counter(planted).elements()]
     values += [f"once {number}" for number in range(100_000 - len(values))] + [None] * 5000
     rejects = frame(spark, REJECTS, [reject("", "why", detalhe=value) for value in values])
-    found = {row.detalhe: row for row in sketches.frequent_details(rejects.repartition(4)).collect()}
+    found = {
+        row.detalhe: row for row in sketches.frequent_details(rejects.repartition(4)).collect()
+    }
     assert found.keys() == planted.keys() - {"rare"}
     for value, row in found.items():
         assert row.reason_rows == 100_000 and abs(row.estimated_rows - planted[value]) <= 100
@@ -93,5 +107,7 @@ def test_frequent_values_of_the_shared_tables(spark, data_dir, duck):
     details = "SELECT motivo, detalhe FROM silver_vendas_rejeitadas WHERE detalhe IS NOT NULL"
     counts = Counter(duck.sql(details).fetchall())
     totals = Counter(reason for reason, _ in counts.elements())
-    expected = [(*key, n, totals[key[0]]) for key, n in counts.items() if n >= 0.0075 * totals[key[0]]]
+    expected = [
+        (*key, n, totals[key[0]]) for key, n in counts.items() if n >= 0.0075 * totals[key[0]]
+    ]
     assert rows(inspection.approx_frequent_reject_values(spark, data_dir)) == sorted(expected)

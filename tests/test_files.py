@@ -59,7 +59,9 @@ def test_dropped_files_count_whatever_their_name_depth_or_size(lake, catalog, tm
         os.utime(path, (modified, modified))
 
     outcomes = ingest.load_folder(lake, str(tmp_path / "landing"), catalog)
-    assert rows(outcomes, "object_key", "status") == sorted((key, "ok") for key in list(dropped)[:5])
+    assert rows(outcomes, "object_key", "status") == sorted(
+        (key, "ok") for key in list(dropped)[:5]
+    )
     assert rows(lake.read(SALES), "origem", "venda_id_origem", "quantidade") == [
         ("N1", "a", 3),
         ("N1", "b", 1),
@@ -70,7 +72,9 @@ def test_dropped_files_count_whatever_their_name_depth_or_size(lake, catalog, tm
 def test_exported_files_read_back_as_their_sales(spark, tmp_path):
     texts = ["", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\rhere", "back\\", "é😀"]
     sales = [sale(f"s{n}", f"{n - 2}.50", filial=texts[n % 8], venda_sk=-n) for n in range(300)]
-    sales += [sale("x", origem=origin, data_venda=date(9, 1, 2)) for origin in ("", "../é", "N" * 300)]
+    sales += [
+        sale("x", origem=origin, data_venda=date(9, 1, 2)) for origin in ("", "../é", "N" * 300)
+    ]
     small_pieces = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -82,7 +86,11 @@ def test_exported_files_read_back_as_their_sales(spark, tmp_path):
     assert "VENDAS_../é_00090102_001.csv" in {file.file_name for file in files}
     for file in files:
         content = (tmp_path / file.path).read_bytes()
-        own = ordered((s["venda_sk"], *(str(s[f]) for f in SALE_FIELDS)) for s in sales if s["origem"] == file.origem)
+        own = ordered(
+            (s["venda_sk"], *(str(s[f]) for f in SALE_FIELDS))
+            for s in sales
+            if s["origem"] == file.origem
+        )
         assert [found[1:] for found in by_hand.records_of(content)] == [row[1:] for row in own]
         assert (file.records, file.size_bytes) == (len(own), len(content))
         assert file.sha256 == sha256(content).hexdigest()

@@ -18,7 +18,9 @@ def test_the_ticket_is_rounded_once_and_away_from_zero(spark):
     just_below_half = spark.range(20_001).select(cents.alias("valor_total"))
     assert rows(gold.overall(just_below_half), "ticket_medio") == [(Decimal("1.00"),)]
 
-    sales = [sale("a", f"{sign}{amount}", filial=sign) for sign in "+-" for amount in ("0.02", "0.03")]
+    sales = [
+        sale("a", f"{sign}{amount}", filial=sign) for sign in "+-" for amount in ("0.02", "0.03")
+    ]
     tickets = gold.measures(frame(spark, SALES, sales), gold.BRANCH)
     assert rows(tickets, "ticket_medio") == [(Decimal("-0.03"),), (Decimal("0.03"),)]
 
@@ -35,7 +37,12 @@ def test_no_sales_give_zeros(spark, lake, store):
 def test_ranks_descend_and_ties_share_one(spark):
     sales = [sale("a", amount, filial=name) for name, amount in zip("wxyz", "1525")]
     ranking = gold.ranked(gold.measures(frame(spark, SALES, sales), gold.BRANCH)).collect()
-    assert [(row.faturamento, row.revenue_rank) for row in ranking] == [(5, 1), (5, 1), (2, 3), (1, 4)]
+    assert [(row.faturamento, row.revenue_rank) for row in ranking] == [
+        (5, 1),
+        (5, 1),
+        (2, 3),
+        (1, 4),
+    ]
 
 
 def test_catching_up_reads_only_new_sales_and_equals_a_refresh(spark, lake, monkeypatch):
@@ -45,7 +52,9 @@ def test_catching_up_reads_only_new_sales_and_equals_a_refresh(spark, lake, monk
     lake.commit(append=[added])
 
     summed, base_totals = [], gold.base_totals
-    monkeypatch.setattr(gold, "base_totals", lambda sales: summed.append(sales) or base_totals(sales))
+    monkeypatch.setattr(
+        gold, "base_totals", lambda sales: summed.append(sales) or base_totals(sales)
+    )
     publishing.catch_up_gold(lake)
     publishing.catch_up_gold(lake)
     assert [sales.count() for sales in summed] == [1]
@@ -53,7 +62,9 @@ def test_catching_up_reads_only_new_sales_and_equals_a_refresh(spark, lake, monk
     caught_up = rows(publishing.read_gold(lake))
     publishing.refresh_gold(lake)
     assert caught_up == rows(publishing.read_gold(lake))
-    assert len({time for table in GOLD_TABLES for time in rows(lake.read(table), "atualizado_em")}) == 1
+    assert len(
+        {time for table in GOLD_TABLES for time in rows(lake.read(table), "atualizado_em")}
+    ) == 1
 
 
 def test_a_replayed_increment_counts_once(spark, store):
@@ -64,7 +75,9 @@ def test_a_replayed_increment_counts_once(spark, store):
     assert publishing.merge_product_increment(store, "1", sales_of("both", "new"))
     assert publishing.merge_product_increment(store, "2", sales_of("new"))
     assert not publishing.merge_product_increment(store, "1", sales_of("both", "new"))
-    assert rows(store.read(publishing.MERGED_PRODUCTS), "produto", "faturamento", "merge_action") == [
+    assert rows(
+        store.read(publishing.MERGED_PRODUCTS), "produto", "faturamento", "merge_action"
+    ) == [
         ("both", 20, "updated"),
         ("new", 20, "inserted"),
         ("old", 10, "unchanged"),
@@ -81,12 +94,16 @@ def test_trailing_sums_count_calendar_days(spark):
 def test_a_month_closes_at_midnight_utc(spark):
     loads = {"1": datetime(2025, 8, 31, 23, 59, 59, 999_999), "2": datetime(2025, 9, 1)}
     sales = [sale("a", amount, ingested_at=time) for amount, time in loads.items()]
-    assert rows(trends.restatements(frame(spark, SALES, sales))) == [("N1", date(2025, 8, 1), 1, 2, 1, 3, 31)]
+    assert rows(trends.restatements(frame(spark, SALES, sales))) == [
+        ("N1", date(2025, 8, 1), 1, 2, 1, 3, 31)
+    ]
 
 
 def test_classes_and_places_break_ties_by_name(spark):
     amounts = {"p": "80", "q": "15", "s": "2.5", "r": "2.5", "loss": "-100"}
-    sales = frame(spark, SALES, [sale("a", amount, produto=name) for name, amount in amounts.items()])
+    sales = frame(
+        spark, SALES, [sale("a", amount, produto=name) for name, amount in amounts.items()]
+    )
     assert rows(trends.abc_classes(sales), "produto", "cumulative_share", "abc_class") == [
         ("p", 0.8, "A"),
         ("q", 0.95, "B"),
@@ -94,4 +111,8 @@ def test_classes_and_places_break_ties_by_name(spark):
         ("s", 1.0, "C"),
     ]
     best = trends.top_products(sales, places=3)
-    assert rows(best, "place", "produto", "revenue_share") == [(1, "p", None), (2, "q", None), (3, "r", None)]
+    assert rows(best, "place", "produto", "revenue_share") == [
+        (1, "p", None),
+        (2, "q", None),
+        (3, "r", None),
+    ]

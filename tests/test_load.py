@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, ledger_row, line, sale, sales_file, upload
+from tests.builders import at, frame, ledger_row, line, reject, sale, sales_file, upload
 from tests.comparing import rows
 from tests.scenario import (
     OUTCOME_COLUMNS,
@@ -15,11 +15,11 @@ from tests.scenario import (
     UPLOADS_OF_THE_DAY,
     assert_day_is_loaded,
 )
-from tillhouse.operators import keyed
+from tillhouse.operators import audits, keyed, records
 from tillhouse.operators.deliveries import DamagedArchiveError
-from tillhouse.plans import ingest, load
+from tillhouse.plans import ingest
 from tillhouse.plans.load import Step
-from tillhouse.schemas import GOLD_OVERALL, LEDGER, LOAD_REQUESTS, REJECTS, SALES, UPLOADS
+from tillhouse.schemas import ARCHIVE, GOLD_OVERALL, LEDGER, LOAD_REQUESTS, REJECTS, SALES, UPLOADS
 from tillhouse.session import default_settings
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.lake import Lake
@@ -41,8 +41,10 @@ def test_a_load_and_its_repetition(lake, catalog, day):
     assert_day_is_loaded(lake)
 
 
-def test_the_plans_for_huge_files_and_batches_give_the_same_lake(spark, lake, catalog, day, monkeypatch):
-    monkeypatch.setattr(load, "MAX_WHOLE_FILE_BYTES", 150)
+def test_the_plans_for_huge_files_and_batches_give_the_same_lake(
+    spark, lake, catalog, day, monkeypatch
+):
+    monkeypatch.setattr(records, "MAX_WHOLE_FILE_BYTES", 150)
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         ingest.load_uploads(lake, frame(spark, UPLOADS, UPLOADS_OF_THE_DAY[:3]), catalog)
@@ -84,15 +86,18 @@ def test_an_error_in_one_write_publishes_none(lake, catalog, day, monkeypatch):
 
 
 def test_loading_on_top_of_existing_tables(spark, lake, catalog):
-    done, unfinished = sales_file(line("x")), sales_file(line("stored", "9"), line("new"))
+    done, unfinished = sales_file(line("x")), sales_file(line("stored", "9"), line("new"), "y", "z")
     files = [
         ledger_row("done-1", sha256=sha256(done).hexdigest(), status="falha"),
         ledger_row("done-2", sha256=sha256(done).hexdigest(), received_at=at(1)),
-        ledger_row("later", sha256=sha256(unfinished).hexdigest(), status="falha", received_at=at(1)),
+        ledger_row(
+            "later", sha256=sha256(unfinished).hexdigest(), status="falha", received_at=at(1)
+        ),
         ledger_row("sooner", sha256=sha256(unfinished).hexdigest(), status="recebido"),
     ]
     stored = [sale("stored", venda_sk=7_000), sale("stored", venda_sk=5)]
     tables = {LEDGER: frame(spark, LEDGER, files), SALES: frame(spark, SALES, stored)}
+    tables[REJECTS] = frame(spark, REJECTS, [reject("y", "old", file_id="sooner", linha_origem=4)])
     lake.commit(append=lake.write_all(tables))
 
     uploads = [upload(1, "V_N1_1.csv", done), upload(2, "V_N1_2.csv", unfinished)]
@@ -109,11 +114,14 @@ def test_loading_on_top_of_existing_tables(spark, lake, catalog):
     ]
     added = lake.read(SALES).where("venda_sk > 7000")
     assert rows(added, "venda_id_origem", "file_id") == [("new", "sooner")]
+    assert rows(lake.read(REJECTS), "linha_origem", "payload_raw") == [(4, "y"), (5, "z,,,,,,")]
 
 
 def test_summary_shows_the_figures_after_each_upload(lake, catalog, day):
     summary = ingest.load_with_summary(lake, day, catalog)
-    assert rows(summary, "delivery_id", "faturamento_total", "quantidade_vendas", "ticket_medio") == [
+    assert rows(
+        summary, "delivery_id", "faturamento_total", "quantidade_vendas", "ticket_medio"
+    ) == [
         (1, 30, 2, 15),
         (3, 50, 4, Decimal("12.50")),
         (4, 50, 4, Decimal("12.50")),
@@ -125,7 +133,9 @@ def test_summary_shows_the_figures_after_each_upload(lake, catalog, day):
 
 def test_requests_read_the_object_as_it_was_and_may_override_the_origin(spark, lake, catalog):
     key = "V_N1_1.csv"
-    uploads = [upload(n, key, sales_file(line("a", str(n))), s) for n, s in [(1, 10), (2, 20), (3, 20)]]
+    uploads = [
+        upload(n, key, sales_file(line("a", str(n))), s) for n, s in [(1, 10), (2, 20), (3, 20)]
+    ]
     asked = [(1, 9, None), (2, 10, " S2"), (3, 15, "X"), (4, 20, "")]
     requests = [
         dict(zip(LOAD_REQUESTS.columns, (number, at(second), "landing", key, origin)))
@@ -164,6 +174,14 @@ def test_a_lake_is_rebuilt_from_its_archive_alone(spark, lake, catalog, day, tmp
     assert files and files == sorted(tmp_path.glob("archive/ingest_date=*/origin=*/*.parquet"))
 
 
+def test_what_a_killed_job_left_behind_never_enters_the_archive(spark, day, tmp_path):
+    leftovers = Archive(spark, str(tmp_path / "archive/_temporary/0/task_1_0001_m_000099"))
+    archive = Archive(spark, str(tmp_path / "archive"))
+    for target in (leftovers, archive):
+        ingest.archive_uploads(target, day, date(2025, 10, 1))
+    assert archive.read().count() == 7
+
+
 def test_a_damaged_archive_is_refused(spark, lake, catalog, day, tmp_path):
     sound, damaged = (Archive(spark, str(tmp_path / name)) for name in ("sound", "damaged"))
     ingest.archive_uploads(sound, day, date(2025, 10, 1))
@@ -171,3 +189,16 @@ def test_a_damaged_archive_is_refused(spark, lake, catalog, day, tmp_path):
     with pytest.raises(DamagedArchiveError):
         ingest.rebuild(lake, damaged, catalog)
     assert lake.version == 0
+
+
+def test_the_archive_is_checked_against_hashes_and_ledger(spark):
+    registered = [b"ok", b"damaged", b"not_archived", b"archived_twice"]
+    archived = [b"ok", b"damaged", b"not_registered", b"archived_twice", b"archived_twice"]
+    files = [ledger_row(str(name), sha256=sha256(name).hexdigest()) for name in registered]
+    copies = [
+        {"sha256": sha256(name).hexdigest(), "content": name.replace(b"damaged", b"dam?ged")}
+        for name in archived
+    ]
+    findings = audits.archive_findings(frame(spark, LEDGER, files), frame(spark, ARCHIVE, copies))
+    expected = {sha256(name).hexdigest(): name.decode() for name in registered + archived}
+    assert dict(rows(findings, "sha256", "finding")) == expected

@@ -41,7 +41,10 @@ def test_the_backlog_is_stored_once(spark, lake, catalog):
     ]
     for _ in range(2):
         backlog.load_records(lake, frame(spark, RAW_RECORDS, records), catalog)
-        assert rows(lake.read(SALES), "venda_id_origem", "quantidade") == [("new", 1), ("stored", 1)]
+        assert rows(lake.read(SALES), "venda_id_origem", "quantidade") == [
+            ("new", 1),
+            ("stored", 1),
+        ]
         assert rows(lake.read(REJECTS), "linha_origem", "motivo") == [(4, Reason.REPEATED)]
         assert rows(lake.read(LEDGER), "file_id", "status", *COUNTERS) == [
             ("f1", "concluido", 3, 2, 1),
@@ -58,7 +61,9 @@ def test_dropped_duplicates_name_the_winner(spark, catalog):
         record("f1", 2, "n", received_at=at(1), filial="S2"),
         record("f2", 2, "n"),
     ]
-    candidates = validation.accepted(validation.classify(frame(spark, RAW_RECORDS, records), catalog))
+    candidates = validation.accepted(
+        validation.classify(frame(spark, RAW_RECORDS, records), catalog)
+    )
     dropped = silver.dropped_duplicates(candidates, frame(spark, SALES, stored))
     assert rows(dropped, "file_id", "winner_file_id", "winner_stored", "conflicting") == [
         ("f1", "f2", False, True),
@@ -123,7 +128,9 @@ def test_rejects_are_recovered_once(lake, catalog):
         ("repeated", line("a", "5"), {"rejected_at": at(1)}),
         ("recovered", line("a", "2"), {"linha_origem": 9}),
     ]
-    rejects = [reject(text, Reason.PRODUCT, id=n, **more) for n, (_, text, more) in enumerate(cases)]
+    rejects = [
+        reject(text, Reason.PRODUCT, id=n, **more) for n, (_, text, more) in enumerate(cases)
+    ]
     fill(lake, REJECTS, [*rejects, reject(line("b"), Reason.REPEATED, id=99)])
 
     retried = maintenance.reprocess_quarantine(lake, catalog)

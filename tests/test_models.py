@@ -38,7 +38,9 @@ def test_forecast_equals_a_general_least_squares_fit(spark):
         for day, amount in enumerate(amounts)
         if amount
     ]
-    sales += [sale("a", filial=branch, data_venda=first + timedelta(days)) for branch in ("", "later")]
+    sales += [
+        sale("a", filial=branch, data_venda=first + timedelta(days)) for branch in ("", "later")
+    ]
     found = rows(forecast_revenue(frame(spark, SALES, sales), first, first + timedelta(days - 1)))
 
     design = np.array([[day, *np.eye(7)[day % 7]] for day in range(days + 14)])
@@ -48,7 +50,9 @@ def test_forecast_equals_a_general_least_squares_fit(spark):
     for branch, day, forecast, error in found:
         fitted = design @ np.linalg.lstsq(design[:days], daily[branch])[0]
         assert forecast == pytest.approx(fitted[(day - first).days], abs=1e-6)
-        assert error == pytest.approx(np.sqrt(np.mean((fitted[:days] - daily[branch]) ** 2)), abs=1e-6)
+        assert error == pytest.approx(
+            np.sqrt(np.mean((fitted[:days] - daily[branch]) ** 2)), abs=1e-6
+        )
 
 
 def clipped_by_hand(amounts: list[Decimal]) -> tuple:
@@ -100,7 +104,9 @@ def test_segments_are_a_fixed_point(spark, data_dir, duck, monkeypatch, seed_mix
     monkeypatch.setattr(segments, "SEED_MIXES", seed_mixes)
     found = rows(insights.segment_branches(spark, data_dir))
     assert_fixed_point(found, duck.sql("SELECT origem, categoria FROM silver_vendas").fetchall(), 5)
-    assert found == rows(segments.segment_origins(read_table(spark, data_dir, SALES).repartition(3)))
+    assert found == rows(
+        segments.segment_origins(read_table(spark, data_dir, SALES).repartition(3))
+    )
 
 
 def test_there_are_no_more_segments_than_distinct_mixes(spark):
@@ -111,7 +117,9 @@ def test_there_are_no_more_segments_than_distinct_mixes(spark):
 
 
 def test_a_segment_that_loses_its_members_is_refilled(spark, monkeypatch):
-    monkeypatch.setattr(segments, "_starting_centres", lambda *_: [{"x": 1.0}, {"far": 9.0}, {"x": 1.0}])
+    monkeypatch.setattr(
+        segments, "_starting_centres", lambda *_: [{"x": 1.0}, {"far": 9.0}, {"x": 1.0}]
+    )
     sold = [("a", "x"), ("b", "y"), ("c", "x"), ("c", "y"), ("d", "x")]
     sales = frame(spark, SALES, [sale("s", origem=origin, categoria=c) for origin, c in sold])
     assert_fixed_point(rows(segments.segment_origins(sales)), sold, 3)
@@ -131,8 +139,14 @@ def test_reject_rates_beat_the_overall_rate_on_later_files(spark, data_dir):
 
 def test_reject_rates_without_evidence(spark):
     unseen = frame(spark, LEDGER, [ledger_row("x", origem="new")])
-    unsound = [ledger_row("a", linhas_total=0, linhas_rejeitadas=0), ledger_row("b", linhas_total=4)]
-    for files, rate in [(unsound, 0), ([ledger_row("c", linhas_total=4, linhas_rejeitadas=1)], 0.25)]:
+    unsound = [
+        ledger_row("a", linhas_total=0, linhas_rejeitadas=0),
+        ledger_row("b", linhas_total=4),
+    ]
+    for files, rate in [
+        (unsound, 0),
+        ([ledger_row("c", linhas_total=4, linhas_rejeitadas=1)], 0.25),
+    ]:
         model = RejectRateModel.fit(frame(spark, LEDGER, files))
         assert rows(model.predict(unseen), "predicted_rate") == [(rate,)]
 
@@ -159,8 +173,16 @@ def test_proposed_categories_agree_with_what_branches_state(spark, data_dir):
 
 def test_every_unlisted_name_gets_a_listed_category(spark, catalog):
     written = [("REGADOR X", "Jardim"), (" regador x", "Cozinha"), ("regador x", "Jardim ")]
-    written += [("regador x", "?"), ("regador x", "?"), ("☃", None), (" ", "Jardim"), ("Panela\t", "?")]
-    records = [record("f", n, "a", produto=name, categoria=c) for n, (name, c) in enumerate(written)]
+    written += [
+        ("regador x", "?"),
+        ("regador x", "?"),
+        ("☃", None),
+        (" ", "Jardim"),
+        ("Panela\t", "?"),
+    ]
+    records = [
+        record("f", n, "a", produto=name, categoria=c) for n, (name, c) in enumerate(written)
+    ]
     assert rows(propose_categories(frame(spark, RAW_RECORDS, records), catalog)) == [
         ("REGADOR X", 1, "Jardim", "Jardim"),
         ("regador x", 4, "Cozinha", "Jardim"),
@@ -180,7 +202,9 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
     expected = []
     for name in written - listed:
         distance, best = min((by_hand.edit_distance(name.lower(), p.lower()), p) for p in listed)
-        expected.append((name, 1, *((best, best.upper(), distance) if distance <= 3 else [None] * 3)))
+        expected.append(
+            (name, 1, *((best, best.upper(), distance) if distance <= 3 else [None] * 3))
+        )
     found = suggest_matches(frame(spark, RAW_RECORDS, records), frame(spark, CATALOG, products))
     assert rows(found) == ordered(expected)
 
@@ -189,7 +213,9 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     chance, tables = random.Random(11), defaultdict(list)
 
     def add(file_id, origin="N1", size=4000, rejects=1, amount="10", categories="aaabbc"):
-        tables[LEDGER].append(ledger_row(file_id, origem=origin, size_bytes=size + chance.randint(0, 500)))
+        tables[LEDGER].append(
+            ledger_row(file_id, origem=origin, size_bytes=size + chance.randint(0, 500))
+        )
         tables[REJECTS] += [reject("", "why", file_id=file_id) for _ in range(rejects)]
         tables[SALES] += [
             sale("s", amount, file_id=file_id, origem=origin, categoria=chance.choice(categories))
@@ -205,7 +231,9 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     add("product_mix", categories="cd")
     tables[LEDGER].append(ledger_row("no rows", size_bytes=4000, origem="new"))
 
-    scored = unusual_files(*(frame(spark, table, tables[table]) for table in (LEDGER, SALES, REJECTS)))
+    scored = unusual_files(
+        *(frame(spark, table, tables[table]) for table in (LEDGER, SALES, REJECTS))
+    )
     assert scored.where("score IS NOT NULL").count() == len(tables[LEDGER])
     flagged = rows(scored.where("unusual AND origem != 'new'"), "file_id", "main_aspect")
     assert flagged == [(name, name) for name in ("product_mix", "reject_rate", "revenue", "size")]

@@ -33,7 +33,8 @@ def test_origin_is_the_second_token_of_the_name(spark):
 
 def test_keys_are_decoded_like_pythons_form_decoder(spark):
     chance = random.Random(1)
-    pieces = "% % + - a 5 é 😀 %25 %2B %2f %C3 %A9 %e2 %82 %ED %A0 %F0 %9F %F4 %90 %C0 %FF %00".split()
+    pieces = "% % + - a 5 é 😀 %25 %2B %2f".split()
+    pieces += "%C3 %A9 %e2 %82 %ED %A0 %F0 %9F %F4 %90 %C0 %FF %00".split()
     keys = {"".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(8000)}
     assert applied(spark, form_decode, keys) == {key: unquote_plus(key) for key in keys}
 

@@ -39,7 +39,10 @@ def test_requests_find_the_latest_version_of_a_hot_object(spark):
     chance = random.Random(4)
     keys = ["hot"] * 8 + ["cold", "other"]
     uploads = [upload(n, chance.choice(keys), b"", chance.randint(20, 80)) for n in range(200)]
-    requests = [(n, at(chance.randint(0, 99)), "landing", chance.choice([*keys, "gone"])) for n in range(300)]
+    requests = [
+        (n, at(chance.randint(0, 99)), "landing", chance.choice([*keys, "gone"]))
+        for n in range(300)
+    ]
 
     def latest(time, key):
         seen = [u for u in uploads if u["object_key"] == key and u["put_at"] <= time]
@@ -78,7 +81,10 @@ def test_sequence_gaps(spark):
 
 def test_silent_stretches_reach_both_ends_of_the_calendar(spark):
     sent = [("unlisted", 0), ("N1", 2), ("N1", 2), ("N1", 3), ("N1", 5), ("S2", 7)]
-    files = [ledger_row(str(n), origem=o, received_at=at((d + 1) * DAY - 1)) for n, (o, d) in enumerate(sent)]
+    files = [
+        ledger_row(str(n), origem=o, received_at=at((d + 1) * DAY - 1))
+        for n, (o, d) in enumerate(sent)
+    ]
     branches = frame(spark, BRANCHES, [{"filial": name} for name in ("N1", "S2", "mute")])
     stretches = [("N1", 1, 2), ("N1", 5, 5), ("N1", 7, 8), ("S2", 1, 7), ("mute", 1, 8)]
     assert rows(arrivals.silent_stretches(branches, frame(spark, LEDGER, files))) == [

@@ -35,7 +35,9 @@ ODD_FILES = [
 
 def assert_read_like_python(spark, contents):
     uploads = frame(spark, UPLOADS, [upload(n, "x.csv", data) for n, data in enumerate(contents)])
-    expected = [(n, *found) for n, data in enumerate(contents) for found in by_hand.records_of(data)]
+    expected = [
+        (n, *found) for n, data in enumerate(contents) for found in by_hand.records_of(data)
+    ]
     assert rows(parse_records(uploads, ["delivery_id"])) == ordered(expected)
 
 

@@ -32,10 +32,14 @@ def test_sales_are_plausible_and_depend_only_on_the_seed(spark, catalog):
     assert rows(generated) != rows(generate(spark, catalog, [1200], seed=1))
 
     base, found = {p["produto"]: p["valor_base"] for p in PRODUCTS}, generated.collect()
-    assert {row.venda_id_origem for row in found} == {f"N1200-20250801-007-{n:03d}" for n in range(1, 1201)}
+    assert {row.venda_id_origem for row in found} == {
+        f"N1200-20250801-007-{n:03d}" for n in range(1, 1201)
+    }
     assert {row.quantidade for row in found} == set("12345")
     assert all(350 < count < 450 for count in Counter(row.produto for row in found).values())
-    assert all(abs(Decimal(row.valor_unitario) / base[row.produto] - 1) <= Decimal("0.1") for row in found)
+    assert all(
+        abs(Decimal(row.valor_unitario) / base[row.produto] - 1) <= Decimal("0.1") for row in found
+    )
 
 
 def test_rendered_files_read_back_as_their_records(spark, catalog, monkeypatch):
@@ -49,11 +53,14 @@ def test_rendered_files_read_back_as_their_records(spark, catalog, monkeypatch):
 
 def test_generated_traffic_mirrors_the_ledger(spark, data_dir, duck):
     days = """
-        SELECT sum(linhas_total) FROM bronze_arquivos WHERE status = 'concluido' AND linhas_total > 0
+        SELECT sum(linhas_total) FROM bronze_arquivos
+        WHERE status = 'concluido' AND linhas_total > 0
         GROUP BY origem, timezone('UTC', received_at)::DATE
     """
     lengths = sorted(length for (length,) in duck.sql(days).fetchall())
-    assert [n for (n,) in rows(sample_queries.render_branch_files(spark, data_dir), "records")] == lengths
+    assert [
+        n for (n,) in rows(sample_queries.render_branch_files(spark, data_dir), "records")
+    ] == lengths
 
     def reasons(query) -> Counter:
         records = query(spark, data_dir).withColumnRenamed("file_name", "file_id")
@@ -67,14 +74,17 @@ def test_generated_traffic_mirrors_the_ledger(spark, data_dir, duck):
     repeats = sum(min(2, length // 2) for length in lengths)
     assert reasons(sample_queries.inject_duplicate_rows) == {Reason.REPEATED: repeats}
     assert reasons(sample_queries.inject_invalid_rows) == {
-        rule: sum(length >= 5 - index for length in lengths) for index, rule in enumerate(validation.RULES)
+        rule: sum(length >= 5 - index for length in lengths) for index, rule in enumerate(
+            validation.RULES
+        )
     }
 
 
 def test_a_rehearsal_from_the_command_line(spark, tmp_path, capsys):
-    (tmp_path / "catalog.csv").write_text('categoria,produto,valor_base\nCozinha,"Panela, 2""",10\n')
+    products = tmp_path / "catalog.csv"
+    products.write_text('categoria,produto,valor_base\nCozinha,"Panela, 2""",10\n')
     paths = {name: f"--{name}={tmp_path / name}" for name in ("lake", "folder", "reports")}
-    catalog = f"--catalog={tmp_path / 'catalog.csv'}"
+    catalog = f"--catalog={products}"
 
     def run(*arguments: str) -> list[list[str]]:
         cli.main(arguments, spark)
@@ -99,7 +109,9 @@ def test_a_rehearsal_from_the_command_line(spark, tmp_path, capsys):
 
     (state,) = run("inspect", paths["lake"], paths["reports"])
     assert state[:5] + state[7:] == ["7", "0", "133", "0", "4", "7", "2"]
-    assert run("sql", paths["lake"], "SELECT faturamento_total FROM gold_kpis_gerais") == [[state[5]]]
+    assert run(
+        "sql", paths["lake"], "SELECT faturamento_total FROM gold_kpis_gerais"
+    ) == [[state[5]]]
     lake = Lake(spark, str(tmp_path / "lake"))
     sales = dict(rows(lake.read(GOLD_BRANCHES), "filial", "quantidade_vendas"))
     assert sales == {"N1": 35, "N2": 38, "S1": 20, "S2": 40}

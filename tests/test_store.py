@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import frame, ledger_row
+from tests.builders import frame, ledger_row, sale
 from tests.comparing import rows
-from tillhouse.schemas import LEDGER, Table
+from tillhouse.schemas import LEDGER, SALES, Table
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch, shared_root
 from tillhouse.sources.store import ConcurrentWriteError, TableStore
@@ -72,3 +72,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(session)
+
+
+def test_new_ids_avoid_adopted_ones_wherever_those_lie(spark, lake):
+    taken = [-(2**63), 0, 7, 2**60, 2**63 - 1]
+    adopted = frame(spark, SALES, [sale("a", venda_sk=row_id) for row_id in taken])
+    lake.commit(append=[lake.write(SALES, adopted)])
+    for new_rows in (adopted, adopted.limit(0), adopted):
+        lake.commit(append=[lake.write_numbered(SALES, new_rows)])
+    assert len(set(rows(lake.read(SALES), "venda_sk"))) == 15

@@ -64,7 +64,9 @@ def test_files_are_loaded_as_they_land(lake, catalog, tmp_path):
 
 def test_notifications_trigger_loads_once(spark, lake, catalog, deliver):
     landed = [upload(1, "in box/V_N1_1.csv", sales_file(line("a")), second=5)]
-    start = partial(loads.start_notified_loads, lake, catalog, lambda: frame(spark, UPLOADS, landed))
+    start = partial(
+        loads.start_notified_loads, lake, catalog, lambda: frame(spark, UPLOADS, landed)
+    )
     key = landed[0]["object_key"]
     announced = notification(2, 5, key, "gone", key)
     deliver(start, {NOTIFICATIONS: [{**notification(0, 0), "body": "{cut"}]})
@@ -96,7 +98,9 @@ def test_state_survives_a_crash_right_after_a_commit(store, deliver, monkeypatch
 
 def test_an_earlier_record_wins_even_if_it_comes_last(store, catalog, deliver):
     start = partial(monitors.start_first_versions, store, catalog)
-    deliver(start, {RAW_RECORDS: [record("f2", 2, "a", received_at=at(10**8)), record("f2", 3, "b")]})
+    deliver(
+        start, {RAW_RECORDS: [record("f2", 2, "a", received_at=at(10**8)), record("f2", 3, "b")]}
+    )
     deliver(start, {RAW_RECORDS: [record("f1", 2, "a", quantidade="0"), record("f1", 3, " a ")]})
     assert rows(monitors.read_first_versions(store)) == [
         ("N1", "a", "f1", 3, START, 2),
@@ -117,7 +121,10 @@ def test_hourly_counts_ignore_repeats_in_later_batches(store, deliver):
     start, first = partial(monitors.start_hourly_arrivals, store), notification(1, 0, "a", "a", "b")
     deliver(start, {NOTIFICATIONS: [notification(4, 3600, "a"), first, first]})
     deliver(start, {NOTIFICATIONS: [first, notification(2, 3599, "b", "c"), notification(3, 1)]})
-    assert rows(store.read(monitors.HOURLY_ARRIVALS)) == [(START, 3, 1, 5, 3), (at(3600), 1, 0, 1, 1)]
+    assert rows(store.read(monitors.HOURLY_ARRIVALS)) == [
+        (START, 3, 1, 5, 3),
+        (at(3600), 1, 0, 1, 1),
+    ]
 
 
 def test_a_late_upload_joins_two_sessions(store, deliver):

@@ -75,10 +75,16 @@ def test_prices(spark, catalog):
 def test_amounts_are_exact_for_any_number_of_digits(spark, catalog):
     chance = random.Random(5)
     prices = [
-        *("1.004 1.005 1.015 1.025 0.004 0.005 0.0051 .5 5. +5 1e2 1250e-2 1_0.5 00000000007.50".split()),
+        *("1.004 1.005 1.015 1.025 0.004 0.005 0.0051".split()),
+        *(".5 5. +5 1e2 1250e-2 1_0.5 00000000007.50".split()),
         *("9999999999.99 9999999999.994 9999999999.995 1e10 1e400 1e-400 inf 465.67".split()),
         *("0." + "0" * 50 + "1e51", "1" + "0" * 60 + "e-60", "0" * 70 + "3.10"),
-        *("1.005" + "0" * 60 + "1", "1.014" + "9" * 60, "1.001" + "6" * 60, "1.001" + "6" * 60 + "7"),
+        *(
+            "1.005" + "0" * 60 + "1",
+            "1.014" + "9" * 60,
+            "1.001" + "6" * 60,
+            "1.001" + "6" * 60 + "7",
+        ),
     ]
     prices += [
         f"{chance.randint(0, 3)}.{''.join(chance.choices('00059', k=chance.randint(1, 45)))}5"

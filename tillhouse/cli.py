@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import samples
+from tillhouse.operators import audits, samples
 from tillhouse.operators.keyed import count_by
 from tillhouse.plans import backlog, gold, ingest, inspection, maintenance
 from tillhouse.plans.run import Run
@@ -109,6 +109,12 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def verify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the contents that are damaged, or that the archive or the ledger lacks."""
+    lake = _existing_lake(spark, args)
+    return audits.archive_findings(lake.read(LEDGER), lake.archive.read()).where("finding != 'ok'")
+
+
 def rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fill a new lake from an archive alone."""
     archive = Archive(spark, args.archive)
@@ -236,6 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh_gold, "lake")
     add(inspect, "lake", "reports")
     add(sql, "lake").add_argument("statement")
+    add(verify, "lake")
     add(rebuild, "lake", "catalog", "archive")
     add(reprocess, "lake", "catalog")
     add(correct, "lake", "catalog", "records")

@@ -36,12 +36,13 @@ class CategoryModel:
         purity = F.col("products") / (F.sum("products").over(Window.partitionBy("clue")) + 1)
         # Decimal weights add up alike in any order, so equal names always get equal answers.
         weight = (purity**_PURITY_POWER).cast("decimal(7,6)").alias("weight")
-        votes = count_by(clues, ["clue", "categoria"], "products").select("clue", "categoria", weight)
+        counted = count_by(clues, ["clue", "categoria"], "products")
+        votes = counted.select("clue", "categoria", weight)
         sizes = count_by(catalog, ["categoria"], "products")
         return cls(votes, sizes.agg(most_frequent("categoria", "products")))
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add `predicted_categoria` to rows with distinct `produto`; the largest one without clues."""
+        """Add `predicted_categoria` to distinct products; without any clue, the largest one."""
         winners = (
             products.select("produto", F.explode(name_clues("produto")).alias("clue"))
             .join(self.votes, "clue")

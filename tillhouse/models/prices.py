@@ -40,7 +40,8 @@ def typical_prices(sales: DataFrame, deviations: int = 3) -> DataFrame:
 
     kept_cents, kept = F.when(inside, F.col("cents")), F.sum(F.when(inside, F.col("sales")))
     total = F.sum(kept_cents.cast("decimal(12,0)") * F.col("sales"))
-    half_away = F.signum(total).cast("int") * F.call_function("div", 2 * F.abs(total) + kept, 2 * kept)
+    rounded_size = F.call_function("div", 2 * F.abs(total) + kept, 2 * kept)
+    mean = F.signum(total).cast("int") * rounded_size
     return (
         prices.join(reduce(DataFrame.union, passes), "produto")
         .groupBy("produto")
@@ -50,7 +51,7 @@ def typical_prices(sales: DataFrame, deviations: int = 3) -> DataFrame:
             F.max("rounds").alias("rounds"),
             from_cents(F.min(kept_cents), PRICE).alias("lowest_price"),
             from_cents(F.max(kept_cents), PRICE).alias("highest_price"),
-            from_cents(half_away, PRICE).alias("reference_price"),
+            from_cents(mean, PRICE).alias("reference_price"),
         )
     )
 

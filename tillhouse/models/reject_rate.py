@@ -53,6 +53,7 @@ class RejectRateModel:
         return cls(origins.select("origem", predicted.alias("predicted_rate")), rate)
 
     def predict(self, files: DataFrame) -> DataFrame:
-        """Add `predicted_rate` to rows that have an `origem`. Unseen origins get the overall rate."""
+        """Add `predicted_rate` to rows with an `origem`. Unseen origins get the overall rate."""
         predicted = F.least(F.coalesce("predicted_rate", F.lit(self.overall_rate)), F.lit(1.0))
-        return files.join(self.origin_rates, "origem", "left").withColumn("predicted_rate", predicted)
+        rated = files.join(self.origin_rates, "origem", "left")
+        return rated.withColumn("predicted_rate", predicted)

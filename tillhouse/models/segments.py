@@ -67,7 +67,7 @@ def _assign(mixes: DataFrame, centres: list[Mix]) -> DataFrame:
 
 
 def _segment_means(assigned: DataFrame) -> dict[int, Mix]:
-    """The mean mix of every segment with members, summed in decimals so that order is immaterial."""
+    """The mean mix of every segment with members, summed as decimals, which ignore order."""
     shares = assigned.select("segment", F.explode("mix").alias("categoria", "share"))
     sums = shares.groupBy("segment", "categoria").agg(F.sum(F.col("share").cast("decimal(19,18)")))
     totals = defaultdict(dict)

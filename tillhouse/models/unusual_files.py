@@ -27,16 +27,17 @@ def unusual_files(
     `main_aspect` then names the largest.
     """
     files = Scratch(ledger.sparkSession).stage(_describe_files(ledger, sales, rejects))
-    quartiles = F.struct(
-        *(F.percentile_approx(f"aspects.{name}", [0.25, 0.5, 0.75]).alias(name) for name in _MIN_SPREAD)
-    )
-    own_norms = files.groupBy("origem").agg(F.when(F.count("*") >= MIN_FILES, quartiles).alias("norm"))
+    quartiles = F.struct(*(_quartiles(name) for name in _MIN_SPREAD))
+    own_norm = F.when(F.count("*") >= MIN_FILES, quartiles)
+    own_norms = files.groupBy("origem").agg(own_norm.alias("norm"))
     norm = F.coalesce("norm", files.agg(quartiles).scalar())
 
     scores = {f"{name}_score": _score(name) for name in _MIN_SPREAD}
-    worst = F.greatest(
-        *(F.struct(F.abs(f"{n}_score").alias("score"), F.lit(n).alias("aspect")) for n in _MIN_SPREAD)
+    departures = (
+        F.struct(F.abs(f"{name}_score").alias("score"), F.lit(name).alias("aspect"))
+        for name in _MIN_SPREAD
     )
+    worst = F.greatest(*departures)
     unusual = worst["score"] > threshold
     verdict = {
         "score": worst["score"],
@@ -52,6 +53,10 @@ def unusual_files(
     )
 
 
+def _quartiles(aspect: str) -> Column:
+    return F.percentile_approx(F.col("aspects")[aspect], [0.25, 0.5, 0.75]).alias(aspect)
+
+
 def _score(aspect: str) -> Column:
     lower, median, upper = (F.col("norm")[aspect][index] for index in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD[aspect]))
@@ -64,7 +69,8 @@ def _score(aspect: str) -> Column:
 
 def _describe_files(ledger: DataFrame, sales: DataFrame, rejects: DataFrame) -> DataFrame:
     """Each file's figures, and as `aspects` the same on scales where they are about symmetric."""
-    stored, rejected = or_zero("sales"), or_zero("rejects")
+    rejected = or_zero("rejects")
+    records = or_zero("sales") + rejected
     aspects = F.struct(
         F.log1p("size_bytes").alias("size"),
         F.asin(F.sqrt("reject_rate")).alias("reject_rate"),
@@ -75,7 +81,7 @@ def _describe_files(ledger: DataFrame, sales: DataFrame, rejects: DataFrame) ->
         ledger.where(is_completed())
         .join(_sales_per_file(sales), "file_id", "left")
         .join(count_by(rejects, ["file_id"], "rejects"), "file_id", "left")
-        .withColumns({"records": stored + rejected, "reject_rate": ratio(rejected, stored + rejected)})
+        .withColumns({"records": records, "reject_rate": ratio(rejected, records)})
         .select(
             "file_id",
             "origem",

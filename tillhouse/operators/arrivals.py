@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import first_record, split_fields
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.objects import content_hash, is_text
-from tillhouse.operators.records import parse_records
+from tillhouse.functions.fields import parse_date
+from tillhouse.functions.money import or_zero
+from tillhouse.functions.objects import is_text
+from tillhouse.operators import records
+from tillhouse.operators.deliveries import fingerprint
 from tillhouse.operators.running import max_before
 from tillhouse.operators.validation import clean_fields
 from tillhouse.schemas import OBJECT_ADDRESS, SALE_FIELDS
@@ -47,20 +50,35 @@ def overwrite_changes(uploads: DataFrame) -> DataFrame:
     """
     scratch = Scratch(uploads.sparkSession)
     order = ["put_at", "delivery_id"]
-    version = F.struct(*order, content_hash("content").alias("sha256"))
+    version = F.struct(*order, *(fact.alias(name) for name, fact in fingerprint().items()))
     versions = uploads.select(*OBJECT_ADDRESS, *order, version.alias("version"))
-    overwrites = scratch.stage(
+    overwrites, sizes = scratch.stage_measured(
         max_before(versions, OBJECT_ADDRESS, order, {"previous": "version"}, scratch)
         .where(F.col("version.sha256") != F.col("previous.sha256"))
-        .select("delivery_id", F.col("previous.delivery_id").alias("previous_delivery_id"))
+        .select(
+            "delivery_id",
+            F.col("previous.delivery_id").alias("previous_delivery_id"),
+            (F.col("version.size_bytes") + F.col("previous.size_bytes")).alias("size"),
+        ),
+        total=or_zero(F.sum("size")),
+        largest=or_zero(F.max("size")),
     )
 
     both_sides = F.create_map(F.lit(True), "delivery_id", F.lit(False), "previous_delivery_id")
     sides = overwrites.select("delivery_id", F.explode(both_sides).alias("is_new", "version_id"))
     contents = uploads.select(F.col("delivery_id").alias("version_id"), "content")
-    records = parse_records(contents.join(sides, "version_id"), ["delivery_id", "is_new"])
-    identified = clean_fields(records).where(F.col("venda_id_origem") != "")
-
+    files, keep = contents.join(sides, "version_id"), ["delivery_id", "is_new"]
+    if sizes["largest"] > records.MAX_WHOLE_FILE_BYTES:
+        parsed = records.parse_large_files(files, keep, sizes["total"])
+    else:
+        parsed = records.parse_records(files, keep)
+    counts = _compare_sides(parsed)
+    return overwrites.drop("size").join(counts, "delivery_id", "left").fillna(0, counts.columns)
+
+
+def _compare_sides(parsed: DataFrame) -> DataFrame:
+    """Count ids per `delivery_id`, comparing their first record with and without `is_new`."""
+    identified = clean_fields(parsed).where(F.col("venda_id_origem") != "")
     is_new = F.col("is_new")
     record = F.struct("linha_origem", F.struct(*SALE_FIELDS[1:]).alias("values"))
     sales = identified.groupBy("delivery_id", "venda_id_origem").agg(
@@ -74,8 +92,8 @@ def overwrite_changes(uploads: DataFrame) -> DataFrame:
         "changed": new != old,
         "unchanged": new == old,
     }
-    counts = sales.groupBy("delivery_id").agg(*(F.count_if(c).alias(n) for n, c in kinds.items()))
-    return overwrites.join(counts, "delivery_id", "left").fillna(0, list(kinds))
+    counts = (F.count_if(holds).alias(kind) for kind, holds in kinds.items())
+    return sales.groupBy("delivery_id").agg(*counts)
 
 
 def silent_stretches(branches: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -102,6 +120,28 @@ def silent_stretches(branches: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(ledger: DataFrame) -> DataFrame:
+    """Per origin, how many days after the date in their name its files were received.
+
+    A daily file is on time until the end of the next day, which leaves room for the time zone.
+    """
+    digits = F.regexp_extract("original_name", _NUMBERED_NAME, 1)
+    named_day = parse_date(F.regexp_replace(digits, "(.{4})(.{2})(.{2})", "$1-$2-$3"))
+    delay = F.col("delay")
+    return (
+        ledger.withColumn("delay", F.datediff(utc_date("received_at"), named_day))
+        .groupBy("origem")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(delay.isNull()).alias("undated"),
+            F.count_if(delay < 0).alias("dated_ahead"),
+            F.count_if(delay > 1).alias("late"),
+            F.avg(F.when(delay > 1, delay)).alias("mean_days_when_late"),
+            F.max(delay).alias("max_days"),
+        )
+    )
+
+
 def sequence_gaps(ledger: DataFrame) -> DataFrame:
     """The runs of sequence numbers that are missing from an origin's files of one day."""
     batch = ["origem", "batch_date"]

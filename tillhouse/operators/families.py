@@ -36,7 +36,7 @@ def resend_families(records: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn links `(high, low)`, with `low < high`, into one from each node to its component's least.
+    """Turn links `(high, low)` into one link from each node to the least of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014): chains shorten geometrically, the links never multiply, and no

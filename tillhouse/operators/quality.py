@@ -71,10 +71,8 @@ def reject_recovery(rejects: DataFrame, ledger: DataFrame, sales: DataFrame) ->
         .select(*SALE_KEY, "motivo")
         .distinct()
     )
-    # Few sales were ever rejected, so Silver is cut down to them before it is made distinct.
-    stored = sales.select(*SALE_KEY).join(rejected_sales, SALE_KEY, "left_semi")
     return (
-        flag_present(rejected_sales, stored, SALE_KEY, "stored")
+        flag_present(rejected_sales, sales, SALE_KEY, "stored")
         .groupBy("origem", "motivo")
         .agg(
             F.count("*").alias("rejected_sales"),

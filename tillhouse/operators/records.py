@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import split_fields, split_records
 from tillhouse.functions.objects import is_text
 from tillhouse.functions.text import or_empty
 from tillhouse.schemas import SALE_FIELDS
+from tillhouse.session import task_count
 
 FIRST_RECORD_NUMBER = 2
+# The records of a larger file are worth spreading over the cluster.
+MAX_WHOLE_FILE_BYTES = 8 * 1024 * 1024
+_MIN_TASK_BYTES = 512 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
 
 
 def parse_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -21,7 +26,18 @@ def parse_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     null if the header lacks it or the record ends before it. Invalid UTF-8 gives no records.
     Nothing is shuffled: a file's records stay in the task that read it.
     """
-    return pick_fields(number_lines(files, keep))
+    return _pick_fields(number_lines(files, keep))
+
+
+def parse_large_files(files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
+    """`parse_records` for files too large for one task, which only cuts them into lines."""
+    tasks = parsing_tasks(files.sparkSession, total_bytes)
+    return _pick_fields(number_lines(files, keep).repartition(tasks, *keep, "linha_origem"))
+
+
+def parsing_tasks(spark: SparkSession, total_bytes: int) -> int:
+    """Over how many tasks to spread this much CSV text."""
+    return task_count(spark, total_bytes, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
 
 
 def number_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -35,8 +51,7 @@ def number_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def pick_fields(lines: DataFrame) -> DataFrame:
-    """Turn the rows of `number_lines` into the seven raw fields."""
+def _pick_fields(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.withColumns, _field_steps(), lines).drop("line", "cells", "positions")
 
 

@@ -58,7 +58,8 @@ def generate_sales(files: DataFrame, catalog: DataFrame, seed: int = 0) -> DataF
     spread = PRICE_SPREAD_BASIS_POINTS
     basis_points = (10_000 - spread + draw("price", 2 * spread + 1)).cast("int")
     price = F.bround(F.col("valor_base") * basis_points / 10_000, 2).try_cast(PRICE)
-    sale_id = F.concat_ws("-", "origem", compact_date(day), sequence, _three_digits(F.col("number")))
+    number = _three_digits(F.col("number"))
+    sale_id = F.concat_ws("-", "origem", compact_date(day), sequence, number)
     return numbered.join(products, "choice").select(
         "file_name",
         "origem",
@@ -94,13 +95,11 @@ def with_invalid_records(generated: DataFrame) -> DataFrame:
 
 
 def with_repeated_records(generated: DataFrame, copies: int = 2) -> DataFrame:
-    """Replace the last records of every file with copies of its first, as far as its length allows."""
+    """Replace each file's last records with copies of its first, as far as its length allows."""
     line, length = F.col("linha_origem"), F.col("records").cast("int")
     copied = F.least(F.lit(copies), F.floor(length / 2).cast("int"))
-    lines = (
-        F.when(_position() < copied, F.array(line, line + length - copied))
-        .when(_position() < length - copied, F.array(line))
-    )
+    twice, once = F.array(line, line + length - copied), F.array(line)
+    lines = F.when(_position() < copied, twice).when(_position() < length - copied, once)
     return generated.withColumn("linha_origem", F.explode(lines))
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.keyed import (
     absent_from,
+    count_by,
     first_per_key,
-    flag_present,
     last_per_key,
     narrowed,
 )
 from tillhouse.operators.validation import check_records
 from tillhouse.schemas import RECORD_KEY, REVENUE, SALE_FIELDS, SALE_KEY, Reason
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import Scratch
 
 # Records that are already split from their files take effect in this order.
@@ -42,6 +43,9 @@ def new_sales(
 
 def dropped_duplicates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates that `new_sales` leaves out, each compared with the version that won."""
+    scratch = Scratch(candidates.sparkSession)
+    candidates, measured = scratch.stage_measured(candidates, rows=F.count("*"))
+    stored = narrowed(stored, candidates, SALE_KEY, measured["rows"])
 
     def versions(sales: DataFrame, incoming: bool, *order: Column | str) -> DataFrame:
         rank = F.struct(F.lit(incoming), *order).cast(
@@ -115,14 +119,26 @@ def breaks_a_check() -> Column:
     return reduce(or_, broken_checks().values())
 
 
-def removals(sales: DataFrame, ledger: DataFrame) -> DataFrame:
+def removals(sales: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame:
     """The `venda_sk` and `reason` of every stored sale that is orphaned, impossible or repeated.
 
     A repeat also names the `kept_venda_sk`: the earliest row of its sale that is otherwise sound.
+    Damage is rare, so it is located first, from file ids and key hashes alone. While those lists
+    are small, Spark broadcasts them and Silver's rows are never shuffled.
     """
-    reason = F.when(~F.col("registered"), "orphan").when(breaks_a_check(), "constraint")
-    judged = flag_present(sales, ledger, ["file_id"], "registered").select(
-        *SALE_KEY, *STORED_ORDER, reason.alias("reason")
+    hashed = sales.withColumn("key_hash", F.xxhash64(*SALE_KEY))
+    unknown_files = sales.select("file_id").distinct().join(ledger, "file_id", "left_anti")
+    orphaned, repeated = concurrently(
+        sales.sparkSession,
+        lambda: scratch.stage(unknown_files.withColumn("orphaned", F.lit(True))),
+        lambda: scratch.stage(count_by(hashed, ["key_hash"], "alike").where("alike > 1")),
+    )
+    reason = F.when(F.col("orphaned"), "orphan").when(breaks_a_check(), "constraint")
+    judged = scratch.stage(
+        hashed.join(orphaned, "file_id", "left")
+        .join(repeated, "key_hash", "left")
+        .where(reason.isNotNull() | F.isnotnull("alike"))
+        .select(*SALE_KEY, *STORED_ORDER, reason.alias("reason"))
     )
     sound = F.isnull("reason")
     kept = (
@@ -171,13 +187,14 @@ def retry_rejects(
     passing = checked.where(F.isnull("outcome"))
     order = ["rejected_at", "id"]
     recovered = new_sales(passing.select(*SALE_KEY, *order), stored, order, measured["passing"])
+    recovered = recovered.select(*SALE_KEY, F.col("id").alias("recovered_id"))
     outcome = (
         F.when(F.isnull("recovered_id"), "already_stored")
         .when(F.col("recovered_id") != F.col("id"), "repeated")
         .otherwise("recovered")
     )
     return (
-        passing.join(recovered.select(*SALE_KEY, F.col("id").alias("recovered_id")), SALE_KEY, "left")
+        passing.join(recovered, SALE_KEY, "left")
         .withColumn("outcome", outcome)
         .drop("recovered_id")
         .unionByName(checked.where(F.isnotnull("outcome")))

@@ -30,7 +30,7 @@ def identified(records: DataFrame) -> DataFrame:
 
 
 def sale_id_sketches(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the number of `rows` that have a sale id, and a HyperLogLog `sketch` of the ids."""
+    """Per group: its number of `rows` with a sale id, and a HyperLogLog `sketch` of the ids."""
     sale_id = F.col("venda_id_origem")
     # A sketch passes over the empty text, but not over its hash.
     sketch = F.hll_sketch_agg(F.when(sale_id.isNotNull(), F.xxhash64(sale_id)), _HLL_PRECISION)
@@ -57,7 +57,7 @@ def distinct_sale_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def ticket_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Quantiles of sale value per branch and, under a null branch, overall. Each is a real value."""
+    """Quantiles of sale value per branch and, under a null branch, overall. Each one occurs."""
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("cents", fractions, _QUANTILE_ACCURACY)
     named = (from_cents(F.get("cents", i), AMOUNT).alias(f"p{p}") for i, p in enumerate(percents))

@@ -119,8 +119,8 @@ def _verdict_steps() -> list[dict[str, Column]]:
 def classify(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Judge raw records in the context of their file, identified by `file_id`.
 
-    Beyond `check_records`, a valid record that repeats an earlier one's sale is rejected, and every
-    record says how many `file_records` its file has and whether the file is `blocked` by a violation.
+    Beyond `check_records`, a valid record that repeats an earlier one's sale is rejected. Every
+    record also tells its file's size, `file_records`, and whether a violation has `blocked` it.
 
     File sizes are checked first. Ordinary files are each judged in one task, after one shuffle;
     oversized ones are spread over the cluster.

@@ -13,15 +13,7 @@ from tillhouse.operators.running import sum_before
 from tillhouse.plans.gold import catch_up_gold
 from tillhouse.plans.load import Load, Step
 from tillhouse.plans.run import Run
-from tillhouse.schemas import (
-    ARRIVAL,
-    GOLD_OVERALL,
-    LEDGER,
-    OBJECT_ADDRESS,
-    REVENUE,
-    Outcome,
-    Table,
-)
+from tillhouse.schemas import ARRIVAL, GOLD_OVERALL, LEDGER, REVENUE, Outcome, Table
 from tillhouse.sources import landing
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.lake import Lake
@@ -86,7 +78,7 @@ def rebuild(lake: Lake, archive: Archive, catalog: DataFrame, run: Run | None =
 def load_with_summary(
     lake: Lake, uploads: DataFrame, catalog: DataFrame, run: Run | None = None
 ) -> DataFrame:
-    """Load uploads and publish, per upload that doesn't fail, the overall figures right after it."""
+    """Load uploads and publish, for each that doesn't fail, the overall figures right after it."""
     opening_revenue, opening_sales = 0, 0
     if lake.version:
         catch_up_gold(lake, run)

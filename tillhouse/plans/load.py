@@ -18,23 +18,26 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.objects import bronze_uri
 from tillhouse.operators import gold, ledger, records, validation
 from tillhouse.operators.deliveries import Deliveries
-from tillhouse.operators.keyed import narrowed
+from tillhouse.operators.keyed import absent_from, narrowed
 from tillhouse.operators.ledger import Action
 from tillhouse.operators.silver import new_sales
 from tillhouse.plans.gold import write_gold
 from tillhouse.plans.run import Run
-from tillhouse.schemas import ARRIVAL, COUNTERS, LEDGER, OUTCOMES, REJECTS, SALES, Outcome
-from tillhouse.session import concurrently, task_count
+from tillhouse.schemas import (
+    ARRIVAL,
+    COUNTERS,
+    LEDGER,
+    OUTCOMES,
+    RECORD_KEY,
+    REJECTS,
+    SALES,
+    Outcome,
+)
+from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part
 
-# The records of a larger file are spread over the cluster rather than judged in one task.
-MAX_WHOLE_FILE_BYTES = 8 * 1024 * 1024
-# How much CSV text a parsing task gets: at most the first, and at least the second.
-_MAX_TASK_BYTES = 128 * 1024 * 1024
-_MIN_TASK_BYTES = 512 * 1024
-
 
 class Step(Enum):
     """The points at which a load can be told to stop. The next load of the files goes on."""
@@ -96,11 +99,12 @@ class Load:
         files, workload = self._scratch.stage_measured(
             ledger.plan_files(ledger.distinct_files(attempts), known),
             new=F.count_if(action == Action.NEW),
+            resumed=F.count_if(action == Action.RESUME),
             unlocated=F.count_if((action == Action.RESUME) & F.isnull("bronze_uri")),
             pending=F.count(size),
             unarchived=F.count_if(size.isNotNull() & F.isnull("bronze_uri")),
             bytes=or_zero(F.sum(size)),
-            oversized_bytes=or_zero(F.sum(F.when(size > MAX_WHOLE_FILE_BYTES, size))),
+            oversized_bytes=or_zero(F.sum(F.when(size > records.MAX_WHOLE_FILE_BYTES, size))),
         )
         # Files are archived after they are registered, so only a resumed one can be there already.
         if workload["unlocated"] and self._lake.archive.folder.exists():
@@ -138,27 +142,16 @@ class Load:
 
     def _write_rows(self) -> tuple[list[Part], DataFrame]:
         """Write the new sales and rejects. Returns them, uncommitted, and each file's results."""
-        lake, now = self._lake, F.lit(self._run.started_at)
-        figures = [*COUNTERS, *gold.SUMS]
+        lake, figures = self._lake, [*COUNTERS, *gold.SUMS]
         if not self._workload["pending"]:
             nothing = {"blocked": F.lit(False), **dict.fromkeys(figures, F.lit(0))}
             return [], self._files.withColumns(nothing)
 
         classified, measured = self._scratch.stage_measured(self._classify(), rows=F.count("*"))
-
-        def write_sales() -> Part:
-            candidates, order = validation.accepted(classified), [*ARRIVAL, "linha_origem"]
-            sales = new_sales(candidates, lake.read(SALES), order, measured["rows"])
-            return lake.write_numbered(SALES, sales.withColumn("ingested_at", now))
-
-        def write_rejects() -> Part:
-            rejects = validation.rejected(classified).hint("rebalance", "file_id")
-            return lake.write_numbered(REJECTS, rejects.withColumn("rejected_at", now))
-
         sales, rejects, counters = concurrently(
             lake.spark,
-            write_sales,
-            write_rejects,
+            lambda: self._write_sales(validation.accepted(classified), measured["rows"]),
+            lambda: self._write_rejects(validation.rejected(classified)),
             lambda: self._scratch.stage(validation.file_counters(classified)),
         )
         stored = gold.measures(lake.read(SALES, [sales]), ["file_id"])
@@ -178,23 +171,34 @@ class Load:
         contents, key = self._deliveries.contents, self._deliveries.content_key
         keep = list(dict.fromkeys([*key, "file_id", "origem", *ARRIVAL]))
         pending = self._pending().select(*keep)
-        oversized = F.length("content") > MAX_WHOLE_FILE_BYTES
+        oversized = F.length("content") > records.MAX_WHOLE_FILE_BYTES
+        oversized_bytes = self._workload["oversized_bytes"]
 
-        tasks = self._tasks_for(self._workload["bytes"] - self._workload["oversized_bytes"])
+        tasks = records.parsing_tasks(self._lake.spark, self._workload["bytes"] - oversized_bytes)
         ordinary = contents.where(~oversized).repartition(tasks, *key).join(pending, key)
         parsed = records.parse_records(ordinary, keep)
         classified = validation.classify_whole_files(parsed, self._catalog, key)
 
-        if self._workload["oversized_bytes"]:
-            tasks = self._tasks_for(self._workload["oversized_bytes"])
-            lines = records.number_lines(contents.where(oversized).join(pending, key), keep)
-            parsed = records.pick_fields(lines.repartition(tasks, "file_id", "linha_origem"))
+        if oversized_bytes:
+            large = contents.where(oversized).join(pending, key)
+            parsed = records.parse_large_files(large, keep, oversized_bytes)
             spread = validation.classify_spread_files(parsed, self._catalog, self._scratch)
             classified = classified.unionByName(spread)
         return classified.drop("violation", "file_records", *(set(key) - set(ARRIVAL)))
 
-    def _tasks_for(self, size: int) -> int:
-        return task_count(self._lake.spark, size, _MIN_TASK_BYTES, _MAX_TASK_BYTES)
+    def _write_sales(self, candidates: DataFrame, at_most: int) -> Part:
+        sales = new_sales(candidates, self._lake.read(SALES), [*ARRIVAL, "linha_origem"], at_most)
+        stamped = sales.withColumn("ingested_at", F.lit(self._run.started_at))
+        return self._lake.write_numbered(SALES, stamped)
+
+    def _write_rejects(self, rejects: DataFrame) -> Part:
+        # A load leaves no rows for an unfinished file, but adopted tables may hold some.
+        if resumed := self._workload["resumed"]:
+            files = self._files.where(F.col("action") == Action.RESUME)
+            stored = narrowed(self._lake.read(REJECTS), files, ["file_id"], resumed)
+            rejects = absent_from(rejects, stored, RECORD_KEY)
+        stamped = rejects.withColumn("rejected_at", F.lit(self._run.started_at))
+        return self._lake.write_numbered(REJECTS, stamped.hint("rebalance", "file_id"))
 
     def _write_ledger_update(self, results: DataFrame) -> list[Part]:
         if not self._workload["pending"]:
@@ -205,7 +209,7 @@ class Load:
         return [self._lake.write_ledger_update(rows)]
 
     def _outcomes(self, results: DataFrame) -> DataFrame:
-        """A content's first attempt loads it and later ones are duplicates, unless they all fail."""
+        """A content's first attempt loads it and later ones are duplicates, unless all fail."""
         figures = {
             "validas": "linhas_validas",
             "rejeitadas": "linhas_rejeitadas",

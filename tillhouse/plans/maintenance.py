@@ -45,10 +45,11 @@ def apply_corrections(
     stored = narrowed(lake.read(SALES), candidates, SALE_KEY, measured["rows"])
     changes = scratch.stage(silver.corrections(candidates, stored))
 
+    stamped = changes.withColumn("ingested_at", F.lit(run.started_at))
     replaced = changes.where(F.col("action") == "updated").select(*SALE_KEY)
     added, (retired, kept) = concurrently(
         lake.spark,
-        lambda: lake.write_numbered(SALES, changes.withColumn("ingested_at", F.lit(run.started_at))),
+        lambda: lake.write_numbered(SALES, stamped),
         lambda: _write_silver_without(lake, replaced, SALE_KEY),
     )
     lake.commit(append=[*kept, added], retire=retired)
@@ -60,7 +61,7 @@ def repair_silver(lake: Lake, run: Run | None = None) -> DataFrame:
     """Move orphaned, impossible and repeated sales to a side table, and return them."""
     sales = lake.read(SALES)
     with Scratch(lake.spark) as scratch:
-        removals = scratch.stage(silver.removals(sales, lake.read(LEDGER)))
+        removals = scratch.stage(silver.removals(sales, lake.read(LEDGER), scratch))
         removed, (retired, kept), id_marks = concurrently(
             lake.spark,
             lambda: lake.write(REMOVED_SALES, sales.join(removals, "venda_sk")),

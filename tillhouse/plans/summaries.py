@@ -43,5 +43,5 @@ def publish_key_filter(store: TableStore, sales: DataFrame) -> None:
 
 def screen_records(store: TableStore, records: DataFrame) -> DataFrame:
     """The records that have an id, with `maybe_stored` false for those that are certainly new."""
-    identified = sketches.identified(records)
-    return sketches.probe_key_filter(identified, store.read(KEY_FILTER), store.marks[_FILTER_BLOCKS])
+    stored_keys, blocks = store.read(KEY_FILTER), store.marks[_FILTER_BLOCKS]
+    return sketches.probe_key_filter(sketches.identified(records), stored_keys, blocks)

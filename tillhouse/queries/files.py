@@ -80,14 +80,19 @@ def missing_branch_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.silent_stretches(branches, files)
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, the files that came late for the date in their name, and by how much."""
+    return arrivals.delivery_delays(read_table(spark, data_dir, LEDGER))
+
+
 def file_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in the sequence numbers of a branch's daily files: files that never arrived."""
     return arrivals.sequence_gaps(read_table(spark, data_dir, LEDGER))
 
 
 def notification_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrival events of the notification log, with bucket, decoded key, origin and object id."""
-    log = read_table(spark, data_dir, NOTIFICATIONS)
+    """The notification log's arrival events, with bucket, decoded key, origin and object id."""
+    log = read_spread(spark, data_dir, NOTIFICATIONS)
     return notifications.arrival_events(log).drop("received_at")
 
 

@@ -16,7 +16,7 @@ from tillhouse.schemas import (
     SALES,
     UPLOADS,
 )
-from tillhouse.sources.dataset import read_table, read_tables
+from tillhouse.sources.dataset import read_spread, read_table, read_tables
 
 
 def inspect_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def reconcile_ledger_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects with lost or repeated notifications, and notices of objects that never landed."""
-    uploads, log = read_tables(spark, data_dir, UPLOADS, NOTIFICATIONS)
-    return audits.reconcile_events(uploads, notifications.arrival_events(log))
+    events = notifications.arrival_events(read_spread(spark, data_dir, NOTIFICATIONS))
+    return audits.reconcile_events(read_table(spark, data_dir, UPLOADS), events)
 
 
 def unfinished_files(spark: SparkSession, data_dir: str) -> DataFrame:

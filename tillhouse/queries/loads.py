@@ -9,6 +9,7 @@ from tillhouse.operators import deliveries, reports
 from tillhouse.operators.keyed import flag_present
 from tillhouse.plans import backlog, ingest
 from tillhouse.plans.load import Step
+from tillhouse.plans.run import Run
 from tillhouse.queries.workspace import empty_lake, lake_with
 from tillhouse.schemas import (
     CATALOG,
@@ -97,7 +98,7 @@ def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the uploads, rebuild a lake from that archive alone, and list its quarantine."""
     uploads, catalog = read_tables(spark, data_dir, UPLOADS, CATALOG)
     archive, lake = Archive(spark, new_location(spark, "archive")), empty_lake(spark)
-    ingest.archive_uploads(archive, uploads, date.today())
+    ingest.archive_uploads(archive, uploads, Run().processing_date)
     ingest.rebuild(lake, archive, catalog)
     rejects = lake.read(REJECTS).join(lake.read(LEDGER), "file_id")
     return rejects.select("sha256", "linha_origem", *REJECT_COLUMNS)

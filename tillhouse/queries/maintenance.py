@@ -22,8 +22,8 @@ def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the backlog's latest version of each sale replace the stored one; list the changes."""
-    lake = lake_with(spark, data_dir, SALES)
-    changes = maintenance.apply_corrections(lake, *read_tables(spark, data_dir, RAW_RECORDS, CATALOG))
+    records, catalog = read_tables(spark, data_dir, RAW_RECORDS, CATALOG)
+    changes = maintenance.apply_corrections(lake_with(spark, data_dir, SALES), records, catalog)
     return changes.select(*SALE_KEY, "action", *RECORD_KEY, "valor_total", "revenue_change")
 
 

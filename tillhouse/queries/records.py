@@ -15,7 +15,6 @@ from tillhouse.schemas import (
     Reason,
 )
 from tillhouse.sources.dataset import read_spread, read_table
-from tillhouse.sources.scratch import Scratch
 
 
 def clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's first reason for rejection, repeats within its file included; null if valid."""
+    """Every record's first reason for rejection, repeats in its file included; null if valid."""
     return _classified(spark, data_dir).select(*RECORD_KEY, "motivo", "detalhe")
 
 
@@ -129,7 +128,7 @@ def dedup_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales that a load drops because another file came first, and if they conflict."""
-    candidates = Scratch(spark).stage(validation.accepted(_classified(spark, data_dir)))
+    candidates = validation.accepted(_classified(spark, data_dir))
     return silver.dropped_duplicates(candidates, read_table(spark, data_dir, SALES))
 
 

@@ -1,8 +1,6 @@
 """Revenue, sales and average ticket from the stored sales."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +19,6 @@ from tillhouse.schemas import (
 from tillhouse.sources.dataset import read_table
 from tillhouse.sources.lake import Lake
 
-INCREMENT_STARTS = tuple(datetime(2025, month, 1, tzinfo=UTC) for month in (3, 4, 5))
-
 
 def kpis_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall revenue, number of sales and average ticket."""
@@ -79,22 +75,6 @@ def _by_revenue(lake: Lake, table: Table, names: Sequence[str]) -> DataFrame:
     return lake.read(table).drop("atualizado_em").orderBy(F.desc("faturamento"), *names)
 
 
-def incremental_gold_merge(
-    spark: SparkSession, data_dir: str, starts: Sequence[datetime] = INCREMENT_STARTS
-) -> DataFrame:
-    """Build the product table from the sales loaded before `starts`, then merge in each period.
-
-    The last closed period is offered a second time, as after a hand-over whose receipt was lost,
-    and counts once.
-    """
-    sales, store, loaded = read_table(spark, data_dir, SALES), empty_store(spark), F.col("ingested_at")
-    closed = [(start, (loaded >= start) & (loaded < end)) for start, end in pairwise(starts)]
-    publishing.start_product_table(store, sales.where(loaded < starts[0]))
-    for start, period in [*closed, *closed[-1:], (starts[-1], loaded >= starts[-1])]:
-        publishing.merge_product_increment(store, start.isoformat(), sales.where(period))
-    return store.read(publishing.MERGED_PRODUCTS).drop("atualizado_em")
-
-
 def daily_branch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a daily table per branch, with trailing-week and month-to-date revenue."""
     daily = trends.daily_revenue(read_table(spark, data_dir, SALES))

@@ -49,7 +49,8 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three measures per branch and category, kept current from the stream of stored sales."""
     store, sales = empty_store(spark), read_table(spark, data_dir, SALES)
-    backfill(partial(monitors.start_live_mart, store), Replay.in_any_order(sales, ["venda_sk"]))
+    needed = sales.select("venda_sk", "filial", "categoria", "valor_total", "ingested_at")
+    backfill(partial(monitors.start_live_mart, store), Replay.in_any_order(needed, ["venda_sk"]))
     return store.read(monitors.LIVE_MART)
 
 

@@ -1,5 +1,6 @@
 """Bronze: every distinct file's bytes, unchanged, in folders by processing date and origin."""
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,4 +56,6 @@ class Archive:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "origin")
         else:
             rows = rows.hint("rebalance", "origin")
-        rows.write.mode("append").partitionBy(*folders).parquet(self.folder.uri)
+        # Under the default attempt number, Hadoop would also commit what a killed job left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*folders).parquet(self.folder.uri)

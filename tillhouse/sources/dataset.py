@@ -1,5 +1,7 @@
 """Reading the input tables from a data folder that holds each as `<name>.parquet`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import Table
@@ -24,11 +26,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_spread(spark: SparkSession, data_dir: str, table: Table, key: list[str]) -> DataFrame:
-    """A table that is about to be parsed, spread by a unique key if its scan would idle cores.
+def read_spread(
+    spark: SparkSession, data_dir: str, table: Table, key: Sequence[str] = ()
+) -> DataFrame:
+    """A table that is about to be parsed, spread over all cores if its scan would leave some idle.
 
     Text compresses so well that one split can hold minutes of parsing. Large tables have splits
-    enough and are not shuffled.
+    enough and are not shuffled. A unique `key`, if there is one, makes the shuffle cheaper.
     """
     rows = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism

@@ -1,6 +1,7 @@
 """The sales lake: ledger, archive, Silver, quarantine and Gold under one root."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,28 +79,39 @@ class Lake(TableStore):
         return Part(LEDGER, self.write(LEDGER, rows).folder, {_SETTLED_PARTS: 0})
 
     def write_numbered(self, table: Table, rows: DataFrame) -> Part:
-        """Write new sales or rejects under ids above all that the table has ever held.
+        """Write new sales or rejects under ids that the table has never held.
 
         Each task numbers its rows in file and record order within a range of its own, so ids need
         no coordination, and a task that is run again hands out the same ones.
         """
-        row_id, highest = _ROW_IDS[table.name], self._highest_id(table)
+        row_id, (first, last) = _ROW_IDS[table.name], self._free_ids(table)
         numbered = rows.sortWithinPartitions(*RECORD_KEY).withColumn(
-            row_id, F.monotonically_increasing_id() + (highest + 1)
+            row_id, F.monotonically_increasing_id() + first
         )
         part = self.new_part(table)
         written = write_measured(table.conform(numbered), self.path(part), highest=F.max(row_id))
-        return Part(table, part.folder, {_id_mark(table): written["highest"] or highest})
+        highest = written["highest"] or first - 1
+        if highest > last:
+            raise OverflowError(f"{table.name} has no free range of ids left")
+        return Part(table, part.folder, {_id_mark(table): [highest + 1, last]})
 
-    def id_marks(self, table: Table) -> dict[str, int]:
+    def id_marks(self, table: Table) -> dict[str, list[int]]:
         """Marks that keep the ids of rows about to be removed from being handed out again."""
-        return {_id_mark(table): self._highest_id(table)}
-
-    def _highest_id(self, table: Table) -> int:
-        if _id_mark(table) in self.marks or not self.parts(table):
-            return self.marks.get(_id_mark(table), 0)
-        return max(self.read(table).agg(F.max(_ROW_IDS[table.name])).first()[0] or 0, 0)
+        return {_id_mark(table): self._free_ids(table)}
+
+    def _free_ids(self, table: Table) -> list[int]:
+        """The first and last id still to hand out: the widest gap among adopted ids, found once."""
+        if _id_mark(table) in self.marks:
+            return self.marks[_id_mark(table)]
+        taken = []
+        if self.parts(table):
+            row_id = F.col(_ROW_IDS[table.name])
+            by_top_byte = self.read(table).where(row_id > 0).groupBy(F.shiftright(row_id, 56))
+            taken = [span[1:] for span in by_top_byte.agg(F.min(row_id), F.max(row_id)).collect()]
+        spans = [(0, 0), *sorted(taken), (2**63, 2**63)]
+        gaps = [[before[1] + 1, after[0] - 1] for before, after in pairwise(spans)]
+        return max(gaps, key=lambda gap: gap[1] - gap[0])
 
 
 def _id_mark(table: Table) -> str:
-    return f"highest_id:{table.name}"
+    return f"free_ids:{table.name}"

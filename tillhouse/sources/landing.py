@@ -66,7 +66,7 @@ def _as_uploads(files: DataFrame, root: str) -> DataFrame:
 
 
 def write_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write each upload as one file, keeping its name, time and id in its path."""
+    """Write each upload as one file, with its name, time and id in the path, unless it is there."""
     spark = uploads.sparkSession
     filesystem, root = task_filesystem(spark, folder)
     version = F.concat_ws(
@@ -80,6 +80,8 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
         for batch in batches:
             for relative, content in zip(batch["path"], batch["content"]):
                 target = f"{root}/{relative}"
+                if filesystem.get_file_info(target).is_file:
+                    continue
                 draft = f"{posixpath.dirname(target)}/{uuid4().hex}{IN_TRANSIT}"
                 filesystem.create_dir(posixpath.dirname(target))
                 with filesystem.open_output_stream(draft, compression=None) as out:

@@ -27,7 +27,7 @@ class Replay:
 
     @classmethod
     def in_order(cls, rows: DataFrame, time: str, batches: int = BATCHES) -> "Replay":
-        """Cut at quantiles of a timestamp, for jobs whose result depends on the order of arrival."""
+        """Cut at quantiles of a timestamp, for jobs that depend on the order of arrival."""
         instant = F.unix_seconds(time)
         fractions = [number / batches for number in range(1, batches + 1)]
         cuts = rows.agg(F.percentile_approx(instant, fractions, 100)).first()[0] or []

@@ -31,7 +31,7 @@ UPLOAD_SLOTS = Table(
 def start_upload_sessions(
     store: TableStore, uploads: DataFrame, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Keep `SESSIONS` current. A batch recounts only the sessions that it opens, extends or joins."""
+    """Keep `SESSIONS` current. A batch recounts only the sessions it opens, extends or joins."""
     described = uploads.select(
         origin("object_key").alias("origem"),
         time_slot("put_at", SESSION_GAP).alias("slot"),
@@ -62,7 +62,8 @@ def _sum_per_slot(uploads: DataFrame) -> DataFrame:
 
 def _merge_spans(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
     """The sessions after adding the slots. Those that are `changed` have stale figures."""
-    first, last = F.min("first_put_at").alias("first_put_at"), F.max("last_put_at").alias("last_put_at")
+    first = F.min("first_put_at").alias("first_put_at")
+    last = F.max("last_put_at").alias("last_put_at")
     added = new_slots.groupBy("origem", "slot").agg(first, last)
     in_order = Window.partitionBy("origem").orderBy("first_put_at")
     reached = F.max("last_put_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

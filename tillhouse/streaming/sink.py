@@ -18,6 +18,7 @@ Trigger = Mapping[str, Any]
 CONTINUOUSLY: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_MIN_STATE_PARTITIONS = 8
 # State that grows with the rows is kept on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,7 +81,10 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(handle)
     )
-    with default_settings(spark, _STATE_ON_DISK if large_state else {}):
+    # State partitions are never coalesced, so Spark's default of 200 suits hardly any cluster.
+    partitions = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    with default_settings(spark, settings | _STATE_ON_DISK if large_state else settings):
         return writer.start()
 
 

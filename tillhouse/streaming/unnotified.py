@@ -35,7 +35,7 @@ EVENT_SLOTS = Table(
 def start_unnotified_uploads(
     store: TableStore, uploads: DataFrame, notifications: DataFrame, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Keep in `UNNOTIFIED` the uploads without an event so far. A late event takes one off again."""
+    """Keep in `UNNOTIFIED` the uploads without an event so far. A late event clears its upload."""
     events = explode_events(notifications).select(*OBJECT_ADDRESS, "received_at")
     both = uploads.select(*UNNOTIFIED.columns).unionByName(events, allowMissingColumns=True)
 
