@@ -4,10 +4,12 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import audits, samples
+from tillhouse.operators.deliveries import DamagedArchiveError
 from tillhouse.operators.keyed import count_by
 from tillhouse.plans import backlog, gold, ingest, inspection, maintenance
 from tillhouse.plans.run import Run
@@ -30,13 +32,14 @@ from tillhouse.sources.archive import Archive
 from tillhouse.sources.branch_files import export_sales
 from tillhouse.sources.dataset import table_path
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import ConcurrentWriteError, TableStore
 from tillhouse.streaming import loads
 from tillhouse.streaming.sink import CONTINUOUSLY, UNTIL_CAUGHT_UP, read_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+_USER_ERRORS = (AnalysisException, ConcurrentWriteError, DamagedArchiveError, FileNotFoundError)
 SCENARIOS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "valid": lambda records: records,
     "invalid": samples.with_invalid_records,
@@ -262,8 +265,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
-    result = args.run(spark or build_session(), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+    try:
+        result = args.run(spark or build_session(), args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
+    except _USER_ERRORS as error:
+        raise SystemExit(str(error)) from error

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.catalog import unlisted_products
-from tillhouse.operators.keyed import count_by, flag_present, most_frequent
+from tillhouse.operators.keyed import attach, count_by, flag_present, most_frequent
 from tillhouse.sources.scratch import Scratch
 
 # Raising a clue's purity to this power silences brands and colours, which all categories share.
@@ -43,9 +43,9 @@ class CategoryModel:
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add `predicted_categoria` to distinct products; without any clue, the largest one."""
+        clues = products.select("produto", F.explode(name_clues("produto")).alias("clue"))
         winners = (
-            products.select("produto", F.explode(name_clues("produto")).alias("clue"))
-            .join(self.votes, "clue")
+            attach(clues, self.votes, ["clue"])
             .groupBy("produto", "categoria")
             .agg(F.sum("weight").alias("weight"))
             .groupBy("produto")

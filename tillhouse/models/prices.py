@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, or_zero, to_cents
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import attach, count_by
 from tillhouse.schemas import PRICE
 from tillhouse.sources.scratch import Scratch
 
@@ -36,14 +36,14 @@ def typical_prices(sales: DataFrame, deviations: int = 3) -> DataFrame:
         passes.append(limits.where("settled"))
         if not measured["open"]:
             break
-        remaining = prices.join(limits.where("NOT settled"), "produto").where(inside)
+        remaining = attach(prices, limits.where("NOT settled"), ["produto"]).where(inside)
 
     kept_cents, kept = F.when(inside, F.col("cents")), F.sum(F.when(inside, F.col("sales")))
     total = F.sum(kept_cents.cast("decimal(12,0)") * F.col("sales"))
     rounded_size = F.call_function("div", 2 * F.abs(total) + kept, 2 * kept)
     mean = F.signum(total).cast("int") * rounded_size
     return (
-        prices.join(reduce(DataFrame.union, passes), "produto")
+        attach(prices, reduce(DataFrame.union, passes), ["produto"])
         .groupBy("produto")
         .agg(
             kept.alias("kept"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.keyed import attach
 from tillhouse.operators.ledger import is_completed
 
 
@@ -55,5 +56,5 @@ class RejectRateModel:
     def predict(self, files: DataFrame) -> DataFrame:
         """Add `predicted_rate` to rows with an `origem`. Unseen origins get the overall rate."""
         predicted = F.least(F.coalesce("predicted_rate", F.lit(self.overall_rate)), F.lit(1.0))
-        rated = files.join(self.origin_rates, "origem", "left")
+        rated = attach(files, self.origin_rates, ["origem"], "left")
         return rated.withColumn("predicted_rate", predicted)

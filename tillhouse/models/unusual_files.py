@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio, revenue
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.ledger import is_completed
 from tillhouse.sources.scratch import Scratch
 
@@ -45,7 +45,7 @@ def unusual_files(
         "main_aspect": F.when(unusual, worst["aspect"]),
     }
     return (
-        files.join(own_norms, "origem")
+        attach(files, own_norms, ["origem"])
         .withColumn("norm", norm)
         .withColumns(scores)
         .withColumns(verdict)
@@ -113,7 +113,7 @@ def _sales_per_file(sales: DataFrame) -> DataFrame:
     total = F.sum(count)
     statistic = 2 * (F.sum(count * F.log(count / F.col("usual_share"))) - total * F.log(total))
     return (
-        cells.join(usual, ["origem", "categoria"])
+        attach(cells, usual, ["origem", "categoria"])
         .groupBy("file_id")
         .agg(
             total.alias("sales"),

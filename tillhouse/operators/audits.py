@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import revenue
 from tillhouse.functions.objects import content_hash
-from tillhouse.operators.keyed import absent_from, count_by, flag_present
+from tillhouse.operators.keyed import count_by, flag_present
 from tillhouse.operators.ledger import is_completed
 from tillhouse.operators.reports import wide_counters, with_stored_rows
 from tillhouse.operators.silver import breaks_a_check, broken_checks
@@ -98,8 +98,8 @@ def reconcile_events(uploads: DataFrame, events: DataFrame) -> DataFrame:
 def unfinished_files(ledger: DataFrame, records: DataFrame, uploads: DataFrame) -> DataFrame:
     """Files whose content never completed, each with the cheapest source to run it again from."""
     unfinished = F.col("status").isin(FileStatus.RECEIVED, FileStatus.PROCESSING, FileStatus.FAILED)
-    files = absent_from(ledger.where(unfinished), ledger.where(is_completed()), ["sha256"])
-    files = flag_present(files, records, ["file_id"], "in_records")
+    files = flag_present(ledger.where(unfinished), ledger.where(is_completed()), ["sha256"], "done")
+    files = flag_present(files.where("NOT done"), records, ["file_id"], "in_records")
     hashes = uploads.select(content_hash("content").alias("sha256"))
     source = (
         F.when(F.col("in_records"), "raw_records")

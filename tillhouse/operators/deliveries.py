@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.objects import content_hash, is_text, origin
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.running import max_before
 from tillhouse.schemas import ARRIVAL, OBJECT_ADDRESS
 from tillhouse.sources.scratch import Scratch
@@ -139,7 +139,7 @@ def resolve_versions(requests: DataFrame, uploads: DataFrame, scratch: Scratch)
     so an object that is overwritten and requested very often costs no more than its rows.
     """
     requested_objects = requests.select(*OBJECT_ADDRESS).distinct()
-    versions = uploads.join(requested_objects, OBJECT_ADDRESS, "left_semi").select(
+    versions = attach(uploads, requested_objects, OBJECT_ADDRESS, "left_semi").select(
         *OBJECT_ADDRESS,
         F.col("put_at").alias("requested_at"),
         F.col("delivery_id").alias("request_id"),

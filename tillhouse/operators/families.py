@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.sketches import identified
 from tillhouse.schemas import SALE_KEY
 from tillhouse.sources.scratch import Scratch
@@ -21,7 +21,7 @@ def resend_families(records: DataFrame) -> DataFrame:
         .agg(F.min("file_id").alias("low"), F.max("file_id").alias("last"))
         .where("low < last")
     )
-    links = mentions.join(shared, SALE_KEY).select(F.col("file_id").alias("high"), "low")
+    links = attach(mentions, shared, SALE_KEY).select(F.col("file_id").alias("high"), "low")
     roots = connected_components(links.where("low < high"), Scratch(records.sparkSession))
 
     files = (
@@ -32,7 +32,7 @@ def resend_families(records: DataFrame) -> DataFrame:
     families = files.groupBy("family_id").agg(
         F.count("*").alias("family_files"), F.sum("records").alias("family_records")
     )
-    return files.join(families, "family_id").select("file_id", *families.columns)
+    return attach(files, families, ["family_id"]).select("file_id", *families.columns)
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -50,8 +50,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = links.join(least, F.col("low") == F.col("node"), "left")
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = attach(links, least.withColumnRenamed("high", "low"), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -59,7 +59,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(other_end, "least").toDF("high", "low").distinct()
+    return attach(links, least, ["high"]).select(other_end, "least").toDF("high", "low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

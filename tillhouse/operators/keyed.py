@@ -45,22 +45,40 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min(F.when(F.isnotnull(value), ranked))["value"]
 
 
+def attach(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may have most, to a table with one or a few rows per key.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
+    a shuffle and no later step relies on the join's partitioning. A join to an aggregate on the
+    same key meets neither. So Spark is made to forget how that side and the result are partitioned,
+    which also lets it see the aggregate's real size and broadcast a small one.
+    """
+    return _forget_partitioning(rows.join(_forget_partitioning(per_key), list(key), how))
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than there are moves no data."""
+    return rows.coalesce(2**31 - 1)
+
+
 def narrowed(
-    history: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int | None
+    history: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
 ) -> DataFrame:
     """The rows of a large table that may match a batch of at most `batch_rows` rows.
 
     A batch known to be small broadcasts its key hashes, so that the history is scanned but not
     shuffled. Otherwise all rows pass. Either way the caller's join decides what really matches.
     """
-    if batch_rows is None or batch_rows > MAX_BROADCAST_KEYS:
+    if batch_rows > MAX_BROADCAST_KEYS:
         return history
     hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("key_hash")))
     return history.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in `others`.
+    """Of rows with few per key, those whose key doesn't occur in `others`.
 
     Spark can't split a hot key on the right of an anti join, so that side is made distinct first.
     """
@@ -70,7 +88,7 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
 def flag_present(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """The rows, with a column `flag` that says whether their key occurs in `others`."""
     keys = others.select(*key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(keys, list(key), "left").withColumn(flag, F.isnotnull(flag))
+    return attach(rows, keys, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def count_by(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.functions.text import strip
-from tillhouse.operators.keyed import count_by, flag_present, most_frequent
+from tillhouse.operators.keyed import count_by, most_frequent
 from tillhouse.operators.ledger import is_completed
 from tillhouse.operators.validation import RULES, first_broken_rule, flag_broken_rules
 from tillhouse.schemas import SALE_KEY, Reason
@@ -71,12 +71,13 @@ def reject_recovery(rejects: DataFrame, ledger: DataFrame, sales: DataFrame) ->
         .select(*SALE_KEY, "motivo")
         .distinct()
     )
+    stored = sales.select(*SALE_KEY).distinct().withColumn("stored", F.lit(True))
     return (
-        flag_present(rejected_sales, sales, SALE_KEY, "stored")
+        rejected_sales.join(stored, SALE_KEY, "left")
         .groupBy("origem", "motivo")
         .agg(
             F.count("*").alias("rejected_sales"),
-            F.count_if("stored").alias("recovered"),
-            F.count_if(~F.col("stored")).alias("missing"),
+            F.count("stored").alias("recovered"),
+            F.count_if(F.isnull("stored")).alias("missing"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, revenue
 from tillhouse.functions.objects import file_name
 from tillhouse.operators.gold import measures, ranked
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.ledger import is_completed
 from tillhouse.schemas import COUNTERS, RECORD_KEY, SALE_KEY
 
@@ -32,7 +32,7 @@ def ledger_report(ledger: DataFrame) -> DataFrame:
 def lookup_files(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     """The counters of every ledger row that has the file name of one of the `object_key`s."""
     names = objects.select(file_name("object_key").alias("original_name")).distinct()
-    found = ledger.join(names, "original_name", "left_semi")
+    found = attach(ledger, names, ["original_name"], "left_semi")
     return found.select("file_id", "original_name", *wide_counters())
 
 

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.keyed import (
     absent_from,
+    attach,
     count_by,
     first_per_key,
     last_per_key,
@@ -27,25 +28,36 @@ STORED_ORDER = ["ingested_at", "venda_sk"]
 STATED_VALUES = ["filial", "produto", "categoria", "data_venda", "quantidade", "valor_unitario"]
 
 
-def new_sales(
-    candidates: DataFrame,
-    stored: DataFrame,
-    order: Sequence[str] = BACKLOG_ORDER,
-    candidate_rows: int | None = None,
-) -> DataFrame:
-    """The first candidate of every sale that isn't stored yet.
+def key_extent(is_candidate: Column) -> Column:
+    """Aggregate: the number of candidates, and the lowest and highest value of each key column."""
+    values = {name: F.when(is_candidate, F.col(name)) for name in SALE_KEY}
+    ranges = (F.array(F.min(value), F.max(value)).alias(name) for name, value in values.items())
+    return F.struct(F.count_if(is_candidate).alias("rows"), *ranges)
+
+
+def possible_matches(stored: DataFrame, candidates: DataFrame, extent: Row) -> DataFrame:
+    """The stored sales that candidates of a given `key_extent` have to be checked against.
 
-    Given an upper bound on the candidates, a small batch is checked without shuffling Silver.
+    Silver's files are sorted by key, so the ranges let Parquet skip nearly all of them when a
+    batch comes from one origin. What is read isn't shuffled unless the batch is large.
     """
-    stored = narrowed(stored, candidates, SALE_KEY, candidate_rows)
+    for name in SALE_KEY:
+        stored = stored.where(F.col(name).between(*extent[name]))
+    return narrowed(stored, candidates, SALE_KEY, extent["rows"])
+
+
+def new_sales(
+    candidates: DataFrame, stored: DataFrame, order: Sequence[str] = BACKLOG_ORDER
+) -> DataFrame:
+    """The first candidate of every sale that isn't stored yet."""
     return absent_from(first_per_key(candidates, SALE_KEY, order), stored, SALE_KEY)
 
 
 def dropped_duplicates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates that `new_sales` leaves out, each compared with the version that won."""
     scratch = Scratch(candidates.sparkSession)
-    candidates, measured = scratch.stage_measured(candidates, rows=F.count("*"))
-    stored = narrowed(stored, candidates, SALE_KEY, measured["rows"])
+    candidates, measured = scratch.stage_measured(candidates, extent=key_extent(F.lit(True)))
+    stored = possible_matches(stored, candidates, measured["extent"])
 
     def versions(sales: DataFrame, incoming: bool, *order: Column | str) -> DataFrame:
         rank = F.struct(F.lit(incoming), *order).cast(
@@ -65,7 +77,7 @@ def dropped_duplicates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     # A file has at most one candidate per sale, so the file tells the winner from the others.
     lost = ~F.col("rank.incoming") | (F.col("file_id") != F.col("winner_file_id"))
     return (
-        candidates.join(winners, SALE_KEY)
+        attach(candidates, winners, SALE_KEY)
         .where(lost)
         .select(
             *RECORD_KEY,
@@ -148,7 +160,7 @@ def removals(sales: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame
     )
     repeat = sound & (F.col("venda_sk") != F.col("kept_venda_sk"))
     return (
-        judged.join(kept, SALE_KEY, "left")
+        attach(judged, kept, SALE_KEY, "left")
         .where(~sound | repeat)
         .select(
             "venda_sk",
@@ -181,12 +193,13 @@ def retry_rejects(
     checked = check_records(records, catalog).withColumn("outcome", obstacle)
     checked, measured = scratch.stage_measured(
         checked.drop("cells", "payload_raw", "motivo", "detalhe", "violation"),
-        passing=F.count_if(F.isnull("outcome")),
+        extent=key_extent(F.isnull("outcome")),
     )
 
     passing = checked.where(F.isnull("outcome"))
     order = ["rejected_at", "id"]
-    recovered = new_sales(passing.select(*SALE_KEY, *order), stored, order, measured["passing"])
+    stored = possible_matches(stored, passing, measured["extent"])
+    recovered = new_sales(passing.select(*SALE_KEY, *order), stored, order)
     recovered = recovered.select(*SALE_KEY, F.col("id").alias("recovered_id"))
     outcome = (
         F.when(F.isnull("recovered_id"), "already_stored")
@@ -194,7 +207,7 @@ def retry_rejects(
         .otherwise("recovered")
     )
     return (
-        passing.join(recovered, SALE_KEY, "left")
+        attach(passing, recovered, SALE_KEY, "left")
         .withColumn("outcome", outcome)
         .drop("recovered_id")
         .unionByName(checked.where(F.isnotnull("outcome")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import fields, money
 from tillhouse.functions.text import strip
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.records import raw_payload
 from tillhouse.schemas import RECORD_KEY, SALE_FIELDS, SALE_KEY, Reason
 from tillhouse.session import task_count
@@ -160,9 +160,9 @@ def classify_spread_files(records: DataFrame, catalog: DataFrame, scratch: Scrat
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    marked = _reject_repeats(checked.join(repeated, same_sale, "left"))
+    marked = _reject_repeats(attach(checked, repeated, same_sale, "left"))
     facts = (fact.alias(name) for name, fact in _file_facts().items())
-    return marked.join(scratch.stage(marked.groupBy("file_id").agg(*facts)), "file_id")
+    return attach(marked, scratch.stage(marked.groupBy("file_id").agg(*facts)), ["file_id"])
 
 
 def _first_valid_line() -> Column:

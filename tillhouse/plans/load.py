@@ -11,16 +11,15 @@ from collections.abc import Mapping, Sequence
 from enum import Enum, auto
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.objects import bronze_uri
-from tillhouse.operators import gold, ledger, records, validation
+from tillhouse.operators import gold, ledger, records, silver, validation
 from tillhouse.operators.deliveries import Deliveries
 from tillhouse.operators.keyed import absent_from, narrowed
 from tillhouse.operators.ledger import Action
-from tillhouse.operators.silver import new_sales
 from tillhouse.plans.gold import write_gold
 from tillhouse.plans.run import Run
 from tillhouse.schemas import (
@@ -80,12 +79,12 @@ class Load:
         if until is Step.ROWS_WRITTEN:
             return lake.read(OUTCOMES, [])
 
-        silver = [*lake.parts(SALES), *(part for part in rows if part.table is SALES)]
+        sales = [*lake.parts(SALES), *(part for part in rows if part.table is SALES)]
         ledger_update, outcomes, marts = concurrently(
             lake.spark,
             lambda: self._write_ledger_update(results),
             lambda: lake.write(OUTCOMES, self._outcomes(results)),
-            lambda: write_gold(lake, silver, self._run) if until is Step.GOLD_REFRESHED else [],
+            lambda: write_gold(lake, sales, self._run) if until is Step.GOLD_REFRESHED else [],
         )
         lake.commit([*rows, *ledger_update, outcomes, *along_with], replace=marts, marks=marks)
         return lake.read(OUTCOMES, [outcomes])
@@ -147,10 +146,11 @@ class Load:
             nothing = {"blocked": F.lit(False), **dict.fromkeys(figures, F.lit(0))}
             return [], self._files.withColumns(nothing)
 
-        classified, measured = self._scratch.stage_measured(self._classify(), rows=F.count("*"))
+        extent = silver.key_extent(F.isnull("motivo"))
+        classified, measured = self._scratch.stage_measured(self._classify(), extent=extent)
         sales, rejects, counters = concurrently(
             lake.spark,
-            lambda: self._write_sales(validation.accepted(classified), measured["rows"]),
+            lambda: self._write_sales(validation.accepted(classified), measured["extent"]),
             lambda: self._write_rejects(validation.rejected(classified)),
             lambda: self._scratch.stage(validation.file_counters(classified)),
         )
@@ -186,8 +186,9 @@ class Load:
             classified = classified.unionByName(spread)
         return classified.drop("violation", "file_records", *(set(key) - set(ARRIVAL)))
 
-    def _write_sales(self, candidates: DataFrame, at_most: int) -> Part:
-        sales = new_sales(candidates, self._lake.read(SALES), [*ARRIVAL, "linha_origem"], at_most)
+    def _write_sales(self, candidates: DataFrame, extent: Row) -> Part:
+        stored = silver.possible_matches(self._lake.read(SALES), candidates, extent)
+        sales = silver.new_sales(candidates, stored, [*ARRIVAL, "linha_origem"])
         stamped = sales.withColumn("ingested_at", F.lit(self._run.started_at))
         return self._lake.write_numbered(SALES, stamped)
 

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import silver, validation
-from tillhouse.operators.keyed import narrowed
 from tillhouse.plans.gold import catch_up_gold, refresh_gold
 from tillhouse.plans.run import Run
-from tillhouse.schemas import LEDGER, OUTCOMES, RECORD_KEY, REJECTS, REMOVED_SALES, SALE_KEY, SALES
+from tillhouse.schemas import (
+    ARRIVAL,
+    LEDGER,
+    OUTCOMES,
+    RECORD_KEY,
+    REJECTS,
+    REMOVED_SALES,
+    SALE_KEY,
+    SALES,
+)
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
@@ -41,8 +49,8 @@ def apply_corrections(
     """
     run, scratch = run or Run(), Scratch(lake.spark)
     candidates = validation.accepted(validation.classify(records, catalog))
-    candidates, measured = scratch.stage_measured(candidates, rows=F.count("*"))
-    stored = narrowed(lake.read(SALES), candidates, SALE_KEY, measured["rows"])
+    candidates, measured = scratch.stage_measured(candidates, extent=silver.key_extent(F.lit(True)))
+    stored = silver.possible_matches(lake.read(SALES), candidates, measured["extent"])
     changes = scratch.stage(silver.corrections(candidates, stored))
 
     stamped = changes.withColumn("ingested_at", F.lit(run.started_at))
@@ -92,17 +100,16 @@ def _write_silver_without(
 
 
 def compact(lake: Lake, run: Run | None = None) -> None:
-    """Merge the many small parts that a stream leaves into one per table. No row changes."""
-
-    def tidy(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+    """Merge the many small parts that a stream leaves into one per table. No row changes.
 
+    Each table is sorted by what it is searched by, so that a lookup can skip most files.
+    """
     parts = concurrently(
         lake.spark,
-        lambda: lake.write_whole_ledger(tidy(lake.read(LEDGER), ["sha256"])),
-        lambda: lake.write(SALES, tidy(lake.read(SALES), RECORD_KEY)),
-        lambda: lake.write(REJECTS, tidy(lake.read(REJECTS), RECORD_KEY)),
-        lambda: lake.write(OUTCOMES, tidy(lake.read(OUTCOMES), ["loaded_at", "requested_at"])),
+        lambda: lake.write_whole_ledger(lake.read(LEDGER).orderBy("sha256", "file_id")),
+        lambda: lake.write(SALES, lake.read(SALES).orderBy(*SALE_KEY, "venda_sk")),
+        lambda: lake.write(REJECTS, lake.read(REJECTS).orderBy(*RECORD_KEY)),
+        lambda: lake.write(OUTCOMES, lake.read(OUTCOMES).orderBy(*ARRIVAL)),
     )
     lake.commit(replace=parts)
     refresh_gold(lake, run)

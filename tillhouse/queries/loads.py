@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import deliveries, reports
-from tillhouse.operators.keyed import flag_present
+from tillhouse.operators.keyed import attach, flag_present
 from tillhouse.plans import backlog, ingest
 from tillhouse.plans.load import Step
 from tillhouse.plans.run import Run
@@ -56,7 +56,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     files = outcomes.where("gravadas > 0").select("file_id", "sha256")
     files = flag_present(files, known_files, ["file_id"], "resumed")
     resumed_id = F.when(F.col("resumed"), F.col("file_id")).alias("resumed_file_id")
-    added = lake.read(SALES, lake.parts(SALES)[earlier_parts:]).join(files, "file_id")
+    added = attach(lake.read(SALES, lake.parts(SALES)[earlier_parts:]), files, ["file_id"])
     return added.select(*SALE_KEY, "sha256", resumed_id, "linha_origem", *SALE_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from tillhouse.schemas import (
     OUTCOMES,
     RECORD_KEY,
     REJECTS,
+    SALE_KEY,
     SALES,
     FileStatus,
     Table,
@@ -23,6 +24,7 @@ from tillhouse.sources.scratch import write_measured
 from tillhouse.sources.store import Part, TableStore
 
 _ROW_IDS = {SALES.name: "venda_sk", REJECTS.name: "id"}
+_ROW_ORDER = {SALES.name: SALE_KEY, REJECTS.name: RECORD_KEY}
 _SETTLED_PARTS = "settled_ledger_parts"
 _ARCHIVE_LOCATION = "archive"
 
@@ -81,11 +83,11 @@ class Lake(TableStore):
     def write_numbered(self, table: Table, rows: DataFrame) -> Part:
         """Write new sales or rejects under ids that the table has never held.
 
-        Each task numbers its rows in file and record order within a range of its own, so ids need
-        no coordination, and a task that is run again hands out the same ones.
+        Each task numbers its rows in key order within a range of its own, so ids need no
+        coordination, and a task that is run again hands out the same ones.
         """
         row_id, (first, last) = _ROW_IDS[table.name], self._free_ids(table)
-        numbered = rows.sortWithinPartitions(*RECORD_KEY).withColumn(
+        numbered = rows.sortWithinPartitions(*_ROW_ORDER[table.name]).withColumn(
             row_id, F.monotonically_increasing_id() + first
         )
         part = self.new_part(table)

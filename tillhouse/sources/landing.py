@@ -38,7 +38,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     filesystem, root = task_filesystem(spark, folder)
     if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"There is no landing folder at {folder}")
     return _as_uploads(_with_content(_list_files(spark, filesystem, root), filesystem), root)
 
 

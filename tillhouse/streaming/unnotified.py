@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import MINUTE, plus_seconds, time_slot
-from tillhouse.operators.keyed import narrowed
+from tillhouse.operators.keyed import attach, narrowed
 from tillhouse.operators.notifications import explode_events
 from tillhouse.schemas import OBJECT_ADDRESS, Table
 from tillhouse.session import concurrently
@@ -81,4 +81,4 @@ def _without_event(uploads: DataFrame, slots: DataFrame) -> DataFrame:
     in_own_slot = F.col("last_event") >= F.col("put_at")
     in_next_slot = F.col("next_slots_first") <= plus_seconds("put_at", DEADLINE)
     notified = F.coalesce(in_own_slot | in_next_slot, F.lit(False))
-    return uploads.join(_merge_slots(slots), _SLOT_KEY, "left").where(~notified)
+    return attach(uploads, _merge_slots(slots), _SLOT_KEY, "left").where(~notified)
