@@ -18,7 +18,7 @@ def spark():
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -5,6 +5,7 @@ from decimal import Decimal
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, ledger_row, line, reject, sale, sales_file, upload
@@ -85,6 +86,17 @@ def test_an_error_in_one_write_publishes_none(lake, catalog, day, monkeypatch):
     assert_day_is_loaded(lake)
 
 
+def test_tasks_that_die_and_are_run_again_change_nothing(lake, catalog, day):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("planned loss of a task")
+
+    outcomes = ingest.load_uploads(lake, day.coalesce(2).mapInArrow(die_once, day.schema), catalog)
+    assert rows(outcomes, *OUTCOME_COLUMNS) == OUTCOMES_OF_THE_DAY
+    assert_day_is_loaded(lake)
+
+
 def test_loading_on_top_of_existing_tables(spark, lake, catalog):
     done, unfinished = sales_file(line("x")), sales_file(line("stored", "9"), line("new"), "y", "z")
     files = [

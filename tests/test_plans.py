@@ -28,7 +28,7 @@ def shuffles(frame: DataFrame) -> int:
     ("name", "most_shuffles"),
     [("parse_csv_records", 0), ("classify_rows", 0), ("classify_records", 1), ("file_counters", 1)],
 )
-def test_records_are_judged_without_python_or_needless_shuffles(
+def test_records_are_validated_without_python_or_needless_shuffles(
     spark, data_dir, name, most_shuffles
 ):
     result = all_queries()[name](spark, data_dir)

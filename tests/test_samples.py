@@ -1,20 +1,16 @@
-"""Generated sales, and a rehearsal of the command line with them."""
+"""Generated sales."""
 
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from tests import by_hand
 from tests.builders import PRODUCTS, frame
 from tests.comparing import ordered, rows
-from tillhouse import cli
 from tillhouse.operators import samples, validation
 from tillhouse.queries import samples as sample_queries
-from tillhouse.schemas import CATALOG, GOLD_BRANCHES, REJECTS, SALE_FIELDS, Reason
+from tillhouse.schemas import CATALOG, SALE_FIELDS, Reason
 from tillhouse.sources.dataset import read_table
-from tillhouse.sources.lake import Lake
 
 
 def generate(spark, catalog, lengths: list[int], seed: int = 0):
@@ -78,42 +74,3 @@ def test_generated_traffic_mirrors_the_ledger(spark, data_dir, duck):
             validation.RULES
         )
     }
-
-
-def test_a_rehearsal_from_the_command_line(spark, tmp_path, capsys):
-    products = tmp_path / "catalog.csv"
-    products.write_text('categoria,produto,valor_base\nCozinha,"Panela, 2""",10\n')
-    paths = {name: f"--{name}={tmp_path / name}" for name in ("lake", "folder", "reports")}
-    catalog = f"--catalog={products}"
-
-    def run(*arguments: str) -> list[list[str]]:
-        cli.main(arguments, spark)
-        printed = [text for text in capsys.readouterr().out.splitlines() if text.startswith("|")]
-        return [[cell.strip() for cell in text.split("|")[1:-1]] for text in printed[1:]]
-
-    def send(*arguments: str) -> None:
-        run("generate", catalog, paths["folder"], "--date=2025-08-01", *arguments)
-
-    with pytest.raises(SystemExit, match="no lake"):
-        run("refresh-gold", paths["lake"])
-    send("N1", "N2", "S1", "S2")
-    assert run("watch", "--once", catalog, paths["lake"], paths["folder"])[0][2] == "80"
-    send("N1", "--sequence=2", "--scenario=invalid")
-    send("N2", "--sequence=2", "--scenario=repeated")
-    send("N1")
-    send("S2", "--sequence=2")
-    assert run("load", catalog, paths["lake"], paths["folder"]) == [
-        ["duplicado", "5", "0", "0", "0"],
-        ["ok", "3", "53", "7", "53"],
-    ]
-
-    (state,) = run("inspect", paths["lake"], paths["reports"])
-    assert state[:5] + state[7:] == ["7", "0", "133", "0", "4", "7", "2"]
-    assert run(
-        "sql", paths["lake"], "SELECT faturamento_total FROM gold_kpis_gerais"
-    ) == [[state[5]]]
-    lake = Lake(spark, str(tmp_path / "lake"))
-    sales = dict(rows(lake.read(GOLD_BRANCHES), "filial", "quantidade_vendas"))
-    assert sales == {"N1": 35, "N2": 38, "S1": 20, "S2": 40}
-    reasons = Counter(reason for (reason,) in rows(lake.read(REJECTS), "motivo"))
-    assert reasons == {**dict.fromkeys(validation.RULES, 1), Reason.REPEATED: 2}

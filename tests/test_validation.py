@@ -98,7 +98,7 @@ def test_amounts_are_exact_for_any_number_of_digits(spark, catalog):
     assert dict(zip(pairs, found)) == {(q, p): by_hand.amounts(q, Decimal(p)) for q, p in pairs}
 
 
-def test_absurd_exponents_are_judged_without_being_expanded(spark, catalog):
+def test_absurd_exponents_are_validated_without_being_expanded(spark, catalog):
     prices = [f"1e{sign}{'9' * digits}" for sign in "+-" for digits in (9, 400)]
     found = checked(spark, catalog, [{"valor_unitario": price} for price in prices], "violation")
     assert found == [("price_overflow",)] * 2 + [("price_zero",)] * 2

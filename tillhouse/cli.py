@@ -30,11 +30,12 @@ from tillhouse.session import build_session
 from tillhouse.sources import landing
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.branch_files import export_sales
-from tillhouse.sources.dataset import table_path
+from tillhouse.sources.dataset import read_table, table_path
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.store import ConcurrentWriteError, TableStore
 from tillhouse.streaming import loads
-from tillhouse.streaming.sink import CONTINUOUSLY, UNTIL_CAUGHT_UP, read_stream
+from tillhouse.streaming.index import MONITORS
+from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, Trigger, read_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -69,8 +70,7 @@ def request(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load files as they land in a folder or table, or as notifications announce them."""
-    lake, catalog = Lake(spark, args.lake), _catalog(spark, args)
-    trigger = UNTIL_CAUGHT_UP if args.once else CONTINUOUSLY
+    lake, catalog, trigger = Lake(spark, args.lake), _catalog(spark, args), _trigger(args)
     if args.folder and args.notifications:
         raise SystemExit("--notifications names objects in --uploads, not in --folder")
     if args.folder:
@@ -87,6 +87,15 @@ def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     return lake.read(GOLD_OVERALL)
 
 
+def monitor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep a monitor's table current as Parquet files are added to the input tables' folders."""
+    job, store = MONITORS[args.name], TableStore(spark, args.reports)
+    catalog = [read_table(spark, args.data, CATALOG)] if job.needs_catalog else []
+    streams = [read_stream(spark, table_path(args.data, table), table) for table in job.inputs]
+    job.start(store, *catalog, *streams, trigger=_trigger(args)).awaitTermination()
+    return job.result(store)
+
+
 def adopt(spark: SparkSession, args: Arguments) -> DataFrame:
     """Start a lake from an existing ledger, Silver and quarantine, without copying them."""
     paths = {table: table_path(args.data, table) for table in (LEDGER, SALES, REJECTS)}
@@ -178,6 +187,10 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
+def _trigger(args: Arguments) -> Trigger:
+    return UNTIL_CAUGHT_UP if args.once else {"processingTime": f"{args.every} seconds"}
+
+
 def _parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return table.conform(spark.read.parquet(path, recursiveFileLookup=True))
 
@@ -238,9 +251,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("bucket")
     command.add_argument("keys", nargs="+")
     command.add_argument("--origin", help="use this origin instead of the file name's")
-    command = add(watch, "lake", "catalog", one_of=("folder", "uploads"))
-    command.add_argument("--notifications", help="a folder in which webhook calls are logged")
-    command.add_argument("--once", action="store_true", help="stop when nothing is left to load")
+    watching = add(watch, "lake", "catalog", one_of=("folder", "uploads"))
+    watching.add_argument("--notifications", help="a folder in which webhook calls are logged")
+    monitoring = add(monitor, "data", "reports")
+    monitoring.add_argument("name", choices=MONITORS)
+    for command in (watching, monitoring):
+        command.add_argument("--once", action="store_true", help="stop when all input is read")
+        command.add_argument("--every", type=int, default=0, help="least seconds between batches")
     add(adopt, "lake", "data")
     add(refresh_gold, "lake")
     add(inspect, "lake", "reports")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import attach, count_by
-from tillhouse.operators.sketches import identified
+from tillhouse.operators.validation import identified
 from tillhouse.schemas import SALE_KEY
 from tillhouse.sources.scratch import Scratch
 

@@ -146,7 +146,7 @@ def removals(sales: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame
         lambda: scratch.stage(count_by(hashed, ["key_hash"], "alike").where("alike > 1")),
     )
     reason = F.when(F.col("orphaned"), "orphan").when(breaks_a_check(), "constraint")
-    judged = scratch.stage(
+    suspects = scratch.stage(
         hashed.join(orphaned, "file_id", "left")
         .join(repeated, "key_hash", "left")
         .where(reason.isNotNull() | F.isnotnull("alike"))
@@ -154,13 +154,13 @@ def removals(sales: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame
     )
     sound = F.isnull("reason")
     kept = (
-        first_per_key(judged.where(sound), SALE_KEY, STORED_ORDER, copies=F.count("*"))
+        first_per_key(suspects.where(sound), SALE_KEY, STORED_ORDER, copies=F.count("*"))
         .where("copies > 1")
         .select(*SALE_KEY, F.col("venda_sk").alias("kept_venda_sk"))
     )
     repeat = sound & (F.col("venda_sk") != F.col("kept_venda_sk"))
     return (
-        attach(judged, kept, SALE_KEY, "left")
+        attach(suspects, kept, SALE_KEY, "left")
         .where(~sound | repeat)
         .select(
             "venda_sk",
@@ -173,7 +173,7 @@ def removals(sales: DataFrame, ledger: DataFrame, scratch: Scratch) -> DataFrame
 def retry_rejects(
     rejects: DataFrame, ledger: DataFrame, stored: DataFrame, catalog: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Judge the records rejected for their product again; each gets an `outcome`.
+    """Validate the records rejected for their product again; each gets an `outcome`.
 
     Rows with the outcome 'recovered' are typed sales, ready to store. A payload is unquoted, so
     one with surplus commas can't be split safely and is 'ambiguous'.

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, or_zero, to_cents
-from tillhouse.functions.text import strip
 from tillhouse.schemas import AMOUNT, SALE_KEY
 
 # 2^14 registers give a standard error of 0.8% in 16 KB.
@@ -23,12 +22,6 @@ _FILTER_WORDS = 8
 _KEYS_PER_BLOCK = 32
 
 
-def identified(records: DataFrame) -> DataFrame:
-    """The raw records that have a sale id, with that id cleaned."""
-    cleaned = records.withColumn("venda_id_origem", strip("venda_id_origem"))
-    return cleaned.where(F.col("venda_id_origem") != "")
-
-
 def sale_id_sketches(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: its number of `rows` with a sale id, and a HyperLogLog `sketch` of the ids."""
     sale_id = F.col("venda_id_origem")

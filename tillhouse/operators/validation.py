@@ -1,4 +1,4 @@
-"""Judging raw records: the field and catalog rules, Silver's limits, and repeats within a file."""
+"""Validating raw records: field and catalog rules, Silver's limits, and repeats within a file."""
 
 from collections.abc import Sequence
 from functools import cache, reduce
@@ -14,7 +14,7 @@ from tillhouse.schemas import RECORD_KEY, SALE_FIELDS, SALE_KEY, Reason
 from tillhouse.session import task_count
 from tillhouse.sources.scratch import Scratch
 
-# The rules that a record is judged by on its own, in the order in which they are reported.
+# The rules that a record is validated by on its own, in the order in which they are reported.
 RULES = (Reason.SALE_ID, Reason.DATE, Reason.QUANTITY, Reason.PRICE, Reason.PRODUCT)
 # A file with more records than this is never handed to a single task.
 MAX_WHOLE_FILE_RECORDS = 100_000
@@ -27,6 +27,12 @@ def clean_fields(records: DataFrame) -> DataFrame:
     return records.withColumns(_stripped_fields())
 
 
+def identified(records: DataFrame) -> DataFrame:
+    """The raw records that have a sale id, valid or not otherwise, with that id stripped."""
+    cleaned = records.withColumn("venda_id_origem", strip("venda_id_origem"))
+    return cleaned.where(F.col("venda_id_origem") != "")
+
+
 def flag_broken_rules(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean the records and add one flag per rule, named by its reason code, set if it is broken.
 
@@ -44,7 +50,7 @@ def first_broken_rule() -> Column:
 
 
 def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge each record on its own, without a shuffle.
+    """Validate each record on its own, without a shuffle.
 
     The fields come back cleaned and typed. Invalid records get `motivo` and `detalhe`, valid ones
     that Silver can't hold get `violation`, and all get their `payload_raw`.
@@ -117,12 +123,12 @@ def _verdict_steps() -> list[dict[str, Column]]:
 
 
 def classify(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge raw records in the context of their file, identified by `file_id`.
+    """Validate raw records in the context of their file, identified by `file_id`.
 
     Beyond `check_records`, a valid record that repeats an earlier one's sale is rejected. Every
     record also tells its file's size, `file_records`, and whether a violation has `blocked` it.
 
-    File sizes are checked first. Ordinary files are each judged in one task, after one shuffle;
+    File sizes are checked first. Ordinary files are each validated in one task, after one shuffle;
     oversized ones are spread over the cluster.
     """
     sizes = count_by(records, ["file_id"], "size")

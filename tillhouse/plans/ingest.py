@@ -13,7 +13,7 @@ from tillhouse.operators.running import sum_before
 from tillhouse.plans.gold import catch_up_gold
 from tillhouse.plans.load import Load, Step
 from tillhouse.plans.run import Run
-from tillhouse.schemas import ARRIVAL, GOLD_OVERALL, LEDGER, REVENUE, Outcome, Table
+from tillhouse.schemas import ARRIVAL, GOLD_OVERALL, LEDGER, LOAD_REQUESTS, REVENUE, Outcome, Table
 from tillhouse.sources import landing
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.lake import Lake
@@ -45,8 +45,10 @@ def load_requests(
     name's in the archive and in Silver, while the ledger keeps the name's.
     """
     run = run or Run()
+    if "origem" not in requests.columns:
+        requests = requests.withColumn("origem", F.lit(None))
+    requests = LOAD_REQUESTS.conform(requests).withColumn("record_index", F.lit(0))
     with Scratch(lake.spark) as scratch:
-        requests = requests.withColumn("record_index", F.lit(0))
         work = deliveries.of_requests(requests, uploads, run.started_at, scratch)
         return Load(lake, work, catalog, run, scratch).execute()
 

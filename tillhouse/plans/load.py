@@ -8,10 +8,11 @@ and can be run again from the start after a stop anywhere:
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from enum import Enum, auto
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -47,6 +48,36 @@ class Step(Enum):
     GOLD_REFRESHED = auto()
 
 
+@dataclass(frozen=True)
+class Workload:
+    """How much a load has to do, which decides what it can skip and how it cuts its tasks."""
+
+    new_files: int
+    resumed_files: int
+    resumed_without_address: int
+    pending_without_address: int
+    pending_bytes: int
+    oversized_bytes: int
+
+    @property
+    def pending_files(self) -> int:
+        return self.new_files + self.resumed_files
+
+    @staticmethod
+    def aggregates() -> dict[str, Column]:
+        """The fields as aggregates over the rows of `plan_files`."""
+        new, resumed = F.col("action") == Action.NEW, F.col("action") == Action.RESUME
+        no_address, size = F.isnull("bronze_uri"), F.when(new | resumed, F.col("size_bytes"))
+        return {
+            "new_files": F.count_if(new),
+            "resumed_files": F.count_if(resumed),
+            "resumed_without_address": F.count_if(resumed & no_address),
+            "pending_without_address": F.count_if((new | resumed) & no_address),
+            "pending_bytes": or_zero(F.sum(size)),
+            "oversized_bytes": or_zero(F.sum(F.when(size > records.MAX_WHOLE_FILE_BYTES, size))),
+        }
+
+
 class Load:
     """The load of one set of deliveries. Creating it decides what to do with each content."""
 
@@ -89,25 +120,16 @@ class Load:
         lake.commit([*rows, *ledger_update, outcomes, *along_with], replace=marts, marks=marks)
         return lake.read(OUTCOMES, [outcomes])
 
-    def _plan(self) -> tuple[DataFrame, dict[str, int]]:
-        """One row per content with its action, file id and archive address; and the work's size."""
+    def _plan(self) -> tuple[DataFrame, Workload]:
+        """One row per content, with its action, file id and archive address."""
         attempts = self._deliveries.attempts
         known = narrowed(self._lake.read(LEDGER), attempts, ["sha256"], self._deliveries.size)
-        action = F.col("action")
-        size = F.when(action != Action.SKIP, F.col("size_bytes"))
-        files, workload = self._scratch.stage_measured(
-            ledger.plan_files(ledger.distinct_files(attempts), known),
-            new=F.count_if(action == Action.NEW),
-            resumed=F.count_if(action == Action.RESUME),
-            unlocated=F.count_if((action == Action.RESUME) & F.isnull("bronze_uri")),
-            pending=F.count(size),
-            unarchived=F.count_if(size.isNotNull() & F.isnull("bronze_uri")),
-            bytes=or_zero(F.sum(size)),
-            oversized_bytes=or_zero(F.sum(F.when(size > records.MAX_WHOLE_FILE_BYTES, size))),
-        )
+        planned = ledger.plan_files(ledger.distinct_files(attempts), known)
+        files, measured = self._scratch.stage_measured(planned, **Workload.aggregates())
+        workload = Workload(**measured)
         # Files are archived after they are registered, so only a resumed one can be there already.
-        if workload["unlocated"] and self._lake.archive.folder.exists():
-            files = self._with_archive_addresses(files, workload["unlocated"])
+        if workload.resumed_without_address and self._lake.archive.folder.exists():
+            files = self._with_archive_addresses(files, workload.resumed_without_address)
         address = bronze_uri(self._run.processing_date, "origem", "sha256", "original_name")
         located = {
             "archived": F.isnotnull("bronze_uri"),
@@ -126,23 +148,29 @@ class Load:
     def _pending(self) -> DataFrame:
         return self._files.where(F.col("action") != Action.SKIP)
 
+    def _pending_contents(self) -> DataFrame:
+        """The bytes to join the plan to. When few files are pending, the rest are never moved."""
+        contents, key = self._deliveries.contents, self._deliveries.content_key
+        return narrowed(contents, self._pending(), key, self._workload.pending_files)
+
     def _register(self) -> None:
-        if self._workload["new"]:
+        if self._workload.new_files:
             planned = self._files.withColumn("bronze_uri", F.lit(None))
             rows = ledger.new_ledger_rows(planned, self._run.id)
             self._lake.commit(append=[self._lake.write(LEDGER, rows)])
 
     def _register_and_archive(self) -> None:
         self._register()
-        if self._workload["unarchived"]:
+        if self._workload.pending_without_address:
             missing = self._pending().where(~F.col("archived"))
-            files = self._deliveries.contents.join(missing, self._deliveries.content_key)
-            self._lake.archive.append(files, self._run.processing_date, self._workload["bytes"])
+            files = self._pending_contents().join(missing, self._deliveries.content_key)
+            day, size = self._run.processing_date, self._workload.pending_bytes
+            self._lake.archive.append(files, day, size)
 
     def _write_rows(self) -> tuple[list[Part], DataFrame]:
         """Write the new sales and rejects. Returns them, uncommitted, and each file's results."""
         lake, figures = self._lake, [*COUNTERS, *gold.SUMS]
-        if not self._workload["pending"]:
+        if not self._workload.pending_files:
             nothing = {"blocked": F.lit(False), **dict.fromkeys(figures, F.lit(0))}
             return [], self._files.withColumns(nothing)
 
@@ -163,18 +191,19 @@ class Load:
         return [sales, rejects], results.withColumns(verdict)
 
     def _classify(self) -> DataFrame:
-        """Parse and judge the pending files.
+        """Parse and validate the pending files.
 
         One shuffle of the bytes balances the tasks and joins the plan. After it an ordinary file
         is split, validated and searched for repeats where it lies.
         """
-        contents, key = self._deliveries.contents, self._deliveries.content_key
+        contents, key = self._pending_contents(), self._deliveries.content_key
         keep = list(dict.fromkeys([*key, "file_id", "origem", *ARRIVAL]))
         pending = self._pending().select(*keep)
         oversized = F.length("content") > records.MAX_WHOLE_FILE_BYTES
-        oversized_bytes = self._workload["oversized_bytes"]
+        oversized_bytes = self._workload.oversized_bytes
+        ordinary_bytes = self._workload.pending_bytes - oversized_bytes
 
-        tasks = records.parsing_tasks(self._lake.spark, self._workload["bytes"] - oversized_bytes)
+        tasks = records.parsing_tasks(self._lake.spark, ordinary_bytes)
         ordinary = contents.where(~oversized).repartition(tasks, *key).join(pending, key)
         parsed = records.parse_records(ordinary, keep)
         classified = validation.classify_whole_files(parsed, self._catalog, key)
@@ -194,7 +223,7 @@ class Load:
 
     def _write_rejects(self, rejects: DataFrame) -> Part:
         # A load leaves no rows for an unfinished file, but adopted tables may hold some.
-        if resumed := self._workload["resumed"]:
+        if resumed := self._workload.resumed_files:
             files = self._files.where(F.col("action") == Action.RESUME)
             stored = narrowed(self._lake.read(REJECTS), files, ["file_id"], resumed)
             rejects = absent_from(rejects, stored, RECORD_KEY)
@@ -202,7 +231,7 @@ class Load:
         return self._lake.write_numbered(REJECTS, stamped.hint("rebalance", "file_id"))
 
     def _write_ledger_update(self, results: DataFrame) -> list[Part]:
-        if not self._workload["pending"]:
+        if not self._workload.pending_files:
             return []
         loaded = results.where(F.col("action") != Action.SKIP)
         loaded = loaded.select("file_id", "blocked", "bronze_uri", *COUNTERS)

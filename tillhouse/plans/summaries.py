@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import strip
 from tillhouse.operators import sketches
+from tillhouse.operators.validation import identified
 from tillhouse.schemas import SALE_KEY, Table
 from tillhouse.session import default_settings
 from tillhouse.sources.store import TableStore
@@ -44,4 +45,4 @@ def publish_key_filter(store: TableStore, sales: DataFrame) -> None:
 def screen_records(store: TableStore, records: DataFrame) -> DataFrame:
     """The records that have an id, with `maybe_stored` false for those that are certainly new."""
     stored_keys, blocks = store.read(KEY_FILTER), store.marks[_FILTER_BLOCKS]
-    return sketches.probe_key_filter(sketches.identified(records), stored_keys, blocks)
+    return sketches.probe_key_filter(identified(records), stored_keys, blocks)

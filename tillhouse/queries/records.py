@@ -61,7 +61,7 @@ def _breaking(spark: SparkSession, data_dir: str, rule: str, *fields: str) -> Da
 
 
 def classify_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record judged on its own: the first rule it breaks, or the limit that blocks it."""
+    """Every record validated on its own: the first rule it breaks, or the limit that blocks it."""
     return _checked(spark, data_dir).select(*RECORD_KEY, "motivo", "detalhe", "violation")
 
 

@@ -1,2 +1,2 @@
--- The backlog as the records to judge.
+-- The backlog as the records to validate.
 records AS (SELECT * FROM raw_records)

@@ -1,4 +1,4 @@
--- The records judged within their files, and what the files that can load offer for storing.
+-- The records validated within their files, and what the files that can load offer for storing.
 classified AS (
     SELECT *,
         if(repeated, 'duplicado_no_arquivo', reason) AS motivo,

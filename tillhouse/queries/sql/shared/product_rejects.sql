@@ -1,4 +1,4 @@
--- The records rejected for their product, split again, as the records to judge.
+-- The records rejected for their product, split again, as the records to validate.
 records AS (
     SELECT id, rejected_at, origem, string_split(payload_raw, ',') AS cells,
         cells[1] AS venda_id_origem, cells[2] AS data_venda, cells[3] AS filial, cells[4] AS produto,

@@ -1,4 +1,4 @@
--- Each record judged on its own. Prices are read to 15 decimals.
+-- Each record validated on its own. Prices are read to 15 decimals.
 flagged AS (
     SELECT *,
         replace(clean_valor_unitario, '_', '') AS number,
