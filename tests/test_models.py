@@ -55,6 +55,22 @@ def test_forecast_equals_a_general_least_squares_fit(spark):
         )
 
 
+def test_forecasts_of_the_shared_tables(spark, data_dir, duck):
+    first, days = date(2025, 1, 1), 151
+    daily = defaultdict(lambda: np.zeros(days))
+    sales = duck.sql("SELECT filial, data_venda, valor_total::DOUBLE FROM silver_vendas")
+    for branch, day, amount in sales.fetchall():
+        if 0 <= (day - first).days < days:
+            daily[branch][(day - first).days] += amount
+    design = np.array([[day, *np.eye(7)[day % 7]] for day in range(days + 14)])
+    fits = {name: design @ np.linalg.lstsq(design[:days], sums)[0] for name, sums in daily.items()}
+
+    found = rows(insights.forecast_branch_revenue(spark, data_dir))
+    assert len(found) == 14 * len(daily)
+    for branch, day, forecast, _ in found:
+        assert forecast == pytest.approx(fits[branch][(day - first).days], abs=1e-6)
+
+
 def clipped_by_hand(amounts: list[Decimal]) -> tuple:
     kept, cuts = amounts, 0
     while True:
@@ -86,6 +102,12 @@ def test_typical_prices_equal_repeated_clipping(spark, monkeypatch, end_prices):
     assert rows(prices.typical_prices(frame(spark, SALES, sales))) == ordered(expected)
 
 
+def test_typical_prices_of_the_shared_tables(spark, data_dir, duck):
+    products = duck.sql("SELECT produto, list(valor_unitario) FROM silver_vendas GROUP BY produto")
+    expected = [(name, *clipped_by_hand(amounts)) for name, amounts in products.fetchall()]
+    assert rows(insights.robust_reference_prices(spark, data_dir)) == ordered(expected)
+
+
 def assert_fixed_point(found: list[tuple], sold: list[tuple], count: int) -> None:
     counts, sizes = Counter(sold), Counter(origin for origin, _ in sold)
     categories = sorted({category for _, category in sold})
@@ -209,6 +231,27 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
     assert rows(found) == ordered(expected)
 
 
+def test_suggestions_for_the_shared_tables(spark, data_dir, duck):
+    listed = dict(duck.sql("SELECT produto, categoria FROM product_catalog").fetchall())
+    names = duck.sql("SELECT coalesce(produto, '') FROM raw_records").fetchall()
+    written = Counter(name.strip() for (name,) in names)
+    expected = []
+    for name in written.keys() - listed.keys() - {""}:
+        # Every letter that a product lacks takes an edit, which rules most out quickly.
+        possible = [p for p in listed if len(set(name.lower()) - set(p.lower())) <= 3]
+        distances = [(by_hand.edit_distance(name.lower(), p.lower()), p) for p in possible]
+        distance, best = min((near for near in distances if near[0] <= 3), default=(None, None))
+        expected.append((name, written[name], best, listed.get(best), distance))
+    assert rows(insights.suggest_catalog_match(spark, data_dir)) == ordered(expected)
+
+
+def test_few_files_of_the_shared_tables_are_unusual(spark, data_dir, duck):
+    scored = insights.detect_unusual_files(spark, data_dir).collect()
+    completed = duck.sql("SELECT file_id FROM bronze_arquivos WHERE status = 'concluido'")
+    assert sorted((row.file_id,) for row in scored) == sorted(completed.fetchall())
+    assert 0 < np.mean([row.unusual for row in scored]) < 0.1
+
+
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     chance, tables = random.Random(11), defaultdict(list)
 
@@ -229,6 +272,9 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     add("reject_rate", rejects=40)
     add("revenue", amount="700")
     add("product_mix", categories="cd")
+    tables[LEDGER].append(ledger_row("resent", size_bytes=4000, linhas_total=46))
+    tables[REJECTS] += [reject("", "why", file_id="resent") for _ in range(2)]
+    tables[SALES].append(sale("s", file_id="resent", categoria="a"))
     tables[LEDGER].append(ledger_row("no rows", size_bytes=4000, origem="new"))
 
     scored = unusual_files(

@@ -68,13 +68,18 @@ def _score(aspect: str) -> Column:
 
 
 def _describe_files(ledger: DataFrame, sales: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Each file's figures, and as `aspects` the same on scales where they are about symmetric."""
+    """Each file's figures, and as `aspects` the same on scales where they are about symmetric.
+
+    A resent file stores few of its valid sales, as others brought them first. So that it doesn't
+    look mostly rejected or poor, its rate and revenue are related to all records the ledger counts.
+    """
     rejected = or_zero("rejects")
-    records = or_zero("sales") + rejected
+    records = F.greatest("linhas_total", or_zero("sales") + rejected)
+    revenue_sent = ratio(F.col("faturamento"), F.col("sales")) * (records - rejected)
     aspects = F.struct(
         F.log1p("size_bytes").alias("size"),
         F.asin(F.sqrt("reject_rate")).alias("reject_rate"),
-        F.asinh("faturamento").alias("revenue"),
+        F.asinh(revenue_sent).alias("revenue"),
         F.cbrt("surprise").alias("product_mix"),
     )
     return (
