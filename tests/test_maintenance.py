@@ -149,3 +149,19 @@ def test_compaction_changes_no_row_and_loads_go_on(spark, lake, catalog):
     assert before == [rows(lake.read(table)) for table in (LEDGER, SALES, REJECTS)]
     ingest.load_uploads(lake, frame(spark, UPLOADS, UPLOADS_OF_THE_DAY[4:]), catalog)
     assert_day_is_loaded(lake)
+
+
+def test_compaction_leaves_large_parts_alone(lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.store.SMALL_PART_BYTES", 50_000)
+    many = [str(number**9) for number in range(3000)]
+    large_sales = fill(lake, SALES, [sale(name) for name in many])
+    large_ledger = fill(lake, LEDGER, [*map(ledger_row, many), ledger_row("open", status="falha")])
+    for old, new in [("falha", "recebido"), ("recebido", "processando")]:
+        fill(lake, SALES, [sale(new)])
+        lake.commit(append=[lake.write_ledger_update(lake.unfinished_ledger().replace(old, new))])
+
+    before = [rows(lake.read(table)) for table in (LEDGER, SALES)]
+    maintenance.compact(lake)
+    assert (lake.parts(LEDGER)[:-1], lake.parts(SALES)[:-1]) == ([large_ledger], [large_sales])
+    assert before == [rows(lake.read(table)) for table in (LEDGER, SALES)]
+    assert gold_revenue(lake) == 30_020

@@ -16,13 +16,14 @@ from tests.scenario import (
 )
 from tillhouse.schemas import EVENTS, NOTIFICATIONS, OUTCOMES, RAW_RECORDS, SALES, UPLOADS
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming import loads, monitors, sessions, unnotified
+from tillhouse.streaming import loads, monitors, sessions, sink, unnotified
 from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, read_stream
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(spark, tmp_path, monkeypatch):
     """Add rows to the folders of some tables and run a job over those streams until it is idle."""
+    monkeypatch.setattr(sink, "BATCHES_BETWEEN_MERGES", 2)
 
     def run(start, rows_by_table):
         streams = []
@@ -45,6 +46,7 @@ def test_uploads_load_alike_across_cuts_and_a_crash(lake, catalog, deliver):
         deliver(partial(start, after_batch=crash), {UPLOADS: UPLOADS_OF_THE_DAY[:4]})
     deliver(start, {UPLOADS: UPLOADS_OF_THE_DAY[4:]})
     assert rows(lake.read(OUTCOMES), *OUTCOME_COLUMNS) == OUTCOMES_OF_THE_DAY
+    assert len(lake.parts(SALES)) == 1
     deliver(start, {UPLOADS: UPLOADS_OF_THE_DAY})
     assert_day_is_loaded(lake)
 
@@ -106,6 +108,7 @@ def test_an_earlier_record_wins_even_if_it_comes_last(store, catalog, deliver):
         ("N1", "a", "f1", 3, START, 2),
         ("N1", "b", "f2", 3, START, 1),
     ]
+    assert store.read(monitors.SALE_VERSIONS).count() == 2
 
 
 def test_an_alert_is_raised_and_withdrawn(store, catalog, deliver):

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import ledger, validation
-from tillhouse.operators.keyed import absent_from
+from tillhouse.operators.keyed import absent_from, narrowed
 from tillhouse.operators.silver import new_sales
 from tillhouse.plans.gold import catch_up_gold
 from tillhouse.plans.run import Run
-from tillhouse.schemas import LEDGER, RECORD_KEY, REJECTS, SALES
+from tillhouse.schemas import LEDGER, RECORD_KEY, REJECTS, SALE_KEY, SALES
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
@@ -24,7 +24,7 @@ def load_records(
         classified = scratch.stage(validation.classify(records, catalog))
         parts = concurrently(
             lake.spark,
-            lambda: _write_sales(lake, classified, run),
+            lambda: _write_sales(lake, records, classified, run),
             lambda: _write_rejects(lake, classified, run),
             lambda: _write_counters(lake, classified),
         )
@@ -36,7 +36,7 @@ def append_sales(
     lake: Lake, records: DataFrame, catalog: DataFrame, run: Run | None = None
 ) -> DataFrame:
     """Add the valid sales that Silver lacks and return them. A stored sale is never updated."""
-    part = _write_sales(lake, validation.classify(records, catalog), run or Run())
+    part = _write_sales(lake, records, validation.classify(records, catalog), run or Run())
     lake.commit(append=[part])
     return lake.read(SALES, [part])
 
@@ -62,8 +62,9 @@ def complete_files(lake: Lake, records: DataFrame, catalog: DataFrame) -> DataFr
     return completed_before.withColumn("updated", F.lit(False)).unionByName(rewritten)
 
 
-def _write_sales(lake: Lake, classified: DataFrame, run: Run) -> Part:
-    sales = new_sales(validation.accepted(classified), lake.read(SALES))
+def _write_sales(lake: Lake, records: DataFrame, classified: DataFrame, run: Run) -> Part:
+    stored = narrowed(lake.read(SALES), validation.identified(records), SALE_KEY, records.count())
+    sales = new_sales(validation.accepted(classified), stored)
     return lake.write_numbered(SALES, sales.withColumn("ingested_at", F.lit(run.started_at)))
 
 

@@ -43,8 +43,8 @@ def write_gold(
     Gold remembers which parts it covers. While Silver has only grown, the new parts are added to
     the published sums, so the cost doesn't grow with the lake's history.
     """
-    folders, covered = [part.folder for part in silver], lake.marks.get(_COVERED_PARTS)
-    if from_scratch or covered is None or not set(covered) <= set(folders):
+    folders, covered = {part.folder for part in silver}, lake.marks.get(_COVERED_PARTS)
+    if from_scratch or covered is None or not folders.issuperset(covered):
         totals = gold.base_totals(lake.read(SALES, silver))
     elif added := [part for part in silver if part.folder not in covered]:
         published = gold.published_totals(lake.read(GOLD_BRANCHES), lake.read(GOLD_PRODUCTS))
@@ -56,7 +56,12 @@ def write_gold(
     with Scratch(lake.spark) as scratch:
         marts = gold.marts(scratch.stage(totals))
         parts = lake.write_all({table: rows.withColumns(stamp) for table, rows in marts.items()})
-    return [Part(part.table, part.folder, {_COVERED_PARTS: folders}) for part in parts]
+    return [Part(part.table, part.folder, covering(silver)) for part in parts]
+
+
+def covering(silver: Sequence[Part]) -> dict[str, list[str]]:
+    """The marks that say that Gold is the sum of exactly these parts of Silver."""
+    return {_COVERED_PARTS: [part.folder for part in silver]}
 
 
 def read_gold(lake: Lake) -> DataFrame:

@@ -1,15 +1,17 @@
 """Jobs that an operator runs on request to correct or tidy what is already stored."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import silver, validation
-from tillhouse.plans.gold import catch_up_gold, refresh_gold
+from tillhouse.plans.gold import catch_up_gold, covering
 from tillhouse.plans.run import Run
 from tillhouse.schemas import (
     ARRIVAL,
+    EVENTS,
     LEDGER,
     OUTCOMES,
     RECORD_KEY,
@@ -17,6 +19,7 @@ from tillhouse.schemas import (
     REMOVED_SALES,
     SALE_KEY,
     SALES,
+    Table,
 )
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
@@ -100,16 +103,24 @@ def _write_silver_without(
 
 
 def compact(lake: Lake, run: Run | None = None) -> None:
-    """Merge the many small parts that a stream leaves into one per table. No row changes.
+    """Merge the small parts that many loads leave behind. No row changes, and large parts stay.
 
     Each table is sorted by what it is searched by, so that a lookup can skip most files.
     """
-    parts = concurrently(
+
+    def merge(table: Table, order: Sequence[str]) -> tuple[list[Part], list[Part]]:
+        small = lake.small_parts(table)
+        return small, [lake.write(table, lake.read(table, small).orderBy(*order))] if small else []
+
+    catch_up_gold(lake, run)
+    merges = concurrently(
         lake.spark,
-        lambda: lake.write_whole_ledger(lake.read(LEDGER).orderBy("sha256", "file_id")),
-        lambda: lake.write(SALES, lake.read(SALES).orderBy(*SALE_KEY, "venda_sk")),
-        lambda: lake.write(REJECTS, lake.read(REJECTS).orderBy(*RECORD_KEY)),
-        lambda: lake.write(OUTCOMES, lake.read(OUTCOMES).orderBy(*ARRIVAL)),
+        lake.write_merged_ledger,
+        lambda: merge(SALES, [*SALE_KEY, "venda_sk"]),
+        lambda: merge(REJECTS, RECORD_KEY),
+        lambda: merge(OUTCOMES, ARRIVAL),
+        lambda: merge(EVENTS, ["received_at", "notification_id"]),
     )
-    lake.commit(replace=parts)
-    refresh_gold(lake, run)
+    retired, merged = (list(chain(*parts)) for parts in zip(*merges))
+    sales = [p for p in [*lake.parts(SALES), *merged] if p.table is SALES and p not in retired]
+    lake.commit(append=merged, retire=retired, marks=covering(sales))

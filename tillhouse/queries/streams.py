@@ -77,15 +77,16 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's sending sessions: uploads that follow one another within 30 minutes."""
-    store = empty_store(spark)
-    backfill(partial(sessions.start_upload_sessions, store), _uploads(spark, data_dir))
+    store, uploads = empty_store(spark), read_table(spark, data_dir, UPLOADS)
+    replay = Replay.in_any_order(uploads, ["delivery_id"])
+    backfill(partial(sessions.start_upload_sessions, store), replay)
     return store.read(sessions.SESSIONS)
 
 
 def stream_unnotified_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that triggered no arrival event within five minutes."""
-    store = empty_store(spark)
-    replays = _uploads(spark, data_dir), _notifications(spark, data_dir)
+    store, uploads = empty_store(spark), read_table(spark, data_dir, UPLOADS).drop("content")
+    replays = Replay.in_any_order(uploads, ["delivery_id"]), _notifications(spark, data_dir)
     backfill(partial(unnotified.start_unnotified_uploads, store), *replays)
     return store.read(unnotified.UNNOTIFIED)
 
@@ -94,9 +95,5 @@ def _records(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_any_order(read_spread(spark, data_dir, RAW_RECORDS, RECORD_KEY), RECORD_KEY)
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_any_order(read_table(spark, data_dir, UPLOADS), ["delivery_id"])
-
-
 def _notifications(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_any_order(read_table(spark, data_dir, NOTIFICATIONS), ["notification_id"])

@@ -62,9 +62,11 @@ class Lake(TableStore):
         if name != LEDGER.name or parts is not None or not settled:
             return super().read(table, parts)
         parts = self.parts(LEDGER)
-        earlier = super().read(LEDGER, parts[:settled])
-        completed = earlier.where(F.col("status") == FileStatus.COMPLETED)
-        return completed.unionByName(super().read(LEDGER, parts[settled:]))
+        return self._ledger_rows(parts[:settled], parts[settled:])
+
+    def _ledger_rows(self, settled: Sequence[Part], current: Sequence[Part]) -> DataFrame:
+        completed = super().read(LEDGER, settled).where(F.col("status") == FileStatus.COMPLETED)
+        return completed.unionByName(super().read(LEDGER, current))
 
     def unfinished_ledger(self) -> DataFrame:
         """The ledger rows that can still change."""
@@ -76,9 +78,16 @@ class Lake(TableStore):
         folder = self.write(LEDGER, rows).folder
         return Part(LEDGER, folder, {_SETTLED_PARTS: len(self.parts(LEDGER))})
 
-    def write_whole_ledger(self, rows: DataFrame) -> Part:
-        """Write a part that is to replace the ledger."""
-        return Part(LEDGER, self.write(LEDGER, rows).folder, {_SETTLED_PARTS: 0})
+    def write_merged_ledger(self) -> tuple[list[Part], list[Part]]:
+        """Rewrite the ledger's small and unsettled parts as one. Returns the old and the new."""
+        small, parts = self.small_parts(LEDGER), self.parts(LEDGER)
+        if not small:
+            return [], []
+        current = parts[self.marks.get(_SETTLED_PARTS, 0) :]
+        settled = [part for part in small if part not in current]
+        folder = self.write(LEDGER, self._ledger_rows(settled, current).orderBy("file_id")).folder
+        remaining = len(parts) - len(settled) - len(current)
+        return [*settled, *current], [Part(LEDGER, folder, {_SETTLED_PARTS: remaining})]
 
     def write_numbered(self, table: Table, rows: DataFrame) -> Part:
         """Write new sales or rejects under ids that the table has never held.

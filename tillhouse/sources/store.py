@@ -19,6 +19,8 @@ from tillhouse.schemas import Table
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import Folder
 
+SMALL_PART_BYTES = 4 * 1024**3
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing was published, and the job can be run again."""
@@ -75,6 +77,12 @@ class TableStore:
         folders = self._tables.get(table.name, {}).get("folders", [])
         return [Part(table, folder) for folder in folders]
 
+    def small_parts(self, table: Table) -> list[Part]:
+        """The parts worth merging, if there are several. Adopted data is left as it is."""
+        own = (part for part in self.parts(table) if not part.adopted)
+        small = [p for p in own if Folder(self.spark, self.path(p)).size() < SMALL_PART_BYTES]
+        return small if len(small) > 1 else []
+
     def read(self, table: Table | str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table's committed rows, or the given parts. Later commits don't change the result."""
         if isinstance(table, str):

@@ -14,6 +14,7 @@ from tillhouse.operators import deliveries
 from tillhouse.operators.keyed import absent_from
 from tillhouse.operators.notifications import arrival_events
 from tillhouse.plans.load import Load
+from tillhouse.plans.maintenance import compact
 from tillhouse.plans.run import Run
 from tillhouse.schemas import EVENTS, OBJECT_ADDRESS
 from tillhouse.sources import landing
@@ -108,5 +109,7 @@ def _start_loads(
     def store_batch(batch: Batch) -> None:
         with Scratch(lake.spark) as scratch:
             load(batch, Run(), scratch)
+        if batch.merge_is_due:
+            compact(lake)
 
     return start_stream(stream, lake, name, store_batch, trigger, after_batch)

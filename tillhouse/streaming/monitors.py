@@ -13,7 +13,14 @@ from tillhouse.operators.silver import BACKLOG_ORDER
 from tillhouse.operators.validation import first_broken_rule, flag_broken_rules
 from tillhouse.schemas import AMOUNT, OBJECT_ADDRESS, REVENUE, SALE_KEY, Table
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, start_stream, upserted
+from tillhouse.streaming.sink import (
+    CONTINUOUSLY,
+    Batch,
+    Trigger,
+    merge_log,
+    start_stream,
+    upserted,
+)
 
 LIVE_MART = Table(
     "gold_vendas_por_filial_categoria",
@@ -87,14 +94,19 @@ def start_first_versions(
     def store_batch(batch: Batch) -> None:
         rows = batch.rows.withColumn("batch", F.lit(batch.number))
         store.commit(append=[store.write(SALE_VERSIONS, rows)], marks=batch.marks)
+        if batch.merge_is_due:
+            merge_log(store, SALE_VERSIONS, _current_versions)
 
     return start_stream(earliest, store, SALE_VERSIONS.name, store_batch, trigger, large_state=True)
 
 
 def read_first_versions(store: TableStore) -> DataFrame:
     """One row per sale, as of the last committed batch."""
-    latest = last_per_key(store.read(SALE_VERSIONS), SALE_KEY, ["batch"])
-    return latest.select(*SALE_VERSIONS.columns).drop("batch")
+    return _current_versions(store.read(SALE_VERSIONS)).drop("batch")
+
+
+def _current_versions(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, SALE_KEY, ["batch"]).select(*SALE_VERSIONS.columns)
 
 
 def start_reject_alerts(

@@ -15,7 +15,7 @@ from tillhouse.operators.keyed import narrowed
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, start_stream
+from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, merge_log, start_stream
 
 SESSION_GAP = 30 * MINUTE
 
@@ -36,8 +36,10 @@ def start_upload_sessions(
         origin("object_key").alias("origem"),
         time_slot("put_at", SESSION_GAP).alias("slot"),
         "etag",
-        "put_at",
-        F.length("content").alias("size"),
+        F.col("put_at").alias("first_put_at"),
+        F.col("put_at").alias("last_put_at"),
+        F.lit(1).alias("uploads"),
+        F.length("content").alias("total_bytes"),
     )
 
     def store_batch(batch: Batch) -> None:
@@ -47,16 +49,18 @@ def start_upload_sessions(
             merged = _merge_spans(store.read(SESSIONS), store.read(UPLOAD_SLOTS, [added]))
             sessions = store.write(SESSIONS, _recount(merged, all_slots, scratch))
         store.commit(append=[added], replace=[sessions], marks=batch.marks)
+        if batch.merge_is_due:
+            merge_log(store, UPLOAD_SLOTS, _sum_per_slot)
 
     return start_stream(described, store, SESSIONS.name, store_batch, trigger)
 
 
 def _sum_per_slot(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("origem", "slot", "etag").agg(
-        F.min("put_at").alias("first_put_at"),
-        F.max("put_at").alias("last_put_at"),
-        F.count("*").alias("uploads"),
-        F.sum("size").alias("total_bytes"),
+        F.min("first_put_at").alias("first_put_at"),
+        F.max("last_put_at").alias("last_put_at"),
+        F.sum("uploads").alias("uploads"),
+        F.sum("total_bytes").alias("total_bytes"),
     )
 
 

@@ -18,6 +18,7 @@ Trigger = Mapping[str, Any]
 CONTINUOUSLY: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+BATCHES_BETWEEN_MERGES = 30
 _MIN_STATE_PARTITIONS = 8
 # State that grows with the rows is kept on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
@@ -37,6 +38,11 @@ class Batch:
     number: int
     marks: dict[str, str]
 
+    @property
+    def merge_is_due(self) -> bool:
+        """Whether to follow this batch by merging the parts that the last ones have appended."""
+        return (self.number + 1) % BATCHES_BETWEEN_MERGES == 0
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: Table, max_batch_bytes: int | None = None
@@ -88,6 +94,12 @@ def start_stream(
         return writer.start()
 
 
+def merge_log(store: TableStore, log: Table, condense: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the small parts of a table that every batch appends to with their condensed rows."""
+    if small := store.small_parts(log):
+        store.commit(append=[store.write(log, condense(store.read(log, small)))], retire=small)
+
+
 def upserted(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows with the changes in place of those of equal key. Reads the changes once."""
     versions = stored.withColumn("is_new", F.lit(False)).unionByName(

@@ -17,7 +17,7 @@ from tillhouse.schemas import OBJECT_ADDRESS, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, start_stream
+from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, merge_log, start_stream
 
 DEADLINE = 5 * MINUTE
 
@@ -54,6 +54,8 @@ def start_unnotified_uploads(
             slots = narrowed(slots, waiting, _SLOT_KEY, measured["rows"])
             remaining = store.write(UNNOTIFIED, _without_event(waiting, slots))
         store.commit(append=[added], replace=[remaining], marks=batch.marks)
+        if batch.merge_is_due:
+            merge_log(store, EVENT_SLOTS, _merge_slots)
 
     return start_stream(both, store, UNNOTIFIED.name, store_batch, trigger)
 
