@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, sale
@@ -34,15 +35,13 @@ def test_no_sales_give_zeros(spark, lake, store):
     assert lake.version == 0 and len(store.tables()) == 9
 
 
-def test_ranks_descend_and_ties_share_one(spark):
-    sales = [sale("a", amount, filial=name) for name, amount in zip("wxyz", "1525")]
-    ranking = gold.ranked(gold.measures(frame(spark, SALES, sales), gold.BRANCH)).collect()
-    assert [(row.faturamento, row.revenue_rank) for row in ranking] == [
-        (5, 1),
-        (5, 1),
-        (2, 3),
-        (1, 4),
-    ]
+@pytest.mark.parametrize("rank", [gold.ranked, gold.ranked_in_bands])
+def test_ranks_descend_and_ties_share_one(spark, rank):
+    amounts = "9999999999.99 500.01 500 500 499.99 2 0 -0.01 -9999999999.98 -9999999999.99".split()
+    sales = [sale("a", amount, filial=str(number)) for number, amount in enumerate(amounts[::-1])]
+    ranking = rank(gold.measures(frame(spark, SALES, sales), gold.BRANCH)).collect()
+    assert [row.faturamento for row in ranking] == list(map(Decimal, amounts))
+    assert [row.revenue_rank for row in ranking] == [1, 2, 3, 3, 5, 6, 7, 8, 9, 10]
 
 
 def test_catching_up_reads_only_new_sales_and_equals_a_refresh(spark, lake, monkeypatch):

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import keyed, silver
+from tillhouse.operators.catalog import prepared
+from tillhouse.operators.validation import check_records
 from tillhouse.queries.index import all_queries
-from tillhouse.schemas import SALES
+from tillhouse.schemas import RAW_RECORDS, SALES
 from tillhouse.session import default_settings
 from tillhouse.sources.dataset import read_table
 
@@ -67,6 +69,16 @@ def test_a_small_batch_is_checked_without_shuffling_silver(spark, data_dir):
         assert "Broadcast" not in plan(large)
 
 
+def test_a_catalog_is_broadcast_only_if_measured_as_small(spark, data_dir, catalog, monkeypatch):
+    records = read_table(spark, data_dir, RAW_RECORDS)
+    with default_settings(spark, NO_BROADCASTS):
+        assert shuffles(check_records(records, prepared(catalog))) == 0
+        monkeypatch.setattr("tillhouse.operators.catalog.MAX_BROADCAST_BYTES", 100)
+        assert "Broadcast" not in plan(check_records(records, prepared(catalog)))
+    with pytest.raises(ValueError, match="more than once"):
+        prepared(catalog.union(catalog))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

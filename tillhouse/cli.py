@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import audits, samples
+from tillhouse.operators.catalog import prepared
 from tillhouse.operators.deliveries import DamagedArchiveError
 from tillhouse.operators.keyed import count_by
 from tillhouse.plans import backlog, gold, ingest, inspection, maintenance
@@ -40,7 +41,13 @@ from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, Trigger, read_stream
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
-_USER_ERRORS = (AnalysisException, ConcurrentWriteError, DamagedArchiveError, FileNotFoundError)
+_USER_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    DamagedArchiveError,
+    FileNotFoundError,
+    ValueError,
+)
 SCENARIOS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "valid": lambda records: records,
     "invalid": samples.with_invalid_records,
@@ -198,12 +205,8 @@ def _parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.catalog.endswith(".csv"):
         rows = spark.read.csv(args.catalog, header=True, escape='"', multiLine=True)
-        catalog = CATALOG.conform(rows)
-    else:
-        catalog = _parquet(spark, args.catalog, CATALOG)
-    if repeated := count_by(catalog, ["produto"], "listings").where("listings > 1").first():
-        raise SystemExit(f"The catalog lists {repeated.produto!r} more than once")
-    return catalog
+        return prepared(CATALOG.conform(rows))
+    return prepared(_parquet(spark, args.catalog, CATALOG))
 
 
 def _existing_lake(spark: SparkSession, args: Arguments) -> Lake:

@@ -109,3 +109,8 @@ def average_ticket(total: Column, sales: Column) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """A quotient as a double; null if the divisor is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def signed_log(amount: Column) -> Column:
+    """A logarithmic scale that keeps the order of all amounts, negative ones and zero included."""
+    return F.signum(amount) * F.log1p(F.abs(amount))

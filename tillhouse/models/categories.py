@@ -43,16 +43,18 @@ class CategoryModel:
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add `predicted_categoria` to distinct products; without any clue, the largest one."""
-        clues = products.select("produto", F.explode(name_clues("produto")).alias("clue"))
+        # A name has as many clues as letters, so they carry its hash rather than the name.
+        keyed = products.withColumn("name_hash", F.sha2("produto", 256))
+        clues = keyed.select("name_hash", F.explode(name_clues("produto")).alias("clue"))
         winners = (
             attach(clues, self.votes, ["clue"])
-            .groupBy("produto", "categoria")
+            .groupBy("name_hash", "categoria")
             .agg(F.sum("weight").alias("weight"))
-            .groupBy("produto")
+            .groupBy("name_hash")
             .agg(most_frequent("categoria", "weight").alias("winner"))
         )
         predicted = F.coalesce("winner", self.largest_category.scalar())
-        scored = products.join(winners, "produto", "left")
+        scored = keyed.join(winners, "name_hash", "left")
         return scored.select(*products.columns, predicted.alias("predicted_categoria"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, ratio, revenue
+from tillhouse.functions.money import or_zero, ratio, revenue, signed_log
 from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.ledger import is_completed
 from tillhouse.sources.scratch import Scratch
@@ -79,7 +79,7 @@ def _describe_files(ledger: DataFrame, sales: DataFrame, rejects: DataFrame) ->
     aspects = F.struct(
         F.log1p("size_bytes").alias("size"),
         F.asin(F.sqrt("reject_rate")).alias("reject_rate"),
-        F.asinh(revenue_sent).alias("revenue"),
+        signed_log(revenue_sent).alias("revenue"),
         F.cbrt("surprise").alias("product_mix"),
     )
     return (

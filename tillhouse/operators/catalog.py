@@ -9,6 +9,27 @@ from tillhouse.operators.keyed import count_by, first_per_key
 from tillhouse.schemas import AMOUNT
 from tillhouse.sources.scratch import Scratch
 
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+_BYTES_PER_ROW = 64
+
+
+def prepared(catalog: DataFrame) -> DataFrame:
+    """A catalog checked to list each product once, and marked for broadcast if measured as small.
+
+    Left to its estimates, Spark broadcasts only up to 10 MB and would otherwise shuffle every
+    record by product.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", "produto", "categoria")) + _BYTES_PER_ROW
+    products = catalog.groupBy("produto").agg(
+        F.count("*").alias("listings"), F.sum(row_bytes).alias("bytes")
+    )
+    repeated, size = products.agg(
+        F.min(F.when(F.col("listings") > 1, F.col("produto"))), or_zero(F.sum("bytes"))
+    ).first()
+    if repeated is not None:
+        raise ValueError(f"The catalog lists {repeated!r} more than once")
+    return F.broadcast(catalog) if size <= MAX_BROADCAST_BYTES else catalog
+
 
 def with_listing(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the `listed_categoria` and `valor_base` of each row's product; null if it is unlisted."""

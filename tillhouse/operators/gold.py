@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import average_ticket, or_zero, revenue
+from tillhouse.functions.money import average_ticket, or_zero, revenue, signed_log
+from tillhouse.operators.keyed import count_by
 from tillhouse.schemas import GOLD_BRANCHES, GOLD_CATEGORIES, GOLD_OVERALL, GOLD_PRODUCTS, Table
 
 BRANCH = ["filial"]
@@ -39,14 +40,31 @@ def overall(sales: DataFrame) -> DataFrame:
 
 
 def ranked(mart: DataFrame, by: str = "faturamento", name: str = "revenue_rank") -> DataFrame:
-    """A mart from its greatest value down, with ranks that ties share.
+    """A small mart from its greatest value down, with ranks that ties share.
 
-    This takes a finished mart, whose size is that of a dimension and doesn't grow with the sales.
+    One task ranks it, so its rows must come from a closed list, such as the catalog's products.
     """
     rank = F.rank().over(Window.orderBy(F.desc(by))).cast("bigint")
     return mart.withColumn(name, rank).orderBy(F.desc(by))
 
 
+def ranked_in_bands(mart: DataFrame) -> DataFrame:
+    """`ranked` by revenue for a mart of any size. Branch names need it: nothing validates them.
+
+    Rows are ranked within narrow bands of revenue, on top of the number of rows in higher bands.
+    All possible revenues fall into fewer than 70,000 bands, so those numbers can be broadcast.
+    """
+    banded = mart.withColumn("band", F.floor(signed_log(F.col("faturamento")) * 1000))
+    higher = F.sum("size").over(Window.orderBy(F.desc("band"))) - F.col("size")
+    offsets = count_by(banded, ["band"], "size").select("band", higher.alias("higher"))
+    within = F.rank().over(Window.partitionBy("band").orderBy(F.desc("faturamento")))
+    return (
+        banded.join(F.broadcast(offsets), "band")
+        .select(*mart.columns, (F.col("higher") + within).alias("revenue_rank"))
+        .orderBy(F.desc("faturamento"))
+    )
+
+
 def base_totals(sales: DataFrame) -> DataFrame:
     """Sums per branch and per product, in one pass. Every Gold table is a roll-up of these rows."""
     return sales.groupingSets([BRANCH, PRODUCT], *BRANCH, *PRODUCT).agg(

@@ -36,8 +36,8 @@ def identified(records: DataFrame) -> DataFrame:
 def flag_broken_rules(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean the records and add one flag per rule, named by its reason code, set if it is broken.
 
-    `data_venda` becomes a date. The catalog must list each product once; Spark broadcasts it if
-    its size allows.
+    `data_venda` becomes a date. The catalog must list each product once, and is broadcast only if
+    its size allows; see `catalog.prepared`.
     """
     listed = catalog.select("produto", "categoria", F.lit(True).alias("listed"))
     looked_up = clean_fields(records).join(listed, ["produto", "categoria"], "left")

@@ -52,7 +52,7 @@ def inspect_lake(lake: Lake, destination: TableStore) -> DataFrame:
             return write(
                 {
                     "kpis_overall": marts[GOLD_OVERALL],
-                    "sales_by_branch": gold.ranked(marts[GOLD_BRANCHES]),
+                    "sales_by_branch": gold.ranked_in_bands(marts[GOLD_BRANCHES]),
                     "sales_by_category": gold.ranked(marts[GOLD_CATEGORIES]),
                     "sales_by_product": gold.ranked(marts[GOLD_PRODUCTS]),
                 }

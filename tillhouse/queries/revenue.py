@@ -27,7 +27,7 @@ def kpis_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three measures per branch, ranked by revenue."""
-    return gold.ranked(gold.measures(read_table(spark, data_dir, SALES), gold.BRANCH))
+    return gold.ranked_in_bands(gold.measures(read_table(spark, data_dir, SALES), gold.BRANCH))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,12 +146,11 @@ def start_hourly_arrivals(
     State has one small entry per notification and per object of an hour, not a set per hour, so a
     busy hour is spread over all tasks. Entries seen for the first time are added to the counts.
     """
-    # The null element stands for the notification itself.
-    mentions = notifications.withColumn("objects", announced_objects("body")).select(
-        utc_hour("received_at").alias("hour_start"),
-        "notification_id",
-        F.size("objects").alias("events"),
-        F.explode(F.array_append("objects", F.lit(None))).alias("object"),
+    mentions = (
+        notifications.withColumn("objects", announced_objects("body"))
+        .withColumns({"hour_start": utc_hour("received_at"), "events": F.size("objects")})
+        # The null element stands for the notification itself.
+        .withColumn("object", F.explode(F.array_append("objects", F.lit(None))))
     )
     itself = F.isnull("object")
     entries = mentions.select(
