@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests import by_hand
-from tests.builders import frame, line, sale, sales_file, upload
+from tests.builders import at, frame, line, sale, sales_file, upload
 from tests.comparing import ordered, rows
 from tests.scenario import (
     OUTCOME_COLUMNS,
@@ -17,7 +17,7 @@ from tests.scenario import (
     assert_day_is_loaded,
 )
 from tillhouse.plans import ingest
-from tillhouse.schemas import SALE_FIELDS, SALES, UPLOADS
+from tillhouse.schemas import LOAD_REQUESTS, SALE_FIELDS, SALES, UPLOADS
 from tillhouse.session import default_settings
 from tillhouse.sources import landing
 from tillhouse.sources.branch_files import export_sales
@@ -69,6 +69,24 @@ def test_dropped_files_count_whatever_their_name_depth_or_size(lake, catalog, tm
     ]
 
 
+def test_requested_objects_are_read_from_inside_the_bucket_only(spark, lake, catalog, tmp_path):
+    (tmp_path / "landing/sub").mkdir(parents=True)
+    (tmp_path / "landing/sub/_N1_1").write_bytes(sales_file(line("a")))
+    (tmp_path / "outside").write_bytes(sales_file(line("b")))
+    # Hostile keys, made up for this test.
+    unreadable = ["gone", "../outside", "sub/../../outside", str(tmp_path / "outside"), "sub", ""]
+    unreadable += ["sub/_N1_1/below", "x" * 300, "nul\x00"]
+    addresses = [("landing", key) for key in ["sub/_N1_1"] * 2 + unreadable] + [("b", "sub/_N1_1")]
+    requests = [
+        {"request_id": n, "requested_at": at(n), "bucket_name": bucket, "object_key": key}
+        for n, (bucket, key) in enumerate(addresses)
+    ]
+    requests = frame(spark, LOAD_REQUESTS, requests).drop("origem")
+    outcomes = ingest.load_objects(lake, requests, str(tmp_path / "landing"), catalog)
+    statuses = ["ok", "duplicado"] + ["ausente"] * 10
+    assert rows(outcomes, "request_id", "status") == list(enumerate(statuses))
+
+
 def test_exported_files_read_back_as_their_sales(spark, tmp_path):
     texts = ["", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\rhere", "back\\", "é😀"]
     sales = [sale(f"s{n}", f"{n - 2}.50", filial=texts[n % 8], venda_sk=-n) for n in range(300)]

@@ -85,6 +85,15 @@ def test_notifications_trigger_loads_once(spark, lake, catalog, deliver):
     assert lake.read(EVENTS).count() == 5
 
 
+def test_an_announced_overwrite_of_a_real_file_is_loaded(lake, catalog, deliver, tmp_path):
+    (tmp_path / "landing").mkdir()
+    start = partial(loads.start_notified_folder_loads, lake, catalog, str(tmp_path / "landing"))
+    for number, sales in enumerate([[line("a")], [line("a", "2"), line("b")]]):
+        (tmp_path / "landing/V_N1_é +1").write_bytes(sales_file(*sales))
+        deliver(start, {NOTIFICATIONS: [notification(number, number, "V_N1_é +1")]})
+    assert rows(lake.read(SALES), "venda_id_origem", "quantidade") == [("a", 1), ("b", 1)]
+
+
 def test_state_survives_a_crash_right_after_a_commit(store, deliver, monkeypatch):
     start, commit = partial(monitors.start_live_mart, store), TableStore.commit
     deliver(start, {SALES: [sale("a", ingested_at=at(9)), sale("b", filial="")]})

@@ -71,16 +71,20 @@ def request(spark: SparkSession, args: Arguments) -> DataFrame:
     run = Run()
     rows = [(n, run.started_at, args.bucket, key, args.origin) for n, key in enumerate(args.keys)]
     requests = spark.createDataFrame(rows, LOAD_REQUESTS.ddl)
-    uploads, catalog = _parquet(spark, args.uploads, UPLOADS), _catalog(spark, args)
-    return _tally(ingest.load_requests(Lake(spark, args.lake), requests, uploads, catalog, run))
+    lake, catalog = Lake(spark, args.lake), _catalog(spark, args)
+    if args.folder:
+        return _tally(ingest.load_objects(lake, requests, args.folder, catalog, run))
+    uploads = _parquet(spark, args.uploads, UPLOADS)
+    return _tally(ingest.load_requests(lake, requests, uploads, catalog, run))
 
 
 def watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load files as they land in a folder or table, or as notifications announce them."""
     lake, catalog, trigger = Lake(spark, args.lake), _catalog(spark, args), _trigger(args)
     if args.folder and args.notifications:
-        raise SystemExit("--notifications names objects in --uploads, not in --folder")
-    if args.folder:
+        stream = read_stream(spark, args.notifications, NOTIFICATIONS)
+        query = loads.start_notified_folder_loads(lake, catalog, args.folder, stream, trigger)
+    elif args.folder:
         query = loads.start_folder_loads(lake, catalog, args.folder, trigger)
     elif args.notifications:
         stream = read_stream(spark, args.notifications, NOTIFICATIONS)
@@ -227,7 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     paths = {
         "lake": "the lake's root folder",
         "catalog": "Parquet or CSV with produto, categoria and valor_base",
-        "folder": "a folder of sales files",
+        "folder": "a folder or bucket of sales files",
         "uploads": "a Parquet table of uploads",
         "records": "a Parquet table of raw records",
         "data": "a folder of input tables, each as <name>.parquet",
@@ -250,7 +254,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(load, "lake", "catalog", one_of=("folder", "uploads", "records"))
-    command = add(request, "lake", "catalog", "uploads")
+    command = add(request, "lake", "catalog", one_of=("folder", "uploads"))
     command.add_argument("bucket")
     command.add_argument("keys", nargs="+")
     command.add_argument("--origin", help="use this origin instead of the file name's")

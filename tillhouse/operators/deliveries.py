@@ -82,22 +82,34 @@ def of_requests(
 ) -> Deliveries:
     """Load, for each request, the version that its object had at `requested_at`.
 
-    A request's own `origem` overrides that of the file name, unless it is null or empty. The
-    requested bytes are copied out once, so the rest of the load doesn't grow with the store.
+    The requested bytes are copied out once, so the rest of the load doesn't grow with the store.
     """
-    resolved = resolve_versions(requests, uploads, scratch)
-    resolved, measured = scratch.stage_measured(resolved, rows=F.count("*"))
+    resolved = scratch.stage(resolve_versions(requests, uploads, scratch))
     wanted = resolved.select("delivery_id").distinct()
-    fetched = uploads.select("delivery_id", "content").join(wanted, "delivery_id", "left_semi")
-    fetched = scratch.stage(fetched.withColumns(fingerprint()))
+    found = uploads.select("delivery_id", "content").join(wanted, "delivery_id", "left_semi")
+    return _answered(resolved, found, ["delivery_id"], loaded_at, scratch)
+
+
+def of_objects(
+    requests: DataFrame, objects: DataFrame, loaded_at: datetime, scratch: Scratch
+) -> Deliveries:
+    """Load, for each request, the one `content` that `objects` has under its bucket and key."""
+    unversioned = requests.withColumn("delivery_id", F.lit(None).cast("bigint"))
+    return _answered(unversioned, objects, OBJECT_ADDRESS, loaded_at, scratch)
+
+
+def _answered(
+    requests: DataFrame, found: DataFrame, key: list[str], loaded_at: datetime, scratch: Scratch
+) -> Deliveries:
+    """A request's own `origem` overrides that of the file name, unless it is null or empty."""
+    found = scratch.stage(found.withColumns(fingerprint()))
     attempt = {
         "loaded_at": F.lit(loaded_at),
         "origem": F.coalesce(F.nullif("origem", F.lit("")), origin("object_key")),
         "bronze_uri": F.lit(None).cast("string"),
     }
-    attempts = resolved.withColumns(attempt).join(fetched.drop("content"), "delivery_id", "left")
-    contents = fetched.select("delivery_id", "content")
-    return Deliveries(attempts, contents, ["delivery_id"], measured["rows"])
+    attempts = requests.withColumns(attempt).join(found.drop("content"), key, "left")
+    return Deliveries(attempts, found.select(*key, "content"), key, requests.count())
 
 
 def of_archive(archived: DataFrame, scratch: Scratch) -> Deliveries:

@@ -45,14 +45,28 @@ def load_requests(
     name's in the archive and in Silver, while the ledger keeps the name's.
     """
     run = run or Run()
-    if "origem" not in requests.columns:
-        requests = requests.withColumn("origem", F.lit(None))
-    requests = LOAD_REQUESTS.conform(requests).withColumn("record_index", F.lit(0))
     with Scratch(lake.spark) as scratch:
-        work = deliveries.of_requests(requests, uploads, run.started_at, scratch)
+        work = deliveries.of_requests(_as_requests(requests), uploads, run.started_at, scratch)
         return Load(lake, work, catalog, run, scratch).execute()
 
 
+def load_objects(
+    lake: Lake, requests: DataFrame, folder: str, catalog: DataFrame, run: Run | None = None
+) -> DataFrame:
+    """`load_requests` for a real bucket or folder, which holds only each object's present bytes."""
+    run, requests = run or Run(), _as_requests(requests)
+    with Scratch(lake.spark) as scratch:
+        objects = landing.read_objects(requests, folder)
+        work = deliveries.of_objects(requests, objects, run.started_at, scratch)
+        return Load(lake, work, catalog, run, scratch).execute()
+
+
+def _as_requests(requests: DataFrame) -> DataFrame:
+    if "origem" not in requests.columns:
+        requests = requests.withColumn("origem", F.lit(None))
+    return LOAD_REQUESTS.conform(requests).withColumn("record_index", F.lit(0))
+
+
 def load_folder(lake: Lake, folder: str, catalog: DataFrame, run: Run | None = None) -> DataFrame:
     """Load every file under a folder, oldest first, and return each one's outcome.
 

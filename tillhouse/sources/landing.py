@@ -8,6 +8,7 @@ its modification time. `write_uploads` keeps overwritten objects too, by giving
 folder: `<day>/upload~<put_at in microseconds>~<delivery_id>~<bucket>/<percent-encoded key>`.
 """
 
+import errno
 import posixpath
 from collections.abc import Iterator
 from uuid import uuid4
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.objects import form_decode
+from tillhouse.schemas import OBJECT_ADDRESS
 from tillhouse.sources.filesystem import IN_TRANSIT, Folder, task_filesystem
 
 _VERSIONED = r"(?s)^[^/]+/upload~(-?[0-9]{1,18})~(-?[0-9]{1,19})~([^/]*)/(.+)\z"
+_ESCAPING_KEY = r"(^|/)\.\.(/|\z)|\x00"
 # File systems allow 255 bytes per name, so a longer key continues in a subfolder.
 _LONG_NAME = "(.{200})(?=.)"
 # The top levels of the tree are listed one by one, to hand their subfolders to separate tasks.
@@ -36,10 +40,26 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
     `upload_id` is the `delivery_id` that `write_uploads` recorded, and null for other files.
     """
-    filesystem, root = task_filesystem(spark, folder)
-    if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
-        raise FileNotFoundError(f"There is no landing folder at {folder}")
-    return _as_uploads(_with_content(_list_files(spark, filesystem, root), filesystem), root)
+    filesystem, root = _existing_folder(spark, folder)
+    files = _with_content(_list_files(spark, filesystem, root), filesystem)
+    return _as_uploads(files, root)
+
+
+def read_objects(addresses: DataFrame, folder: str) -> DataFrame:
+    """The present `content` of the objects named by `bucket_name` and `object_key`, once each.
+
+    The folder is the bucket of its name, and isn't listed. Keys come from outside, so one that
+    could lead out of the folder gives no row, like one that names no file.
+    """
+    spark = addresses.sparkSession
+    filesystem, root = _existing_folder(spark, folder)
+    key = F.col("object_key")
+    inside = (F.col("bucket_name") == posixpath.basename(root)) & ~key.rlike(_ESCAPING_KEY)
+    wanted = addresses.where(inside).select(*OBJECT_ADDRESS).distinct()
+    located = wanted.withColumn("path", F.concat(F.lit(f"{root}/"), key))
+    spread = located.repartition(spark.sparkContext.defaultParallelism, "path")
+    objects = _with_content(spread, filesystem, missing_ok=True)
+    return objects.where(F.isnotnull("content")).drop("path")
 
 
 def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,22 +69,6 @@ def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return _as_uploads(files.withColumn("modified", F.unix_micros("modificationTime")), root)
 
 
-def _as_uploads(files: DataFrame, root: str) -> DataFrame:
-    path = F.substr("path", F.lit(len(root) + 2))
-    micros, upload_id, bucket, key = (
-        F.when(path.rlike(_VERSIONED), F.regexp_extract(path, _VERSIONED, group))
-        for group in (1, 2, 3, 4)
-    )
-    return files.select(
-        path.alias("path"),
-        upload_id.try_cast("bigint").alias("upload_id"),
-        F.coalesce(form_decode(bucket), F.lit(posixpath.basename(root))).alias("bucket_name"),
-        F.coalesce(form_decode(F.translate(key, "/~", "")), path).alias("object_key"),
-        F.timestamp_micros(F.coalesce(micros.cast("bigint"), "modified")).alias("put_at"),
-        "content",
-    )
-
-
 def write_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each upload as one file, with its name, time and id in the path, unless it is there."""
     spark = uploads.sparkSession
@@ -94,6 +98,29 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
+def _as_uploads(files: DataFrame, root: str) -> DataFrame:
+    path = F.substr("path", F.lit(len(root) + 2))
+    micros, upload_id, bucket, key = (
+        F.when(path.rlike(_VERSIONED), F.regexp_extract(path, _VERSIONED, group))
+        for group in (1, 2, 3, 4)
+    )
+    return files.select(
+        path.alias("path"),
+        upload_id.try_cast("bigint").alias("upload_id"),
+        F.coalesce(form_decode(bucket), F.lit(posixpath.basename(root))).alias("bucket_name"),
+        F.coalesce(form_decode(F.translate(key, "/~", "")), path).alias("object_key"),
+        F.timestamp_micros(F.coalesce(micros.cast("bigint"), "modified")).alias("put_at"),
+        "content",
+    )
+
+
+def _existing_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    filesystem, root = task_filesystem(spark, folder)
+    if filesystem.get_file_info(root).type != arrow_fs.FileType.Directory:
+        raise FileNotFoundError(f"There is no landing folder at {folder}")
+    return filesystem, root
+
+
 def _list_files(spark: SparkSession, filesystem: arrow_fs.FileSystem, root: str) -> DataFrame:
     def open_folders(recursive: bool):
         def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,17 +153,31 @@ def _list_files(spark: SparkSession, filesystem: arrow_fs.FileSystem, root: str)
     return entries.where(~F.col("path").endswith(IN_TRANSIT))
 
 
-def _with_content(files: DataFrame, filesystem: arrow_fs.FileSystem) -> DataFrame:
+def _with_content(
+    files: DataFrame, filesystem: arrow_fs.FileSystem, missing_ok: bool = False
+) -> DataFrame:
+    """Add the bytes at each row's `path`; with `missing_ok`, null where there is no file."""
+
+    def content_of(path: str) -> bytes | None:
+        try:
+            with filesystem.open_input_stream(path, compression=None) as stream:
+                return stream.read()
+        except OSError as error:
+            impossible = error.errno == errno.ENAMETOOLONG
+            if missing_ok and (impossible or not filesystem.get_file_info(path).is_file):
+                return None
+            raise
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, size = [], 0
             for end, path in enumerate(batch["path"].to_pylist(), start=1):
-                with filesystem.open_input_stream(path, compression=None) as stream:
-                    contents.append(stream.read())
-                size += len(contents[-1])
+                contents.append(content_of(path))
+                size += len(contents[-1] or b"")
                 if size >= _BATCH_BYTES or end == batch.num_rows:
                     entries = batch.slice(end - len(contents), len(contents))
                     yield entries.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    return files.mapInArrow(read, f"{_ENTRY}, content binary")
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return files.mapInArrow(read, schema)

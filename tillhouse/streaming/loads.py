@@ -20,6 +20,7 @@ from tillhouse.schemas import EVENTS, OBJECT_ADDRESS
 from tillhouse.sources import landing
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.store import Part
 from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, start_stream
 
 
@@ -49,7 +50,7 @@ def start_folder_loads(
     """Load the files that appear in a landing folder.
 
     Spark's file stream passes over empty files, names that start with `_` or `.`, and overwrites of
-    a path it has seen. A periodic `load_folder` picks those up and skips the rest.
+    a path it has seen. A periodic `load_folder` picks those up; notified loads miss none.
     """
 
     def load(batch: Batch, run: Run, scratch: Scratch) -> None:
@@ -74,20 +75,47 @@ def start_notified_loads(
     """
 
     def load(batch: Batch, run: Run, scratch: Scratch) -> None:
-        events = lake.write(EVENTS, _unseen_events(batch.rows, lake))
-        requests = lake.read(EVENTS, [events]).select(
-            F.col("received_at").alias("requested_at"),
-            F.col("notification_id").alias("request_id"),
-            "record_index",
-            *OBJECT_ADDRESS,
-            "origem",
-        )
+        events, requests = _write_events(batch.rows, lake)
         work = deliveries.of_requests(requests, read_uploads(), run.started_at, scratch)
         Load(lake, work, catalog, run, scratch).execute(along_with=[events], marks=batch.marks)
 
     return _start_loads(notifications, lake, "notifications", load, trigger, after_batch)
 
 
+def start_notified_folder_loads(
+    lake: Lake,
+    catalog: DataFrame,
+    folder: str,
+    notifications: DataFrame,
+    trigger: Trigger = CONTINUOUSLY,
+    after_batch: Callable[[int], None] | None = None,
+) -> StreamingQuery:
+    """`start_notified_loads` for a real bucket or folder, reading each object as it is now.
+
+    Nothing is listed, and every announced write counts: overwrites, empty files and all names.
+    """
+
+    def load(batch: Batch, run: Run, scratch: Scratch) -> None:
+        events, requests = _write_events(batch.rows, lake)
+        objects = landing.read_objects(requests, folder)
+        work = deliveries.of_objects(requests, objects, run.started_at, scratch)
+        Load(lake, work, catalog, run, scratch).execute(along_with=[events], marks=batch.marks)
+
+    return _start_loads(notifications, lake, "notifications", load, trigger, after_batch)
+
+
+def _write_events(notifications: DataFrame, lake: Lake) -> tuple[Part, DataFrame]:
+    """The batch's new events: written but uncommitted, and as load requests."""
+    events = lake.write(EVENTS, _unseen_events(notifications, lake))
+    return events, lake.read(EVENTS, [events]).select(
+        F.col("received_at").alias("requested_at"),
+        F.col("notification_id").alias("request_id"),
+        "record_index",
+        *OBJECT_ADDRESS,
+        "origem",
+    )
+
+
 def _unseen_events(notifications: DataFrame, lake: Lake) -> DataFrame:
     """A repeated notification keeps its time, so older events needn't be read to recognise it."""
     events = arrival_events(notifications)
