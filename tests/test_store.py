@@ -39,6 +39,8 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store):
     with pytest.raises(ConcurrentWriteError):
         late.commit(marks={"winner": "second"})
     assert TableStore(spark, store.root.uri).marks == {"winner": "first"}
+    late.commit(marks={"retried": True})
+    assert late.marks == {"winner": "first", "retried": True}
 
 
 def test_a_ledger_update_leaves_adopted_data_alone(spark, lake, tmp_path):

@@ -83,7 +83,8 @@ def load_folder(lake: Lake, folder: str, catalog: DataFrame, run: Run | None = N
 def rebuild(lake: Lake, archive: Archive, catalog: DataFrame, run: Run | None = None) -> DataFrame:
     """Fill a new lake from an archive alone, after a loss or a change of the catalog.
 
-    The archive is only read, and becomes the new lake's archive for later loads.
+    The archive is only read, and becomes the new lake's archive for later loads. Adopted rows and
+    corrections were never in it, so they aren't restored.
     """
     with Scratch(lake.spark) as scratch:
         work = deliveries.of_archive(archive.read(), scratch)

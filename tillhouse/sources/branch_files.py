@@ -1,9 +1,9 @@
 """Writing stored sales as the CSV files that branches upload, the same bytes on every run."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+import posixpath
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
-from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -69,53 +69,37 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _write_files(chunks: DataFrame, folder: str) -> DataFrame:
-    write_once = _file_writer(chunks, folder)
-    described = ["origem", "data_venda", "file_name", "path"]
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def content(file: dict, rows: Iterable[dict]) -> Iterator[bytes]:
-            yield CSV_HEADER.encode()
-            for row in rows:
-                file.update({name: row[name] for name in described})
-                file["records"] = file.get("records", 0) + row["records"]
-                yield row["chunk"]
-
-        written = []
-        all_rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for path, rows in groupby(all_rows, itemgetter("path")):
-            file: dict = {}
-            file["size_bytes"], file["sha256"] = write_once(path, content(file, rows))
-            written.append(file)
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
-
-    columns = "file_name string, path string, records bigint, size_bytes bigint, sha256 string"
-    return chunks.mapInArrow(write, f"{_FILE}, {columns}")
-
-
-def _file_writer(
-    chunks: DataFrame, folder: str
-) -> Callable[[str, Iterable[bytes]], tuple[int, str]]:
-    """A function for tasks that writes one file under `folder` and returns its size and hash."""
+    """Stream each run of chunks with the same `path` into its file, and describe the files."""
     filesystem, root = task_filesystem(chunks.sparkSession, folder)
 
-    def write_once(path: str, content: Iterable[bytes]) -> tuple[int, str]:
-        target = f"{root}/{path}"
-        draft = f"{target}.{uuid4().hex}{IN_TRANSIT}"
-        size, digest = 0, hashlib.sha256()
-        filesystem.create_dir(target.rpartition("/")[0])
-        with filesystem.open_output_stream(draft, compression=None) as out:
-            for chunk in content:
-                size += out.write(chunk)
-                digest.update(chunk)
-
+    def publish(draft: str, target: str, sha256: str) -> None:
         if not filesystem.get_file_info(target).is_file:
             filesystem.move(draft, target)
-            return size, digest.hexdigest()
+            return
         filesystem.delete_file(draft)
         with filesystem.open_input_stream(target, compression=None) as existing:
-            if hashlib.file_digest(existing, "sha256").digest() != digest.digest():
+            if hashlib.file_digest(existing, "sha256").hexdigest() != sha256:
                 raise FileExistsError(f"{target} already holds other sales")
-        return size, digest.hexdigest()
 
-    return write_once
+    def write_file(target: str, rows: Iterable[dict]) -> dict:
+        draft, header = f"{target}.{uuid4().hex}{IN_TRANSIT}", CSV_HEADER.encode()
+        filesystem.create_dir(posixpath.dirname(target))
+        with filesystem.open_output_stream(draft, compression=None) as out:
+            records, size, digest = 0, out.write(header), hashlib.sha256(header)
+            for row in rows:
+                records += row["records"]
+                size += out.write(row["chunk"])
+                digest.update(row["chunk"])
+        publish(draft, target, digest.hexdigest())
+        return {"records": records, "size_bytes": size, "sha256": digest.hexdigest()}
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def file_of(row: dict) -> dict:
+            return {name: row[name] for name in ("origem", "data_venda", "file_name", "path")}
+
+        files = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), file_of)
+        if written := [file | write_file(f"{root}/{file['path']}", rows) for file, rows in files]:
+            yield pa.RecordBatch.from_pylist(written)
+
+    columns = "file_name string, path string, records bigint, size_bytes bigint, sha256 string"
+    return chunks.mapInArrow(write, f"{_FILE}, {columns}")

@@ -133,6 +133,7 @@ class TableStore:
         try:
             self.root.move(draft, _snapshot_name(self.version + 1))
         except FileExistsError as error:
+            self.refresh()
             raise ConcurrentWriteError(f"{self.root.uri} has changed since it was read") from error
         self.version, self._tables, self.marks = self.version + 1, tables, new_marks
 
