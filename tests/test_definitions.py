@@ -1,12 +1,35 @@
 """Every query against its SQL definition, on the shared test tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tillhouse.queries import loads, maintenance, streams
 from tillhouse.queries.definitions import defined_queries, definition
 from tillhouse.queries.index import all_queries
 
+JOB_MODULES = {module.__name__ for module in (loads, maintenance, streams)}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Jobs mostly wait on small steps, so they are started side by side ahead of their tests."""
+    queries = all_queries()
+    with ThreadPoolExecutor(3) as pool:
+        started = {
+            name: pool.submit(queries[name], spark, data_dir)
+            for name in defined_queries()
+            if queries[name].__module__ in JOB_MODULES
+        }
+
+        def result(name: str):
+            return started[name].result() if name in started else queries[name](spark, data_dir)
+
+        yield result
+        pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, duck, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), duck, definition(name))
+def test_query_matches_its_definition(result_of, duck, name):
+    assert_matches_sql(result_of(name), duck, definition(name))

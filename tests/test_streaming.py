@@ -17,6 +17,7 @@ from tests.scenario import (
 from tillhouse.schemas import EVENTS, NOTIFICATIONS, OUTCOMES, RAW_RECORDS, SALES, UPLOADS
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import loads, monitors, sessions, sink, unnotified
+from tillhouse.streaming.replay import Replay, backfill
 from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, read_stream
 
 
@@ -40,6 +41,27 @@ def crash(*arguments):
     raise InterruptedError("planned stop")
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, store, in_order):
+    log = frame(spark, NOTIFICATIONS, [notification(n, n // 4 / 3) for n in range(90)] * 2)
+    if in_order:
+        replay = Replay.in_order(log, "received_at")
+    else:
+        replay = Replay.in_any_order(log, ["notification_id"])
+    batches = []
+
+    def start(stream, trigger):
+        def note(batch):
+            batches.append(rows(batch.rows, "notification_id"))
+
+        return sink.start_stream(stream, store, "noted", note, trigger)
+
+    backfill(start, replay)
+    delivered = [row for batch in batches for row in batch]
+    assert len(batches) == 3 and sorted(delivered) == rows(log, "notification_id")
+    assert (delivered == sorted(delivered)) is in_order
+
+
 def test_uploads_load_alike_across_cuts_and_a_crash(lake, catalog, deliver):
     start = partial(loads.start_upload_loads, lake, catalog)
     with pytest.raises(StreamingQueryException, match="planned stop"):

@@ -25,7 +25,7 @@ def load_records(
         parts = concurrently(
             lake.spark,
             lambda: _write_sales(lake, records, classified, run),
-            lambda: _write_rejects(lake, classified, run),
+            lambda: _write_rejects(lake, records, classified, run),
             lambda: _write_counters(lake, classified),
         )
     lake.commit(append=parts)
@@ -45,7 +45,7 @@ def append_rejects(
     lake: Lake, records: DataFrame, catalog: DataFrame, run: Run | None = None
 ) -> DataFrame:
     """Add the invalid and repeated records that the quarantine lacks and return them."""
-    part = _write_rejects(lake, validation.classify(records, catalog), run or Run())
+    part = _write_rejects(lake, records, validation.classify(records, catalog), run or Run())
     lake.commit(append=[part])
     return lake.read(REJECTS, [part])
 
@@ -68,8 +68,10 @@ def _write_sales(lake: Lake, records: DataFrame, classified: DataFrame, run: Run
     return lake.write_numbered(SALES, sales.withColumn("ingested_at", F.lit(run.started_at)))
 
 
-def _write_rejects(lake: Lake, classified: DataFrame, run: Run) -> Part:
-    rejects = absent_from(validation.rejected(classified), lake.read(REJECTS), RECORD_KEY)
+def _write_rejects(lake: Lake, records: DataFrame, classified: DataFrame, run: Run) -> Part:
+    files = records.select("file_id").distinct()
+    stored = narrowed(lake.read(REJECTS), files, ["file_id"], files.count())
+    rejects = absent_from(validation.rejected(classified), stored, RECORD_KEY)
     return lake.write_numbered(REJECTS, rejects.withColumn("rejected_at", F.lit(run.started_at)))
 
 

@@ -1,7 +1,7 @@
 """What each query returns, stated independently as DuckDB SQL over the input tables.
 
 `sql/<name>.sql` defines a query. Its line `-- with: a, b` names the files in `sql/shared` whose
-common table expressions it builds on, in order. The tests compare every query with its definition.
+common table expressions it builds on, in order. The tests compare queries with their definitions.
 """
 
 import re
