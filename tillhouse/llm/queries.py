@@ -1,16 +1,24 @@
 """Each corpus operator applied to a whole data folder, as a function of `(spark, data_dir)`."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.documents import whole_text
+from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.mixing import select_mixture
 from tillhouse.llm.personal_data import find_personal_data
+from tillhouse.llm.ppm import score_with_ppm
+from tillhouse.llm.quality_classifier import classify_quality
 from tillhouse.llm.quality_rules import apply_quality_rules
 from tillhouse.llm.recipes import SHARDS, TRAINING_MIX
 from tillhouse.llm.sharding import assign_shards, even_tree, place
+from tillhouse.llm.unigram import score_with_unigrams
 
+SQL_FOLDER = Path(__file__).with_name("sql")
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -46,6 +54,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under PPM and under word frequencies.
+
+    Both models learn from six sevenths of the documents; the others are held out.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    baseline = score_with_unigrams(docs, ~held_out).dropDuplicates(["row_key"])
+    base_columns = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return (
+        score_with_ppm(docs, ~held_out)
+        .join(baseline, "row_key")
+        .select("doc_id", held_out.alias("held_out"), *base_columns, "score", "bits_per_byte")
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many an earlier document has, and a digest of the others."""
     remaining = dedup_lines(read_corpus_table(spark, data_dir))
@@ -53,6 +77,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies and near copies, named by its smallest id."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir)).drop("row_key")
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and the shard it would have if there were one more."""
     content = whole_text().cast("binary")
@@ -71,3 +100,24 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in the training mixture, with its epoch and its leaf's quota."""
     return select_mixture(read_corpus_table(spark, data_dir), TRAINING_MIX)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score and verdict by a classifier learned from the corpus without labels."""
+    return classify_quality(read_corpus_table(spark, data_dir))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, and the best coverage of one."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = (
+        find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
+    )
+    return (
+        docs.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "coverage")
+        .fillna(0, ["n_items", "coverage"])
+    )
