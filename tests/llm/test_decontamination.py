@@ -21,7 +21,8 @@ def tiles_by_hand(item: list, text: list, min_match: int) -> list[tuple]:
             for at in range(len(text) - length + 1):
                 if item[start : start + length] == text[at : at + length]:
                     tiles.append((start, at, length))
-                    item[start : start + length], text[at : at + length] = "i" * length, "t" * length
+                    item[start : start + length] = ["tiled in the item"] * length
+                    text[at : at + length] = ["tiled in the text"] * length
     return tiles
 
 
@@ -65,9 +66,9 @@ def test_whole_reordered_and_disguised_items_are_found(spark, tiling):
 
 
 def test_the_query_flags_every_document_that_quotes_an_item(spark, data_dir, duck):
-    quoting = duck.sql("SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+    quoting = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     verdicts = dict(rows(queries.decontamination(spark, data_dir), "doc_id", "contaminated"))
-    expected = {doc_id for (doc_id,) in quoting.fetchall()}
+    expected = {doc_id for (doc_id,) in duck.sql(quoting).fetchall()}
     assert expected and all(verdicts[doc_id] for doc_id in expected)
     assert sum(verdicts.values()) < 0.05 * len(verdicts)
 

@@ -86,7 +86,7 @@ def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
 
 def test_without_training_every_byte_costs_eight_bits(spark):
     scored = ppm.score_with_ppm(frame(spark, [(1, " a  B "), (2, None)]), F.lit(False))
-    assert rows(scored, "n_bytes", "bits_per_byte") == [(1, pytest.approx(8)), (4, pytest.approx(8))]
+    assert rows(scored, "n_bytes", "bits_per_byte") == [(size, pytest.approx(8)) for size in (1, 4)]
 
 
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path):

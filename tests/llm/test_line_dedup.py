@@ -28,7 +28,8 @@ def by_hand(corpus: list[tuple]) -> list[tuple]:
 
 def test_lines_stay_only_in_the_smallest_document_that_has_them(spark):
     draws = random.Random(4)
-    pool = ["", "nine char", "ten chars!", "\tTEN Chars! \r", "ÉÉÉÉÉÉÉÉÉA", "éééééééééa", "ÉÉÉÉÉÉÉÉÉa"]
+    pool = ["", "nine char", "ten chars!", "\tTEN Chars! \r"]
+    pool += ["ÉÉÉÉÉÉÉÉÉA", "éééééééééa", "ÉÉÉÉÉÉÉÉÉa"]
     pool += ["\U0001f600" * 9, " ten chars!", *(f"line number {n}" for n in range(40))]
     corpus = [(n, "\n".join(draws.choices(pool, k=5))) for n in draws.sample(range(-30, 60), 60)]
     corpus += [*odd_rows(), (None, "ten chars!"), (904, "ten chars!"), (999, odd_rows()[7][1])]

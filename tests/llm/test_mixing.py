@@ -29,7 +29,8 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors(spark):
 
 
 def test_quotas_add_up_to_the_budget_or_to_all_there_is(spark):
-    supply = spark.createDataFrame([(f"{n % 3}", f"{n % 7}", f"{n}", n) for n in range(1, 60)], SUPPLY)
+    leaves = [(f"{n % 3}", f"{n % 7}", f"{n}", n) for n in range(1, 60)]
+    supply = spark.createDataFrame(leaves, SUPPLY)
     for budget, total in ((1000, 1000), (10**12, 1770)):
         found = leaf_quotas(supply, Recipe(), budget).collect()
         assert sum(row.quota for row in found) == total

@@ -25,7 +25,8 @@ def test_expectation_maximisation_recovers_known_accuracies():
 
 def test_verdicts_agree_with_labels_that_the_classifier_never_saw(spark, data_dir):
     labels = queries.read_corpus_table(spark, data_dir, "labels")
-    verdicts = rows(queries.quality_classifier(spark, data_dir).join(labels, "doc_id"), "quality", "kept")
+    labelled = queries.quality_classifier(spark, data_dir).join(labels, "doc_id")
+    verdicts = rows(labelled, "quality", "kept")
     assert np.mean([kept for good, kept in verdicts if good]) >= 0.99
     assert np.mean([kept for good, kept in verdicts if not good]) <= 0.05
 

@@ -19,7 +19,7 @@ def counted_by_hand(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(own[at : at + 8]) for at in range(len(own) - 7)]
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)})
+    repeated = len({at + n for at, run in enumerate(windows) if seen[run] > 1 for n in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(own) < 20 or 100 * repeated > 30 * len(own)
     return len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), repeated, failed

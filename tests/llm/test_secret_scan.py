@@ -43,7 +43,8 @@ def test_candidates_have_exact_positions_also_in_odd_rows(spark):
 
 
 def test_features_are_what_their_names_say(spark):
-    finding = spark.createDataFrame([("getUser42xQ", 'apiKey = "', None, "a/tests/b", None)], FINDINGS)
+    fields = "getUser42xQ", 'apiKey = "', None, "a/tests/b", None
+    finding = spark.createDataFrame([fields], FINDINGS)
     described = finding.withColumns(secret_scan.features(["get", "use", "user"])).first()
     assert (described.length, described.transitions) == (11, 6 / 11)
     assert described.dictionary_coverage == pytest.approx(7 / 11)
@@ -67,5 +68,6 @@ def test_the_forest_tells_held_out_secrets_from_their_look_alikes(spark):
 def test_without_labels_every_candidate_is_kept_and_an_empty_table_gives_none(spark):
     unlabelled = spark.createDataFrame([(None,) * 5], FINDINGS)
     forest = secret_scan.train_secret_forest(unlabelled)
-    assert rows(secret_scan.scan_secrets(frame(spark, [(1, "a=12345678")]), forest), "score") == [(1,)]
+    found = secret_scan.scan_secrets(frame(spark, [(1, "a=12345678")]), forest)
+    assert rows(found, "score") == [(1,)]
     assert secret_scan.scan_secrets(frame(spark, []), forest).collect() == []

@@ -54,7 +54,8 @@ def test_slots_are_gapless_and_written_shards_hold_every_row(spark, tmp_path):
     placed = rows(written, "shard", "slot", "doc_id")
     sizes = Counter(number for number, _, _ in placed)
     assert [row[:2] for row in placed] == [(n, slot) for n in range(6) for slot in range(sizes[n])]
-    assert rows(assign_shards(docs.repartition(5), even_tree(6)), "shard", "slot", "doc_id") == placed
+    again = assign_shards(docs.repartition(5), even_tree(6))
+    assert rows(again, "shard", "slot", "doc_id") == placed
 
 
 def test_an_empty_table_gives_an_empty_result_and_an_empty_tree_is_refused(spark):

@@ -62,8 +62,8 @@ def _symbol_words(texts: Texts) -> np.ndarray:
 
 
 def _piled_marks(texts: Texts) -> np.ndarray:
-    punctuation = (MARK, SYMBOL)
-    return texts.of_words(np.isin(texts.last, punctuation) & np.isin(texts.last_but_one, punctuation))
+    marks = (MARK, SYMBOL)
+    return texts.of_words(np.isin(texts.last, marks) & np.isin(texts.last_but_one, marks))
 
 
 def _plain_words(texts: Texts) -> np.ndarray:

@@ -67,7 +67,7 @@ class QualityModel:
 
 
 def classify_quality(docs: DataFrame, model: QualityModel | None = None) -> DataFrame:
-    """Per row: `doc_id`, its `score` and whether it is `kept`, by default by the corpus's own model.
+    """Per row: `doc_id`, its `score` and whether it is `kept`, by `model` or the corpus's own.
 
     Null, empty and wordless texts score 0. Every row is scored on its own, whatever its id, and an
     empty table gives an empty result.
@@ -88,7 +88,7 @@ def train_quality_model(
     sample_texts: int = 20_000,
     sample_features: int = 10_000_000,
 ) -> QualityModel:
-    """Learn the labellers' accuracies from all distinct texts, and the scorer from a sample of them.
+    """Learn the labellers' accuracies from all distinct texts, and the scorer from a sample.
 
     The sample is the texts of lowest hash: at most `sample_texts`, with at most `sample_features`
     features in all, which bounds the memory that the fit needs. Copies of a text count once, so a

@@ -146,7 +146,7 @@ def _with_equal_neighbour(ordered: Column) -> Column:
 
 def _words_in_windows(starts: Column) -> Column:
     own_words = F.transform(
-        starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(REPEAT_WINDOW))
+        starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(8))
     )
     return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
 

@@ -48,7 +48,7 @@ class SecretForest:
     dictionary: tuple[str, ...]
 
     def score(self, findings: DataFrame) -> DataFrame:
-        """Add `score` to rows with a `candidate`, the text `before` and `after` it, and a `path`."""
+        """Add `score` to rows with a `candidate`, its `path` and the text `before` and `after`."""
         numbered = (
             feature.alias(f"f{number}")
             for number, feature in enumerate(features(self.dictionary).values())

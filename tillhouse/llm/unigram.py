@@ -25,11 +25,9 @@ def score_with_unigrams(
         tokens=F.coalesce(F.sum("count"), F.lit(0)),
         kinds=F.count_if(F.col("count") > 0),
     )
+    count, total = F.col("count"), learned["tokens"] + learned["kinds"] + 1
     table = counts.withColumns(
-        {
-            "n_known": (F.col("count") > 0).cast("double"),
-            "base_score": F.log10((F.col("count") + 1) / (learned["tokens"] + learned["kinds"] + 1)),
-        }
+        {"n_known": (count > 0).cast("double"), "base_score": F.log10((count + 1) / total)}
     )
     return sum_values(docs, _tokens, table, ["n_known", "base_score"], max_common).select(
         "row_key",
