@@ -50,7 +50,7 @@ def test_each_leaf_takes_whole_epochs_and_then_the_shortest_sufficient_prefix(sp
         if taken[row.source] < quota:
             taken[row.source] += len(words(row.text))
             expected.append((row.doc_id, row.epoch, quota))
-    assert {epoch for _, epoch, _ in expected} == {0, 1, 2, 3}
+    assert {epoch for _, epoch, _ in expected} == {0, 1, 2}
     assert rows(chosen, "doc_id", "epoch", "leaf_quota") == sorted(expected)
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
+from statistics import median_low
 
 from pyspark.sql import functions as F
 
@@ -35,14 +36,17 @@ def test_counts_equal_those_made_by_hand(spark):
     assert rows(statistics, "doc_id", *COUNTS) == ordered(expected)
 
 
-def test_tolerated_errors_follow_the_exact_binomial(spark):
-    def exact(trials: int) -> int:
-        terms = (comb(trials, k) * 19 ** (trials - k) for k in range(trials // 20 + 1))
-        return sum(total <= Fraction(20**trials, 80) for total in accumulate(terms)) - 1
+def tolerated_by_hand(trials: int, significance: Fraction) -> int:
+    """At a risk of one in twenty."""
+    terms = (comb(trials, k) * 19 ** (trials - k) for k in range(trials // 20 + 1))
+    return sum(total <= significance * 20**trials for total in accumulate(terms)) - 1
+
 
-    trials = spark.createDataFrame([(n,) for n in (0, 1, 85, 86, 300, 16_000)], "n long")
+def test_tolerated_errors_follow_the_exact_binomial(spark):
+    expected = [(n, tolerated_by_hand(n, Fraction(1, 80))) for n in (0, 1, 85, 86, 300, 16_000)]
+    trials = spark.createDataFrame(expected, "n long, errors long")
     found = trials.select("n", quality_rules.tolerated_errors(F.col("n"), 0.05, 1 / 80))
-    assert rows(found) == [(n, exact(n)) for n in (0, 1, 85, 86, 300, 16_000)]
+    assert rows(found) == expected
 
 
 def test_each_stratum_gets_only_the_cutoffs_that_its_labels_certify(spark):
@@ -89,9 +93,18 @@ def test_the_true_false_rejection_rate_stays_within_the_risk_in_all_strata(spark
         "doc_id long, stratum int, x double, quality int, base_failed boolean",
     )
     rule = quality_rules.Rule("x", "x", lenient=1.0, strict=0.5)
-    cutoffs = rows(quality_rules.calibrate(table, table, rules=[rule]), "cutoffs.x")
-    assert len(cutoffs) == len(strata)
-    assert all(0 < 1 - cutoff <= 0.05 for (cutoff,) in cutoffs)
+    tolerated = tolerated_by_hand(400, Fraction(1, 20 * len(strata)))
+
+    def level_by_hand(stratum: int) -> int:
+        own = [row[1:] for row in drawn if row[0] == stratum]
+        rejected = [Counter(good for x, good in own if x > 1 - n / 200) for n in range(101)]
+        gains = {n: lost[0] - lost[1] for n, lost in enumerate(rejected) if lost[1] <= tolerated}
+        return median_low(n for n, gain in gains.items() if gain == max(gains.values()))
+
+    chosen = quality_rules.calibrate(table, table, rules=[rule]).orderBy("stratum").collect()
+    assert [row.level for row in chosen] == list(map(level_by_hand, strata))
+    true_rates = [1 - row.cutoffs.x for row in chosen if row.level]
+    assert len(true_rates) > 35 and max(true_rates) <= 0.05
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
