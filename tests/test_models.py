@@ -83,9 +83,7 @@ def clipped_by_hand(amounts: list[Decimal]) -> tuple:
         kept, cuts = inside, cuts + 1
 
 
-@pytest.mark.parametrize("end_prices", [500, 6], ids=["one pass", "several passes"])
-def test_typical_prices_equal_repeated_clipping(spark, monkeypatch, end_prices):
-    monkeypatch.setattr(prices, "END_PRICES", end_prices)
+def test_typical_prices_equal_repeated_clipping(spark):
     chance = random.Random(9)
     cents = {
         "single": [123],
@@ -121,9 +119,7 @@ def assert_fixed_point(found: list[tuple], sold: list[tuple], count: int) -> Non
         assert distance <= min(distances) + 1e-9
 
 
-@pytest.mark.parametrize("seed_mixes", [1024, 5], ids=["good start", "poor start"])
-def test_segments_are_a_fixed_point(spark, data_dir, duck, monkeypatch, seed_mixes):
-    monkeypatch.setattr(segments, "SEED_MIXES", seed_mixes)
+def test_segments_are_a_fixed_point(spark, data_dir, duck):
     found = rows(insights.segment_branches(spark, data_dir))
     assert_fixed_point(found, duck.sql("SELECT origem, categoria FROM silver_vendas").fetchall(), 5)
     assert found == rows(
@@ -283,3 +279,5 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     assert scored.where("score IS NOT NULL").count() == len(tables[LEDGER])
     flagged = rows(scored.where("unusual AND origem != 'new'"), "file_id", "main_aspect")
     assert flagged == [(name, name) for name in ("product_mix", "reject_rate", "revenue", "size")]
+    weights = dict(rows(scored, "origem", "own_weight"))
+    assert weights == {"N1": 35 / 39, "S2": 30 / 34, "new": 1 / 5}

@@ -55,6 +55,8 @@ def test_bodies_are_read_like_pythons_json_module(spark):
         *(json.dumps({"Records": good}), json.dumps({"records": [good]}), f"[{whole}]"),
         *(whole.replace('"', "'"), f"\n {whole}\r\n", f'{{"a": 1, "a": 2, {whole[1:]}'),
         *(whole + tail for tail in (" x", "]", "}", "]}", ",", f",{whole}", whole)),
+        *(whole + tail for tail in ('],"x":[1', '],"whole":true} junk', '],"seal":""} junk')),
+        *(f'{whole}],"seal":[', f'{{}}],"bodies":[{whole}'),
         *(whole[:length] for length in range(len(whole) + 1)),
         *(json.dumps({"Records": [element, good]}) for element in elements),
     ]

@@ -2,107 +2,80 @@
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, or_zero, to_cents
+from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.operators.keyed import attach, count_by
 from tillhouse.schemas import PRICE
 from tillhouse.sources.scratch import Scratch
 
-# How many of a product's lowest and highest distinct prices one pass looks at.
-END_PRICES = 500
-
 
 def typical_prices(sales: DataFrame, deviations: int = 3) -> DataFrame:
     """Per product: the prices that survive repeated clipping at `deviations` standard deviations.
 
-    Clipping only removes from the ends. A pass therefore needs just each product's sums and its
-    outermost prices, and clips as often as those can tell; a product whose cut reaches further in
-    gets another pass. Arithmetic is in whole cents, so a price exactly on the limit stays.
+    A round is a filter and an aggregate over the counted prices of the products that haven't
+    settled. Arithmetic is in whole cents, so a price exactly on the limit stays.
     """
     scratch = Scratch(sales.sparkSession)
     priced = sales.withColumn("cents", to_cents(F.col("valor_unitario")))
     prices = scratch.stage(count_by(priced, ["produto", "cents"], "sales"))
-    inside = F.col("cents").between(F.col("low"), F.col("high"))
 
-    passes, remaining = [], prices.withColumn("rounds", F.lit(0))
-    while True:
+    settled, remaining = [], prices.withColumn("sold", F.lit(None).cast("bigint"))
+    for rounds in count():
         limits, measured = scratch.stage_measured(
-            _clip(remaining, deviations), open=F.count_if(~F.col("settled"))
+            _next_limits(remaining, deviations), open=F.count_if(~F.col("settled"))
         )
-        passes.append(limits.where("settled"))
+        settled.append(limits.where("settled").withColumn("rounds", F.lit(rounds)))
         if not measured["open"]:
             break
-        remaining = attach(prices, limits.where("NOT settled"), ["produto"]).where(inside)
-
-    kept_cents, kept = F.when(inside, F.col("cents")), F.sum(F.when(inside, F.col("sales")))
-    total = F.sum(kept_cents.cast("decimal(12,0)") * F.col("sales"))
-    rounded_size = F.call_function("div", 2 * F.abs(total) + kept, 2 * kept)
-    mean = F.signum(total).cast("int") * rounded_size
-    return (
-        attach(prices, reduce(DataFrame.union, passes), ["produto"])
-        .groupBy("produto")
-        .agg(
-            kept.alias("kept"),
-            or_zero(F.sum(F.when(~inside, F.col("sales")))).alias("removed"),
-            F.max("rounds").alias("rounds"),
-            from_cents(F.min(kept_cents), PRICE).alias("lowest_price"),
-            from_cents(F.max(kept_cents), PRICE).alias("highest_price"),
-            from_cents(mean, PRICE).alias("reference_price"),
-        )
+        unsettled = limits.where("NOT settled").select("produto", "sold", "low", "high")
+        remaining = attach(prices, unsettled, ["produto"]).where("cents BETWEEN low AND high")
+
+    total, kept = F.col("total"), F.col("kept")
+    mean = F.signum(total).cast("int") * F.call_function("div", 2 * F.abs(total) + kept, 2 * kept)
+    return reduce(DataFrame.union, settled).select(
+        "produto",
+        "kept",
+        (F.col("sold") - kept).alias("removed"),
+        "rounds",
+        from_cents(F.col("low"), PRICE).alias("lowest_price"),
+        from_cents(F.col("high"), PRICE).alias("highest_price"),
+        from_cents(mean, PRICE).alias("reference_price"),
     )
 
 
-def _clip(prices: DataFrame, deviations: int) -> DataFrame:
-    """One pass. Per product: the limits `low` and `high`, its `rounds` so far, and if `settled`."""
-
-    def end(name: str, order: Column) -> DataFrame:
-        # Spark applies a limit on a row number before the shuffle too, so no task sorts a product.
-        place = F.row_number().over(Window.partitionBy("produto").orderBy(order))
-        outermost = prices.withColumn("place", place).where(F.col("place") <= END_PRICES)
-        counts = F.map_from_entries(F.collect_list(F.struct("cents", "sales")))
-        return outermost.groupBy("produto").agg(counts.alias(name))
-
+def _next_limits(prices: DataFrame, deviations: int) -> DataFrame:
+    """Per product: its sums, the limits `low` and `high`, and whether all its prices keep them."""
     cents, sales = F.col("cents").cast("decimal(12,0)"), F.col("sales")
     sums = prices.groupBy("produto").agg(
-        F.max("rounds").alias("rounds"),
-        F.count("*").alias("distinct"),
-        F.sum(sales).alias("count"),
+        F.coalesce(F.max("sold"), F.sum(sales)).alias("sold"),
+        F.sum(sales).alias("kept"),
         F.sum(cents * sales).alias("total"),
         F.sum(cents * cents * sales).alias("squares"),
+        F.min("cents").alias("lowest"),
+        F.max("cents").alias("highest"),
     )
-    clipped = _clip_ends(deviations)("distinct", "count", "total", "squares", "lowest", "highest")
-    return (
-        sums.join(end("lowest", F.asc("cents")), "produto")
-        .join(end("highest", F.desc("cents")), "produto")
-        .select("produto", "rounds", clipped.alias("clipped"))
-        .select("produto", "clipped.*", (F.col("rounds") + F.col("clipped.cuts")).alias("rounds"))
+    low, high = F.greatest("lowest", "reach.low"), F.least("highest", "reach.high")
+    return sums.withColumn("reach", _reach(deviations)("kept", "total", "squares")).withColumns(
+        {"low": low, "high": high, "settled": (low == F.col("lowest")) & (high == F.col("highest"))}
     )
 
 
-def _clip_ends(deviations: int) -> Callable[..., Column]:
-    """The clipping of one product's ends. It needs integers wider than Spark's 38 digits."""
+def _reach(deviations: int) -> Callable[..., Column]:
+    """The whole cents within some deviations of the mean, exact beyond Spark's 38 digits."""
 
-    @F.udf("low bigint, high bigint, cuts int, settled boolean", useArrow=True)
-    def clip_ends(distinct, count, total, squares, lowest, highest):
-        known, total, squares = lowest | highest, int(total), int(squares)
-        middle_unknown = len(known) < distinct
-        low, high, cuts = min(known), max(known), 0
-        while not (middle_unknown and (low > max(lowest) or high < min(highest))):
-            reach = isqrt(deviations**2 * (count * squares - total**2))
-            low, high = max(low, -((reach - total) // count)), min(high, (total + reach) // count)
-            outlying = [price for price in known if not low <= price <= high]
-            if not outlying:
-                return low, high, cuts, True
-            cuts += 1
-            for price in outlying:
-                sales = known.pop(price)
-                count -= sales
-                total -= sales * price
-                squares -= sales * price**2
-        return low, high, cuts, False
+    @F.pandas_udf("low bigint, high bigint")
+    def reach(kept: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
+        exact, root = (np.frompyfunc(function, 1, 1) for function in (int, isqrt))
+        kept, total, squares = (exact(sums.to_numpy(object)) for sums in (kept, total, squares))
+        spread = root(deviations**2 * (kept * squares - total**2))
+        limits = {"low": -((spread - total) // kept), "high": (total + spread) // kept}
+        return pd.DataFrame(limits).astype("int64")
 
-    return clip_ends
+    return reach

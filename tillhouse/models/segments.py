@@ -7,20 +7,15 @@ members, and the same sales always give the same segments.
 import json
 from collections import defaultdict
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.keyed import count_by
+from tillhouse.operators.keyed import count_by, in_one_task_if_few
 from tillhouse.sources.scratch import Scratch
 
 Mix = dict[str, float]
 
-# Starting centres are fitted to at most this many mixes; the passes then run over all of them.
-SEED_MIXES = 1024
-_SEED_ATTEMPTS = 10
-_SEED_PASSES = 100
 _SETTLED = 1e-12
 
 
@@ -38,14 +33,17 @@ def category_mixes(sales: DataFrame) -> DataFrame:
 
 def segment_origins(sales: DataFrame, segments: int = 5) -> DataFrame:
     """Each origin's `segment` and its `distance` from that segment's mean mix."""
-    mixes = Scratch(sales.sparkSession).stage(category_mixes(sales))
+    mixes, measured = Scratch(sales.sparkSession).stage_measured(
+        category_mixes(sales), origins=F.count("*")
+    )
+    mixes = in_one_task_if_few(mixes, measured["origins"])
     centres = _starting_centres(mixes, segments)
     while True:
         assigned = _assign(mixes, centres)
         means = _segment_means(assigned)
         moved = [means.get(number, centre) for number, centre in enumerate(centres)]
         if vacant := [number for number in range(len(centres)) if means and number not in means]:
-            moved[vacant[0]] = assigned.orderBy(F.desc("distance"), "origem").first().mix
+            moved[vacant[0]] = _farthest(assigned).mix
         elif all(_shift(old, new) < _SETTLED for old, new in zip(centres, moved)):
             return assigned.drop("mix")
         centres = moved
@@ -86,27 +84,12 @@ def _shift(old: Mix, new: Mix) -> float:
 
 
 def _starting_centres(mixes: DataFrame, segments: int) -> list[Mix]:
-    """Centres fitted to a bounded sample of distinct mixes, which spares most passes over all."""
-    distinct = mixes.select(F.map_entries("mix").alias("entries")).distinct()
-    sampled = distinct.orderBy(F.xxhash64("entries"), "entries").take(max(SEED_MIXES, segments))
-    sample = [dict(row.entries) for row in sampled]
-    if len(sample) <= segments:
-        return sample or [{}]
-
-    categories = sorted({category for mix in sample for category in mix})
-    points = np.array([[mix.get(category, 0.0) for category in categories] for mix in sample])
-    fits = [_fit_sample(points, segments, seed) for seed in range(_SEED_ATTEMPTS)]
-    _, best = min(fits, key=lambda fit: fit[0])
-    return [dict(zip(categories, centre.tolist())) for centre in best]
-
-
-def _fit_sample(points: np.ndarray, segments: int, seed: int) -> tuple[float, np.ndarray]:
-    centres = np.random.default_rng(seed).choice(points, segments, replace=False)
-    for _ in range(_SEED_PASSES):
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        nearest, previous = distances.argmin(axis=1), centres.copy()
-        for number in np.unique(nearest):
-            centres[number] = points[nearest == number].mean(axis=0)
-        if np.array_equal(centres, previous):
-            break
-    return distances.min(axis=1).sum(), centres
+    """Distinct mixes, each the farthest of all from those chosen before it."""
+    centres = []
+    while len(centres) < segments and (next_one := _farthest(_assign(mixes, centres or [{}]))):
+        centres.append(next_one.mix)
+    return centres or [{}]
+
+
+def _farthest(assigned: DataFrame) -> Row | None:
+    return assigned.where("distance > 0").orderBy(F.desc("distance"), "origem").first()

@@ -8,8 +8,8 @@ from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.ledger import is_completed
 from tillhouse.sources.scratch import Scratch
 
-# An origin with fewer files than this is compared with all origins.
-MIN_FILES = 8
+# In an origin's norm, that of all origins weighs as much as this many of its own files.
+PRIOR_FILES = 4
 # Per aspect, the least spread assumed, so that a very regular origin doesn't alarm at trifles.
 _MIN_SPREAD = {"size": 0.25, "reject_rate": 0.05, "revenue": 0.25, "product_mix": 0.15}
 # Few rejects and an ordinary mix are never a finding; size and revenue can be off either way.
@@ -24,13 +24,18 @@ def unusual_files(
 
     A score is the distance from the origin's median in robust standard deviations, which the
     outliers themselves can't inflate. A file is `unusual` if any exceeds the threshold, and
-    `main_aspect` then names the largest.
+    `main_aspect` then names the largest. The origin's quartiles are blended with those of all
+    files; `own_weight`, which grows smoothly with its number of files, is their share.
     """
     files = Scratch(ledger.sparkSession).stage(_describe_files(ledger, sales, rejects))
     quartiles = F.struct(*(_quartiles(name) for name in _MIN_SPREAD))
-    own_norm = F.when(F.count("*") >= MIN_FILES, quartiles)
-    own_norms = files.groupBy("origem").agg(own_norm.alias("norm"))
-    norm = F.coalesce("norm", files.agg(quartiles).scalar())
+    own_weight = F.count("*") / (F.count("*") + PRIOR_FILES)
+    norms = (
+        files.groupBy("origem")
+        .agg(quartiles.alias("own"), own_weight.alias("own_weight"))
+        .withColumn("overall", files.agg(quartiles).scalar())
+        .select("origem", "own_weight", F.struct(*map(_blended, _MIN_SPREAD)).alias("norm"))
+    )
 
     scores = {f"{name}_score": _score(name) for name in _MIN_SPREAD}
     departures = (
@@ -45,11 +50,10 @@ def unusual_files(
         "main_aspect": F.when(unusual, worst["aspect"]),
     }
     return (
-        attach(files, own_norms, ["origem"])
-        .withColumn("norm", norm)
+        attach(files, norms, ["origem"])
         .withColumns(scores)
         .withColumns(verdict)
-        .select(*files.drop("aspects").columns, *scores, *verdict)
+        .select(*files.drop("aspects").columns, "own_weight", *scores, *verdict)
     )
 
 
@@ -57,6 +61,12 @@ def _quartiles(aspect: str) -> Column:
     return F.percentile_approx(F.col("aspects")[aspect], [0.25, 0.5, 0.75]).alias(aspect)
 
 
+def _blended(aspect: str) -> Column:
+    overall = F.col("overall")[aspect]
+    own = F.coalesce(F.col("own")[aspect], overall)
+    return F.zip_with(own, overall, lambda a, b: b + (a - b) * F.col("own_weight")).alias(aspect)
+
+
 def _score(aspect: str) -> Column:
     lower, median, upper = (F.col("norm")[aspect][index] for index in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD[aspect]))

@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 # At most this many 64-bit key hashes are broadcast: 40 MB of data.
 MAX_BROADCAST_KEYS = 5_000_000
+# Tables counted to have no more rows than this are processed in a single task.
+MAX_SINGLE_TASK_ROWS = 100_000
+
+
+def in_one_task_if_few(table: DataFrame, most_rows: int) -> DataFrame:
+    """A stored table as one partition if it is small, so that no step on it needs a shuffle."""
+    return table.coalesce(1) if most_rows <= MAX_SINGLE_TASK_ROWS else table
 
 
 def first_per_key(

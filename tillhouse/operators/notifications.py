@@ -12,7 +12,7 @@ RESOURCE_PREFIX = "minio.object."
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 # Elements are read as text and parsed one by one, so a bad one doesn't take the others with it.
-_ENVELOPE = "bodies array<struct<Records: array<string>>>, whole boolean, _corrupt_record string"
+_ENVELOPE = "bodies array<struct<Records: array<string>>>, seal string, _corrupt_record string"
 _ELEMENT = "s3 struct<bucket: struct<name: string>, object: struct<key: string, eTag: string>>"
 
 
@@ -22,9 +22,17 @@ def announced_objects(body: Column | str) -> Column:
     A body that isn't one well-formed JSON object with a `Records` array gives an empty array.
     """
     # The JSON reader stops after the first value; the envelope makes it notice anything behind it.
-    enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"whole":true}'))
+    # A body can't close the envelope early, as it can't hold its own hash, or add a key unnoticed.
+    seal = F.sha2(body, 256)
+    enveloped = F.concat(F.lit('{"bodies":['), body, F.lit('],"seal":"'), seal, F.lit('"}'))
+
+    def records_of_sound_body(envelope: Column) -> Column:
+        intact = (envelope["seal"] == seal) & (F.size(F.json_object_keys(enveloped)) == 2)
+        sound = intact & envelope["_corrupt_record"].isNull() & (F.size(envelope["bodies"]) == 1)
+        return F.when(sound, F.get(envelope["bodies"], 0)["Records"])
+
     parsed = F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-    elements = F.get(F.transform(parsed, _records_of_sound_body), 0)
+    elements = F.get(F.transform(parsed, records_of_sound_body), 0)
     # Read as text, a string with JSON in it looks like an object. It can't be without an escape.
     typed = F.when(F.contains(body, F.lit("\\")), F.from_json(body, "Records array<variant>"))
     records = F.zip_with(elements, F.coalesce(typed["Records"], F.array()), _parse_element)
@@ -42,12 +50,6 @@ def announced_objects(body: Column | str) -> Column:
     return F.coalesce(usable, F.array())
 
 
-def _records_of_sound_body(envelope: Column) -> Column:
-    bodies = envelope["bodies"]
-    sound = envelope["whole"] & envelope["_corrupt_record"].isNull() & (F.size(bodies) == 1)
-    return F.when(sound, F.get(bodies, 0)["Records"])
-
-
 def _parse_element(text: Column, typed: Column) -> Column:
     is_string = F.schema_of_variant(typed).eqNullSafe("STRING")
     return F.when(~is_string, F.from_json(text, _ELEMENT, _STRICT_JSON)["s3"])

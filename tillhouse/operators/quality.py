@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.functions.text import strip
-from tillhouse.operators.keyed import count_by, most_frequent
+from tillhouse.operators.keyed import count_by, most_frequent, narrowed
 from tillhouse.operators.ledger import is_completed
 from tillhouse.operators.validation import RULES, first_broken_rule, flag_broken_rules
 from tillhouse.schemas import SALE_KEY, Reason
+from tillhouse.sources.scratch import Scratch
 
 
 def rule_failure_profile(records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -64,13 +65,15 @@ def origin_scorecard(ledger: DataFrame, rejects: DataFrame) -> DataFrame:
 def reject_recovery(rejects: DataFrame, ledger: DataFrame, sales: DataFrame) -> DataFrame:
     """Per origin and reason, how many rejected sales reached Silver after all, from any file."""
     sale_id = strip(F.substring_index("payload_raw", ",", 1))
-    rejected_sales = (
+    rejected_sales, measured = Scratch(rejects.sparkSession).stage_measured(
         rejects.where((F.col("motivo") != Reason.REPEATED) & (sale_id != ""))
         .select("file_id", "motivo", sale_id.alias("venda_id_origem"))
         .join(ledger, "file_id")
         .select(*SALE_KEY, "motivo")
-        .distinct()
+        .distinct(),
+        rows=F.count("*"),
     )
+    sales = narrowed(sales, rejected_sales, SALE_KEY, measured["rows"])
     stored = sales.select(*SALE_KEY).distinct().withColumn("stored", F.lit(True))
     return (
         rejected_sales.join(stored, SALE_KEY, "left")

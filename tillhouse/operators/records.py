@@ -35,6 +35,21 @@ def parse_large_files(files: DataFrame, keep: Sequence[str], total_bytes: int) -
     return _pick_fields(number_lines(files, keep).repartition(tasks, *keep, "linha_origem"))
 
 
+def parse_any_files(files: DataFrame, keep: Sequence[str], large_bytes: int) -> DataFrame:
+    """`parse_records` that spreads oversized files; `large_bytes` is their `oversized_bytes`."""
+    if not large_bytes:
+        return parse_records(files, keep)
+    large = F.length("content") > MAX_WHOLE_FILE_BYTES
+    spread = parse_large_files(files.where(large), keep, large_bytes)
+    return parse_records(files.where(~large), keep).unionByName(spread)
+
+
+def oversized_bytes() -> Column:
+    """Aggregate: the bytes of the files that are too large for one task."""
+    size = F.length("content")
+    return F.coalesce(F.sum(F.when(size > MAX_WHOLE_FILE_BYTES, size)), F.lit(0))
+
+
 def parsing_tasks(spark: SparkSession, total_bytes: int) -> int:
     """Over how many tasks to spread this much CSV text."""
     return task_count(spark, total_bytes, _MIN_TASK_BYTES, _MAX_TASK_BYTES)

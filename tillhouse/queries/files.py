@@ -60,8 +60,9 @@ def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's data records as seven raw fields, found by the file's own header."""
+    (large_bytes,) = read_table(spark, data_dir, UPLOADS).agg(records.oversized_bytes()).first()
     uploads = read_spread(spark, data_dir, UPLOADS, ["delivery_id"])
-    return records.parse_records(uploads, ["delivery_id"])
+    return records.parse_any_files(uploads, ["delivery_id"], large_bytes)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillhouse.schemas import (
     Reason,
 )
 from tillhouse.sources.dataset import read_spread, read_table
+from tillhouse.sources.scratch import Scratch
 
 
 def clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +122,12 @@ def file_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sale that isn't stored yet, the record that would bring it first."""
     candidates = validation.accepted(_classified(spark, data_dir))
-    candidates = candidates.select(*SALE_KEY, *silver.BACKLOG_ORDER)
-    winners = silver.new_sales(candidates, read_table(spark, data_dir, SALES))
-    return winners.select(*SALE_KEY, *RECORD_KEY)
+    candidates, measured = Scratch(spark).stage_measured(
+        candidates.select(*SALE_KEY, *silver.BACKLOG_ORDER), extent=silver.key_extent(F.lit(True))
+    )
+    stored = read_table(spark, data_dir, SALES)
+    stored = silver.possible_matches(stored, candidates, measured["extent"])
+    return silver.new_sales(candidates, stored).select(*SALE_KEY, *RECORD_KEY)
 
 
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

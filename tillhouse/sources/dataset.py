@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import Table
+from tillhouse.operators.catalog import prepared
+from tillhouse.schemas import CATALOG, Table
 from tillhouse.sources.filesystem import Folder
 
 # Below this size a table is quicker to process in one task than to spread.
@@ -18,8 +19,16 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table under its declared schema, which spares Spark a pass over the files' footers."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    """A table under its declared schema, which spares Spark a pass over the files' footers.
+
+    A catalog that Spark wouldn't broadcast by itself is `prepared`.
+    """
+    path = table_path(data_dir, table)
+    rows = spark.read.schema(table.ddl).parquet(path)
+    if table is CATALOG:
+        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return prepared(rows) if Folder(spark, path).size() > limit else rows
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
