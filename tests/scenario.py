@@ -34,6 +34,11 @@ OUTCOMES_OF_THE_DAY = [
     (8, "N1", "falha", 0, 0, 0),
     (9, "N1", "ok", 2, 2, 2),
 ]
+# The second file is valid, but its revenue is more than Gold can hold.
+HUGE_SALES = [
+    upload(1, "V_N1_1.csv", sales_file(line("a"))),
+    upload(2, "V_N1_2.csv", sales_file(*(line(n, "100", "9999999999.99") for n in range(101)))),
+]
 OUTCOME_COLUMNS = "delivery_id", "origem", "status", "validas", "rejeitadas", "gravadas"
 
 

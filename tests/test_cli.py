@@ -73,7 +73,7 @@ def test_a_rehearsal_with_generated_files(spark, tmp_path, run):
     send("N1")
     send("S2", "--sequence=2")
     assert run("load", catalog, paths["lake"], paths["folder"]) == [
-        ["duplicado", "5", "0", "0", "0"],
+        ["duplicado", "4", "0", "0", "0"],
         ["ok", "3", "53", "7", "53"],
     ]
 
@@ -102,8 +102,11 @@ def test_running_an_adopted_lake(run, data, tmp_path):
     assert run("watch", "--once", lake, catalog, uploads, notifications)[0][1] == "50.00"
     outcomes = run("request", lake, catalog, uploads, "landing", "V_N1_1", "V_N1_2", "gone")
     assert [found[:2] for found in outcomes] == [["ausente", "1"], ["duplicado", "1"], ["ok", "1"]]
-    assert run("compact", lake)[0][1] == "60.00"
-    assert run("verify", lake) == [["hash of f1", "1", "0", "0", "not_archived"]]
+    assert run("compact", lake)[1] == ["silver_vendas", "4", "4", "60.00", "1"]
+    assert run("sql", lake, "SELECT faturamento_total FROM gold_kpis_gerais") == [["60.00"]]
+    assert run("verify", lake) == [["hash of f1", "1", "0", "0", "0", "missing"]]
+    assert [found[-1] for found in run("audit", lake)] == ["no_counters"]
+    assert run("reconcile", lake, f"--reports={tmp_path}/reports") == []
     assert run("export", lake, f"--folder={tmp_path}/out")[0][4] == "4"
     rebuilt = run("rebuild", f"--lake={tmp_path}/new", catalog, f"--archive={tmp_path}/lake/bronze")
     assert rebuilt == [["ok", "2", "2", "0", "2"]]

@@ -50,7 +50,8 @@ def test_dropped_files_count_whatever_their_name_depth_or_size(lake, catalog, tm
         "V_N1_1.csv": (9, sales_file(line("b", "1"))),
         "_hidden.csv": (1, sales_file(line("a", "4"))),
         ".empty": (1, b""),
-        "V_N1_4.csv._COPYING_": (1, sales_file(line("a", "9"))),
+        "V_N1_4.csv._COPYING_": (1, sales_file(line("c", "9"))),
+        "V_N1_5.csv.draft": (1, sales_file(line("a", "9"))),
     }
     for name, (modified, content) in dropped.items():
         path = tmp_path / "landing" / name
@@ -58,13 +59,14 @@ def test_dropped_files_count_whatever_their_name_depth_or_size(lake, catalog, tm
         path.write_bytes(content)
         os.utime(path, (modified, modified))
 
-    outcomes = ingest.load_folder(lake, str(tmp_path / "landing"), catalog)
+    outcomes = ingest.load_folder(lake, str(tmp_path / "landing"), catalog, None, [".draft"])
     assert rows(outcomes, "object_key", "status") == sorted(
-        (key, "ok") for key in list(dropped)[:5]
+        (key, "ignorado" if key.endswith(".draft") else "ok") for key in dropped
     )
     assert rows(lake.read(SALES), "origem", "venda_id_origem", "quantidade") == [
         ("N1", "a", 3),
         ("N1", "b", 1),
+        ("N1", "c", 9),
         ("hidden.csv", "a", 4),
     ]
 

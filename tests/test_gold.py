@@ -36,7 +36,8 @@ def test_no_sales_give_zeros(spark, lake, store):
 
 
 @pytest.mark.parametrize("rank", [gold.ranked, gold.ranked_in_bands])
-def test_ranks_descend_and_ties_share_one(spark, rank):
+def test_ranks_descend_and_ties_share_one(spark, rank, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.keyed.MAX_SINGLE_TASK_ROWS", 0)
     amounts = "9999999999.99 500.01 500 500 499.99 2 0 -0.01 -9999999999.98 -9999999999.99".split()
     sales = [sale("a", amount, filial=str(number)) for number, amount in enumerate(amounts[::-1])]
     ranking = rank(gold.measures(frame(spark, SALES, sales), gold.BRANCH)).collect()

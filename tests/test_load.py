@@ -8,19 +8,29 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, ledger_row, line, reject, sale, sales_file, upload
+from tests.builders import at, frame, ledger_row, line, record, reject, sale, sales_file, upload
 from tests.comparing import rows
 from tests.scenario import (
+    HUGE_SALES,
     OUTCOME_COLUMNS,
     OUTCOMES_OF_THE_DAY,
     UPLOADS_OF_THE_DAY,
     assert_day_is_loaded,
 )
-from tillhouse.operators import audits, keyed, records
+from tillhouse.operators import keyed, records, reports
 from tillhouse.operators.deliveries import DamagedArchiveError
-from tillhouse.plans import ingest
+from tillhouse.plans import ingest, maintenance
+from tillhouse.plans.gold import StaleGoldWarning, gold_is_stale
 from tillhouse.plans.load import Step
-from tillhouse.schemas import ARCHIVE, GOLD_OVERALL, LEDGER, LOAD_REQUESTS, REJECTS, SALES, UPLOADS
+from tillhouse.schemas import (
+    GOLD_OVERALL,
+    LEDGER,
+    LOAD_REQUESTS,
+    RAW_RECORDS,
+    REJECTS,
+    SALES,
+    UPLOADS,
+)
 from tillhouse.session import default_settings
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.lake import Lake
@@ -47,6 +57,11 @@ def test_the_plans_for_huge_files_and_batches_give_the_same_lake(
 ):
     monkeypatch.setattr(records, "MAX_WHOLE_FILE_BYTES", 150)
     monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed, "MAX_SINGLE_TASK_ROWS", 0)
+    monkeypatch.setattr(records, "_MAX_TASK_BYTES", 200)
+    monkeypatch.setattr("tillhouse.operators.running.MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr("tillhouse.plans.load.MAX_BROADCAST_PLAN_BYTES", 0)
+    monkeypatch.setattr("tillhouse.sources.lake.MAX_PLAIN_ROWS", 0)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         ingest.load_uploads(lake, frame(spark, UPLOADS, UPLOADS_OF_THE_DAY[:3]), catalog)
         ingest.load_uploads(lake, day.union(day), catalog)
@@ -113,7 +128,8 @@ def test_loading_on_top_of_existing_tables(spark, lake, catalog):
     lake.commit(append=lake.write_all(tables))
 
     uploads = [upload(1, "V_N1_1.csv", done), upload(2, "V_N1_2.csv", unfinished)]
-    summary = ingest.load_with_summary(lake, frame(spark, UPLOADS, uploads), catalog)
+    outcomes = ingest.load_uploads(lake, frame(spark, UPLOADS, uploads), catalog)
+    summary = reports.delivery_summaries(outcomes)
     assert rows(summary, "delivery_id", "duplicado", "faturamento_total", "quantidade_vendas") == [
         (1, True, 20, 2),
         (2, False, 30, 3),
@@ -130,7 +146,7 @@ def test_loading_on_top_of_existing_tables(spark, lake, catalog):
 
 
 def test_summary_shows_the_figures_after_each_upload(lake, catalog, day):
-    summary = ingest.load_with_summary(lake, day, catalog)
+    summary = reports.delivery_summaries(ingest.load_uploads(lake, day, catalog))
     assert rows(
         summary, "delivery_id", "faturamento_total", "quantidade_vendas", "ticket_medio"
     ) == [
@@ -203,14 +219,26 @@ def test_a_damaged_archive_is_refused(spark, lake, catalog, day, tmp_path):
     assert lake.version == 0
 
 
-def test_the_archive_is_checked_against_hashes_and_ledger(spark):
-    registered = [b"ok", b"damaged", b"not_archived", b"archived_twice"]
-    archived = [b"ok", b"damaged", b"not_registered", b"archived_twice", b"archived_twice"]
-    files = [ledger_row(str(name), sha256=sha256(name).hexdigest()) for name in registered]
-    copies = [
-        {"sha256": sha256(name).hexdigest(), "content": name.replace(b"damaged", b"dam?ged")}
-        for name in archived
+def test_every_origin_has_an_archive_folder_of_its_own(spark, tmp_path):
+    origins = ["N1", "", "São Paulo", "a=b%", "..", "é" * 60, "x" * 300, "x" * 301]
+    uploads = [upload(n, f"V_{origin}_1", bytes([n])) for n, origin in enumerate(origins)]
+    archive = Archive(spark, str(tmp_path / "archive"))
+    ingest.archive_uploads(archive, frame(spark, UPLOADS, uploads), date(2025, 10, 1))
+    assert len(list(tmp_path.glob("archive/*/origin=*"))) == len(origins)
+    for origin in origins:
+        assert rows(archive.read_origin(origin), "origem") == [(origin,)]
+
+
+def test_a_revenue_too_large_for_gold_stops_no_file_and_is_reported(spark, lake, catalog):
+    with pytest.warns(StaleGoldWarning):
+        outcomes = ingest.load_uploads(lake, frame(spark, UPLOADS, HUGE_SALES), catalog)
+    assert rows(outcomes, "status", "gravadas", "faturamento_total", "ticket_medio") == [
+        ("ok", 1, 10, 10),
+        ("ok", 101, Decimal("100999999999909.00"), Decimal("990196078430.48")),
     ]
-    findings = audits.archive_findings(frame(spark, LEDGER, files), frame(spark, ARCHIVE, copies))
-    expected = {sha256(name).hexdigest(): name.decode() for name in registered + archived}
-    assert dict(rows(findings, "sha256", "finding")) == expected
+    assert lake.read(SALES).count() == 102 and gold_is_stale(lake)
+
+    corrected = [record("f", number, str(number)) for number in range(101)]
+    maintenance.apply_corrections(lake, frame(spark, RAW_RECORDS, corrected), catalog)
+    assert rows(lake.read(GOLD_OVERALL), "faturamento_total") == [(1020,)]
+    assert not gold_is_stale(lake)

@@ -1,12 +1,15 @@
 """Jobs that add to or correct stored tables. A second run of each must change nothing."""
 
 from decimal import Decimal
+from pathlib import Path
 
-from tests.builders import at, frame, ledger_row, line, record, reject, sale
+import pytest
+
+from tests.builders import at, frame, ledger_row, line, record, reject, sale, sales_file, upload
 from tests.comparing import rows
 from tests.scenario import UPLOADS_OF_THE_DAY, assert_day_is_loaded
-from tillhouse.operators import silver, validation
-from tillhouse.plans import backlog, ingest, maintenance
+from tillhouse.operators import audits, silver, validation
+from tillhouse.plans import backlog, gold, ingest, inspection, maintenance
 from tillhouse.schemas import (
     COUNTERS,
     GOLD_OVERALL,
@@ -54,6 +57,25 @@ def test_the_backlog_is_stored_once(spark, lake, catalog):
         assert gold_revenue(lake) == 20
 
 
+def test_records_of_unregistered_files_wait_and_every_record_is_accounted_for(spark, lake, catalog):
+    fill(lake, LEDGER, [ledger_row(name, status="processando") for name in ("f1", "f2")])
+    fill(lake, SALES, [sale("stored")])
+    records = [
+        *(record("f1", n, sale_id) for n, sale_id in enumerate(["stored", "new", "new", ""])),
+        record("f2", 2, "blocked", valor_unitario="0.001"),
+        record("unknown", 2, "new", received_at=at(-1)),
+        *(record("unknown", 3 + n, sale_id, origem="S2") for n, sale_id in enumerate(["x", ""])),
+    ]
+    records, version = frame(spark, RAW_RECORDS, records), lake.version
+    account = backlog.load_records(lake, records, catalog)
+    assert rows(account) == [("N1", 6, 1, 1, 2, 1, 1), ("S2", 2, 0, 0, 0, 0, 2)]
+    assert audits.orphan_rows(*map(lake.read, (SALES, REJECTS, LEDGER))).isEmpty()
+    assert (lake.version, gold_revenue(lake)) == (version + 1, 20)
+
+    fill(lake, LEDGER, [ledger_row("unknown", status="recebido")])
+    assert rows(backlog.load_records(lake, records, catalog))[1] == ("S2", 2, 1, 0, 1, 0, 0)
+
+
 def test_dropped_duplicates_name_the_winner(spark, catalog):
     stored = [sale("s", file_id="later", ingested_at=at(1)), sale("s", file_id="sooner")]
     records = [
@@ -92,6 +114,28 @@ def test_corrections_rewrite_only_the_parts_they_touch(spark, lake, catalog):
     assert gold_revenue(lake) == 60
 
 
+def test_a_load_and_a_correction_touch_only_their_origins_files(spark, lake, catalog, monkeypatch):
+    def send(*uploads: dict) -> list[tuple]:
+        return rows(ingest.load_uploads(lake, frame(spark, UPLOADS, uploads), catalog), "gravadas")
+
+    monkeypatch.setattr("tillhouse.sources.lake.MAX_PLAIN_ROWS", 1)
+    first = upload(1, "V_N1_1", sales_file(line("a"), line("b", product="Regador,Jardim")))
+    send(first, upload(2, "V_S2_1", sales_file(line("a", "5"))))
+    (name,) = rows(lake.read_with_files(SALES).where("origem = 'S2'"), "data_file")[0]
+    unrelated = Path(lake.root.child(f"{SALES.name}/{name}").removeprefix("file:"))
+    intact = unrelated.read_bytes()
+    # Damaged on purpose: any job that opened this file would fail.
+    unrelated.write_bytes(b"not Parquet")
+
+    assert send(first, upload(3, "V_N1_2", sales_file(line("a"), line("c")))) == [(0,), (1,)]
+    maintenance.apply_corrections(lake, frame(spark, RAW_RECORDS, [record("f", 2, "b")]), catalog)
+    unrelated.write_bytes(intact)
+    assert name in lake.data_files(SALES) and lake.read(SALES).count() == 4
+    kept_up = rows(gold.read_gold(lake))
+    gold.refresh_gold(lake)
+    assert kept_up == rows(gold.read_gold(lake)) and gold_revenue(lake) == 80
+
+
 def test_repair_keeps_the_earliest_sound_row(spark, lake, tmp_path):
     sales = [
         sale("a", venda_sk=1, file_id="gone", quantidade=0),
@@ -116,7 +160,7 @@ def test_repair_keeps_the_earliest_sound_row(spark, lake, tmp_path):
 
 
 def test_rejects_are_recovered_once(lake, catalog):
-    fill(lake, LEDGER, [ledger_row("f1")])
+    fill(lake, LEDGER, [ledger_row("f1", **dict(zip(COUNTERS, (9, 1, 8))))])
     fill(lake, SALES, [sale("stored")])
     cases = [
         ("no_file", line("a"), {"file_id": "gone"}),
@@ -138,6 +182,7 @@ def test_rejects_are_recovered_once(lake, catalog):
     assert maintenance.reprocess_quarantine(lake, catalog).where("outcome = 'recovered'").isEmpty()
     assert rows(lake.read(SALES), "venda_id_origem", "linha_origem") == [("a", 9), ("stored", 2)]
     assert gold_revenue(lake) == 30
+    assert rows(inspection.reconcile_counters(lake), "finding") == [("ok",)]
 
 
 def test_compaction_changes_no_row_and_loads_go_on(spark, lake, catalog):
@@ -165,3 +210,23 @@ def test_compaction_leaves_large_parts_alone(lake, monkeypatch):
     assert (lake.parts(LEDGER)[:-1], lake.parts(SALES)[:-1]) == ([large_ledger], [large_sales])
     assert before == [rows(lake.read(table)) for table in (LEDGER, SALES)]
     assert gold_revenue(lake) == 30_020
+
+
+def test_a_stopped_compaction_shows_nothing_and_a_repeated_one_rewrites_nothing(lake, monkeypatch):
+    def stop(*arguments, **named):
+        raise InterruptedError("planned stop")
+
+    for number in range(3):
+        fill(lake, SALES, [sale(str(number)), sale("repeated", file_id="gone")])
+    gold.refresh_gold(lake)
+    before, files = rows(lake.read(SALES)), lake.data_files(SALES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(lake), "commit", stop)
+        maintenance.compact(lake)
+    assert lake.data_files(SALES) == files
+
+    maintenance.compact(lake)
+    version = lake.version
+    maintenance.compact(lake)
+    assert (lake.version, len(lake.data_files(SALES))) == (version, 1)
+    assert rows(lake.read(SALES)) == before

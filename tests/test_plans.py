@@ -1,12 +1,13 @@
 """The shape of the physical plans, which decides whether a job holds up on large data."""
 
 import re
+from uuid import uuid4
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import keyed, silver
+from tillhouse.operators import keyed, records, silver
 from tillhouse.operators.catalog import prepared
 from tillhouse.operators.validation import check_records
 from tillhouse.queries.index import all_queries
@@ -26,6 +27,21 @@ def shuffles(frame: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", plan(frame)))
 
 
+def executed(spark: SparkSession, name: str, data_dir: str) -> list[str]:
+    """The final plans of everything that a query runs, its intermediate tables included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    label = uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    settings = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "9999"}
+    with default_settings(spark, settings):
+        all_queries()[name](spark, data_dir).write.format("noop").mode("append").save()
+    spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = history.executionsList().takeRight(50)
+    own = (run for run in map(latest.apply, range(latest.size())) if run.description() == label)
+    return [run.physicalPlanDescription().split("== Initial Plan")[0] for run in own]
+
+
 @pytest.mark.parametrize(
     ("name", "most_shuffles"),
     [("parse_csv_records", 0), ("classify_rows", 0), ("classify_records", 1), ("file_counters", 1)],
@@ -47,7 +63,7 @@ def test_a_file_is_cut_into_records_only_once(spark, data_dir):
     ("name", "columns"),
     [
         ("kpis_overall", "valor_total"),
-        ("sales_by_branch", "filial,valor_total"),
+        ("sales_by_category", "categoria,valor_total"),
         ("audit_duplicate_sales", "origem,venda_id_origem"),
         ("reconcile_notifications", "bucket_name,object_key"),
     ],
@@ -70,11 +86,11 @@ def test_a_small_batch_is_checked_without_shuffling_silver(spark, data_dir):
 
 
 def test_a_catalog_is_broadcast_only_if_measured_as_small(spark, data_dir, catalog, monkeypatch):
-    records = read_table(spark, data_dir, RAW_RECORDS)
+    raw = read_table(spark, data_dir, RAW_RECORDS)
     with default_settings(spark, NO_BROADCASTS):
-        assert shuffles(check_records(records, prepared(catalog))) == 0
+        assert shuffles(check_records(raw, prepared(catalog))) == 0
         monkeypatch.setattr("tillhouse.operators.catalog.MAX_BROADCAST_BYTES", 100)
-        assert "Broadcast" not in plan(check_records(records, prepared(catalog)))
+        assert "Broadcast" not in plan(check_records(raw, prepared(catalog)))
     with pytest.raises(ValueError, match="more than once"):
         prepared(catalog.union(catalog))
 
@@ -91,3 +107,39 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark):
         hot = regrouped.where("size > 1 AND `max(id)` > 0")
         assert [row.size for row in hot.collect()] == [80_001]
         assert "skew=true" in plan(hot)
+
+
+@pytest.mark.parametrize(
+    ("name", "history"),
+    [
+        ("register_files", "bronze_arquivos"),
+        ("dedup_across_files", "silver_vendas"),
+        ("reject_recovery", "silver_vendas"),
+    ],
+)
+def test_history_is_scanned_once_and_narrowed_before_any_shuffle(spark, data_dir, name, history):
+    with default_settings(spark, NO_BROADCASTS):
+        steps = "\n".join(executed(spark, name, data_dir))
+    before_the_scan, _ = steps.split(f"/{history}.parquet")
+    assert re.findall(r"\bExchange |BroadcastHashJoin", before_the_scan)[-1] == "BroadcastHashJoin"
+
+
+def test_the_branch_ranking_scans_two_columns_of_silver_once(spark, data_dir):
+    steps = re.sub(r"#\d+L?", "", "\n".join(executed(spark, "sales_by_branch", data_dir)))
+    assert steps.count("/silver_vendas.parquet") == steps.count("[filial,valor_total] Batched") == 1
+
+
+def test_typical_prices_need_no_window_and_no_row_at_a_time_python(spark, data_dir):
+    steps = "\n".join(executed(spark, "robust_reference_prices", data_dir))
+    assert not re.search("Window|BatchEvalPython", steps)
+    kinds = set(re.findall(r"ArrowEvalPython .*, (\d+)$", steps, re.MULTILINE))
+    assert kinds == {str(F.PandasUDFType.SCALAR)}
+
+
+def test_an_oversized_upload_is_parsed_by_many_tasks(spark, data_dir, monkeypatch):
+    whole = all_queries()["parse_csv_records"](spark, data_dir)
+    monkeypatch.setattr(records, "MAX_WHOLE_FILE_BYTES", 5_000)
+    monkeypatch.setattr(records, "_MIN_TASK_BYTES", 5_000)
+    spread = all_queries()["parse_csv_records"](spark, data_dir)
+    assert re.search(r"hashpartitioning\(delivery_id#\d+L, linha_origem", plan(spread))
+    assert spread.exceptAll(whole).isEmpty() and spread.count() == whole.count()

@@ -8,8 +8,10 @@ from tests import by_hand
 from tests.builders import PRODUCTS, frame
 from tests.comparing import ordered, rows
 from tillhouse.operators import samples, validation
+from tillhouse.plans.rehearsal import generate_files
 from tillhouse.queries import samples as sample_queries
 from tillhouse.schemas import CATALOG, SALE_FIELDS, Reason
+from tillhouse.sources.branch_files import write_sample_files
 from tillhouse.sources.dataset import read_table
 
 
@@ -38,15 +40,24 @@ def test_sales_are_plausible_and_depend_only_on_the_seed(spark, catalog):
     )
 
 
-def test_rendered_files_read_back_as_their_records(spark, catalog, monkeypatch):
-    monkeypatch.setattr(samples, "RECORDS_PER_PART", 10)
+def test_written_files_read_back_as_their_records(spark, catalog, tmp_path):
     generated = samples.with_repeated_records(generate(spark, catalog, [1, 3, 25]))
-    files = samples.render_files(generated).collect()
-    assert sorted(file.records for file in files) == [1, 3, 5, 10, 10]
-    read_back = [found[1:] for file in files for found in by_hand.records_of(file.content)]
+    assert rows(write_sample_files(generated, str(tmp_path)), "records") == [(1,), (3,), (25,)]
+    contents = [path.read_bytes() for path in tmp_path.iterdir()]
+    read_back = [found[1:] for content in contents for found in by_hand.records_of(content)]
     assert ordered(read_back) == rows(generated, *SALE_FIELDS)
 
 
+def test_a_long_sample_is_one_plain_file_however_often_it_is_generated(spark, catalog, tmp_path):
+    origins, day = frame(spark, "origem string", [{"origem": "N1"}]), date(2025, 8, 1)
+    for _ in range(2):
+        generate_files(origins, catalog, str(tmp_path), day, {"7": "repeated"}, 100_010)
+    (path,) = tmp_path.iterdir()
+    lines = path.read_text().splitlines()[1:]
+    assert path.name == "VENDAS_N1_20250801_007.csv"
+    assert (len(lines), len(set(lines)), lines[-2:]) == (100_010, 100_008, lines[:2])
+
+
 def test_generated_traffic_mirrors_the_ledger(spark, data_dir, duck):
     days = """
         SELECT sum(linhas_total) FROM bronze_arquivos

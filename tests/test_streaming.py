@@ -1,6 +1,7 @@
 """Streaming jobs. Every delivery below is read by a newly started query, so each is a restart."""
 
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -9,11 +10,14 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import START, at, frame, line, notification, record, sale, sales_file, upload
 from tests.comparing import rows
 from tests.scenario import (
+    HUGE_SALES,
     OUTCOME_COLUMNS,
     OUTCOMES_OF_THE_DAY,
     UPLOADS_OF_THE_DAY,
     assert_day_is_loaded,
 )
+from tillhouse.functions.dates import WEEK
+from tillhouse.plans.gold import gold_is_stale
 from tillhouse.schemas import EVENTS, NOTIFICATIONS, OUTCOMES, RAW_RECORDS, SALES, UPLOADS
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import loads, monitors, sessions, sink, unnotified
@@ -68,21 +72,45 @@ def test_uploads_load_alike_across_cuts_and_a_crash(lake, catalog, deliver):
         deliver(partial(start, after_batch=crash), {UPLOADS: UPLOADS_OF_THE_DAY[:4]})
     deliver(start, {UPLOADS: UPLOADS_OF_THE_DAY[4:]})
     assert rows(lake.read(OUTCOMES), *OUTCOME_COLUMNS) == OUTCOMES_OF_THE_DAY
+    revenues = [total for _, total in rows(lake.read(OUTCOMES), "delivery_id", "faturamento_total")]
+    assert revenues == [30, 30, 50, 50, *[Decimal("50.05")] * 4, 30]
     assert len(lake.parts(SALES)) == 1
     deliver(start, {UPLOADS: UPLOADS_OF_THE_DAY})
     assert_day_is_loaded(lake)
 
 
-def test_files_are_loaded_as_they_land(lake, catalog, tmp_path):
+@pytest.mark.filterwarnings("ignore::tillhouse.plans.gold.StaleGoldWarning")
+def test_a_stream_goes_on_past_a_revenue_too_large_for_gold(lake, catalog, deliver):
+    start = partial(loads.start_upload_loads, lake, catalog)
+    deliver(start, {UPLOADS: HUGE_SALES})
+    deliver(start, {UPLOADS: [upload(3, "V_N1_3.csv", sales_file(line("z")))]})
+    assert rows(lake.read(OUTCOMES), "quantidade_vendas") == [(1,), (102,), (103,)]
+    assert lake.read(SALES).count() == 103 and gold_is_stale(lake)
+
+
+def test_every_write_to_a_watched_folder_is_one_delivery(lake, catalog, tmp_path):
     folder = tmp_path / "in box"
     (folder / "100% ação").mkdir(parents=True)
-    (folder / "100% ação/V_N1_1.csv").write_bytes(sales_file(line("a")))
-    loads.start_folder_loads(lake, catalog, str(folder), UNTIL_CAUGHT_UP).awaitTermination()
-    (folder / "V_N1_0.csv").write_bytes(sales_file(line("a", "2"), line("b")))
-    loads.start_folder_loads(lake, catalog, str(folder), UNTIL_CAUGHT_UP).awaitTermination()
-    assert rows(lake.read(OUTCOMES), "object_key", "validas", "gravadas") == [
-        ("100% ação/V_N1_1.csv", 1, 1),
-        ("V_N1_0.csv", 2, 1),
+
+    def land(files: dict[str, bytes], after_batch=None) -> None:
+        for name, content in files.items():
+            (folder / name).write_bytes(content)
+        query = loads.start_folder_loads(lake, catalog, str(folder), UNTIL_CAUGHT_UP, after_batch)
+        query.awaitTermination()
+
+    hidden = {"_N1_x": sales_file(line("a", "2")), ".N1_N1_x": b""}
+    with pytest.raises(StreamingQueryException, match="planned stop"):
+        land({**hidden, "100% ação/V_N1_1": sales_file(line("a"))}, crash)
+    land({"100% ação/V_N1_1": sales_file(line("b")), ".N1_N1_x": b""})
+    version = lake.version
+    land({})
+    assert lake.version == version
+    assert rows(lake.read(OUTCOMES), "object_key", "status", "gravadas", "quantidade_vendas") == [
+        (".N1_N1_x", "duplicado", 0, 1),
+        (".N1_N1_x", "ok", 0, 0),
+        ("100% ação/V_N1_1", "ok", 1, 1),
+        ("100% ação/V_N1_1", "ok", 1, 2),
+        ("_N1_x", "ok", 0, 1),
     ]
 
 
@@ -174,6 +202,34 @@ def test_a_late_upload_joins_two_sessions(store, deliver):
     ]
 
 
+def test_a_session_is_extended_from_either_end_across_the_border_of_a_week(store, deliver):
+    start, border = partial(sessions.start_upload_sessions, store), -int(START.timestamp()) % WEEK
+    for seconds in ([-3000, -1500, 100], [-4700], [1800]):
+        deliver(start, {UPLOADS: [upload(n, "V_N1_1", b"a", border + n) for n in seconds]})
+    assert rows(store.read(sessions.SESSIONS)) == [
+        ("N1", at(border - 4700), at(border + 1800), 5, 1, 5)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "others"),
+    [
+        (sessions.start_upload_sessions, {}),
+        (unnotified.start_unnotified_uploads, {NOTIFICATIONS: []}),
+    ],
+)
+def test_a_batch_leaves_earlier_weeks_unopened(store, deliver, tmp_path, monkeypatch, job, others):
+    monkeypatch.setattr(sink, "BATCHES_BETWEEN_MERGES", 9)
+    history = [upload(week, "V_N1_1", b"a", -week * WEEK) for week in range(2, 12)]
+    deliver(partial(job, store), {UPLOADS: history, **others})
+    old_files = list((tmp_path / "store").rglob("*.parquet"))
+    for path in old_files:
+        # Damaged on purpose: any job that opened this file would fail.
+        path.write_bytes(b"not Parquet")
+    deliver(partial(job, store), {UPLOADS: [upload(1, "V_N1_1", b"a")], **others})
+    assert len(old_files) >= 10 and store.version == 2
+
+
 def test_events_count_from_the_upload_to_five_minutes_after(store, deliver):
     start = partial(unnotified.start_unnotified_uploads, store)
     delays = {"early": -0.000001, "at once": 0, "just in time": 300, "late": 300.000001}

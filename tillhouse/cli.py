@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import audits, samples
+from tillhouse.operators import archive_audits, samples
 from tillhouse.operators.catalog import prepared
 from tillhouse.operators.deliveries import DamagedArchiveError
 from tillhouse.operators.keyed import count_by
-from tillhouse.plans import backlog, gold, ingest, inspection, maintenance
+from tillhouse.plans import backlog, gold, ingest, inspection, maintenance, rehearsal
 from tillhouse.plans.run import Run
 from tillhouse.queries.index import all_queries
 from tillhouse.schemas import (
@@ -28,11 +28,10 @@ from tillhouse.schemas import (
     Table,
 )
 from tillhouse.session import build_session
-from tillhouse.sources import landing
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.branch_files import export_sales
 from tillhouse.sources.dataset import read_table, table_path
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import TARGET_FILE_BYTES, Lake
 from tillhouse.sources.store import ConcurrentWriteError, TableStore
 from tillhouse.streaming import loads
 from tillhouse.streaming.index import MONITORS
@@ -48,21 +47,15 @@ _USER_ERRORS = (
     FileNotFoundError,
     ValueError,
 )
-SCENARIOS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "valid": lambda records: records,
-    "invalid": samples.with_invalid_records,
-    "repeated": samples.with_repeated_records,
-}
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a landing folder, a table of uploads, or a table of records split from their files."""
     lake, catalog = Lake(spark, args.lake), _catalog(spark, args)
     if args.records:
-        backlog.load_records(lake, _parquet(spark, args.records, RAW_RECORDS), catalog)
-        return lake.read(GOLD_OVERALL)
+        return backlog.load_records(lake, _parquet(spark, args.records, RAW_RECORDS), catalog)
     if args.folder:
-        return _tally(ingest.load_folder(lake, args.folder, catalog))
+        return _tally(ingest.load_folder(lake, args.folder, catalog, skip_suffixes=args.skip))
     return _tally(ingest.load_uploads(lake, _parquet(spark, args.uploads, UPLOADS), catalog))
 
 
@@ -85,7 +78,9 @@ def watch(spark: SparkSession, args: Arguments) -> DataFrame:
         stream = read_stream(spark, args.notifications, NOTIFICATIONS)
         query = loads.start_notified_folder_loads(lake, catalog, args.folder, stream, trigger)
     elif args.folder:
-        query = loads.start_folder_loads(lake, catalog, args.folder, trigger)
+        query = loads.start_folder_loads(
+            lake, catalog, args.folder, trigger, skip_suffixes=args.skip
+        )
     elif args.notifications:
         stream = read_stream(spark, args.notifications, NOTIFICATIONS)
         query = loads.start_notified_loads(
@@ -135,7 +130,21 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 def verify(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the contents that are damaged, or that the archive or the ledger lacks."""
     lake = _existing_lake(spark, args)
-    return audits.archive_findings(lake.read(LEDGER), lake.archive.read()).where("finding != 'ok'")
+    findings = archive_audits.archive_findings(lake.read(LEDGER), lake.archive.read())
+    return findings.where("finding != 'ok'")
+
+
+def audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the completed files whose counters and stored rows show damage."""
+    findings = inspection.reconcile_counters(_existing_lake(spark, args))
+    return findings.where("finding NOT IN ('ok', 'deduplicated')")
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Reread the archive and list the records that the lake lost, altered or stored twice."""
+    lake, reports = _existing_lake(spark, args), TableStore(spark, args.reports)
+    inspection.reconcile_records(lake, lake.archive.read(), reports)
+    return reports.read(inspection.DISCREPANCIES)
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -165,10 +174,10 @@ def repair(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge the small parts that many loads leave behind."""
+    """Merge the small files that many loads leave behind."""
     lake = _existing_lake(spark, args)
-    maintenance.compact(lake)
-    return lake.read(GOLD_OVERALL)
+    maintenance.compact(lake, file_bytes=args.file_bytes)
+    return inspection.table_sizes(lake)
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -178,19 +187,11 @@ def export(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def generate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Put made-up sales files into a landing folder, one per origin."""
-    described = spark.createDataFrame(
-        [(origin, args.date, args.sequence, args.records) for origin in set(args.origins)],
-        "origem string, batch_date date, sequence int, records bigint",
+    origins = spark.createDataFrame([(origin,) for origin in args.origins], "origem string")
+    catalog, files = _catalog(spark, args), {args.sequence: args.scenario}
+    return rehearsal.generate_files(
+        origins, catalog, args.folder, args.date, files, args.records, args.seed
     )
-    records = samples.generate_sales(described, _catalog(spark, args), args.seed)
-    files = samples.render_files(SCENARIOS[args.scenario](records))
-    upload = {
-        "delivery_id": F.xxhash64("object_key"),
-        "bucket_name": F.lit("landing"),
-        "put_at": F.lit(Run().started_at),
-    }
-    landing.write_uploads(files.withColumns(upload), args.folder)
-    return files.select("object_key", "records")
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -253,35 +254,40 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
         return command
 
-    add(load, "lake", "catalog", one_of=("folder", "uploads", "records"))
+    loading = add(load, "lake", "catalog", one_of=("folder", "uploads", "records"))
     command = add(request, "lake", "catalog", one_of=("folder", "uploads"))
     command.add_argument("bucket")
     command.add_argument("keys", nargs="+")
     command.add_argument("--origin", help="use this origin instead of the file name's")
     watching = add(watch, "lake", "catalog", one_of=("folder", "uploads"))
     watching.add_argument("--notifications", help="a folder in which webhook calls are logged")
+    for command in (loading, watching):
+        reported = "report a folder's files with this suffix as skipped instead of loading them"
+        command.add_argument("--skip", action="append", default=[], metavar="SUFFIX", help=reported)
     monitoring = add(monitor, "data", "reports")
     monitoring.add_argument("name", choices=MONITORS)
     for command in (watching, monitoring):
         command.add_argument("--once", action="store_true", help="stop when all input is read")
-        command.add_argument("--every", type=int, default=0, help="least seconds between batches")
+        command.add_argument("--every", type=int, default=5, help="least seconds between batches")
     add(adopt, "lake", "data")
     add(refresh_gold, "lake")
     add(inspect, "lake", "reports")
     add(sql, "lake").add_argument("statement")
     add(verify, "lake")
+    add(audit, "lake")
+    add(reconcile, "lake", "reports")
     add(rebuild, "lake", "catalog", "archive")
     add(reprocess, "lake", "catalog")
     add(correct, "lake", "catalog", "records")
     add(repair, "lake")
-    add(compact, "lake")
+    add(compact, "lake").add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     add(export, "lake", "folder")
     command = add(generate, "catalog", "folder")
     command.add_argument("origins", nargs="+")
     command.add_argument("--date", type=date.fromisoformat, required=True)
-    command.add_argument("--scenario", choices=SCENARIOS, default="valid")
+    command.add_argument("--scenario", choices=samples.SCENARIOS, default="valid")
     command.add_argument("--records", type=int, default=20)
-    command.add_argument("--sequence", type=int, default=1)
+    command.add_argument("--sequence", default="001")
     command.add_argument("--seed", type=int, default=0)
     add(query, "data").add_argument("name", choices=sorted(all_queries()))
     return parser

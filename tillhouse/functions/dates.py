@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:

@@ -89,9 +89,9 @@ def from_cents(cents: Column, kind: str) -> Column:
     return (cents * F.lit(Decimal("0.01"))).try_cast(kind)
 
 
-def revenue(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts, 0 without any."""
-    return or_zero(F.sum(amount)).cast(REVENUE)
+def revenue(amount: Column | str, kind: str = REVENUE) -> Column:
+    """Aggregate: the exact sum of amounts as a decimal of the given kind, 0 without any."""
+    return or_zero(F.sum(amount)).cast(kind)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -101,9 +101,11 @@ def or_zero(value: Column | str) -> Column:
 def average_ticket(total: Column, sales: Column) -> Column:
     """Revenue per sale, rounded once to cents, half away from zero; 0 without sales.
 
-    The quotient keeps 23 decimals, so it can't be mistaken for a half cent. `avg` keeps only six.
+    Whole cents are divided, as `avg` and decimal division would round twice.
     """
-    return or_zero(F.round(F.try_divide(total.cast(REVENUE), sales), 2)).cast(AMOUNT)
+    doubled_cents = F.abs(total.cast("decimal(32,2)")) * 200
+    cents = F.call_function("div", doubled_cents + sales, F.nullif(sales * 2, F.lit(0)))
+    return or_zero(from_cents(F.signum(total).cast("int") * cents, AMOUNT)).cast(AMOUNT)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -52,8 +52,20 @@ def file_id(sha256: Column | str) -> Column:
 
 
 def bronze_uri(
-    processing_date: date, sender: Column | str, sha256: Column | str, name: Column | str
+    processing_date: date | Column, sender: Column | str, sha256: Column | str, name: Column | str
 ) -> Column:
     """The logical address of a file's archived bytes."""
-    folder = F.lit(f"{ARCHIVE_ADDRESS}/ingest_date={processing_date.isoformat()}/origem=")
-    return F.concat(folder, sender, F.lit("/"), sha256, F.lit("__"), name)
+    day = F.lit(processing_date).cast("string")
+    folder = F.concat(F.lit(f"{ARCHIVE_ADDRESS}/ingest_date="), day, F.lit("/origem="), sender)
+    return F.concat(folder, F.lit("/"), sha256, F.lit("__"), name)
+
+
+def storable_name(text: Column | str) -> Column:
+    """Any text as a name that file systems accept. Different texts get different names.
+
+    It is percent-encoded. One that would be empty or too long gives way to a tilde and its hash.
+    """
+    encoded = F.url_encode(text)
+    hashed = F.concat(F.lit("~"), F.sha2(text, 256))
+    # Spark encodes the percent signs of a partition value once more.
+    return F.when(F.length(F.url_encode(encoded)).between(1, 200), encoded).otherwise(hashed)

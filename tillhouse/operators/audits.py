@@ -112,26 +112,6 @@ def unfinished_files(ledger: DataFrame, records: DataFrame, uploads: DataFrame)
     )
 
 
-def archive_findings(ledger: DataFrame, archived: DataFrame) -> DataFrame:
-    """Every content in the ledger or the archive, and whether a rebuild could rely on it.
-
-    The bytes are hashed where they are read, so only hashes are shuffled.
-    """
-    intact = content_hash("content").eqNullSafe(F.col("sha256"))
-    copies = archived.groupBy("sha256").agg(
-        F.count("*").alias("copies"), F.count_if(~intact).alias("damaged_copies")
-    )
-    finding = (
-        F.when(F.col("damaged_copies") > 0, "damaged")
-        .when(F.col("copies") == 0, "not_archived")
-        .when(F.col("ledger_rows") == 0, "not_registered")
-        .when(F.col("copies") > 1, "archived_twice")
-        .otherwise("ok")
-    )
-    contents = count_by(ledger, ["sha256"], "ledger_rows").join(copies, "sha256", "full")
-    return contents.fillna(0).withColumn("finding", finding)
-
-
 def origin_mismatches(sales: DataFrame, branches: DataFrame) -> DataFrame:
     """Revenue that Gold credits to a branch other than the one that sent the file."""
     pairs = (

@@ -1,5 +1,6 @@
 """Bringing uploads, manual requests and archived files into the one form that a load takes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.objects import content_hash, is_text, origin
-from tillhouse.operators.keyed import attach, count_by
+from tillhouse.operators.keyed import attach, count_by, in_one_task_if_few
 from tillhouse.operators.running import max_before
 from tillhouse.schemas import ARRIVAL, OBJECT_ADDRESS
 from tillhouse.sources.scratch import Scratch
@@ -23,8 +24,9 @@ class Deliveries:
 
     `attempts` has one row per attempt to load an object: its arrival order, address, `origem` and
     `delivery_id`, the content's `sha256`, `size_bytes` and `readable` (null if the object is
-    missing), and a `bronze_uri` if it comes from the archive. `contents` has `content` once per
-    value of the `content_key` columns, which the attempts carry too. `size` counts the attempts.
+    missing or, in a folder, `skipped`), and a `bronze_uri` if it comes from the archive. `contents`
+    has `content` once per value of the `content_key` columns, which the attempts carry too. `size`
+    counts the attempts.
     """
 
     attempts: DataFrame
@@ -63,18 +65,25 @@ def of_uploads(uploads: DataFrame, loaded_at: datetime, scratch: Scratch) -> Del
     return _once_each(upload_attempts(uploads, loaded_at), uploads, ["delivery_id"], scratch)
 
 
-def of_files(files: DataFrame, loaded_at: datetime, scratch: Scratch) -> Deliveries:
-    """Load the files of a landing folder by time; ties go by recorded upload id, then by path."""
-    described = scratch.stage(files.withColumns(fingerprint()).drop("content"))
-    attempts = described.orderBy("put_at", "upload_id", "path").withColumns(
+def of_files(
+    files: DataFrame, order: Sequence[str], loaded_at: datetime, scratch: Scratch
+) -> Deliveries:
+    """Load the files of a landing folder in some order; ties go by path.
+
+    Each file is read once, so the bytes that are hashed are the ones archived and parsed, even if
+    a branch overwrites the file meanwhile.
+    """
+    files, measured = scratch.stage_measured(files.withColumns(fingerprint()), rows=F.count("*"))
+    described = in_one_task_if_few(files.drop("content"), measured["rows"])
+    attempts = described.orderBy(*order, "path").withColumns(
         {
             **_fresh_upload(loaded_at),
             "request_id": F.monotonically_increasing_id(),
             "delivery_id": F.col("upload_id"),
         }
     )
-    attempts, measured = scratch.stage_measured(attempts, rows=F.count("*"))
-    return Deliveries(attempts, files.select("path", "content"), ["path"], measured["rows"])
+    contents = files.select("path", "content")
+    return Deliveries(scratch.stage(attempts), contents, ["path"], measured["rows"])
 
 
 def of_requests(
@@ -82,11 +91,23 @@ def of_requests(
 ) -> Deliveries:
     """Load, for each request, the version that its object had at `requested_at`.
 
-    The requested bytes are copied out once, so the rest of the load doesn't grow with the store.
+    Versions are resolved without reading any bytes. The span of their upload times and ids then
+    goes into the scan for the bytes, which so skips the files of all other periods.
     """
-    resolved = scratch.stage(resolve_versions(requests, uploads, scratch))
-    wanted = resolved.select("delivery_id").distinct()
-    found = uploads.select("delivery_id", "content").join(wanted, "delivery_id", "left_semi")
+    resolved, span = scratch.stage_measured(
+        resolve_versions(requests, uploads, scratch),
+        first_id=F.min("delivery_id"),
+        last_id=F.max("delivery_id"),
+        earliest=F.unix_micros(F.min("put_at")),
+        latest=F.unix_micros(F.max("put_at")),
+    )
+    period = (F.timestamp_micros(F.lit(span[end]).cast("bigint")) for end in ("earliest", "latest"))
+    found = (
+        uploads.where(F.col("put_at").between(*period))
+        .where(F.col("delivery_id").between(span["first_id"], span["last_id"]))
+        .select("delivery_id", "content")
+        .join(resolved.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    )
     return _answered(resolved, found, ["delivery_id"], loaded_at, scratch)
 
 
@@ -145,7 +166,7 @@ def _once_each(
 
 
 def resolve_versions(requests: DataFrame, uploads: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add to each request the `delivery_id` of its object's latest upload at `requested_at`.
+    """Add to each request the `delivery_id` and `put_at` of its object's version at that time.
 
     This as-of join lays requests and uploads on one timeline per object, rather than pairing them,
     so an object that is overwritten and requested very often costs no more than its rows.
@@ -161,4 +182,4 @@ def resolve_versions(requests: DataFrame, uploads: DataFrame, scratch: Scratch)
     timeline = timeline.withColumn("is_request", F.isnull("version"))
     order = ["requested_at", "is_request", "request_id"]
     resolved = max_before(timeline, OBJECT_ADDRESS, order, {"latest": "version"}, scratch)
-    return resolved.where("is_request").select(*requests.columns, "latest.delivery_id")
+    return resolved.where("is_request").select(*requests.columns, "latest.*")

@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average_ticket, or_zero, revenue, signed_log
-from tillhouse.operators.keyed import count_by
-from tillhouse.schemas import GOLD_BRANCHES, GOLD_CATEGORIES, GOLD_OVERALL, GOLD_PRODUCTS, Table
+from tillhouse.operators import keyed
+from tillhouse.schemas import (
+    EXACT_SUM,
+    GOLD_BRANCHES,
+    GOLD_CATEGORIES,
+    GOLD_OVERALL,
+    GOLD_PRODUCTS,
+    REVENUE,
+    Table,
+)
+from tillhouse.sources.scratch import Scratch
 
 BRANCH = ["filial"]
 CATEGORY = ["categoria"]
@@ -26,10 +35,10 @@ def measures(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_ticket(sales.groupBy(*by).agg(*sums))
 
 
-def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+def roll_up(totals: DataFrame, by: Sequence[str], kind: str = REVENUE) -> DataFrame:
     """The three measures per group, from rows that already hold sums."""
     sums = (
-        revenue("faturamento").alias("faturamento"),
+        revenue("faturamento", kind).alias("faturamento"),
         or_zero(F.sum("quantidade_vendas")).alias("quantidade_vendas"),
     )
     return with_ticket(totals.groupBy(*by).agg(*sums))
@@ -51,12 +60,16 @@ def ranked(mart: DataFrame, by: str = "faturamento", name: str = "revenue_rank")
 def ranked_in_bands(mart: DataFrame) -> DataFrame:
     """`ranked` by revenue for a mart of any size. Branch names need it: nothing validates them.
 
-    Rows are ranked within narrow bands of revenue, on top of the number of rows in higher bands.
-    All possible revenues fall into fewer than 70,000 bands, so those numbers can be broadcast.
+    The mart is computed once and counted. A large one is ranked within narrow bands of revenue, on
+    top of the number of rows in higher bands. All possible revenues fall into fewer than 70,000
+    bands, so those numbers can be broadcast.
     """
+    mart, measured = Scratch(mart.sparkSession).stage_measured(mart, rows=F.count("*"))
+    if measured["rows"] <= keyed.MAX_SINGLE_TASK_ROWS:
+        return ranked(mart.coalesce(1))
     banded = mart.withColumn("band", F.floor(signed_log(F.col("faturamento")) * 1000))
     higher = F.sum("size").over(Window.orderBy(F.desc("band"))) - F.col("size")
-    offsets = count_by(banded, ["band"], "size").select("band", higher.alias("higher"))
+    offsets = keyed.count_by(banded, ["band"], "size").select("band", higher.alias("higher"))
     within = F.rank().over(Window.partitionBy("band").orderBy(F.desc("faturamento")))
     return (
         banded.join(F.broadcast(offsets), "band")
@@ -69,7 +82,7 @@ def base_totals(sales: DataFrame) -> DataFrame:
     """Sums per branch and per product, in one pass. Every Gold table is a roll-up of these rows."""
     return sales.groupingSets([BRANCH, PRODUCT], *BRANCH, *PRODUCT).agg(
         (F.grouping("filial") == 0).alias("per_branch"),
-        revenue("valor_total").alias("faturamento"),
+        revenue("valor_total", EXACT_SUM).alias("faturamento"),
         F.count("*").alias("quantidade_vendas"),
     )
 
@@ -81,12 +94,18 @@ def published_totals(branches: DataFrame, products: DataFrame) -> DataFrame:
     return per_branch.unionByName(per_product, allowMissingColumns=True)
 
 
-def marts(totals: DataFrame) -> dict[Table, DataFrame]:
+def withdrawn(totals: DataFrame) -> DataFrame:
+    """The `base_totals` that cancel these."""
+    return totals.withColumns({name: F.negative(name) for name in SUMS})
+
+
+def marts(totals: DataFrame, kind: str = REVENUE) -> dict[Table, DataFrame]:
     """The content of the four Gold tables, from any union of `base_totals`."""
     per_branch, per_product = totals.where("per_branch"), totals.where("NOT per_branch")
+    overall = roll_up(per_branch, [], kind)
     return {
-        GOLD_OVERALL: roll_up(per_branch, []).withColumnRenamed("faturamento", "faturamento_total"),
-        GOLD_BRANCHES: roll_up(per_branch, BRANCH),
-        GOLD_CATEGORIES: roll_up(per_product, CATEGORY),
-        GOLD_PRODUCTS: roll_up(per_product, PRODUCT),
+        GOLD_OVERALL: overall.withColumnRenamed("faturamento", "faturamento_total"),
+        GOLD_BRANCHES: roll_up(per_branch, BRANCH, kind).where("quantidade_vendas > 0"),
+        GOLD_CATEGORIES: roll_up(per_product, CATEGORY, kind).where("quantidade_vendas > 0"),
+        GOLD_PRODUCTS: roll_up(per_product, PRODUCT, kind).where("quantidade_vendas > 0"),
     }

@@ -8,7 +8,7 @@ from tillhouse.functions.objects import file_name
 from tillhouse.operators.gold import measures, ranked
 from tillhouse.operators.keyed import attach, count_by
 from tillhouse.operators.ledger import is_completed
-from tillhouse.schemas import COUNTERS, RECORD_KEY, SALE_KEY
+from tillhouse.schemas import COUNTERS, RECORD_KEY, REVENUE, SALE_KEY, Outcome
 
 
 def wide_counters() -> list[Column]:
@@ -29,6 +29,21 @@ def ledger_report(ledger: DataFrame) -> DataFrame:
     ).orderBy(F.desc("received_at"))
 
 
+def delivery_summaries(outcomes: DataFrame) -> DataFrame:
+    """Each delivery that loaded or had loaded before, with the overall figures right after it."""
+    return outcomes.where(F.col("status").isin(Outcome.LOADED, Outcome.DUPLICATE)).select(
+        "delivery_id",
+        "object_key",
+        "sha256",
+        (F.col("status") == Outcome.DUPLICATE).alias("duplicado"),
+        "validas",
+        "rejeitadas",
+        F.col("faturamento_total").try_cast(REVENUE),
+        "quantidade_vendas",
+        "ticket_medio",
+    )
+
+
 def lookup_files(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     """The counters of every ledger row that has the file name of one of the `object_key`s."""
     names = objects.select(file_name("object_key").alias("original_name")).distinct()

@@ -23,10 +23,14 @@ def sum_before(
     order: Sequence[str],
     columns: Mapping[str, str],
     scratch: Scratch,
+    most_rows: int | None = None,
 ) -> DataFrame:
-    """Add, for each `new name: column`, its sum over the group's earlier rows, or 0."""
+    """Add, for each `new name: column`, its sum over the group's earlier rows, or 0.
+
+    A caller that knows a bound on the number of rows spares a check by passing `most_rows`.
+    """
     summed = _aggregate_before(
-        rows, group, order, columns, scratch, F.sum, lambda a, b: or_zero(a) + or_zero(b)
+        rows, group, order, columns, scratch, F.sum, lambda a, b: or_zero(a) + or_zero(b), most_rows
     )
     return summed.withColumns({name: or_zero(name) for name in columns})
 
@@ -50,12 +54,16 @@ def _aggregate_before(
     scratch: Scratch,
     aggregate: Callable[[str], Column],
     combine: Callable[[Column | str, Column], Column],
+    most_rows: int | None = None,
 ) -> DataFrame:
     def before(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*by)
         return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    if group and count_by(rows, group, "size").where(F.col("size") > MAX_WINDOW_ROWS).isEmpty():
+    def has_small_groups() -> bool:
+        return count_by(rows, group, "size").where(F.col("size") > MAX_WINDOW_ROWS).isEmpty()
+
+    if (most_rows is not None and most_rows <= MAX_WINDOW_ROWS) or (group and has_small_groups()):
         return rows.withColumns({name: before(of, group, order) for name, of in columns.items()})
 
     # Range bounds come from a sample, so they are fixed by writing them down.

@@ -4,27 +4,29 @@ A file is described by a row `(origem, batch_date, sequence, records)`. Every va
 that row, the seed and the record's number, so it doesn't depend on how the work is partitioned.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import csv_line
 from tillhouse.functions.dates import compact_date, utc_date
 from tillhouse.functions.objects import sales_file_name
+from tillhouse.functions.text import strip
 from tillhouse.operators.ledger import is_completed
 from tillhouse.operators.records import FIRST_RECORD_NUMBER
-from tillhouse.schemas import CSV_HEADER, PRICE, SALE_FIELDS
+from tillhouse.schemas import PRICE
 
 MAX_QUANTITY = 5
 PRICE_SPREAD_BASIS_POINTS = 1000
-# A longer file is generated by several tasks and uploaded in parts, as an upload is one value.
-RECORDS_PER_PART = 100_000
-# The field and value that spoil each of a file's last records, one per rule.
+# The records of a longer file are made by several tasks.
+RECORDS_PER_TASK = 100_000
+# The field and, as SQL, the value that spoil each of a file's last records, one per rule.
 FAULTS = (
-    ("venda_id_origem", ""),
-    ("data_venda", "31/07/2026"),
-    ("quantidade", "0"),
-    ("valor_unitario", "0.00"),
-    ("produto", "Produto fora do catálogo"),
+    ("venda_id_origem", "''"),
+    ("data_venda", "array_join(reverse(split(data_venda, '-')), '/')"),
+    ("quantidade", "'0'"),
+    ("valor_unitario", "'0.00'"),
+    ("produto", "'Produto fora do catálogo'"),
 )
 
 
@@ -38,7 +40,13 @@ def files_like(ledger: DataFrame) -> DataFrame:
 
 
 def generate_sales(files: DataFrame, catalog: DataFrame, seed: int = 0) -> DataFrame:
-    """Valid raw records: any listed product, 1 to 5 units, within 10% of the base price."""
+    """Valid raw records: any listed product, 1 to 5 units, within 10% of the base price.
+
+    Products of which no sale could be stored, for their padded name or their price, aren't drawn.
+    """
+    base = F.col("valor_base")
+    unpadded = (strip("produto") == F.col("produto")) & (strip("categoria") == F.col("categoria"))
+    catalog = catalog.where(unpadded & (base > 0) & (base * 2).try_cast(PRICE).isNotNull())
     products = catalog.withColumn("choice", F.row_number().over(Window.orderBy("produto")) - 1)
     product_count = catalog.agg(F.nullif(F.count("*"), F.lit(0))).scalar()
 
@@ -46,8 +54,8 @@ def generate_sales(files: DataFrame, catalog: DataFrame, seed: int = 0) -> DataF
         return F.pmod(F.xxhash64(F.lit(seed), "file_name", "number", F.lit(purpose)), outcomes)
 
     sequence, day = _three_digits(F.col("sequence")), F.col("batch_date")
-    starts = F.explode(F.sequence(F.lit(1), "records", F.lit(RECORDS_PER_PART)))
-    last = F.least(F.col("start") + RECORDS_PER_PART - 1, "records")
+    starts = F.explode(F.sequence(F.lit(1), "records", F.lit(RECORDS_PER_TASK)))
+    last = F.least(F.col("start") + RECORDS_PER_TASK - 1, "records")
     numbered = (
         files.where("records > 0")
         .withColumns({"file_name": sales_file_name("origem", day, sequence), "start": starts})
@@ -88,7 +96,7 @@ def with_invalid_records(generated: DataFrame) -> DataFrame:
     """Spoil the last five records of every file, each so that it breaks another rule."""
     fault = _position() - F.col("records") + len(FAULTS)
     spoiled = {
-        field: F.when(fault == index, value).otherwise(F.col(field))
+        field: F.when(fault == index, F.expr(value)).otherwise(F.col(field))
         for index, (field, value) in enumerate(FAULTS)
     }
     return generated.withColumns(spoiled)
@@ -103,18 +111,8 @@ def with_repeated_records(generated: DataFrame, copies: int = 2) -> DataFrame:
     return generated.withColumn("linha_origem", F.explode(lines))
 
 
-def render_files(generated: DataFrame) -> DataFrame:
-    """The records as CSV files: `object_key`, `records` and `content`."""
-    line = F.struct("linha_origem", csv_line(F.col(field) for field in SALE_FIELDS).alias("text"))
-    text = F.array_join(F.sort_array(F.collect_list(line))["text"], "")
-    part = F.col("part")
-    folder = F.when(part > 0, F.concat(F.lit("part-"), part + 1))
-    return (
-        generated.groupBy("file_name", F.floor(_position() / RECORDS_PER_PART).alias("part"))
-        .agg(F.count("*").alias("records"), text.alias("text"))
-        .select(
-            F.concat_ws("/", folder, "file_name").alias("object_key"),
-            "records",
-            F.concat(F.lit(CSV_HEADER), "text").cast("binary").alias("content"),
-        )
-    )
+SCENARIOS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "valid": lambda generated: generated,
+    "invalid": with_invalid_records,
+    "repeated": with_repeated_records,
+}

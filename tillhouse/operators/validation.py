@@ -33,14 +33,17 @@ def identified(records: DataFrame) -> DataFrame:
     return cleaned.where(F.col("venda_id_origem") != "")
 
 
-def flag_broken_rules(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def flag_broken_rules(records: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Clean the records and add one flag per rule, named by its reason code, set if it is broken.
 
     `data_venda` becomes a date. The catalog must list each product once, and is broadcast only if
-    its size allows; see `catalog.prepared`.
+    its size allows; see `catalog.prepared`. Without one, every product passes.
     """
-    listed = catalog.select("produto", "categoria", F.lit(True).alias("listed"))
-    looked_up = clean_fields(records).join(listed, ["produto", "categoria"], "left")
+    if catalog is None:
+        looked_up = clean_fields(records).withColumn("listed", F.lit(True))
+    else:
+        listed = catalog.select("produto", "categoria", F.lit(True).alias("listed"))
+        looked_up = clean_fields(records).join(listed, ["produto", "categoria"], "left")
     return reduce(DataFrame.withColumns, _rule_steps(), looked_up).drop("listed")
 
 
@@ -49,7 +52,7 @@ def first_broken_rule() -> Column:
     return F.coalesce(*(F.when(F.col(rule), rule) for rule in RULES))
 
 
-def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def check_records(records: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Validate each record on its own, without a shuffle.
 
     The fields come back cleaned and typed. Invalid records get `motivo` and `detalhe`, valid ones

@@ -1,14 +1,14 @@
 """Working off records that are already split from their files, whole or one table at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators import ledger, validation
-from tillhouse.operators.keyed import absent_from, narrowed
-from tillhouse.operators.silver import new_sales
-from tillhouse.plans.gold import catch_up_gold
+from tillhouse.functions.money import or_zero
+from tillhouse.operators import ledger, silver, validation
+from tillhouse.operators.keyed import absent_from, attach, count_by, narrowed
+from tillhouse.plans.gold import commit_with_gold
 from tillhouse.plans.run import Run
-from tillhouse.schemas import LEDGER, RECORD_KEY, REJECTS, SALE_KEY, SALES
+from tillhouse.schemas import LEDGER, RECORD_KEY, REJECTS, SALES
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
@@ -17,26 +17,60 @@ from tillhouse.sources.store import Part
 
 def load_records(
     lake: Lake, records: DataFrame, catalog: DataFrame, run: Run | None = None
-) -> None:
-    """Validate the records once, commit sales, rejects and counters together, and update Gold."""
+) -> DataFrame:
+    """Validate the records once and commit sales, rejects, counters and Gold together.
+
+    Records whose file isn't in the ledger are held back, as nothing could be traced to them. A run
+    after the file is registered loads them. Returns, per origin, its `records` and what became of
+    each: `stored`, `deduplicated`, `rejected`, `blocked` with its file, or `held_back`.
+    """
     run = run or Run()
     with Scratch(lake.spark) as scratch:
-        classified = scratch.stage(validation.classify(records, catalog))
-        parts = concurrently(
+        classified, extent = _classified(records, catalog, scratch)
+        files, measured = scratch.stage_measured(
+            classified.select("file_id").distinct(), rows=F.count("*")
+        )
+        known = narrowed(lake.read(LEDGER), files, ["file_id"], measured["rows"])
+        known = scratch.stage(known.select("file_id", F.lit(True).alias("registered")).distinct())
+        classified = attach(classified, known, ["file_id"], "left")
+        traceable = classified.where("registered").drop("registered")
+        sales, *others = concurrently(
             lake.spark,
-            lambda: _write_sales(lake, records, classified, run),
-            lambda: _write_rejects(lake, records, classified, run),
-            lambda: _write_counters(lake, classified),
+            lambda: _write_sales(lake, traceable, extent, run),
+            lambda: _write_rejects(lake, files, traceable, run),
+            lambda: _write_counters(lake, traceable),
         )
-    lake.commit(append=parts)
-    catch_up_gold(lake, run)
+        account = Scratch(lake.spark).stage(_account(classified, lake.read(SALES, [sales])))
+    commit_with_gold(lake, [sales, *others], run)
+    return account
+
+
+def _account(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    registered, blocked = F.isnotnull("registered"), F.col("blocked")
+    per_origin = classified.groupBy("origem").agg(
+        F.count("*").alias("records"),
+        F.count_if(registered & ~blocked & F.isnull("motivo")).alias("valid"),
+        F.count_if(registered & ~blocked & F.isnotnull("motivo")).alias("rejected"),
+        F.count_if(registered & blocked).alias("blocked"),
+        F.count_if(~registered).alias("held_back"),
+    )
+    return per_origin.join(count_by(stored, ["origem"], "stored"), "origem", "left").select(
+        "origem",
+        "records",
+        or_zero("stored").alias("stored"),
+        (F.col("valid") - or_zero("stored")).alias("deduplicated"),
+        "rejected",
+        "blocked",
+        "held_back",
+    )
 
 
 def append_sales(
     lake: Lake, records: DataFrame, catalog: DataFrame, run: Run | None = None
 ) -> DataFrame:
     """Add the valid sales that Silver lacks and return them. A stored sale is never updated."""
-    part = _write_sales(lake, records, validation.classify(records, catalog), run or Run())
+    with Scratch(lake.spark) as scratch:
+        part = _write_sales(lake, *_classified(records, catalog, scratch), run or Run())
     lake.commit(append=[part])
     return lake.read(SALES, [part])
 
@@ -45,7 +79,8 @@ def append_rejects(
     lake: Lake, records: DataFrame, catalog: DataFrame, run: Run | None = None
 ) -> DataFrame:
     """Add the invalid and repeated records that the quarantine lacks and return them."""
-    part = _write_rejects(lake, records, validation.classify(records, catalog), run or Run())
+    files = records.select("file_id").distinct()
+    part = _write_rejects(lake, files, validation.classify(records, catalog), run or Run())
     lake.commit(append=[part])
     return lake.read(REJECTS, [part])
 
@@ -62,14 +97,22 @@ def complete_files(lake: Lake, records: DataFrame, catalog: DataFrame) -> DataFr
     return completed_before.withColumn("updated", F.lit(False)).unionByName(rewritten)
 
 
-def _write_sales(lake: Lake, records: DataFrame, classified: DataFrame, run: Run) -> Part:
-    stored = narrowed(lake.read(SALES), validation.identified(records), SALE_KEY, records.count())
-    sales = new_sales(validation.accepted(classified), stored)
-    return lake.write_numbered(SALES, sales.withColumn("ingested_at", F.lit(run.started_at)))
+def _classified(records: DataFrame, catalog: DataFrame, scratch: Scratch) -> tuple[DataFrame, Row]:
+    """The validated records as a stored table, and the `key_extent` of the valid ones."""
+    classified, measured = scratch.stage_measured(
+        validation.classify(records, catalog), extent=silver.key_extent(F.isnull("motivo"))
+    )
+    return classified, measured["extent"]
 
 
-def _write_rejects(lake: Lake, records: DataFrame, classified: DataFrame, run: Run) -> Part:
-    files = records.select("file_id").distinct()
+def _write_sales(lake: Lake, classified: DataFrame, extent: Row, run: Run) -> Part:
+    candidates = validation.accepted(classified)
+    stored = silver.possible_matches(lake.read_near(SALES, candidates), candidates, extent)
+    sales = silver.new_sales(candidates, stored).withColumn("ingested_at", F.lit(run.started_at))
+    return lake.write_numbered(SALES, sales, extent["rows"])
+
+
+def _write_rejects(lake: Lake, files: DataFrame, classified: DataFrame, run: Run) -> Part:
     stored = narrowed(lake.read(REJECTS), files, ["file_id"], files.count())
     rejects = absent_from(validation.rejected(classified), stored, RECORD_KEY)
     return lake.write_numbered(REJECTS, rejects.withColumn("rejected_at", F.lit(run.started_at)))

@@ -1,14 +1,18 @@
 """Publishing Gold."""
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import revenue
+from tillhouse.functions.money import or_zero, revenue
 from tillhouse.operators import gold
+from tillhouse.operators.keyed import in_one_task_if_few
 from tillhouse.plans.run import Run
 from tillhouse.schemas import (
+    EXACT_SUM,
     GOLD_BRANCHES,
     GOLD_CATEGORIES,
     GOLD_OVERALL,
@@ -22,41 +26,107 @@ from tillhouse.sources.store import Part, TableStore
 
 MERGED_PRODUCTS = Table(GOLD_PRODUCTS.name, {**GOLD_PRODUCTS.columns, "merge_action": "string"})
 _COVERED_PARTS = "silver_parts_in_gold"
+# Gold's revenue columns hold less than this.
+_REVENUE_LIMIT = 10**14
+
+
+class StaleGoldWarning(UserWarning):
+    """A revenue is too large for Gold, which keeps its last figures. Silver is up to date."""
 
 
 def refresh_gold(lake: Lake, run: Run | None = None) -> None:
     """Recompute the four Gold tables from all of Silver and publish them together."""
-    lake.commit(replace=write_gold(lake, lake.parts(SALES), run or Run(), from_scratch=True))
+    with Scratch(lake.spark) as scratch:
+        update = GoldUpdate(lake, [], scratch, from_scratch=True)
+        lake.commit(replace=update.write(run or Run()), marks=update.marks)
 
 
 def catch_up_gold(lake: Lake, run: Run | None = None) -> None:
     """Bring Gold up to date with the least reading; the figures equal those of `refresh_gold`."""
-    if parts := write_gold(lake, lake.parts(SALES), run or Run()):
-        lake.commit(replace=parts)
+    if gold_is_stale(lake):
+        commit_with_gold(lake, [], run or Run())
 
 
-def write_gold(
-    lake: Lake, silver: Sequence[Part], run: Run, from_scratch: bool = False
-) -> list[Part]:
-    """Write the Gold tables for these parts of Silver, uncommitted; nothing if Gold is current.
+def gold_is_stale(lake: Lake) -> bool:
+    """Whether Gold lags behind Silver, after a stopped load or a `StaleGoldWarning`."""
+    covered = lake.marks.get(_COVERED_PARTS)
+    return covered is None or set(covered) != {part.folder for part in lake.parts(SALES)}
 
-    Gold remembers which parts it covers. While Silver has only grown, the new parts are added to
-    the published sums, so the cost doesn't grow with the lake's history.
-    """
-    folders, covered = {part.folder for part in silver}, lake.marks.get(_COVERED_PARTS)
-    if from_scratch or covered is None or not folders.issuperset(covered):
-        totals = gold.base_totals(lake.read(SALES, silver))
-    elif added := [part for part in silver if part.folder not in covered]:
-        published = gold.published_totals(lake.read(GOLD_BRANCHES), lake.read(GOLD_PRODUCTS))
-        totals = gold.base_totals(lake.read(SALES, added)).unionByName(published)
-    else:
-        return []
-
-    stamp = {"id": F.lit(1), "atualizado_em": F.lit(run.started_at)}
+
+def commit_with_gold(
+    lake: Lake,
+    parts: Sequence[Part],
+    run: Run,
+    removed: DataFrame | None = None,
+    marks: Mapping[str, Any] | None = None,
+) -> None:
+    """Append parts and publish Gold in one step; `removed` are sales that the `marks` retire."""
     with Scratch(lake.spark) as scratch:
-        marts = gold.marts(scratch.stage(totals))
-        parts = lake.write_all({table: rows.withColumns(stamp) for table, rows in marts.items()})
-    return [Part(part.table, part.folder, covering(silver)) for part in parts]
+        update = GoldUpdate(lake, parts, scratch, removed)
+        lake.commit(parts, replace=update.write(run), marks={**(marks or {}), **update.marks})
+
+
+class GoldUpdate:
+    """Gold as it must be once some parts are appended and some sales `removed`.
+
+    Gold remembers which parts of Silver it covers. Only the others are read and added to the
+    published sums, so the cost doesn't grow with the lake's history. `revenue` and `sales` are the
+    overall figures, exact even if Gold can't hold them.
+    """
+
+    def __init__(
+        self,
+        lake: Lake,
+        appended: Sequence[Part],
+        scratch: Scratch,
+        removed: DataFrame | None = None,
+        from_scratch: bool = False,
+    ):
+        silver = [*lake.parts(SALES), *(part for part in appended if part.table is SALES)]
+        covered = None if from_scratch else lake.marks.get(_COVERED_PARTS)
+        if covered is not None and not {part.folder for part in silver}.issuperset(covered):
+            covered = None
+        added = [part for part in silver if part.folder not in (covered or ())]
+        totals = gold.base_totals(lake.read(SALES, added))
+        if covered is not None:
+            published = gold.published_totals(lake.read(GOLD_BRANCHES), lake.read(GOLD_PRODUCTS))
+            totals = totals.unionByName(published)
+        if removed is not None:
+            totals = totals.unionByName(gold.withdrawn(gold.base_totals(removed)))
+
+        def overall(name: str) -> Column:
+            return or_zero(F.sum(F.when(F.col("per_branch"), F.col(name))))
+
+        totals, measured = scratch.stage_measured(
+            totals,
+            rows=F.count("*"),
+            revenue=overall("faturamento"),
+            sales=overall("quantidade_vendas"),
+            magnitude=or_zero(F.sum(F.abs("faturamento"))),
+        )
+        self.revenue, self.sales = measured["revenue"], measured["sales"]
+        self._lake, self._totals = lake, in_one_task_if_few(totals, measured["rows"])
+        self._changed = covered is None or bool(added) or removed is not None
+        self._fits = measured["magnitude"] < _REVENUE_LIMIT or self._every_revenue_fits()
+        still_covered = covered if removed is None else None
+        self.marks = covering(silver) if self._fits else {_COVERED_PARTS: still_covered}
+
+    def _every_revenue_fits(self) -> bool:
+        too_large = F.abs("faturamento") >= _REVENUE_LIMIT
+        return all(
+            mart.withColumnRenamed("faturamento_total", "faturamento").where(too_large).isEmpty()
+            for mart in gold.marts(self._totals, EXACT_SUM).values()
+        )
+
+    def write(self, run: Run) -> list[Part]:
+        """The Gold tables, to commit with `marks`; none if they are current or would overflow."""
+        if not self._fits:
+            warnings.warn(f"Gold of {self._lake.root.uri} is stale", StaleGoldWarning, stacklevel=2)
+        if not (self._fits and self._changed):
+            return []
+        stamp = {"id": F.lit(1), "atualizado_em": F.lit(run.started_at)}
+        marts = {table: rows.withColumns(stamp) for table, rows in gold.marts(self._totals).items()}
+        return self._lake.write_all(marts)
 
 
 def covering(silver: Sequence[Part]) -> dict[str, list[str]]:

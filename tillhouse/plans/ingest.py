@@ -1,26 +1,22 @@
 """The ways to start a load: from uploads, from a folder, on request, or from the archive."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import average_ticket
 from tillhouse.functions.objects import bronze_uri
 from tillhouse.operators import deliveries, ledger
-from tillhouse.operators.keyed import absent_from, first_per_key, narrowed
-from tillhouse.operators.running import sum_before
-from tillhouse.plans.gold import catch_up_gold
+from tillhouse.operators.keyed import absent_from, first_per_key, in_one_task_if_few, narrowed
 from tillhouse.plans.load import Load, Step
 from tillhouse.plans.run import Run
-from tillhouse.schemas import ARRIVAL, GOLD_OVERALL, LEDGER, LOAD_REQUESTS, REVENUE, Outcome, Table
+from tillhouse.schemas import LEDGER, LOAD_REQUESTS
 from tillhouse.sources import landing
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
 
-SUMMARY_TABLE = "load_summaries"
-
 
 def load_uploads(
     lake: Lake,
@@ -67,16 +63,21 @@ def _as_requests(requests: DataFrame) -> DataFrame:
     return LOAD_REQUESTS.conform(requests).withColumn("record_index", F.lit(0))
 
 
-def load_folder(lake: Lake, folder: str, catalog: DataFrame, run: Run | None = None) -> DataFrame:
+def load_folder(
+    lake: Lake,
+    folder: str,
+    catalog: DataFrame,
+    run: Run | None = None,
+    skip_suffixes: Sequence[str] = (),
+) -> DataFrame:
     """Load every file under a folder, oldest first, and return each one's outcome.
 
-    Each file is read once, so the bytes that are hashed are the ones archived and parsed, even if
-    a branch overwrites the file meanwhile.
+    Files whose names end in one of `skip_suffixes` aren't read and get the outcome 'ignorado'.
     """
-    run = run or Run()
+    run, order = run or Run(), ["put_at", "upload_id"]
     with Scratch(lake.spark) as scratch:
-        files = scratch.stage(landing.read_uploads(lake.spark, folder))
-        work = deliveries.of_files(files, run.started_at, scratch)
+        files = landing.read_uploads(lake.spark, folder, skip_suffixes)
+        work = deliveries.of_files(files, order, run.started_at, scratch)
         return Load(lake, work, catalog, run, scratch).execute()
 
 
@@ -92,48 +93,24 @@ def rebuild(lake: Lake, archive: Archive, catalog: DataFrame, run: Run | None =
         return Load(lake, work, catalog, run or Run(), scratch).execute()
 
 
-def load_with_summary(
-    lake: Lake, uploads: DataFrame, catalog: DataFrame, run: Run | None = None
-) -> DataFrame:
-    """Load uploads and publish, for each that doesn't fail, the overall figures right after it."""
-    opening_revenue, opening_sales = 0, 0
-    if lake.version:
-        catch_up_gold(lake, run)
-        overall = lake.read(GOLD_OVERALL).select("faturamento_total", "quantidade_vendas")
-        opening_revenue, opening_sales = overall.first()
-    outcomes = load_uploads(lake, uploads, catalog, run).where(F.col("status") != Outcome.FAILED)
-
-    revenue = (F.col("revenue_before") + F.col("faturamento") + opening_revenue).cast(REVENUE)
-    sales = F.col("sales_before") + F.col("gravadas") + opening_sales
-    with Scratch(lake.spark) as scratch:
-        sums = {"revenue_before": "faturamento", "sales_before": "gravadas"}
-        summary = sum_before(outcomes, [], ARRIVAL, sums, scratch).select(
-            "delivery_id",
-            "object_key",
-            "sha256",
-            (F.col("status") == Outcome.DUPLICATE).alias("duplicado"),
-            "validas",
-            "rejeitadas",
-            revenue.alias("faturamento_total"),
-            sales.alias("quantidade_vendas"),
-            average_ticket(revenue, sales).alias("ticket_medio"),
-        )
-        part = lake.write(Table.like(SUMMARY_TABLE, summary), summary)
-    lake.commit(append=[part])
-    return lake.read(part.table, [part])
-
-
 def register_uploads(lake: Lake, uploads: DataFrame, run: Run | None = None) -> DataFrame:
     """Enter unseen contents in the ledger without loading them.
 
     Returns each distinct content with what a load would do to it and its earliest ledger row.
     """
-    run = run or Run()
+    run, scratch = run or Run(), Scratch(lake.spark)
     files = ledger.distinct_files(deliveries.upload_attempts(uploads, run.started_at))
-    planned = Scratch(lake.spark).stage(ledger.plan_files(files, lake.read(LEDGER)))
-    lake.commit(append=[lake.write(LEDGER, ledger.new_ledger_rows(planned, run.id))])
-
-    rows = first_per_key(lake.read(LEDGER), ["sha256"], ["received_at", "file_id"])
+    files, measured = scratch.stage_measured(files, rows=F.count("*"))
+    files = in_one_task_if_few(files, measured["rows"])
+    known = narrowed(lake.read_near(LEDGER, files), files, ["sha256"], measured["rows"])
+    known, matches = scratch.stage_measured(known, rows=F.count("*"))
+    known = in_one_task_if_few(known, matches["rows"])
+    planned = ledger.plan_files(files, known)
+    added = lake.write_laid_out(LEDGER, ledger.new_ledger_rows(planned, run.id), measured["rows"])
+    lake.commit(append=[added])
+
+    rows = known.unionByName(lake.read(LEDGER, [added]))
+    rows = first_per_key(rows, ["sha256"], ["received_at", "file_id"])
     known_id = F.when(F.col("action") != ledger.Action.NEW, F.col("file_id"))
     return (
         planned.select("sha256", "uploads", "action")

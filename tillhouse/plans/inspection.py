@@ -1,18 +1,21 @@
-"""The routine inspection of a lake, which reads it and changes nothing."""
+"""Inspections of a lake, which read it and change nothing."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
-from tillhouse.operators import audits, gold, reports
+from tillhouse.functions.money import or_zero, revenue
+from tillhouse.operators import archive_audits, audits, gold, records, reports
 from tillhouse.schemas import (
+    EXACT_SUM,
     GOLD_BRANCHES,
     GOLD_CATEGORIES,
     GOLD_OVERALL,
     GOLD_PRODUCTS,
     LEDGER,
+    RECORD_KEY,
+    RECOVERIES,
     REJECTS,
     SALES,
     Reason,
@@ -23,6 +26,8 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part, TableStore
 
+DISCREPANCIES = "record_discrepancies"
+
 
 def inspect_lake(lake: Lake, destination: TableStore) -> DataFrame:
     """Publish the nine standard reports to `destination` and return the lake's state as one row.
@@ -82,3 +87,46 @@ def _state(published: TableStore) -> DataFrame:
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
     return stacked.agg(*(or_zero(F.max(name)).alias(name) for name in stacked.columns))
+
+
+def reconcile_counters(lake: Lake) -> DataFrame:
+    """`audits.reconcile_counters` for a lake, allowing for the records that it has recovered."""
+    as_loaded = lake.read(SALES).join(lake.read(RECOVERIES), list(RECOVERIES.columns), "left_anti")
+    return audits.reconcile_counters(lake.read(LEDGER), as_loaded, lake.read(REJECTS))
+
+
+def reconcile_records(lake: Lake, archived: DataFrame, destination: TableStore) -> DataFrame:
+    """Reread every completed file from the archive and count what the lake made of its records.
+
+    The altered, repeated, lost and unsourced ones go to `destination` as `DISCREPANCIES`.
+    A record that was recovered from the quarantine counts as its sale alone.
+    """
+    ledger, scratch, keep = lake.read(LEDGER), Scratch(lake.spark), ["file_id", "origem"]
+    files, sizes = scratch.stage_measured(
+        archive_audits.reread_files(ledger, archived),
+        all=or_zero(F.sum(F.length("content"))),
+        oversized=records.oversized_bytes(),
+    )
+    spread = files.repartition(records.parsing_tasks(lake.spark, sizes["all"]), "file_id")
+    parsed = records.parse_any_files(spread, keep, sizes["oversized"])
+    rejects = lake.read(REJECTS).join(lake.read(RECOVERIES), RECORD_KEY, "left_anti")
+    findings = archive_audits.record_findings(parsed, files, lake.read(SALES), rejects, scratch)
+    explained = F.col("finding").isin("confirmed", "deduplicated")
+    destination.publish(DISCREPANCIES, findings.where(~explained))
+    return archive_audits.findings_per_file(ledger, files, findings)
+
+
+def table_sizes(lake: Lake) -> DataFrame:
+    """For the ledger, Silver and the quarantine: rows, source files, revenue and own data files."""
+
+    def described(table: Table) -> DataFrame:
+        total = revenue("valor_total", EXACT_SUM) if table is SALES else F.lit(None)
+        return lake.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("file_id").alias("source_files"),
+            total.cast(EXACT_SUM).alias("faturamento"),
+            F.lit(len(lake.data_files(table))).cast("bigint").alias("data_files"),
+        )
+
+    return reduce(DataFrame.union, map(described, (LEDGER, SALES, REJECTS)))

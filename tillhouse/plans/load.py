@@ -5,27 +5,35 @@ and can be run again from the start after a stop anywhere:
 
 1. new contents enter the ledger as 'processando';
 2. sales, rejects, counters, outcomes and Gold become visible together.
+
+What to load is decided from hashes. The plan also deals the files, origin by origin, into lanes of
+equal bytes. One shuffle brings the bytes to their lanes, where they are both archived and parsed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
 from enum import Enum, auto
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
+from tillhouse.functions.money import average_ticket, or_zero, revenue
 from tillhouse.functions.objects import bronze_uri
-from tillhouse.operators import gold, ledger, records, silver, validation
+from tillhouse.operators import ledger, records, silver, validation
 from tillhouse.operators.deliveries import Deliveries
-from tillhouse.operators.keyed import absent_from, narrowed
+from tillhouse.operators.keyed import absent_from, in_one_task_if_few, narrowed
 from tillhouse.operators.ledger import Action
-from tillhouse.plans.gold import write_gold
+from tillhouse.operators.running import sum_before
+from tillhouse.plans.gold import GoldUpdate
 from tillhouse.plans.run import Run
 from tillhouse.schemas import (
+    ARCHIVE,
     ARRIVAL,
     COUNTERS,
+    EXACT_SUM,
     LEDGER,
     OUTCOMES,
     RECORD_KEY,
@@ -34,10 +42,13 @@ from tillhouse.schemas import (
     Outcome,
 )
 from tillhouse.session import concurrently
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import MAX_PLAIN_ROWS, TARGET_FILE_BYTES, Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part
 
+# A larger plan isn't broadcast, and joining it to the bytes then takes a shuffle of its own.
+MAX_BROADCAST_PLAN_BYTES = 256 * 1024 * 1024
+
 
 class Step(Enum):
     """The points at which a load can be told to stop. The next load of the files goes on."""
@@ -58,6 +69,7 @@ class Workload:
     pending_without_address: int
     pending_bytes: int
     oversized_bytes: int
+    plan_bytes: int
 
     @property
     def pending_files(self) -> int:
@@ -68,6 +80,7 @@ class Workload:
         """The fields as aggregates over the rows of `plan_files`."""
         new, resumed = F.col("action") == Action.NEW, F.col("action") == Action.RESUME
         no_address, size = F.isnull("bronze_uri"), F.when(new | resumed, F.col("size_bytes"))
+        row_bytes = F.octet_length(F.to_json(F.struct("*")))
         return {
             "new_files": F.count_if(new),
             "resumed_files": F.count_if(resumed),
@@ -75,6 +88,7 @@ class Workload:
             "pending_without_address": F.count_if((new | resumed) & no_address),
             "pending_bytes": or_zero(F.sum(size)),
             "oversized_bytes": or_zero(F.sum(F.when(size > records.MAX_WHOLE_FILE_BYTES, size))),
+            "plan_bytes": or_zero(F.sum(F.when(new | resumed, row_bytes))),
         }
 
 
@@ -106,25 +120,46 @@ class Load:
             self._register()
             return lake.read(OUTCOMES, [])
 
-        _, (rows, results) = concurrently(lake.spark, self._register_and_archive, self._write_rows)
+        rows, counters = [], None
+        if self._workload.pending_files:
+            with self._files_in_lanes() as files:
+                _, (rows, counters) = concurrently(
+                    lake.spark,
+                    lambda: self._register_and_archive(files),
+                    lambda: self._write_rows(files),
+                )
         if until is Step.ROWS_WRITTEN:
             return lake.read(OUTCOMES, [])
 
-        sales = [*lake.parts(SALES), *(part for part in rows if part.table is SALES)]
+        gold, (results, added) = concurrently(
+            lake.spark,
+            lambda: GoldUpdate(lake, rows, self._scratch),
+            lambda: self._results(rows, counters),
+        )
+        opening = gold.revenue - added["revenue"], gold.sales - added["sales"]
         ledger_update, outcomes, marts = concurrently(
             lake.spark,
             lambda: self._write_ledger_update(results),
-            lambda: lake.write(OUTCOMES, self._outcomes(results)),
-            lambda: write_gold(lake, sales, self._run) if until is Step.GOLD_REFRESHED else [],
+            lambda: lake.write(OUTCOMES, self._summarised(self._outcomes(results), *opening)),
+            lambda: gold.write(self._run) if until is Step.GOLD_REFRESHED else [],
         )
+        marks = {**(marks or {}), **(gold.marks if until is Step.GOLD_REFRESHED else {})}
         lake.commit([*rows, *ledger_update, outcomes, *along_with], replace=marts, marks=marks)
         return lake.read(OUTCOMES, [outcomes])
 
+    def _per_attempt(self, table: DataFrame) -> DataFrame:
+        """A table with no more rows than there are attempts."""
+        return in_one_task_if_few(table, self._deliveries.size)
+
     def _plan(self) -> tuple[DataFrame, Workload]:
-        """One row per content, with its action, file id and archive address."""
-        attempts = self._deliveries.attempts
-        known = narrowed(self._lake.read(LEDGER), attempts, ["sha256"], self._deliveries.size)
-        planned = ledger.plan_files(ledger.distinct_files(attempts), known)
+        """One row per content, with its action, file id, archive address and place in the lanes."""
+        attempts, size = self._per_attempt(self._deliveries.attempts), self._deliveries.size
+        known = narrowed(self._lake.read_near(LEDGER, attempts), attempts, ["sha256"], size)
+        planned = ledger.plan_files(ledger.distinct_files(attempts), known).withColumn(
+            "work", F.when(F.col("action") != Action.SKIP, F.col("size_bytes"))
+        )
+        in_line = ["origem", "sha256"]
+        planned = sum_before(planned, [], in_line, {"work_before": "work"}, self._scratch, size)
         files, measured = self._scratch.stage_measured(planned, **Workload.aggregates())
         workload = Workload(**measured)
         # Files are archived after they are registered, so only a resumed one can be there already.
@@ -135,7 +170,7 @@ class Load:
             "archived": F.isnotnull("bronze_uri"),
             "bronze_uri": F.coalesce("bronze_uri", address),
         }
-        return files.withColumns(located), workload
+        return self._per_attempt(files).withColumns(located), workload
 
     def _with_archive_addresses(self, files: DataFrame, resumed_files: int) -> DataFrame:
         resumed = files.where((F.col("action") == Action.RESUME) & F.isnull("bronze_uri"))
@@ -145,13 +180,25 @@ class Load:
         located = located.withColumn("bronze_uri", F.coalesce("bronze_uri", "address"))
         return self._scratch.stage(located.drop("address"))
 
-    def _pending(self) -> DataFrame:
-        return self._files.where(F.col("action") != Action.SKIP)
-
-    def _pending_contents(self) -> DataFrame:
-        """The bytes to join the plan to. When few files are pending, the rest are never moved."""
+    @contextmanager
+    def _files_in_lanes(self) -> Iterator[DataFrame]:
+        """The pending files with their bytes, partitioned by `lane` and kept for the block."""
         contents, key = self._deliveries.contents, self._deliveries.content_key
-        return narrowed(contents, self._pending(), key, self._workload.pending_files)
+        work = self._workload
+        lanes = records.parsing_tasks(self._lake.spark, work.pending_bytes)
+        lane = F.floor(F.col("work_before") / (work.pending_bytes + 1) * lanes).cast("int")
+        described = {*key, *ARCHIVE.columns, "file_id", "archived"} - {"content"}
+        pending = self._files.where(F.col("action") != Action.SKIP)
+        pending = pending.select(*sorted(described), lane.alias("lane"))
+        if work.plan_bytes <= MAX_BROADCAST_PLAN_BYTES:
+            files = contents.join(F.broadcast(pending), key)
+        else:
+            files = narrowed(contents, pending, key, work.pending_files).join(pending, key)
+        files = files.repartitionById(lanes, "lane").persist()
+        try:
+            yield files
+        finally:
+            files.unpersist()
 
     def _register(self) -> None:
         if self._workload.new_files:
@@ -159,76 +206,81 @@ class Load:
             rows = ledger.new_ledger_rows(planned, self._run.id)
             self._lake.commit(append=[self._lake.write(LEDGER, rows)])
 
-    def _register_and_archive(self) -> None:
+    def _register_and_archive(self, files: DataFrame) -> None:
         self._register()
         if self._workload.pending_without_address:
-            missing = self._pending().where(~F.col("archived"))
-            files = self._pending_contents().join(missing, self._deliveries.content_key)
-            day, size = self._run.processing_date, self._workload.pending_bytes
-            self._lake.archive.append(files, day, size)
-
-    def _write_rows(self) -> tuple[list[Part], DataFrame]:
-        """Write the new sales and rejects. Returns them, uncommitted, and each file's results."""
-        lake, figures = self._lake, [*COUNTERS, *gold.SUMS]
-        if not self._workload.pending_files:
-            nothing = {"blocked": F.lit(False), **dict.fromkeys(figures, F.lit(0))}
-            return [], self._files.withColumns(nothing)
-
-        extent = silver.key_extent(F.isnull("motivo"))
-        classified, measured = self._scratch.stage_measured(self._classify(), extent=extent)
-        sales, rejects, counters = concurrently(
-            lake.spark,
+            missing = files.where("NOT archived")
+            self._lake.archive.append_gathered(missing, self._run.processing_date)
+
+    def _write_rows(self, files: DataFrame) -> tuple[list[Part], DataFrame]:
+        """Write the new sales and rejects. Returns them, uncommitted, and each file's counters."""
+        classified, measured = self._scratch.stage_measured(
+            self._classify(files),
+            extent=silver.key_extent(F.isnull("motivo")),
+            rejects=F.count("motivo"),
+        )
+        rows = concurrently(
+            self._lake.spark,
             lambda: self._write_sales(validation.accepted(classified), measured["extent"]),
-            lambda: self._write_rejects(validation.rejected(classified)),
-            lambda: self._scratch.stage(validation.file_counters(classified)),
+            lambda: self._write_rejects(validation.rejected(classified), measured["rejects"]),
         )
-        stored = gold.measures(lake.read(SALES, [sales]), ["file_id"])
-        verdict = {
-            "blocked": ~F.col("readable") | F.coalesce("blocked", F.lit(False)),
-            **{name: or_zero(name) for name in figures},
-        }
-        results = self._files.join(counters, "file_id", "left").join(stored, "file_id", "left")
-        return [sales, rejects], results.withColumns(verdict)
+        return rows, validation.file_counters(classified)
 
-    def _classify(self) -> DataFrame:
-        """Parse and validate the pending files.
+    def _classify(self, files: DataFrame) -> DataFrame:
+        """Parse and validate the files.
 
-        One shuffle of the bytes balances the tasks and joins the plan. After it an ordinary file
-        is split, validated and searched for repeats where it lies.
+        An ordinary file is split, validated and searched for repeats where it lies.
         """
-        contents, key = self._pending_contents(), self._deliveries.content_key
-        keep = list(dict.fromkeys([*key, "file_id", "origem", *ARRIVAL]))
-        pending = self._pending().select(*keep)
-        oversized = F.length("content") > records.MAX_WHOLE_FILE_BYTES
-        oversized_bytes = self._workload.oversized_bytes
-        ordinary_bytes = self._workload.pending_bytes - oversized_bytes
-
-        tasks = records.parsing_tasks(self._lake.spark, ordinary_bytes)
-        ordinary = contents.where(~oversized).repartition(tasks, *key).join(pending, key)
-        parsed = records.parse_records(ordinary, keep)
-        classified = validation.classify_whole_files(parsed, self._catalog, key)
-
-        if oversized_bytes:
-            large = contents.where(oversized).join(pending, key)
-            parsed = records.parse_large_files(large, keep, oversized_bytes)
+        keep = ["lane", "file_id", "origem", *ARRIVAL]
+        oversized = F.col("size_bytes") > records.MAX_WHOLE_FILE_BYTES
+        parsed = records.parse_records(files.where(~oversized), keep)
+        classified = validation.classify_whole_files(parsed, self._catalog, ["lane", "file_id"])
+        if oversized_bytes := self._workload.oversized_bytes:
+            parsed = records.parse_large_files(files.where(oversized), keep, oversized_bytes)
             spread = validation.classify_spread_files(parsed, self._catalog, self._scratch)
             classified = classified.unionByName(spread)
-        return classified.drop("violation", "file_records", *(set(key) - set(ARRIVAL)))
+        return classified.drop("violation", "file_records", "lane")
 
     def _write_sales(self, candidates: DataFrame, extent: Row) -> Part:
-        stored = silver.possible_matches(self._lake.read(SALES), candidates, extent)
+        near = self._lake.read_near(SALES, candidates)
+        stored = silver.possible_matches(near, candidates, extent)
         sales = silver.new_sales(candidates, stored, [*ARRIVAL, "linha_origem"])
         stamped = sales.withColumn("ingested_at", F.lit(self._run.started_at))
-        return self._lake.write_numbered(SALES, stamped)
+        return self._lake.write_numbered(SALES, stamped, extent["rows"])
 
-    def _write_rejects(self, rejects: DataFrame) -> Part:
+    def _write_rejects(self, rejects: DataFrame, count: int) -> Part:
         # A load leaves no rows for an unfinished file, but adopted tables may hold some.
         if resumed := self._workload.resumed_files:
             files = self._files.where(F.col("action") == Action.RESUME)
             stored = narrowed(self._lake.read(REJECTS), files, ["file_id"], resumed)
             rejects = absent_from(rejects, stored, RECORD_KEY)
         stamped = rejects.withColumn("rejected_at", F.lit(self._run.started_at))
-        return self._lake.write_numbered(REJECTS, stamped.hint("rebalance", "file_id"))
+        tasks = max(count // MAX_PLAIN_ROWS, self._workload.pending_bytes // TARGET_FILE_BYTES) + 1
+        return self._lake.write_numbered(REJECTS, stamped.coalesce(tasks))
+
+    def _results(
+        self, rows: Sequence[Part], counters: DataFrame | None
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """The plan with each file's counters and stored sales, and their `revenue` and `sales`."""
+        figures = [*COUNTERS, "gravadas", "faturamento"]
+        if counters is None:
+            nothing = {"blocked": F.lit(False), **dict.fromkeys(figures, F.lit(0))}
+            return self._files.withColumns(nothing), {"revenue": 0, "sales": 0}
+        sales = self._lake.read(SALES, [part for part in rows if part.table is SALES])
+        stored = sales.groupBy("file_id").agg(
+            F.count("*").alias("gravadas"), revenue("valor_total", EXACT_SUM).alias("faturamento")
+        )
+        verdict = {
+            "blocked": ~F.col("readable") | F.coalesce("blocked", F.lit(False)),
+            **{name: or_zero(name) for name in figures},
+        }
+        per_file = counters.join(stored.hint("merge"), "file_id", "left")
+        results, added = self._scratch.stage_measured(
+            self._files.join(per_file.hint("merge"), "file_id", "left").withColumns(verdict),
+            revenue=F.sum("faturamento"),
+            sales=F.sum("gravadas"),
+        )
+        return self._per_attempt(results), added
 
     def _write_ledger_update(self, results: DataFrame) -> list[Part]:
         if not self._workload.pending_files:
@@ -236,22 +288,40 @@ class Load:
         loaded = results.where(F.col("action") != Action.SKIP)
         loaded = loaded.select("file_id", "blocked", "bronze_uri", *COUNTERS)
         rows = ledger.apply_results(self._lake.unfinished_ledger(), loaded)
-        return [self._lake.write_ledger_update(rows)]
+        return [self._lake.write_ledger_update(rows, self._workload.pending_files)]
+
+    def _summarised(
+        self, outcomes: DataFrame, revenue_before: Decimal, sales_before: int
+    ) -> DataFrame:
+        """Add the lake's overall figures right after each attempt, from those before the load."""
+        sums = {"earlier_revenue": "faturamento", "earlier_sales": "gravadas"}
+        total = F.col("earlier_revenue") + F.col("faturamento") + revenue_before
+        sales = F.col("earlier_sales") + F.col("gravadas") + sales_before
+        overall = {
+            "faturamento_total": total,
+            "quantidade_vendas": sales,
+            "ticket_medio": average_ticket(total, sales),
+        }
+        summed = sum_before(outcomes, [], ARRIVAL, sums, self._scratch, self._deliveries.size)
+        return summed.withColumns(overall)
 
     def _outcomes(self, results: DataFrame) -> DataFrame:
         """A content's first attempt loads it and later ones are duplicates, unless all fail."""
         figures = {
             "validas": "linhas_validas",
             "rejeitadas": "linhas_rejeitadas",
-            "gravadas": "quantidade_vendas",
+            "gravadas": "gravadas",
             "faturamento": "faturamento",
         }
         arrival = F.struct(*ARRIVAL)
         files = results.select(
             "sha256", "file_id", "action", "blocked", arrival.alias("first"), *figures.values()
         )
+        attempts = self._per_attempt(self._deliveries.attempts)
+        skipped = F.col("skipped") if "skipped" in attempts.columns else F.lit(False)
         status = (
-            F.when(F.isnull("sha256"), Outcome.MISSING)
+            F.when(skipped, Outcome.SKIPPED)
+            .when(F.isnull("sha256"), Outcome.MISSING)
             .when(F.col("action") == Action.SKIP, Outcome.DUPLICATE)
             .when(F.col("blocked"), Outcome.FAILED)
             .when(arrival == F.col("first"), Outcome.LOADED)
@@ -259,7 +329,7 @@ class Load:
         )
         loaded = F.col("status") == Outcome.LOADED
         return (
-            self._deliveries.attempts.join(files, "sha256", "left")
+            attempts.join(files.hint("merge"), "sha256", "left")
             .withColumns({"status": status, "flow_run_id": F.lit(self._run.id)})
             .withColumns({name: or_zero(F.when(loaded, F.col(of))) for name, of in figures.items()})
         )

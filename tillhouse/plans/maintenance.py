@@ -1,28 +1,18 @@
 """Jobs that an operator runs on request to correct or tidy what is already stored."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import silver, validation
-from tillhouse.plans.gold import catch_up_gold, covering
+from tillhouse.plans.gold import catch_up_gold, commit_with_gold, covering, gold_is_stale
 from tillhouse.plans.run import Run
-from tillhouse.schemas import (
-    ARRIVAL,
-    EVENTS,
-    LEDGER,
-    OUTCOMES,
-    RECORD_KEY,
-    REJECTS,
-    REMOVED_SALES,
-    SALE_KEY,
-    SALES,
-    Table,
-)
+from tillhouse.schemas import LEDGER, RECOVERIES, REJECTS, REMOVED_SALES, SALE_KEY, SALES
 from tillhouse.session import concurrently
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import LAYOUTS, TARGET_FILE_BYTES, Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part
 
@@ -31,15 +21,22 @@ def reprocess_quarantine(lake: Lake, catalog: DataFrame, run: Run | None = None)
     """Retry the records rejected for their product against today's catalog.
 
     Those that pass enter Silver under their original file and record number; the quarantine keeps
-    its history. Returns every retried reject with its `outcome`.
+    its history, and `RECOVERIES` tells audits why such a record is in both. Returns every retried
+    reject with its `outcome`.
     """
     run, scratch = run or Run(), Scratch(lake.spark)
     tables = lake.read(REJECTS), lake.read(LEDGER), lake.read(SALES)
-    retried = scratch.stage(silver.retry_rejects(*tables, catalog, scratch))
-    recovered = retried.where(F.col("outcome") == "recovered")
-    part = lake.write_numbered(SALES, recovered.withColumn("ingested_at", F.lit(run.started_at)))
-    lake.commit(append=[part])
-    catch_up_gold(lake, run)
+    is_recovered = F.col("outcome") == "recovered"
+    retried, measured = scratch.stage_measured(
+        silver.retry_rejects(*tables, catalog, scratch), recovered=F.count_if(is_recovered)
+    )
+    recovered = retried.where(is_recovered).withColumn("ingested_at", F.lit(run.started_at))
+    parts = concurrently(
+        lake.spark,
+        lambda: lake.write_numbered(SALES, recovered, measured["recovered"]),
+        lambda: lake.write(RECOVERIES, recovered),
+    )
+    commit_with_gold(lake, parts, run)
     return retried
 
 
@@ -53,74 +50,51 @@ def apply_corrections(
     run, scratch = run or Run(), Scratch(lake.spark)
     candidates = validation.accepted(validation.classify(records, catalog))
     candidates, measured = scratch.stage_measured(candidates, extent=silver.key_extent(F.lit(True)))
-    stored = silver.possible_matches(lake.read(SALES), candidates, measured["extent"])
-    changes = scratch.stage(silver.corrections(candidates, stored))
+    near = lake.read_with_files(SALES, lake.buckets_of(SALES, candidates))
+    stored = scratch.stage(silver.possible_matches(near, candidates, measured["extent"]))
+    changes, counted = scratch.stage_measured(
+        silver.corrections(candidates, stored), rows=F.count("*")
+    )
 
     stamped = changes.withColumn("ingested_at", F.lit(run.started_at))
-    replaced = changes.where(F.col("action") == "updated").select(*SALE_KEY)
-    added, (retired, kept) = concurrently(
-        lake.spark,
-        lambda: lake.write_numbered(SALES, stamped),
-        lambda: _write_silver_without(lake, replaced, SALE_KEY),
-    )
-    lake.commit(append=[*kept, added], retire=retired)
-    catch_up_gold(lake, run)
+    added = lake.write_numbered(SALES, stamped, counted["rows"])
+    replaced = stored.join(changes.where(F.col("action") == "updated"), SALE_KEY, "left_semi")
+    _commit_without(lake, replaced, [added], run)
     return changes
 
 
 def repair_silver(lake: Lake, run: Run | None = None) -> DataFrame:
     """Move orphaned, impossible and repeated sales to a side table, and return them."""
-    sales = lake.read(SALES)
     with Scratch(lake.spark) as scratch:
-        removals = scratch.stage(silver.removals(sales, lake.read(LEDGER), scratch))
-        removed, (retired, kept), id_marks = concurrently(
-            lake.spark,
-            lambda: lake.write(REMOVED_SALES, sales.join(removals, "venda_sk")),
-            lambda: _write_silver_without(lake, removals, ["venda_sk"]),
-            lambda: lake.id_marks(SALES),
-        )
-    lake.commit(append=[*kept, removed], retire=retired, marks=id_marks)
-    catch_up_gold(lake, run)
+        removals = scratch.stage(silver.removals(lake.read(SALES), lake.read(LEDGER), scratch))
+        unwanted = scratch.stage(lake.read_with_files(SALES).join(removals, "venda_sk"))
+        removed = lake.write(REMOVED_SALES, unwanted)
+        kept_ids = Part(removed.table, removed.folder, lake.id_marks(SALES))
+        _commit_without(lake, unwanted, [kept_ids], run or Run())
     return lake.read(REMOVED_SALES, [removed])
 
 
-def _write_silver_without(
-    lake: Lake, unwanted: DataFrame, key: Sequence[str]
-) -> tuple[list[Part], list[Part]]:
-    """Rewrite only the parts of Silver that hold unwanted keys: the old parts and the new."""
-    parts = lake.parts(SALES)
-    if len(parts) > 1:
-        folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
-        located = lake.read(SALES).select(*key, folder.alias("folder"))
-        found = located.join(unwanted, list(key), "left_semi").select("folder").distinct()
-        affected = {row.folder for row in found.collect()}
-        in_adopted_data = not affected <= {part.folder for part in parts}
-        parts = [p for p in parts if p.folder in affected or (p.adopted and in_adopted_data)]
-    if not parts or unwanted.isEmpty():
-        return [], []
-    remaining = lake.read(SALES, parts).join(unwanted, list(key), "left_anti")
-    return parts, [lake.write(SALES, remaining)]
-
-
-def compact(lake: Lake, run: Run | None = None) -> None:
-    """Merge the small parts that many loads leave behind. No row changes, and large parts stay.
-
-    Each table is sorted by what it is searched by, so that a lookup can skip most files.
-    """
+def _commit_without(lake: Lake, unwanted: DataFrame, parts: Sequence[Part], run: Run) -> None:
+    """Append parts and remove stored sales, by rewriting only the data files that hold them."""
+    files = [name for (name,) in unwanted.select("data_file").distinct().collect()]
+    if not files:
+        commit_with_gold(lake, parts, run)
+        return
+    affected = lake.read_with_files(SALES).where(F.col("data_file").isin(files))
+    remaining = affected.join(unwanted.select("venda_sk"), "venda_sk", "left_anti")
+    rewritten = lake.write_laid_out(SALES, remaining, affected.count())
+    commit_with_gold(lake, [rewritten, *parts], run, affected, lake.retiring(SALES, files))
+
 
-    def merge(table: Table, order: Sequence[str]) -> tuple[list[Part], list[Part]]:
-        small = lake.small_parts(table)
-        return small, [lake.write(table, lake.read(table, small).orderBy(*order))] if small else []
+def compact(lake: Lake, run: Run | None = None, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files that many loads leave behind into files of about `file_bytes` at most.
 
+    No row changes, large parts stay, and readers see all the old files or all the new. Each table
+    is laid out by what it is searched by, so that a lookup can skip most files.
+    """
     catch_up_gold(lake, run)
-    merges = concurrently(
-        lake.spark,
-        lake.write_merged_ledger,
-        lambda: merge(SALES, [*SALE_KEY, "venda_sk"]),
-        lambda: merge(REJECTS, RECORD_KEY),
-        lambda: merge(OUTCOMES, ARRIVAL),
-        lambda: merge(EVENTS, ["received_at", "notification_id"]),
-    )
-    retired, merged = (list(chain(*parts)) for parts in zip(*merges))
+    merges = (partial(lake.write_merged, table, file_bytes) for table in LAYOUTS)
+    retired, merged = (list(chain(*parts)) for parts in zip(*concurrently(lake.spark, *merges)))
     sales = [p for p in [*lake.parts(SALES), *merged] if p.table is SALES and p not in retired]
-    lake.commit(append=merged, retire=retired, marks=covering(sales))
+    if merged:
+        lake.commit(merged, retire=retired, marks={} if gold_is_stale(lake) else covering(sales))

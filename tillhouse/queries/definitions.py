@@ -20,7 +20,8 @@ def definition(name: str, folder: Path = SQL_FOLDER) -> str:
     shared = re.search(r"^-- with: (.+)$", body, re.MULTILINE)
     if not shared:
         return body
-    tables = ",\n".join(_read(SQL_FOLDER / f"shared/{part}.sql") for part in shared[1].split(", "))
+    files = {path.stem: path for root in (SQL_FOLDER, folder) for path in root.glob("shared/*.sql")}
+    tables = ",\n".join(_read(files[part]) for part in shared[1].split(", "))
     return f"WITH\n{tables}\nSELECT * FROM (\n{body}\n)"
 
 

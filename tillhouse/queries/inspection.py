@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import audits, notifications, quality, reports, sketches
+from tillhouse.operators import archive_audits, audits, notifications, quality, reports, sketches
 from tillhouse.plans import inspection, summaries
 from tillhouse.queries.workspace import empty_store, lake_with
 from tillhouse.schemas import (
+    ARCHIVED_COPIES,
     BRANCHES,
     LEDGER,
     LOAD_REQUESTS,
@@ -124,3 +125,15 @@ def approx_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     store = empty_store(spark)
     summaries.publish_key_filter(store, sales)
     return summaries.screen_records(store, records).select(*RECORD_KEY, "maybe_stored")
+
+
+def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per content: whether it is missing, damaged, misplaced, unregistered or archived twice."""
+    return archive_audits.archive_findings(*read_tables(spark, data_dir, LEDGER, ARCHIVED_COPIES))
+
+
+def reconcile_archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per completed file: its archived records that the lake kept, altered, repeated or lost."""
+    lake = lake_with(spark, data_dir, LEDGER, SALES, REJECTS)
+    archived = read_table(spark, data_dir, ARCHIVED_COPIES)
+    return inspection.reconcile_records(lake, archived, empty_store(spark))

@@ -91,7 +91,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all uploads and show, for each that doesn't fail, the overall figures right after it."""
     uploads, catalog = read_tables(spark, data_dir, UPLOADS, CATALOG)
-    return ingest.load_with_summary(empty_lake(spark), uploads, catalog)
+    return reports.delivery_summaries(ingest.load_uploads(empty_lake(spark), uploads, catalog))
 
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,6 @@ def finalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole backlog on top of the stored tables and show the lake's content per origin."""
+    """Load the whole backlog on top of the stored tables and account for every record by origin."""
     lake = lake_with(spark, data_dir, LEDGER, SALES, REJECTS)
-    backlog.load_records(lake, *read_tables(spark, data_dir, RAW_RECORDS, CATALOG))
-    return reports.stored_per_origin(lake.read(LEDGER), lake.read(SALES), lake.read(REJECTS))
+    return backlog.load_records(lake, *read_tables(spark, data_dir, RAW_RECORDS, CATALOG))

@@ -1,11 +1,17 @@
 """Made-up sales with the volume and shape of the ledger's real traffic, for rehearsing loads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import samples
-from tillhouse.schemas import CATALOG, LEDGER
+from tillhouse.plans.rehearsal import rehearse
+from tillhouse.queries.workspace import empty_lake
+from tillhouse.schemas import BRANCHES, CATALOG, LEDGER
+from tillhouse.sources.branch_files import write_sample_files
 from tillhouse.sources.dataset import read_tables
+from tillhouse.sources.scratch import new_location
 
 
 def generate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,16 @@ def inject_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_branch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generated files as named CSV texts in the upload format."""
-    files = samples.render_files(generate_sales(spark, data_dir))
-    return files.withColumn("content", F.col("content").cast("string"))
+    """Write the generated files to a folder in the upload format, and list them."""
+    files = write_sample_files(generate_sales(spark, data_dir), new_location(spark, "samples"))
+    return files.drop("path")
+
+
+def run_sample_scenarios(
+    spark: SparkSession, data_dir: str, day: date = date(2026, 7, 23), records: int = 20
+) -> DataFrame:
+    """Load and resend each branch's valid, invalid and repeated samples; list what each stored."""
+    branches, catalog = read_tables(spark, data_dir, BRANCHES, CATALOG)
+    origins = branches.where(F.col("filial").rlike(r"^[A-Za-z0-9]+\z")).toDF("origem")
+    folder = new_location(spark, "samples")
+    return rehearse(empty_lake(spark), origins, catalog, folder, day, records)

@@ -1,23 +1,17 @@
--- with: backlog, cleaning, rules, files
-WITH all_sales AS (
-    SELECT file_id, valor_total FROM silver_vendas
-    UNION ALL
-    SELECT file_id, valor_total
-    FROM first_candidates ANTI JOIN silver_vendas USING (origem, venda_id_origem)
-),
-all_rejects AS (
-    SELECT file_id FROM silver_vendas_rejeitadas
-    UNION ALL
-    SELECT file_id FROM rejects ANTI JOIN silver_vendas_rejeitadas USING (file_id, linha_origem)
-)
-SELECT origem, count(*) AS arquivos,
-    count(*) FILTER (status = 'concluido' OR NOT blocked) AS concluidos,
-    coalesce(sum(s.n), 0)::BIGINT AS vendas,
-    coalesce(sum(r.n), 0)::BIGINT AS rejeitadas,
-    coalesce(sum(amount), 0)::DECIMAL(16, 2) AS faturamento
-FROM bronze_arquivos
-LEFT JOIN counters USING (file_id)
-LEFT JOIN (SELECT file_id, count(*) AS n, sum(valor_total) AS amount FROM all_sales GROUP BY ALL) s
-    USING (file_id)
-LEFT JOIN (SELECT file_id, count(*) AS n FROM all_rejects GROUP BY ALL) r USING (file_id)
-GROUP BY origem
+-- with: registered_backlog, cleaning, rules, files
+SELECT origem, records, coalesce(stored, 0) AS stored,
+    coalesce(valid, 0) - coalesce(stored, 0) AS deduplicated,
+    coalesce(rejected, 0) AS rejected,
+    coalesce(registered, 0) - coalesce(valid, 0) - coalesce(rejected, 0) AS blocked,
+    records - coalesce(registered, 0) AS held_back
+FROM (SELECT origem, count(*) AS records FROM raw_records GROUP BY ALL)
+LEFT JOIN (
+    SELECT origem, count(*) AS registered,
+        count(*) FILTER (motivo IS NULL AND NOT blocked) AS valid,
+        count(motivo) FILTER (NOT blocked) AS rejected
+    FROM classified JOIN counters USING (file_id) GROUP BY ALL
+) USING (origem)
+LEFT JOIN (
+    SELECT origem, count(*) AS stored
+    FROM first_candidates ANTI JOIN silver_vendas USING (origem, venda_id_origem) GROUP BY ALL
+) USING (origem)

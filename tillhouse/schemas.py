@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 PRICE = "decimal(12,2)"
 AMOUNT = "decimal(14,2)"
 REVENUE = "decimal(16,2)"
+# No sum of amounts overflows this type, so a load never fails on one.
+EXACT_SUM = "decimal(38,2)"
 
 # The fields of a sales file, in their usual order.
 SALE_FIELDS = (
@@ -46,6 +48,7 @@ class Outcome:
     DUPLICATE = "duplicado"
     FAILED = "falha"
     MISSING = "ausente"
+    SKIPPED = "ignorado"
 
 
 class Reason:
@@ -169,6 +172,11 @@ REJECTS = Table(
 REMOVED_SALES = Table(
     "silver_vendas_removidas", {**SALES.columns, "reason": "string", "kept_venda_sk": "bigint"}
 )
+# Quarantined records that have since entered Silver, and so are in both tables.
+RECOVERIES = Table(
+    "silver_vendas_recuperadas",
+    {"file_id": "string", "linha_origem": "int", "ingested_at": "timestamp"},
+)
 
 # Attempts to load an object take effect in this order: by load, then within it.
 _ARRIVAL_COLUMNS = {
@@ -191,6 +199,17 @@ ARCHIVE = Table(
         "content": "binary",
     },
 )
+ARCHIVED_COPIES = Table(
+    "bronze_objects",
+    {
+        "archive_id": "bigint",
+        "sha256": "string",
+        "original_name": "string",
+        "origem": "string",
+        "ingest_date": "date",
+        "content": "binary",
+    },
+)
 OUTCOMES = Table(
     "load_outcomes",
     {
@@ -206,9 +225,18 @@ OUTCOMES = Table(
         "validas": "bigint",
         "rejeitadas": "bigint",
         "gravadas": "bigint",
-        "faturamento": REVENUE,
+        "faturamento": EXACT_SUM,
+        # The lake's overall figures right after the attempt.
+        "faturamento_total": EXACT_SUM,
+        "quantidade_vendas": "bigint",
+        "ticket_medio": AMOUNT,
     },
 )
+# Every version of a watched file that has been delivered; `modified` is in nanoseconds.
+LANDED_FILES = Table(
+    "landed_files",
+    {"location": "string", "modified": "bigint", "size": "bigint", "lake_version": "bigint"},
+)
 EVENTS = Table(
     "arrival_events",
     {

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.objects import storable_name
 from tillhouse.schemas import ARCHIVE
 from tillhouse.session import default_settings
 from tillhouse.sources.filesystem import Folder
@@ -13,9 +14,6 @@ from tillhouse.sources.filesystem import Folder
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALL_BATCH_BYTES = 64 * 1024 * 1024
 _FOLDER_COLUMNS = "ingest_date date, origin string"
-_USABLE_FOLDER_NAME = r"^[A-Za-z0-9.-]{1,64}\z"
-# An origin never holds an underscore, so this folder name can't belong to one.
-_OTHER_ORIGINS = "other_origins"
 
 
 class Archive:
@@ -30,7 +28,7 @@ class Archive:
         self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """The archived files. Filters on `ingest_date` and `origin` skip whole folders."""
+        """The archived files. A filter on `ingest_date` skips whole folders."""
         schema = f"{ARCHIVE.ddl}, {_FOLDER_COLUMNS}"
         if not self.folder.exists():
             return self.spark.createDataFrame([], schema).limit(0)
@@ -39,23 +37,26 @@ class Archive:
         with default_settings(self.spark, {_LISTING_TASKS: cores}):
             return self.spark.read.schema(schema).parquet(self.folder.uri)
 
+    def read_origin(self, origin: str) -> DataFrame:
+        """The files of one origin, whatever its name. No other origin's folder is opened."""
+        return self.read().where(F.col("origin") == storable_name(F.lit(origin)))
+
     def append(self, files: DataFrame, processing_date: date, max_bytes: int | None = None) -> None:
         """Add files that the archive doesn't hold yet, of at most `max_bytes` in all if known.
 
         Rebalancing gathers each origin into few large Parquet files and splits a hot one over many
-        tasks. A small batch spends its time opening files instead, so it uses every core. Origins
-        that make no usable folder name share one; the row keeps the real one.
+        tasks. A small batch spends its time opening files instead, so it uses every core.
         """
-        sender = F.col("origem")
-        folders = {
-            "ingest_date": F.lit(processing_date),
-            "origin": F.when(sender.rlike(_USABLE_FOLDER_NAME), sender).otherwise(_OTHER_ORIGINS),
-        }
-        rows = ARCHIVE.conform(files).withColumns(folders)
         if max_bytes is not None and max_bytes <= _SMALL_BATCH_BYTES:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "origin")
+            files = files.repartition(self.spark.sparkContext.defaultParallelism, "origem")
         else:
-            rows = rows.hint("rebalance", "origin")
+            files = files.hint("rebalance", "origem")
+        self.append_gathered(files, processing_date)
+
+    def append_gathered(self, files: DataFrame, processing_date: date) -> None:
+        """`append` without a shuffle, for files of which each task holds only a few origins."""
+        folders = {"ingest_date": F.lit(processing_date), "origin": storable_name("origem")}
+        rows = ARCHIVE.conform(files).withColumns(folders)
         # Under the default attempt number, Hadoop would also commit what a killed job left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(*folders).parquet(self.folder.uri)

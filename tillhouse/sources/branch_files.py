@@ -1,10 +1,9 @@
-"""Writing stored sales as the CSV files that branches upload, the same bytes on every run."""
+"""Writing sales as the CSV files that branches upload, the same bytes on every run."""
 
 import hashlib
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,63 +11,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import csv_line
-from tillhouse.functions.objects import sales_file_name
+from tillhouse.functions.objects import sales_file_name, storable_name
 from tillhouse.schemas import CSV_HEADER, SALE_FIELDS
 from tillhouse.sources.filesystem import IN_TRANSIT, task_filesystem
 from tillhouse.sources.scratch import Scratch
 
-_FILE = "origem string, data_venda date"
-
 
 def export_sales(sales: DataFrame, folder: str) -> DataFrame:
-    """Write one file per origin and sale date, in `venda_sk` order, and return a row for each.
+    """Write one file per origin and sale date, in `venda_sk` order, in a subfolder for the date."""
+    name = sales_file_name("origem", F.col("data_venda"), F.lit("001"))
+    path = F.concat_ws("/", "data_venda", storable_name(name))
+    files = write_csv_files(sales, folder, ["origem", "data_venda"], "venda_sk", path)
+    return files.select("origem", "data_venda", name.alias("file_name"), *files.columns[2:])
+
+
+def write_sample_files(generated: DataFrame, folder: str) -> DataFrame:
+    """Write generated records as one file per `file_name`, directly in the folder."""
+    path = storable_name("file_name")
+    return write_csv_files(generated, folder, ["file_name"], "linha_origem", path)
+
+
+def write_csv_files(
+    records: DataFrame, folder: str, file_key: Sequence[str], order: str, path: Column
+) -> DataFrame:
+    """Write a file for each `file_key`; returns its `path`, `records`, `size_bytes` and `sha256`.
 
     Sorting and formatting run over balanced ranges, so one huge file uses the whole cluster. The
     task that owns a file only streams the finished chunks into it, holding one batch at a time.
     Files appear whole or not at all, and an existing file is never replaced with other bytes.
     """
-    file_key = ["origem", "data_venda"]
-    ordered = sales.select("venda_sk", "origem", *SALE_FIELDS).orderBy(*file_key, "venda_sk")
-    line = csv_line(F.col(field) for field in SALE_FIELDS).cast("binary")
-    chunks = _join_lines(ordered.select(*file_key, "venda_sk", line.alias("line")))
-
-    name = sales_file_name("origem", F.col("data_venda"), F.lit("001"))
-    queued = (
-        chunks.repartition(*file_key)
-        .sortWithinPartitions(*file_key, "venda_sk")
-        .withColumns({"file_name": name, "path": _relative_path(name)})
-    )
-    return Scratch(sales.sparkSession).stage(_write_files(queued, folder))
-
-
-def _relative_path(name: Column) -> Column:
-    """`<date>/<percent-encoded name>`; a name too long for a file system gives way to its hash."""
-    encoded = F.url_encode(name)
-    hashed = F.concat(F.sha2(name, 256), F.lit(".csv"))
-    fitting = F.when(F.length(encoded) <= 200, encoded).otherwise(hashed)
-    return F.concat_ws("/", "data_venda", fitting)
+    needed = dict.fromkeys([*file_key, order, *SALE_FIELDS])
+    ordered = records.select(*needed).orderBy(*file_key, order)
+    line = csv_line(F.col(field) for field in SALE_FIELDS).cast("binary").alias("line")
+    lines = ordered.select(*file_key, F.col(order).cast("bigint").alias("place"), line)
+    chunks = _join_lines(lines, list(file_key))
+    queued = chunks.repartition(*file_key).sortWithinPartitions(*file_key, "place")
+    written = _write_files(queued.withColumn("path", path), [*file_key, "path"], folder)
+    return Scratch(records.sparkSession).stage(written)
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
     """Within each batch of sorted lines, join those of one file into a chunk."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = pa.table(batch).group_by(["origem", "data_venda"], use_threads=False)
-            runs = files.aggregate([("venda_sk", "min"), ("line", "count"), ("line", "list")])
+            files = pa.table(batch).group_by(file_key, use_threads=False)
+            runs = files.aggregate([("place", "min"), ("line", "count"), ("line", "list")])
             chunks = {
-                "origem": runs["origem"],
-                "data_venda": runs["data_venda"],
-                "venda_sk": runs["venda_sk_min"],
+                **{name: runs[name] for name in file_key},
+                "place": runs["place_min"],
                 "records": runs["line_count"],
                 "chunk": pc.binary_join(runs["line_list"], b""),
             }
             yield from pa.table(chunks).to_batches()
 
-    return lines.mapInArrow(join, f"{_FILE}, venda_sk bigint, records bigint, chunk binary")
+    file = lines.select(*file_key).schema.toDDL()
+    return lines.mapInArrow(join, f"{file}, place bigint, records bigint, chunk binary")
 
 
-def _write_files(chunks: DataFrame, folder: str) -> DataFrame:
+def _write_files(chunks: DataFrame, described_by: list[str], folder: str) -> DataFrame:
     """Stream each run of chunks with the same `path` into its file, and describe the files."""
     filesystem, root = task_filesystem(chunks.sparkSession, folder)
 
@@ -82,7 +83,8 @@ def _write_files(chunks: DataFrame, folder: str) -> DataFrame:
                 raise FileExistsError(f"{target} already holds other sales")
 
     def write_file(target: str, rows: Iterable[dict]) -> dict:
-        draft, header = f"{target}.{uuid4().hex}{IN_TRANSIT}", CSV_HEADER.encode()
+        # A task that is run again uses the same draft, so none is left behind.
+        draft, header = target + IN_TRANSIT, CSV_HEADER.encode()
         filesystem.create_dir(posixpath.dirname(target))
         with filesystem.open_output_stream(draft, compression=None) as out:
             records, size, digest = 0, out.write(header), hashlib.sha256(header)
@@ -95,11 +97,12 @@ def _write_files(chunks: DataFrame, folder: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def file_of(row: dict) -> dict:
-            return {name: row[name] for name in ("origem", "data_venda", "file_name", "path")}
+            return {name: row[name] for name in described_by}
 
         files = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), file_of)
         if written := [file | write_file(f"{root}/{file['path']}", rows) for file, rows in files]:
             yield pa.RecordBatch.from_pylist(written)
 
-    columns = "file_name string, path string, records bigint, size_bytes bigint, sha256 string"
-    return chunks.mapInArrow(write, f"{_FILE}, {columns}")
+    filesystem.create_dir(root)
+    file = chunks.select(*described_by).schema.toDDL()
+    return chunks.mapInArrow(write, f"{file}, records bigint, size_bytes bigint, sha256 string")

@@ -3,7 +3,7 @@
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-# Hadoop's suffix for a file that is still being copied. Readers pass over such files.
+# Hadoop's suffix for a file that is still being copied.
 IN_TRANSIT = "._COPYING_"
 
 
@@ -11,7 +11,8 @@ class Folder:
     """A folder reached through Hadoop, with the same schemes and credentials as Spark's I/O."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(location).toString().rstrip("/")
@@ -31,6 +32,11 @@ class Folder:
     def size(self) -> int:
         return self._fs.getContentSummary(self._path()).getLength()
 
+    def matching(self, pattern: str) -> list[str]:
+        """The URIs of the entries whose names match a Hadoop glob pattern."""
+        found = self._fs.listStatus(self._path(), self._hadoop.GlobFilter(pattern))
+        return [self.child(entry.getPath().getName()) for entry in found]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

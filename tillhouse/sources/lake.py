@@ -1,6 +1,14 @@
-"""The sales lake: ledger, archive, Silver, quarantine and Gold under one root."""
+"""The sales lake: ledger, archive, Silver, quarantine and Gold under one root.
 
-from collections.abc import Mapping, Sequence
+A large part of Silver is written in buckets by origin, and one of the ledger in buckets by content
+hash, each cut into files of narrow key ranges. A load opens only the buckets that its own rows fall
+into. A small part stays a few plain files, which are quicker to scan than buckets are to list,
+until compaction merges it into a large one.
+"""
+
+import math
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import (
     ARCHIVE,
+    ARRIVAL,
+    EVENTS,
     GOLD_TABLES,
+    LANDED_FILES,
     LEDGER,
     OUTCOMES,
     RECORD_KEY,
@@ -20,11 +31,30 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.filesystem import Folder
-from tillhouse.sources.scratch import write_measured
-from tillhouse.sources.store import Part, TableStore
+from tillhouse.sources.scratch import observed
+from tillhouse.sources.store import BUCKET, Part, TableStore
+
+MAX_PLAIN_ROWS = 1_000_000
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What a table is searched by: its sort order and, as SQL, the bucket of a row."""
 
+    order: Sequence[str]
+    bucket: str | None = None
+
+
+LAYOUTS = {
+    LEDGER: Layout(["sha256", "file_id"], "pmod(xxhash64(sha256), 256)"),
+    SALES: Layout(SALE_KEY, "pmod(xxhash64(origem), 4096)"),
+    REJECTS: Layout(RECORD_KEY),
+    OUTCOMES: Layout(ARRIVAL),
+    EVENTS: Layout(["received_at", "notification_id"]),
+    LANDED_FILES: Layout(["location"]),
+}
 _ROW_IDS = {SALES.name: "venda_sk", REJECTS.name: "id"}
-_ROW_ORDER = {SALES.name: SALE_KEY, REJECTS.name: RECORD_KEY}
 _SETTLED_PARTS = "settled_ledger_parts"
 _ARCHIVE_LOCATION = "archive"
 
@@ -56,55 +86,87 @@ class Lake(TableStore):
         self.commit(append=parts)
         return self
 
-    def read(self, table: Table | str, parts: Sequence[Part] | None = None) -> DataFrame:
+    def read(
+        self,
+        table: Table | str,
+        parts: Sequence[Part] | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
         name = table if isinstance(table, str) else table.name
         settled = self.marks.get(_SETTLED_PARTS, 0)
         if name != LEDGER.name or parts is not None or not settled:
-            return super().read(table, parts)
+            return super().read(table, parts, buckets)
         parts = self.parts(LEDGER)
-        return self._ledger_rows(parts[:settled], parts[settled:])
-
-    def _ledger_rows(self, settled: Sequence[Part], current: Sequence[Part]) -> DataFrame:
-        completed = super().read(LEDGER, settled).where(F.col("status") == FileStatus.COMPLETED)
-        return completed.unionByName(super().read(LEDGER, current))
+        return self._ledger_rows(parts[:settled], parts[settled:], buckets)
+
+    def read_near(self, table: Table, batch: DataFrame) -> DataFrame:
+        """Silver or the ledger without the buckets that no row of the batch falls into."""
+        return self.read(table, buckets=self.buckets_of(table, batch))
+
+    def buckets_of(self, table: Table, batch: DataFrame) -> list[int] | None:
+        """The buckets that the batch's rows fall into; None while the table has no buckets."""
+        if not any(part.bucketed for part in self.parts(table)):
+            return None
+        touched = batch.selectExpr(LAYOUTS[table].bucket).distinct()
+        return [bucket for (bucket,) in touched.collect()]
+
+    def _ledger_rows(
+        self, settled: Sequence[Part], current: Sequence[Part], buckets: Collection[int] | None
+    ) -> DataFrame:
+        is_completed = F.col("status") == FileStatus.COMPLETED
+        completed = super().read(LEDGER, settled, buckets).where(is_completed)
+        return completed.unionByName(super().read(LEDGER, current, buckets))
 
     def unfinished_ledger(self) -> DataFrame:
         """The ledger rows that can still change."""
         current = self.parts(LEDGER)[self.marks.get(_SETTLED_PARTS, 0) :]
         return self.read(LEDGER, current).where(F.col("status") != FileStatus.COMPLETED)
 
-    def write_ledger_update(self, rows: DataFrame) -> Part:
+    def write_laid_out(self, table: Table, rows: DataFrame, most_rows: int) -> Part:
+        """Write at most `most_rows` rows in the table's layout, without publishing them yet."""
+        return self.write(table, _arranged(table, rows, most_rows), _in_buckets(table, most_rows))
+
+    def write_ledger_update(self, rows: DataFrame, most_rows: int = 0) -> Part:
         """Write the new state of all rows of `unfinished_ledger`, as a part to append."""
-        folder = self.write(LEDGER, rows).folder
-        return Part(LEDGER, folder, {_SETTLED_PARTS: len(self.parts(LEDGER))})
+        part = self.write_laid_out(LEDGER, rows, most_rows)
+        return replace(part, marks={_SETTLED_PARTS: len(self.parts(LEDGER))})
 
-    def write_merged_ledger(self) -> tuple[list[Part], list[Part]]:
-        """Rewrite the ledger's small and unsettled parts as one. Returns the old and the new."""
-        small, parts = self.small_parts(LEDGER), self.parts(LEDGER)
-        if not small:
-            return [], []
-        current = parts[self.marks.get(_SETTLED_PARTS, 0) :]
-        settled = [part for part in small if part not in current]
-        folder = self.write(LEDGER, self._ledger_rows(settled, current).orderBy("file_id")).folder
-        remaining = len(parts) - len(settled) - len(current)
-        return [*settled, *current], [Part(LEDGER, folder, {_SETTLED_PARTS: remaining})]
+    def write_merged(self, table: Table, file_bytes: int) -> tuple[list[Part], list[Part]]:
+        """Rewrite a table's small parts as one, in files of about `file_bytes` at most.
 
-    def write_numbered(self, table: Table, rows: DataFrame) -> Part:
+        Returns the old parts and the new. The ledger's unsettled parts are merged with them.
+        """
+        merged, parts, marks = self.small_parts(table), self.parts(table), {}
+        if not merged:
+            return [], []
+        if table is LEDGER:
+            current = parts[self.marks.get(_SETTLED_PARTS, 0) :]
+            settled = [part for part in merged if part not in current]
+            rows, merged = self._ledger_rows(settled, current, None), [*settled, *current]
+            marks = {_SETTLED_PARTS: len(parts) - len(merged)}
+        else:
+            rows = self.read(table, merged)
+        size = sum(Folder(self.spark, self.path(part)).size() for part in merged)
+        count = rows.count() if LAYOUTS[table].bucket else 0
+        arranged = _arranged(table, rows, count, max(math.ceil(size / file_bytes), 1))
+        part = self.write(table, arranged, _in_buckets(table, count))
+        return merged, [replace(part, marks=marks)]
+
+    def write_numbered(self, table: Table, rows: DataFrame, most_rows: int = 0) -> Part:
         """Write new sales or rejects under ids that the table has never held.
 
         Each task numbers its rows in key order within a range of its own, so ids need no
         coordination, and a task that is run again hands out the same ones.
         """
         row_id, (first, last) = _ROW_IDS[table.name], self._free_ids(table)
-        numbered = rows.sortWithinPartitions(*_ROW_ORDER[table.name]).withColumn(
-            row_id, F.monotonically_increasing_id() + first
-        )
-        part = self.new_part(table)
-        written = write_measured(table.conform(numbered), self.path(part), highest=F.max(row_id))
-        highest = written["highest"] or first - 1
+        new_id = F.monotonically_increasing_id() + first
+        numbered = _arranged(table, rows, most_rows).withColumn(row_id, new_id)
+        numbered, written = observed(numbered, highest=F.max(row_id))
+        part = self.write(table, numbered, _in_buckets(table, most_rows))
+        highest = written.get["highest"] or first - 1
         if highest > last:
             raise OverflowError(f"{table.name} has no free range of ids left")
-        return Part(table, part.folder, {_id_mark(table): [highest + 1, last]})
+        return replace(part, marks={_id_mark(table): [highest + 1, last]})
 
     def id_marks(self, table: Table) -> dict[str, list[int]]:
         """Marks that keep the ids of rows about to be removed from being handed out again."""
@@ -124,5 +186,21 @@ class Lake(TableStore):
         return max(gaps, key=lambda gap: gap[1] - gap[0])
 
 
+def _in_buckets(table: Table, rows: int) -> bool:
+    return LAYOUTS[table].bucket is not None and rows > MAX_PLAIN_ROWS
+
+
+def _arranged(table: Table, rows: DataFrame, count: int, files: int | None = None) -> DataFrame:
+    """The rows in the order of the table's layout. Only a large or a merged part is shuffled."""
+    order, bucketed = LAYOUTS[table].order, _in_buckets(table, count)
+    if bucketed:
+        rows, order = rows.withColumn(BUCKET, F.expr(LAYOUTS[table].bucket)), [BUCKET, *order]
+    if files:
+        rows = rows.repartitionByRange(files, *order)
+    elif bucketed:
+        rows = rows.repartitionByRange(*order)
+    return rows.sortWithinPartitions(*order)
+
+
 def _id_mark(table: Table) -> str:
     return f"free_ids:{table.name}"

@@ -4,45 +4,59 @@ Spark's `binaryFile` source skips empty files and names that start with `_` or `
 tree through one process. Every upload has to reach the ledger, so the tasks list and read here.
 
 A file dropped anywhere in the tree is an upload whose key is its relative path and whose time is
-its modification time. `write_uploads` keeps overwritten objects too, by giving each upload a
-folder: `<day>/upload~<put_at in microseconds>~<delivery_id>~<bucket>/<percent-encoded key>`.
+its modification time. Two layouts hold objects of any name from several buckets:
+
+- `write_objects` gives each object one path, `bucket~<bucket>/<percent-encoded key>`;
+- `write_uploads` keeps overwritten objects too, by giving each upload a folder,
+  `<day>/upload~<put_at in microseconds>~<delivery_id>~<bucket>/<percent-encoded key>`.
 """
 
 import errno
 import posixpath
-from collections.abc import Iterator
-from uuid import uuid4
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.objects import form_decode
 from tillhouse.schemas import OBJECT_ADDRESS
-from tillhouse.sources.filesystem import IN_TRANSIT, Folder, task_filesystem
+from tillhouse.sources.filesystem import IN_TRANSIT, task_filesystem
 
-_VERSIONED = r"(?s)^[^/]+/upload~(-?[0-9]{1,18})~(-?[0-9]{1,19})~([^/]*)/(.+)\z"
+_ENCODED = r"(?s)^(?:[^/]+/upload~(-?[0-9]{1,18})~(-?[0-9]{1,19})|bucket)~([^/]*)/(.+)\z"
 _ESCAPING_KEY = r"(^|/)\.\.(/|\z)|\x00"
 # File systems allow 255 bytes per name, so a longer key continues in a subfolder.
 _LONG_NAME = "(.{200})(?=.)"
 # The top levels of the tree are listed one by one, to hand their subfolders to separate tasks.
 _FAN_OUT_LEVELS = 2
 _BATCH_BYTES = 32 * 1024 * 1024
-_ENTRY = "path string, is_file boolean, modified bigint"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "location string, is_file boolean, modified bigint, size bigint"
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def read_uploads(spark: SparkSession, folder: str, skip_suffixes: Sequence[str] = ()) -> DataFrame:
     """Every file under `folder`: `path`, `bucket_name`, `object_key`, `put_at` and `content`.
 
-    `upload_id` is the `delivery_id` that `write_uploads` recorded, and null for other files.
+    `upload_id` is the `delivery_id` that `write_uploads` recorded, and null for other files. A file
+    whose name ends in one of `skip_suffixes` is marked as `skipped`. Its content is null, like that
+    of a file that is gone by the time it is read.
     """
+    return read_listed(list_files(spark, folder), folder, skip_suffixes)
+
+
+def read_listed(listed: DataFrame, folder: str, skip_suffixes: Sequence[str] = ()) -> DataFrame:
+    """`read_uploads` for some of the rows of `list_files`."""
+    spark = listed.sparkSession
     filesystem, root = _existing_folder(spark, folder)
-    files = _with_content(_list_files(spark, filesystem, root), filesystem)
-    return _as_uploads(files, root)
+    suffixes = F.lit(list(skip_suffixes)).cast("array<string>")
+    skipped = F.exists(suffixes, lambda suffix: F.endswith("path", suffix))
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "location")
+    wanted = spread.withColumn("path", F.substr("location", F.lit(len(root) + 2))).withColumns(
+        {"skipped": skipped, "location": F.when(~skipped, F.col("location"))}
+    )
+    return _as_uploads(_with_content(wanted, filesystem), root)
 
 
 def read_objects(addresses: DataFrame, folder: str) -> DataFrame:
@@ -56,41 +70,42 @@ def read_objects(addresses: DataFrame, folder: str) -> DataFrame:
     key = F.col("object_key")
     inside = (F.col("bucket_name") == posixpath.basename(root)) & ~key.rlike(_ESCAPING_KEY)
     wanted = addresses.where(inside).select(*OBJECT_ADDRESS).distinct()
-    located = wanted.withColumn("path", F.concat(F.lit(f"{root}/"), key))
-    spread = located.repartition(spark.sparkContext.defaultParallelism, "path")
-    objects = _with_content(spread, filesystem, missing_ok=True)
-    return objects.where(F.isnotnull("content")).drop("path")
-
-
-def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of `read_uploads` as a stream, for the new files that `binaryFile` sees."""
-    root = Folder(spark, folder).uri
-    files = spark.readStream.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    return _as_uploads(files.withColumn("modified", F.unix_micros("modificationTime")), root)
+    located = wanted.withColumn("location", F.concat(F.lit(f"{root}/"), key))
+    spread = located.repartition(spark.sparkContext.defaultParallelism, "location")
+    return _with_content(spread, filesystem).where(F.isnotnull("content")).drop("location")
 
 
 def write_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each upload as one file, with its name, time and id in the path, unless it is there."""
-    spark = uploads.sparkSession
-    filesystem, root = task_filesystem(spark, folder)
     version = F.concat_ws(
         "~", F.lit("upload"), F.unix_micros("put_at"), "delivery_id", F.url_encode("bucket_name")
     )
+    _write_files(uploads, folder, F.concat_ws("/", utc_date("put_at"), version), overwrite=False)
+
+
+def write_objects(objects: DataFrame, folder: str) -> None:
+    """Put each object's `content` at the one path of its bucket and key, replacing any other."""
+    bucket = F.concat(F.lit("bucket~"), F.url_encode("bucket_name"))
+    _write_files(objects, folder, bucket, overwrite=True)
+
+
+def _write_files(uploads: DataFrame, folder: str, parent: Column, overwrite: bool) -> None:
+    filesystem, root = task_filesystem(uploads.sparkSession, folder)
     # A tilde, which encoding never leaves, closes names that would be empty, `..` or in transit.
     name = F.regexp_replace(F.url_encode("object_key"), r"(?<![^._])\z", "~")
-    path = F.concat_ws("/", utc_date("put_at"), version, F.regexp_replace(name, _LONG_NAME, "$1/"))
+    path = F.concat_ws("/", parent, F.regexp_replace(name, _LONG_NAME, "$1~/"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for relative, content in zip(batch["path"], batch["content"]):
                 target = f"{root}/{relative}"
-                if filesystem.get_file_info(target).is_file:
+                if not overwrite and filesystem.get_file_info(target).is_file:
                     continue
-                draft = f"{posixpath.dirname(target)}/{uuid4().hex}{IN_TRANSIT}"
+                # A task that is run again uses the same draft, so none is left behind.
                 filesystem.create_dir(posixpath.dirname(target))
-                with filesystem.open_output_stream(draft, compression=None) as out:
+                with filesystem.open_output_stream(target + IN_TRANSIT, compression=None) as out:
                     out.write(content.as_buffer())
-                filesystem.move(draft, target)
+                filesystem.move(target + IN_TRANSIT, target)
             yield batch.select(["path"])
 
     filesystem.create_dir(root)
@@ -99,17 +114,18 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
 
 
 def _as_uploads(files: DataFrame, root: str) -> DataFrame:
-    path = F.substr("path", F.lit(len(root) + 2))
     micros, upload_id, bucket, key = (
-        F.when(path.rlike(_VERSIONED), F.regexp_extract(path, _VERSIONED, group))
+        F.when(F.rlike("path", F.lit(_ENCODED)), F.regexp_extract("path", _ENCODED, group))
         for group in (1, 2, 3, 4)
     )
+    put_at = F.coalesce(micros.try_cast("bigint"), F.expr("modified DIV 1000"))
     return files.select(
-        path.alias("path"),
+        "path",
         upload_id.try_cast("bigint").alias("upload_id"),
         F.coalesce(form_decode(bucket), F.lit(posixpath.basename(root))).alias("bucket_name"),
-        F.coalesce(form_decode(F.translate(key, "/~", "")), path).alias("object_key"),
-        F.timestamp_micros(F.coalesce(micros.cast("bigint"), "modified")).alias("put_at"),
+        F.coalesce(form_decode(F.translate(key, "/~", "")), "path").alias("object_key"),
+        F.timestamp_micros(put_at).alias("put_at"),
+        "skipped",
         "content",
     )
 
@@ -121,7 +137,10 @@ def _existing_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSys
     return filesystem, root
 
 
-def _list_files(spark: SparkSession, filesystem: arrow_fs.FileSystem, root: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under `folder`: its `location`, time `modified` in nanoseconds, and `size`."""
+    filesystem, root = _existing_folder(spark, folder)
+
     def open_folders(recursive: bool):
         def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -129,14 +148,17 @@ def _list_files(spark: SparkSession, filesystem: arrow_fs.FileSystem, root: str)
                 for entry in batch.to_pylist():
                     if entry["is_file"]:
                         continue
-                    selector = arrow_fs.FileSelector(entry["path"], recursive=recursive)
+                    selector = arrow_fs.FileSelector(
+                        entry["location"], allow_not_found=True, recursive=recursive
+                    )
                     found = filesystem.get_file_info(selector)
                     found = [info for info in found if info.is_file or not recursive]
                     yield pa.record_batch(
                         [
                             [info.path for info in found],
                             [info.is_file for info in found],
-                            [(info.mtime_ns or 0) // 1000 for info in found],
+                            [info.mtime_ns or 0 for info in found],
+                            [info.size or 0 for info in found],
                         ],
                         schema=batch.schema,
                     )
@@ -144,34 +166,31 @@ def _list_files(spark: SparkSession, filesystem: arrow_fs.FileSystem, root: str)
         return list_entries
 
     tasks = spark.sparkContext.defaultParallelism
-    entries = spark.range(0, 1, numPartitions=1).select(
-        F.lit(root).alias("path"), F.lit(False).alias("is_file"), F.col("id").alias("modified")
-    )
-    for level in range(_FAN_OUT_LEVELS + 1):
-        listed = entries.mapInArrow(open_folders(recursive=level == _FAN_OUT_LEVELS), _ENTRY)
-        entries = listed.repartition(tasks, "path")
-    return entries.where(~F.col("path").endswith(IN_TRANSIT))
+    entries = spark.range(0, 1, numPartitions=1).select(F.lit(root), F.lit(False), "id", "id")
+    entries = entries.toDF("location", "is_file", "modified", "size")
+    for _ in range(_FAN_OUT_LEVELS):
+        entries = entries.mapInArrow(open_folders(False), _ENTRY).repartition(tasks, "location")
+    return entries.mapInArrow(open_folders(True), _ENTRY).drop("is_file")
 
 
-def _with_content(
-    files: DataFrame, filesystem: arrow_fs.FileSystem, missing_ok: bool = False
-) -> DataFrame:
-    """Add the bytes at each row's `path`; with `missing_ok`, null where there is no file."""
+def _with_content(files: DataFrame, filesystem: arrow_fs.FileSystem) -> DataFrame:
+    """Add the bytes at each row's `location`; null where there is no file."""
 
-    def content_of(path: str) -> bytes | None:
+    def content_of(path: str | None) -> bytes | None:
+        if path is None:
+            return None
         try:
             with filesystem.open_input_stream(path, compression=None) as stream:
                 return stream.read()
         except OSError as error:
-            impossible = error.errno == errno.ENAMETOOLONG
-            if missing_ok and (impossible or not filesystem.get_file_info(path).is_file):
+            if error.errno == errno.ENAMETOOLONG or not filesystem.get_file_info(path).is_file:
                 return None
             raise
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, size = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), start=1):
+            for end, path in enumerate(batch["location"].to_pylist(), start=1):
                 contents.append(content_of(path))
                 size += len(contents[-1] or b"")
                 if size >= _BATCH_BYTES or end == batch.num_rows:

@@ -31,12 +31,11 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/tillhouse-{purpose}-{uuid4().hex}"
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
-    """Write a new Parquet folder and return aggregates of its rows, taken during the write."""
+def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and the named aggregates of them, which are taken while the rows are written."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    frame.observe(observation, *named).write.parquet(path)
-    return observation.get
+    return frame.observe(observation, *named), observation
 
 
 class Scratch(Folder):
@@ -69,6 +68,5 @@ class Scratch(Folder):
         self, frame: DataFrame, **metrics: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Like `stage`, and also return the named aggregates without another pass."""
-        path = self.child(uuid4().hex)
-        measured = write_measured(frame, path, **metrics)
-        return self.spark.read.schema(frame.schema).parquet(path), measured
+        frame, observation = observed(frame, **metrics)
+        return self.stage(frame), observation.get

@@ -3,23 +3,30 @@
 Plain Parquet has no transactions, so every write goes to a folder of its own and stays invisible
 until a numbered snapshot file lists it. One snapshot can publish several tables at once, a crash
 leaves only unlisted folders behind, and nothing is ever overwritten or deleted.
+
+A write may be partitioned into numbered buckets, so that a reader opens only those that it needs.
 """
 
 import copy
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import Table
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import Folder
 
 SMALL_PART_BYTES = 4 * 1024**3
+BUCKET = "bucket"
+# The store's own files are named from their part on, so that the store can be moved.
+_BEFORE_PART = r"^.*/(?=[0-9]{10}-[0-9a-f]{12}(-buckets)?/)"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -39,6 +46,10 @@ class Part:
         """Whether the folder lies outside the store and is named by its full URI."""
         return ":" in self.folder
 
+    @property
+    def bucketed(self) -> bool:
+        return not self.adopted and self.folder.endswith("-buckets")
+
 
 class TableStore:
     """The tables under one root, as of the snapshot last read or written by this object.
@@ -83,26 +94,70 @@ class TableStore:
         small = [p for p in own if Folder(self.spark, self.path(p)).size() < SMALL_PART_BYTES]
         return small if len(small) > 1 else []
 
-    def read(self, table: Table | str, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The table's committed rows, or the given parts. Later commits don't change the result."""
+    def read(
+        self,
+        table: Table | str,
+        parts: Sequence[Part] | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table's committed rows, or the given parts. Later commits don't change the result.
+
+        With `buckets`, all other buckets are left unopened. Parts without buckets are read whole.
+        """
         if isinstance(table, str):
             table = Table(table, self._tables[table]["columns"])
-        paths = [self.path(part) for part in (self.parts(table) if parts is None else parts)]
-        if not paths:
-            # The limit lets the optimizer see that the table is empty and drop joins with it.
-            return self.spark.createDataFrame([], table.ddl).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        return self._scan(table, self.parts(table) if parts is None else parts, buckets)
+
+    def read_with_files(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, each with its `data_file`. A filter on that column skips files."""
+        return self._scan(table, self.parts(table), buckets, data_file=_data_file())
+
+    def _scan(
+        self, table: Table, parts: Sequence[Part], buckets: Collection[int] | None, **extra: Column
+    ) -> DataFrame:
+        retired = self.marks.get(_retired_mark(table))
+
+        def scan(paths: list[str], own: bool) -> DataFrame:
+            rows = self.spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=own)
+            rows = rows.where(~_data_file().isin(retired)) if retired else rows
+            return rows.withColumns(extra) if extra else rows
+
+        scans = [scan([part.folder], own=False) for part in parts if part.adopted]
+        if paths := [path for p in parts if not p.adopted for path in self._paths(p, buckets)]:
+            scans.append(scan(paths, own=True))
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
+        # The limit lets the optimizer see that the table is empty and drop joins with it.
+        columns = {**table.columns, **dict.fromkeys(extra, "string")}
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _paths(self, part: Part, buckets: Collection[int] | None) -> list[str]:
+        if buckets is None or not part.bucketed:
+            return [self.path(part)]
+        wanted = ",".join(map(str, buckets))
+        return Folder(self.spark, self.path(part)).matching(f"{BUCKET}={{{wanted}}}")
+
+    def data_files(self, table: Table, buckets: Collection[int] | None = None) -> list[str]:
+        """The files that hold the table's own parts, or some of their buckets."""
+        own = [part for part in self.parts(table) if not part.adopted]
+        uris = self._scan(table, own, buckets).inputFiles()
+        files = {re.sub(_BEFORE_PART, "", uri) for uri in uris}
+        return sorted(files.difference(self.marks.get(_retired_mark(table), ())))
+
+    def retiring(self, table: Table, files: Iterable[str]) -> dict[str, list[str]]:
+        """The marks that, once committed, take single data files out of a table."""
+        return {_retired_mark(table): sorted({*self.marks.get(_retired_mark(table), ()), *files})}
 
     def path(self, part: Part) -> str:
         return part.folder if part.adopted else self.root.child(part.folder)
 
-    def new_part(self, table: Table) -> Part:
-        return Part(table, f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}")
-
-    def write(self, table: Table, rows: DataFrame) -> Part:
-        """Write rows for a table without publishing them yet."""
-        part = self.new_part(table)
-        table.conform(rows).write.parquet(self.path(part))
+    def write(self, table: Table, rows: DataFrame, bucketed: bool = False) -> Part:
+        """Write rows for a table without publishing them yet; if `bucketed`, by their `BUCKET`."""
+        name = f"{self.version + 1:010d}-{uuid4().hex[:12]}{'-buckets' * bucketed}"
+        part, folders = Part(table, f"{table.name}/{name}"), {BUCKET: "bigint"} if bucketed else {}
+        conformed = Table(table.name, table.columns | folders).conform(rows)
+        conformed.write.partitionBy(list(folders)).parquet(self.path(part))
         return part
 
     def write_all(self, rows_by_table: Mapping[Table, DataFrame]) -> list[Part]:
@@ -121,11 +176,14 @@ class TableStore:
         tables, new_marks = copy.deepcopy(self._tables), {**self.marks, **(marks or {})}
         for part in retire:
             tables[part.table.name]["folders"].remove(part.folder)
+            if retired := new_marks.get(mark := _retired_mark(part.table)):
+                own = part.folder.rpartition("/")[2]
+                new_marks[mark] = [file for file in retired if not file.startswith(f"{own}/")]
         for part in replace:
             tables.pop(part.table.name, None)
         for part in (*replace, *append):
-            empty = {"columns": part.table.columns, "folders": []}
-            tables.setdefault(part.table.name, empty)["folders"].append(part.folder)
+            folders = [*tables.get(part.table.name, {}).get("folders", []), part.folder]
+            tables[part.table.name] = {"columns": part.table.columns, "folders": folders}
             new_marks.update(part.marks)
 
         draft = f"_snapshots/draft-{uuid4().hex}"
@@ -150,3 +208,11 @@ class TableStore:
 
 def _snapshot_name(version: int) -> str:
     return f"_snapshots/{version:010d}.json"
+
+
+def _data_file() -> Column:
+    return F.regexp_replace("_metadata.file_path", _BEFORE_PART, "")
+
+
+def _retired_mark(table: Table) -> str:
+    return f"retired_files:{table.name}"

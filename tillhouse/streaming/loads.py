@@ -4,25 +4,28 @@ Content hashes and sale keys never expire, so they are looked up in the lake rat
 streaming state under a watermark.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import deliveries
-from tillhouse.operators.keyed import absent_from
+from tillhouse.operators.keyed import absent_from, last_per_key
 from tillhouse.operators.notifications import arrival_events
 from tillhouse.plans.load import Load
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.run import Run
-from tillhouse.schemas import EVENTS, OBJECT_ADDRESS
+from tillhouse.schemas import EVENTS, LANDED_FILES, OBJECT_ADDRESS
 from tillhouse.sources import landing
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part
 from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, start_stream
 
+EVERY_FEW_SECONDS: Trigger = {"processingTime": "5 seconds"}
+_LOADS = "streamed_loads"
+
 
 def start_upload_loads(
     lake: Lake,
@@ -44,21 +47,35 @@ def start_folder_loads(
     lake: Lake,
     catalog: DataFrame,
     folder: str,
-    trigger: Trigger = CONTINUOUSLY,
+    trigger: Trigger = EVERY_FEW_SECONDS,
     after_batch: Callable[[int], None] | None = None,
+    skip_suffixes: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Load the files that appear in a landing folder.
+    """Load every file that lands in a folder or is overwritten there, whatever its name or size.
 
-    Spark's file stream passes over empty files, names that start with `_` or `.`, and overwrites of
-    a path it has seen. A periodic `load_folder` picks those up; notified loads miss none.
+    Each trigger has the executors list the folder. A file is a delivery if its time or size differs
+    from its last delivered version, which the lake records in the same commit as the load. The
+    deliveries of one trigger are received together and load by bucket and key. Files are only read.
+    Those whose names end in one of `skip_suffixes`, such as an uploader's drafts, get the outcome
+    'ignorado' instead.
     """
 
     def load(batch: Batch, run: Run, scratch: Scratch) -> None:
-        work = deliveries.of_files(scratch.stage(batch.rows), run.started_at, scratch)
-        Load(lake, work, catalog, run, scratch).execute(marks=batch.marks)
-
-    files = landing.watch_uploads(lake.spark, folder)
-    return _start_loads(files, lake, "landing_folder", load, trigger, after_batch)
+        listed = landing.list_files(lake.spark, folder)
+        delivered = last_per_key(lake.read(LANDED_FILES), ["location"], ["lake_version"])
+        changed = listed.join(delivered, listed.columns, "left_anti")
+        changed, measured = scratch.stage_measured(changed, files=F.count("*"))
+        if measured["files"] or not lake.version:
+            version = F.lit(lake.version).alias("lake_version")
+            noted = lake.write(LANDED_FILES, changed.select("*", version))
+            files = landing.read_listed(changed, folder, skip_suffixes)
+            files = files.withColumn("put_at", F.lit(run.started_at))
+            work = deliveries.of_files(files, OBJECT_ADDRESS, run.started_at, scratch)
+            Load(lake, work, catalog, run, scratch).execute(along_with=[noted], marks=batch.marks)
+
+    # Spark's file source would pass over overwrites, empty files and hidden names.
+    ticks = lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _start_loads(ticks, lake, "folder_listings", load, trigger, after_batch)
 
 
 def start_notified_loads(
@@ -135,9 +152,12 @@ def _start_loads(
     after_batch: Callable[[int], None] | None,
 ) -> StreamingQuery:
     def store_batch(batch: Batch) -> None:
+        # Loads are counted in the lake, as a trigger that finds nothing doesn't make one.
+        loads = lake.marks.get(_LOADS, 0)
+        counted = Batch(batch.rows, loads, {**batch.marks, _LOADS: loads + 1})
         with Scratch(lake.spark) as scratch:
-            load(batch, Run(), scratch)
-        if batch.merge_is_due:
+            load(counted, Run(), scratch)
+        if counted.merge_is_due and lake.marks.get(_LOADS, 0) > loads:
             compact(lake)
 
     return start_stream(stream, lake, name, store_batch, trigger, after_batch)

@@ -3,21 +3,25 @@
 Spark's `session_window` needs a watermark to emit anything incrementally, and puts a whole origin
 in one task. Here uploads are first summed per time slot as long as the session gap. A slot can't
 span two sessions, so sessions are merged from slots, of which an origin has only 48 a day.
+
+Slots are stored by their week and sessions by the week of their end. A batch opens only the weeks
+that it can affect, so its cost doesn't grow with the history.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import MINUTE, plus_seconds, time_slot
+from tillhouse.functions.dates import MINUTE, WEEK, plus_seconds, time_slot
 from tillhouse.functions.objects import origin
 from tillhouse.operators.keyed import narrowed
 from tillhouse.schemas import Table
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import BUCKET, TableStore
 from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, merge_log, start_stream
 
 SESSION_GAP = 30 * MINUTE
+_LONGEST = "longest_session_seconds"
 
 _SPAN = {"origem": "string", "first_put_at": "timestamp", "last_put_at": "timestamp"}
 _FIGURES = {"uploads": "bigint", "distinct_etags": "bigint", "total_bytes": "bigint"}
@@ -43,18 +47,45 @@ def start_upload_sessions(
     )
 
     def store_batch(batch: Batch) -> None:
-        added = store.write(UPLOAD_SLOTS, _sum_per_slot(batch.rows))
-        all_slots = store.read(UPLOAD_SLOTS, [*store.parts(UPLOAD_SLOTS), added])
+        added = store.write(UPLOAD_SLOTS, _by_week(_sum_per_slot(batch.rows)), bucketed=True)
+        new_slots = store.read(UPLOAD_SLOTS, [added])
+        longest = store.marks.get(_LONGEST, 0)
+        weeks = _weeks(new_slots, SESSION_GAP, SESSION_GAP + longest)
         with Scratch(store.spark) as scratch:
-            merged = _merge_spans(store.read(SESSIONS), store.read(UPLOAD_SLOTS, [added]))
-            sessions = store.write(SESSIONS, _recount(merged, all_slots, scratch))
-        store.commit(append=[added], replace=[sessions], marks=batch.marks)
+            merged, measured = scratch.stage_measured(
+                _merge_spans(store.read(SESSIONS, buckets=weeks), new_slots),
+                slots=F.sum(F.when(F.col("changed"), F.size(_spanned(SESSION_GAP)))),
+                longest=F.max(F.unix_seconds("last_put_at") - F.unix_seconds("first_put_at") + 1),
+            )
+            reached = _weeks(merged.where("changed"))
+            slots = store.read(UPLOAD_SLOTS, [*store.parts(UPLOAD_SLOTS), added], reached)
+            recounted = _recount(merged, slots, measured["slots"] or 0)
+            sessions = store.write(SESSIONS, _by_week(recounted), bucketed=True)
+        marks = store.retiring(SESSIONS, store.data_files(SESSIONS, weeks))
+        marks |= batch.marks | {_LONGEST: max(longest, measured["longest"] or 0)}
+        store.commit(append=[added, sessions], marks=marks)
         if batch.merge_is_due:
-            merge_log(store, UPLOAD_SLOTS, _sum_per_slot)
+            merge_log(store, UPLOAD_SLOTS, lambda rows: _by_week(_sum_per_slot(rows)))
+            merge_log(store, SESSIONS, _by_week)
 
     return start_stream(described, store, SESSIONS.name, store_batch, trigger)
 
 
+def _by_week(spans: DataFrame) -> DataFrame:
+    return spans.withColumn(BUCKET, time_slot("last_put_at", WEEK)).hint("rebalance", BUCKET)
+
+
+def _spanned(length: int, before: int = 0, after: int = 0) -> Column:
+    """The time slots of a length that a span touches, widened by some seconds."""
+    ends = plus_seconds("first_put_at", -before), plus_seconds("last_put_at", after)
+    return F.sequence(*(time_slot(end, length) for end in ends))
+
+
+def _weeks(spans: DataFrame, before: int = 0, after: int = 0) -> list[int]:
+    weeks = spans.select(F.explode(_spanned(WEEK, before, after))).distinct()
+    return [week for (week,) in weeks.collect()]
+
+
 def _sum_per_slot(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("origem", "slot", "etag").agg(
         F.min("first_put_at").alias("first_put_at"),
@@ -85,15 +116,11 @@ def _merge_spans(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
     )
 
 
-def _recount(sessions: DataFrame, slots: DataFrame, scratch: Scratch) -> DataFrame:
+def _recount(sessions: DataFrame, slots: DataFrame, stale_slots: int) -> DataFrame:
     key = ["origem", "slot"]
-    spanned = F.sequence(*(time_slot(end, SESSION_GAP) for end in ("first_put_at", "last_put_at")))
-    sessions, measured = scratch.stage_measured(
-        sessions, slots=F.sum(F.when(F.col("changed"), F.size(spanned)))
-    )
-    stale = sessions.where("changed").select(*_SPAN, F.explode(spanned).alias("slot"))
+    stale = sessions.where("changed").select(*_SPAN, F.explode(_spanned(SESSION_GAP)).alias("slot"))
     recounted = (
-        narrowed(slots.drop("first_put_at", "last_put_at"), stale, key, measured["slots"] or 0)
+        narrowed(slots.drop("first_put_at", "last_put_at"), stale, key, stale_slots)
         .join(stale, key)
         .groupBy(*_SPAN)
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.keyed import last_per_key
 from tillhouse.schemas import Table
 from tillhouse.session import default_settings
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import BUCKET, TableStore
 
 # Arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, Any]
@@ -36,7 +36,7 @@ class Batch:
 
     rows: DataFrame
     number: int
-    marks: dict[str, str]
+    marks: dict[str, Any]
 
     @property
     def merge_is_due(self) -> bool:
@@ -95,9 +95,13 @@ def start_stream(
 
 
 def merge_log(store: TableStore, log: Table, condense: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the small parts of a table that every batch appends to with their condensed rows."""
+    """Replace the small parts of a table that every batch appends to with their condensed rows.
+
+    If those have a `BUCKET`, they are written by it.
+    """
     if small := store.small_parts(log):
-        store.commit(append=[store.write(log, condense(store.read(log, small)))], retire=small)
+        rows = condense(store.read(log, small))
+        store.commit(append=[store.write(log, rows, BUCKET in rows.columns)], retire=small)
 
 
 def upserted(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,20 +3,21 @@
 A stream-stream anti join would need a watermark and would pair every upload of an object with
 every event. Instead time is cut into slots as long as the deadline. An upload is notified exactly
 if its slot's last event isn't before it, or the next slot's first event is within its deadline, so
-two times per object and slot stand for all events.
+two times per object and slot stand for all events. Both tables are stored by week, and a batch
+opens and rewrites only its own weeks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import MINUTE, plus_seconds, time_slot
+from tillhouse.functions.dates import MINUTE, WEEK, plus_seconds, time_slot
 from tillhouse.operators.keyed import attach, narrowed
 from tillhouse.operators.notifications import explode_events
 from tillhouse.schemas import OBJECT_ADDRESS, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import BUCKET, TableStore
 from tillhouse.streaming.sink import CONTINUOUSLY, Batch, Trigger, merge_log, start_stream
 
 DEADLINE = 5 * MINUTE
@@ -42,24 +43,41 @@ def start_unnotified_uploads(
     def store_batch(batch: Batch) -> None:
         new_uploads = batch.rows.where(F.isnotnull("put_at")).drop("received_at")
         new_events = batch.rows.where(F.isnull("put_at"))
-        waiting = store.read(UNNOTIFIED).unionByName(new_uploads)
-        waiting = waiting.withColumn("slot", time_slot("put_at", DEADLINE))
         with Scratch(store.spark) as scratch:
-            added, (waiting, measured) = concurrently(
+            added, new_uploads = concurrently(
                 store.spark,
-                lambda: store.write(EVENT_SLOTS, _event_slots(new_events)),
-                lambda: scratch.stage_measured(waiting, rows=F.count("*")),
+                lambda: store.write(EVENT_SLOTS, _by_week(_event_slots(new_events)), bucketed=True),
+                lambda: scratch.stage(_with_slot(new_uploads)),
             )
-            slots = store.read(EVENT_SLOTS, [*store.parts(EVENT_SLOTS), added])
-            slots = narrowed(slots, waiting, _SLOT_KEY, measured["rows"])
-            remaining = store.write(UNNOTIFIED, _without_event(waiting, slots))
-        store.commit(append=[added], replace=[remaining], marks=batch.marks)
+            new_slots = store.read(EVENT_SLOTS, [added])
+            touched = new_uploads.select(_week()).union(new_slots.select(_week())).distinct()
+            weeks = [week for (week,) in touched.collect()]
+            waiting = _with_slot(store.read(UNNOTIFIED, buckets=weeks)).unionByName(new_uploads)
+            slots = store.read(EVENT_SLOTS, [*store.parts(EVENT_SLOTS), added], weeks)
+            slots = narrowed(slots, waiting, _SLOT_KEY, waiting.count())
+            remaining = _by_week(_without_event(waiting, slots))
+            rewritten = store.write(UNNOTIFIED, remaining, bucketed=True)
+        replaced = store.retiring(UNNOTIFIED, store.data_files(UNNOTIFIED, weeks))
+        store.commit(append=[added, rewritten], marks=batch.marks | replaced)
         if batch.merge_is_due:
-            merge_log(store, EVENT_SLOTS, _merge_slots)
+            merge_log(store, EVENT_SLOTS, lambda rows: _by_week(_merge_slots(rows)))
+            merge_log(store, UNNOTIFIED, lambda rows: _by_week(_with_slot(rows)))
 
     return start_stream(both, store, UNNOTIFIED.name, store_batch, trigger)
 
 
+def _with_slot(uploads: DataFrame) -> DataFrame:
+    return uploads.withColumn("slot", time_slot("put_at", DEADLINE))
+
+
+def _week() -> Column:
+    return F.floor(F.col("slot") / (WEEK // DEADLINE))
+
+
+def _by_week(slotted: DataFrame) -> DataFrame:
+    return slotted.withColumn(BUCKET, _week()).hint("rebalance", BUCKET)
+
+
 def _event_slots(events: DataFrame) -> DataFrame:
     """Note each event in its own slot and in the one before."""
     at, own_slot = F.col("received_at"), F.col("back") == 0
