@@ -43,7 +43,7 @@ def test_a_model_from_a_bounded_sample_judges_new_and_odd_rows(spark):
     assert len(verdicts) == len(unseen)
     assert [by_id[n].kept for n in range(80)] == [False] * 40 + [True] * 40
     assert [by_id[n].score for n in (900, 901, 902)] == [0, 0, 0]
-    assert all(by_id[n].kept for n in (None, 904, 906))
+    assert all(by_id[n].kept for n in (None, 904, 906, -908))
 
 
 def test_a_corpus_without_junk_loses_nothing(spark):

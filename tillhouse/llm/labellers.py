@@ -129,11 +129,15 @@ class LabelModel:
     accuracy_on_good: np.ndarray
     accuracy_on_junk: np.ndarray
 
+    @property
+    def prior_log_odds(self) -> float:
+        return float(np.log(self.good_share / (1 - self.good_share)))
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its text is good."""
         on_good, on_junk = self.accuracy_on_good, self.accuracy_on_junk
         log_odds = (
-            np.log(self.good_share / (1 - self.good_share))
+            self.prior_log_odds
             + (votes == GOOD) @ np.log(on_good / (1 - on_junk))
             + (votes == JUNK) @ np.log((1 - on_good) / on_junk)
         )

@@ -34,24 +34,26 @@ from tillhouse.llm.labellers import (
 from tillhouse.sources.scratch import Scratch
 
 FEATURE_BITS = 18
-FEATURES_PER_WORD = 3
+FEATURES_PER_WORD = 4
 THRESHOLD = 0.5
-# Counts are divided by the text's words plus these, so that very short texts stay near the bias.
+# Counts are divided by the text's words plus these, so that very short texts stay near the prior.
 _DAMPING_WORDS = 5
 _STEPS, _BATCH, _LEARNING_RATE = 2000, 32, 8.0
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The labellers' estimated accuracies, and the scorer that was trained on their verdicts."""
+    """The labellers' estimated accuracies, and the scorer that was trained on their verdicts.
+
+    The scorer's bias is the label model's prior, so its weights hold only a text's own evidence.
+    """
 
     labels: LabelModel
     weights: np.ndarray
-    bias: float
 
     def score(self, spark: SparkSession) -> Column:
         """The probability that a row's `text` is good; 0 for a null, empty or wordless one."""
-        shared, bias = spark.sparkContext.broadcast(self.weights), self.bias
+        shared, bias = spark.sparkContext.broadcast(self.weights), self.labels.prior_log_odds
 
         def of_block(block: Ragged) -> np.ndarray:
             features = _features(block)
@@ -115,7 +117,7 @@ def train_quality_model(
     most_features = np.minimum(lowest["n_words"].to_numpy() * FEATURES_PER_WORD, 1 << FEATURE_BITS)
     sample = lowest[: np.searchsorted(np.cumsum(most_features), sample_features, "right")]
     if not len(sample):
-        return QualityModel(labels, np.zeros(1 << FEATURE_BITS), 0.0)
+        return QualityModel(labels, np.zeros(1 << FEATURE_BITS))
     sampled = docs.select(draw, "text").where(F.col("draw") <= sample["draw"][-1].as_py())
     vectors = (
         map_blocks(sampled, _vectors, "slots array<int>, values array<float>", "draw")
@@ -124,18 +126,19 @@ def train_quality_model(
         .toArrow()
         .sort_by("draw")
     )
-    return QualityModel(labels, *_fit_scorer(vectors, labels.posterior(matrix(sample))))
+    targets = labels.posterior(matrix(sample))
+    return QualityModel(labels, _fit_scorer(vectors, targets, labels.prior_log_odds))
 
 
 def _features(block: Ragged) -> Ragged:
-    """The hashed features of every word: itself, its shape, and whether it repeats earlier text."""
+    """The hashed features of every word: itself, its shape, and two ways of repeating text."""
     texts = Texts(block)
     shape = np.minimum(texts.lengths // 4, 3)
     for kind in (texts.first, texts.last_but_one, texts.last):
         shape = shape * (BLANK + 1) + kind
-    repetition = -1 - texts.echoes() - 2 * _starts_repeated_phrase(texts.words)
-    named = np.column_stack([texts.words.values.view(np.int64), shape, repetition]).view(np.uint64)
-    slots = (named.ravel() * ODD_BASE >> 64 - FEATURE_BITS).view(np.int64)
+    repetition = -1 - texts.echoes(), -3 - _starts_repeated_phrase(texts.words)
+    named = np.column_stack([texts.words.values.view(np.int64), shape, *repetition])
+    slots = (named.ravel().view(np.uint64) * ODD_BASE >> 64 - FEATURE_BITS).view(np.int64)
     return Ragged(slots, texts.words.bounds * FEATURES_PER_WORD)
 
 
@@ -161,12 +164,12 @@ def _vectors(block: Ragged) -> list[pa.ListArray]:
     return [pa.ListArray.from_arrays(slots.bounds.astype(np.int32), column) for column in columns]
 
 
-def _fit_scorer(vectors: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_scorer(vectors: pa.Table, targets: np.ndarray, bias: float) -> np.ndarray:
     """Logistic regression on probabilities, by mini-batch gradient descent with a falling rate."""
     lists = vectors["slots"].combine_chunks()
     slots = Ragged.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
     values = vectors["values"].combine_chunks().flatten().to_numpy()
-    weights, bias = np.zeros(1 << FEATURE_BITS), 0.0
+    weights = np.zeros(1 << FEATURE_BITS)
     batches = np.array_split(np.arange(len(slots)), max(len(slots) // _BATCH, 1))
     for step in range(_STEPS):
         rows = batches[step % len(batches)]
@@ -176,5 +179,4 @@ def _fit_scorer(vectors: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, flo
         predicted = sigmoid(batch.sums(weights.take(batch.values) * values[entries]) + bias)
         pull = (targets[rows] - predicted) * _LEARNING_RATE * (1 - step / _STEPS) / len(rows)
         np.add.at(weights, batch.values, np.repeat(pull, batch.sizes) * values[entries])
-        bias += float(pull.sum())
-    return weights, bias
+    return weights
