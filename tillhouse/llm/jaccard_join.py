@@ -16,18 +16,17 @@ No pair of documents is shuffled unless the pairs themselves are asked for.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import signature_tree
 from tillhouse.llm.blocks import Ragged, map_blocks, shingles, split_words
 from tillhouse.llm.documents import only_rows, row_key, without_rows
 from tillhouse.operators.families import connected_components
-from tillhouse.operators.keyed import attach, count_by
+from tillhouse.operators.keyed import attach, count_by, narrowed
 from tillhouse.session import default_settings
 from tillhouse.sources.scratch import Scratch
 
@@ -66,8 +65,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     results = Scratch(spark)
     with Scratch(spark) as scratch, default_settings(spark, _FREE_SHUFFLE_FILES):
         members, sets = _equal_sets(docs, similarity, results)
-        placed = _placed_in_homes(docs, sets, similarity, scratch)
-        roots = connected_components(_spanning_links(placed, similarity, scratch), results)
+        held = _shingles_of_candidates(docs, sets, similarity, scratch)
+        roots = connected_components(_spanning_links(held, similarity, scratch), results)
     root = F.coalesce("low", "set_id").alias("root")
     rooted = sets.join(roots, F.col("set_id") == F.col("high"), "left").select("*", root)
     components = rooted.groupBy("root").agg(
@@ -113,10 +112,10 @@ def similar_documents(
     results = Scratch(spark)
     with Scratch(spark) as scratch, default_settings(spark, _FREE_SHUFFLE_FILES):
         members, sets = _equal_sets(docs, similarity, results)
-        placed = _placed_in_homes(docs, sets, similarity, scratch)
-        tiles = _pairs_of_parts(placed.withColumn("settled", F.lit(False)), similarity)
-        found = _per_tile(tiles, _all_links, similarity, "high long, low long, jaccard double")
-        links = results.stage(found.distinct())
+        held = _shingles_of_candidates(docs, sets, similarity, scratch)
+        placed = scratch.stage(_homes(held, similarity)).withColumn("settled", F.lit(False))
+        tiles, schema = _pairs_of_parts(placed, similarity), "high long, low long, jaccard double"
+        links = results.stage(_per_tile(tiles, held, _all_links, similarity, schema).distinct())
     ids = sets.select("set_id", "first_id")
     for end in ("high", "low"):
         links = attach(links, ids.toDF(end, f"{end}_id"), [end])
@@ -172,43 +171,48 @@ def _possibly_linked(docs: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
 
 
-def _placed_in_homes(
+def _shingles_of_candidates(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """One row for each `home` of each set that may have a link, with its shared `shingles`."""
+    """Every set that may have a link, with all its `shingles`."""
     candidates = only_rows(docs, _possibly_linked(docs, sets, similarity), scratch)
-    held = scratch.stage(_shingled(candidates, similarity.width, 1).dropDuplicates(["set_id"]))
-    entries = held.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    return scratch.stage(_shingled(candidates, similarity.width, 1).dropDuplicates(["set_id"]))
+
+
+def _homes(held: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row for each `home` of each set, with its `n_shingles` and how many are `shared`.
+
+    If a shingle is the first that two sets share, their overlap is at most that shingle and the
+    more common ones. So a set needs a shingle's home only if those are enough for a link.
+    """
+    entries = held.select("set_id", F.explode("shingles").alias("shingle"))
     shared = (
         entries.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("home"))
         .where("holders > 1")
     )
-    # A set's private shingles come first in the order, but can't be the one that it shares.
-    least_overlap = F.expr(f"(n_shingles * {similarity.percent} + 99) DIV 100")
-    prefix = (F.size("entries") - least_overlap + 1).cast("int")
-    homes = F.array_distinct(F.slice(F.sort_array("entries"), 1, prefix)["home"])
-    ranked = scratch.stage(
-        attach(entries, shared, ["shingle"])
-        .repartition("set_id")
-        .groupBy("set_id", "n_shingles")
-        .agg(F.collect_list(F.struct("holders", "home", "shingle")).alias("entries"))
-        .where(prefix > 0)
-        .select("set_id", "n_shingles", F.col("entries.shingle").alias("shingles"), homes)
-        .toDF("set_id", "n_shingles", "shingles", "homes")
+    own = Window.partitionBy("set_id")
+    from_here_on = F.sum("alike").over(own.orderBy(F.desc("holders"), F.desc("home")))
+    return (
+        count_by(attach(entries, shared, ["shingle"]), ["set_id", "holders", "home"], "alike")
+        .join(held.select("set_id", "n_shingles"), "set_id")
+        .withColumns({"most_overlap": from_here_on, "shared": F.sum("alike").over(own)})
+        .where(100 * F.col("most_overlap") >= similarity.percent * F.col("n_shingles"))
+        .select("set_id", "home", "n_shingles", "shared")
+        .distinct()
     )
-    return ranked.withColumn("home", F.explode("homes")).drop("homes")
 
 
 def _parts_needed(similarity: Similarity, among: Column) -> Column:
     """Aggregate over a home: how many parts its sets that are `among` the chosen fill."""
-    room = F.greatest(F.size("shingles") / similarity.part_shingles, F.lit(1 / similarity.part_sets))
+    by_size = F.col("n_shingles") / similarity.part_shingles
+    room = F.greatest(by_size, F.lit(1 / similarity.part_sets))
     # Whole numbers, so that the sum is the same in whatever order it is taken.
     millionths = F.floor(F.least(room, F.lit(1)) * 1e6)
     return F.ceil(F.sum(F.when(among, millionths).otherwise(0)) / 1e6)
 
 
-def _spanning_links(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _spanning_links(held: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Enough links `(high, low)` between sets to connect all that the whole join connects.
 
     Each part of a home first meets only itself and the home's anchor, its most typical set. Sets
@@ -216,7 +220,8 @@ def _spanning_links(placed: DataFrame, similarity: Similarity, scratch: Scratch)
     are then compared with the rest of their home, so a large group of near copies costs about its
     size and not its square.
     """
-    untypical = 1 - F.size("shingles") / F.col("n_shingles")
+    placed = scratch.stage(_homes(held, similarity))
+    untypical = 1 - F.col("shared") / F.col("n_shingles")
     homes = (
         placed.groupBy("home")
         .agg(
@@ -232,15 +237,19 @@ def _spanning_links(placed: DataFrame, similarity: Similarity, scratch: Scratch)
     tiles = attach(placed, homes, ["home"]).withColumn("part", part)
     schema = "home long, high long, low long, settled boolean"
     within, measured = scratch.stage_measured(
-        _per_tile(tiles.withColumn("other", F.col("part")), _forest, similarity, schema),
+        _per_tile(tiles.withColumn("other", F.col("part")), held, _forest, similarity, schema),
         unsettled=F.count_if(~F.col("settled")),
     )
     links = within
     if measured["unsettled"]:
         open_homes = within.where("NOT settled").select("home").distinct()
         states = attach(within, open_homes, ["home"]).select("home", "high", "settled").distinct()
-        marked = placed.join(states.withColumnRenamed("high", "set_id"), ["home", "set_id"])
-        across = _per_tile(_pairs_of_parts(marked, similarity), _forest, similarity, schema)
+        marked, counted = scratch.stage_measured(
+            placed.join(states.withColumnRenamed("high", "set_id"), ["home", "set_id"]),
+            rows=F.count("*"),
+        )
+        needed = narrowed(held, marked, ["set_id"], counted["rows"])
+        across = _per_tile(_pairs_of_parts(marked, similarity), needed, _forest, similarity, schema)
         links = within.union(across)
     return links.where("high > low")
 
@@ -271,13 +280,18 @@ def _pairs_of_parts(placed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _per_tile(
-    rows: DataFrame, walk: Callable[[int, pa.Table], pa.Table], similarity: Similarity, schema: str
+    placed: DataFrame,
+    held: DataFrame,
+    walk: Callable[[int, pa.Table], pa.Table],
+    similarity: Similarity,
+    schema: str,
 ) -> DataFrame:
     """Run `walk` on every tile: the sets of one part of a home, or of two parts that meet."""
-    walk_tile = partial(walk, similarity.percent)
     tile = {"first": F.least("part", "other"), "second": F.greatest("part", "other")}
-    tiles = rows.withColumns(tile).groupBy("home", *tile)
-    return tiles.applyInArrow(lambda sets: walk_tile(sets.sort_by("set_id")), schema)
+    tiles = attach(placed, held.drop("n_shingles"), ["set_id"]).withColumns(tile)
+    return tiles.groupBy("home", *tile).applyInArrow(
+        lambda sets: walk(similarity.percent, sets.sort_by("set_id")), schema
+    )
 
 
 def _trees(tile: pa.Table) -> tuple[signature_tree.Node, signature_tree.Node]:
