@@ -4,6 +4,7 @@ Every stage takes `(spark, docs, sf_dir)` and passes on all columns that it is g
 docstring names its operator, which defines the result for nulls, repeated rows and empty tables.
 """
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from tillhouse.llm.mixing import mix_documents
 from tillhouse.llm.quality_classifier import drop_low_quality
 from tillhouse.llm.queries import read_corpus_table
 from tillhouse.llm.recipes import SHARDS, TRAINING_MIX
-from tillhouse.llm.sharding import assign_shards, even_tree
+from tillhouse.llm.sharding import assign_shards, even_tree, write_shards
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import Scratch
 
 # A corpus that has just lost its copies shouldn't get any back, so weights are met by leaving out.
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.stage(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="the new folder to write the shards to")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.shards)
+
+
+if __name__ == "__main__":
+    main()
