@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_text import csv_line
 from tillhouse.functions.objects import sales_file_name, storable_name
 from tillhouse.schemas import CSV_HEADER, SALE_FIELDS
-from tillhouse.sources.filesystem import IN_TRANSIT, task_filesystem
+from tillhouse.sources.filesystem import drafting, task_filesystem
 from tillhouse.sources.scratch import Scratch
 
 
@@ -46,8 +46,7 @@ def write_csv_files(
     lines = ordered.select(*file_key, F.col(order).cast("bigint").alias("place"), line)
     chunks = _join_lines(lines, list(file_key))
     queued = chunks.repartition(*file_key).sortWithinPartitions(*file_key, "place")
-    written = _write_files(queued.withColumn("path", path), [*file_key, "path"], folder)
-    return Scratch(records.sparkSession).stage(written)
+    return _write_files(queued.withColumn("path", path), [*file_key, "path"], folder)
 
 
 def _join_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
@@ -83,8 +82,7 @@ def _write_files(chunks: DataFrame, described_by: list[str], folder: str) -> Dat
                 raise FileExistsError(f"{target} already holds other sales")
 
     def write_file(target: str, rows: Iterable[dict]) -> dict:
-        # A task that is run again uses the same draft, so none is left behind.
-        draft, header = target + IN_TRANSIT, CSV_HEADER.encode()
+        draft, header = new_draft(), CSV_HEADER.encode()
         filesystem.create_dir(posixpath.dirname(target))
         with filesystem.open_output_stream(draft, compression=None) as out:
             records, size, digest = 0, out.write(header), hashlib.sha256(header)
@@ -103,6 +101,7 @@ def _write_files(chunks: DataFrame, described_by: list[str], folder: str) -> Dat
         if written := [file | write_file(f"{root}/{file['path']}", rows) for file, rows in files]:
             yield pa.RecordBatch.from_pylist(written)
 
-    filesystem.create_dir(root)
     file = chunks.select(*described_by).schema.toDDL()
-    return chunks.mapInArrow(write, f"{file}, records bigint, size_bytes bigint, sha256 string")
+    schema = f"{file}, records bigint, size_bytes bigint, sha256 string"
+    with drafting(filesystem, root) as new_draft:
+        return Scratch(chunks.sparkSession).stage(chunks.mapInArrow(write, schema))

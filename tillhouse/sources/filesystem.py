@@ -1,5 +1,9 @@
 """File operations that Spark's readers and writers don't offer."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -64,3 +68,17 @@ def task_filesystem(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), location
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{location}")
+
+
+@contextmanager
+def drafting(filesystem: arrow_fs.FileSystem, root: str) -> Iterator[Callable[[], str]]:
+    """Gives tasks new paths under a folder, at which to write files before moving them into place.
+
+    The drafts of tasks that died are removed when the block ends.
+    """
+    drafts = f"{root}/{uuid4().hex}{IN_TRANSIT}"
+    filesystem.create_dir(drafts)
+    try:
+        yield lambda: f"{drafts}/{uuid4().hex}{IN_TRANSIT}"
+    finally:
+        filesystem.delete_dir(drafts)

@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.objects import form_decode
 from tillhouse.schemas import OBJECT_ADDRESS
-from tillhouse.sources.filesystem import IN_TRANSIT, task_filesystem
+from tillhouse.sources.filesystem import drafting, task_filesystem
 
 _ENCODED = r"(?s)^(?:[^/]+/upload~(-?[0-9]{1,18})~(-?[0-9]{1,19})|bucket)~([^/]*)/(.+)\z"
 _ESCAPING_KEY = r"(^|/)\.\.(/|\z)|\x00"
@@ -101,16 +101,16 @@ def _write_files(uploads: DataFrame, folder: str, parent: Column, overwrite: boo
                 target = f"{root}/{relative}"
                 if not overwrite and filesystem.get_file_info(target).is_file:
                     continue
-                # A task that is run again uses the same draft, so none is left behind.
-                filesystem.create_dir(posixpath.dirname(target))
-                with filesystem.open_output_stream(target + IN_TRANSIT, compression=None) as out:
+                draft = new_draft()
+                with filesystem.open_output_stream(draft, compression=None) as out:
                     out.write(content.as_buffer())
-                filesystem.move(target + IN_TRANSIT, target)
+                filesystem.create_dir(posixpath.dirname(target))
+                filesystem.move(draft, target)
             yield batch.select(["path"])
 
-    filesystem.create_dir(root)
     files = uploads.select(path.alias("path"), "content").hint("rebalance", "path")
-    files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    with drafting(filesystem, root) as new_draft:
+        files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def _as_uploads(files: DataFrame, root: str) -> DataFrame:
