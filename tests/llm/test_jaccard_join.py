@@ -46,12 +46,21 @@ def test_tree_traversal_finds_exactly_the_similar_pairs(percent):
     sets = [frozenset(draws.sample(range(12), draws.randint(1, 11))) for _ in range(120)]
     sizes = np.array([len(members) for members in sets])
     flat = Ragged.of_sizes(np.array([x for members in sets for x in members]), sizes)
-    tree = signature_tree.build_tree(signature_tree.signatures(flat, sizes))
+    tree = signature_tree.build_tree(signature_tree.exact_leaves(flat))
     found = [tuple(sorted(pair[:2])) for pair in signature_tree.similar_pairs(tree, tree, percent)]
     pairs = combinations(range(len(sets)), 2)
     assert sorted(found) == [(a, b) for a, b in pairs if linked(sets[a], sets[b], percent)]
 
 
+@pytest.mark.parametrize("size", [4, 32, 40, 128, 132, 168, 4000])
+def test_hashed_bitmaps_keep_a_pair_on_the_threshold_and_rule_out_strangers(size):
+    hashes = np.random.default_rng(size).integers(0, 2**64, 20 * size, np.uint64)
+    sets = [hashes[: size * 3 // 4], *hashes.reshape(20, size)]
+    flat = Ragged.of_sizes(np.concatenate(sets), np.array([len(members) for members in sets]))
+    possible = signature_tree.may_have_partner(signature_tree.hashed_bitmaps(flat), flat.sizes, 75)
+    assert possible.tolist() == [True, True] + [False] * 19
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), SMALL_PARTS])
 def test_groups_equal_those_of_comparing_all_pairs(spark, similarity):
     corpus = corpus_near_the_threshold()
@@ -67,7 +76,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, similarity):
         return min(corpus[member][0] for member in group if corpus[member][0] is not None)
 
     expected = [(r[0], len(s), smallest_id(g), len(g)) for r, s, g in zip(corpus, sets, groups)]
-    found = near_duplicate_groups(frame(spark, corpus), similarity).drop("row_key")
+    found = near_duplicate_groups(frame(spark, corpus), similarity).drop("row_key", "leads")
     assert rows(found) == ordered(expected)
 
 

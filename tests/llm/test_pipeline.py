@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.comparing import ordered, rows
 from tests.llm.corpus import frame, junk, odd_rows, prose
@@ -35,6 +37,27 @@ def test_each_stage_removes_what_it_should_and_keeps_all_columns(spark, tmp_path
     assert docs.select("shard", "slot").distinct().count() == docs.count()
 
 
+@pytest.mark.parametrize(
+    ("name", "removed"),
+    [
+        ("quality_classifier", [900, 901, 902]),
+        ("jaccard_join", [904, None, 906]),
+        ("decontamination", []),
+        ("sharding", []),
+    ],
+)
+def test_a_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, removed):
+    write_benchmark(spark, tmp_path)
+    tied = [(None, prose(903) + " too"), (906, odd_rows()[7][1] + " too")]
+    corpus = [row for row in odd_rows() if row[0] != 905] + tied
+    expected = [row[:1] for row in corpus]
+    for doc_id in removed:
+        expected.remove((doc_id,))
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, corpus), str(tmp_path))
+    assert rows(result, "doc_id") == ordered(expected)
+    assert rows(result.select("row_key", "score").distinct()) == [("clash", "clash")]
+
+
 def test_the_whole_run_gives_distinct_documents_in_the_wanted_proportions(spark, data_dir):
     sharded = corpus_pipeline.run(spark, data_dir).collect()
     assert len({row.text for row in sharded}) == len(sharded) > 0

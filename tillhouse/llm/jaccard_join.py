@@ -9,7 +9,8 @@ first cuts the corpus into neighbourhoods that lose no link:
 3. The shingles of the remaining sets are ordered from rare to common. Two similar sets share one of
    their first few (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). A shingle's
    home is the least set that has it, and a set joins the homes of its first shingles.
-4. Each home is cut into parts of bounded size, and a task walks the trees of one or two parts.
+4. A set sends only its hashed bitmap to its homes, and leaves those whose tree shows no partner.
+5. Each home is cut into parts of bounded size, and a task walks the exact trees of one or two.
 
 No pair of documents is shuffled unless the pairs themselves are asked for.
 """
@@ -32,6 +33,8 @@ from tillhouse.sources.scratch import Scratch
 
 # Every step ends in a stored table, after which its shuffle files are of no use.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# One task takes the hashed bitmaps of this many parts.
+_HASHED_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,13 @@ class Similarity:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: `doc_id`, `row_key`, `n_shingles`, `component_id` and `component_size`.
+    """Per row: `doc_id`, `row_key`, `n_shingles`, `component_id`, `component_size` and `leads`.
 
-    The component is named by the smallest id that links lead to, the row's own included. A null,
+    A component is all that links lead to. It is named by the row that `leads` it: that of the
+    smallest id, ties going by the hash of the text, and rows without an id coming last. A null,
     empty or wordless text is a component of its own. Every row is returned and counted, also a
-    repeated one. Rows without an id link like others, and a component of only such rows has a null
-    id. An empty table gives an empty result.
+    repeated one. An empty table gives an empty result. Texts of any length are read whole, and
+    other columns are ignored whatever their names.
     """
     spark = docs.sparkSession
     results = Scratch(spark)
@@ -70,28 +74,27 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     root = F.coalesce("low", "set_id").alias("root")
     rooted = sets.join(roots, F.col("set_id") == F.col("high"), "left").select("*", root)
     components = rooted.groupBy("root").agg(
-        F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
+        F.min("first")["row_key"].alias("leader"), F.sum("copies").alias("component_size")
     )
     named = attach(rooted.select("set_id", "root"), components, ["root"])
-    own_id = F.col("row_key.doc_id")
+    leader = F.coalesce("leader", "row_key")
     return attach(members, named, ["set_id"], "left").select(
-        own_id,
+        "row_key.doc_id",
         "row_key",
         "n_shingles",
-        F.coalesce("component_id", own_id).alias("component_id"),
+        leader["doc_id"].alias("component_id"),
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
+        (leader == F.col("row_key")).alias("leads"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`, the one of the smallest id, with all columns.
+    """The row that leads each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that repeat an id and its text one stays. Rows of a group without any id, and rows with
-    its smallest id but different texts, can't be ranked by id and all stay.
+    If several rows have its id and text, one of them stays.
     """
     scratch = Scratch(docs.sparkSession)
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
-    groups = near_duplicate_groups(docs, similarity).select("row_key", leads)
+    groups = near_duplicate_groups(docs, similarity)
     affected = scratch.stage(
         count_by(groups, ["row_key", "leads"], "copies").where("NOT leads OR copies > 1")
     )
@@ -113,41 +116,46 @@ def similar_documents(
     with Scratch(spark) as scratch, default_settings(spark, _FREE_SHUFFLE_FILES):
         members, sets = _equal_sets(docs, similarity, results)
         held = _shingles_of_candidates(docs, sets, similarity, scratch)
-        placed = scratch.stage(_homes(held, similarity)).withColumn("settled", F.lit(False))
+        placed = _placed(held, similarity, scratch).withColumn("settled", F.lit(False))
         tiles, schema = _pairs_of_parts(placed, similarity), "high long, low long, jaccard double"
         links = results.stage(_per_tile(tiles, held, _all_links, similarity, schema).distinct())
-    ids = sets.select("set_id", "first_id")
+    ids = sets.select("set_id", F.col("first.row_key.doc_id").alias("representative_id"))
     for end in ("high", "low"):
         links = attach(links, ids.toDF(end, f"{end}_id"), [end])
     ends = F.array_sort(F.array("high_id", "low_id"))
     membership = attach(members, ids, ["set_id"])
     return (
         links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard"),
-        membership.select("row_key.doc_id", F.col("first_id").alias("representative_id")),
+        membership.select("row_key.doc_id", "representative_id"),
     )
 
 
 def _shingled(docs: DataFrame, width: int, share: float, *carried: Column) -> DataFrame:
-    """Per row: its set's id and size, and those of its shingles in a `share` of the hash space."""
+    """Per row: its set's id and size, and those of its shingles in a `share` of the hash space.
+
+    A whole set also comes as a hashed `bitmap`.
+    """
 
     def compute(block: Ragged) -> list:
         sets, _ = shingles(split_words(block).hashes, width).distinct()
         wanted = sets.where(sets.values >> 32 < int(share * 2**32))
-        return [sets.sums(sets.values).view(np.int64), sets.sizes, wanted.to_arrow()]
+        bitmaps = signature_tree.hashed_bitmaps(sets) if share == 1 else [b""] * len(sets)
+        return [sets.sums(sets.values).view(np.int64), sets.sizes, wanted.to_arrow(), bitmaps]
 
-    return map_blocks(docs, compute, "set_id long, n_shingles long, shingles array<long>", *carried)
+    schema = "set_id long, n_shingles long, shingles array<long>, bitmap binary"
+    return map_blocks(docs, compute, schema, *carried)
 
 
 def _equal_sets(
     docs: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's set, and for each set that isn't empty its size and one row that has it."""
-    members = scratch.stage(_shingled(docs, similarity.width, 0, row_key()).drop("shingles"))
+    """Each row's set, and for each set that isn't empty its size and its `first` row."""
+    shingled = _shingled(docs, similarity.width, 0, row_key())
+    members = scratch.stage(shingled.drop("shingles", "bitmap"))
     sets = members.where("n_shingles > 0").groupBy("set_id")
     return members, sets.agg(
         F.min("n_shingles").alias("n_shingles"),
-        F.min("row_key").alias("row_key"),
-        F.min("row_key.doc_id").alias("first_id"),
+        F.min(F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("first"),
         F.count("*").alias("copies"),
     )
 
@@ -175,7 +183,8 @@ def _shingles_of_candidates(
     docs: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """Every set that may have a link, with all its `shingles`."""
-    candidates = only_rows(docs, _possibly_linked(docs, sets, similarity), scratch)
+    first_rows = _possibly_linked(docs, sets, similarity).select("first.row_key")
+    candidates = only_rows(docs, first_rows, scratch)
     return scratch.stage(_shingled(candidates, similarity.width, 1).dropDuplicates(["set_id"]))
 
 
@@ -203,6 +212,36 @@ def _homes(held: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _placed(held: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The `_homes` that are worth sending a set's shingles to.
+
+    A text pieced together from many others has many homes, but hardly a partner in any. Homes too
+    large for one task, even as hashed bitmaps, keep all their sets.
+    """
+    homes = scratch.stage(_homes(held, similarity))
+    columns = homes.columns
+
+    def with_partner(home: pa.Table) -> pa.Table:
+        bitmaps, sizes = home["bitmap"].to_pylist(), home["n_shingles"].to_numpy()
+        possible = signature_tree.may_have_partner(bitmaps, sizes, similarity.percent)
+        return home.select(columns).filter(possible)
+
+    described = homes.groupBy("home").agg(
+        F.count("*").alias("sets"),
+        F.min("n_shingles").alias("smallest"),
+        _parts_needed(similarity, F.lit(True)).alias("parts"),
+    )
+    # Even with its home's smallest set, a set may not share enough.
+    least_union = F.col("n_shingles") + F.col("smallest") - F.col("shared")
+    sized = attach(homes, described.where("sets > 1"), ["home"]).where(
+        100 * F.col("shared") >= similarity.percent * least_union
+    )
+    fits = F.col("parts") <= _HASHED_PARTS
+    hashed = attach(sized.where(fits), held.select("set_id", "bitmap"), ["set_id"])
+    screened = hashed.groupBy("home").applyInArrow(with_partner, homes.schema)
+    return scratch.stage(screened.union(sized.where(~fits).select(*columns)))
+
+
 def _parts_needed(similarity: Similarity, among: Column) -> Column:
     """Aggregate over a home: how many parts its sets that are `among` the chosen fill."""
     by_size = F.col("n_shingles") / similarity.part_shingles
@@ -220,7 +259,7 @@ def _spanning_links(held: DataFrame, similarity: Similarity, scratch: Scratch) -
     are then compared with the rest of their home, so a large group of near copies costs about its
     size and not its square.
     """
-    placed = scratch.stage(_homes(held, similarity))
+    placed = _placed(held, similarity, scratch)
     untypical = 1 - F.col("shared") / F.col("n_shingles")
     homes = (
         placed.groupBy("home")
@@ -288,7 +327,7 @@ def _per_tile(
 ) -> DataFrame:
     """Run `walk` on every tile: the sets of one part of a home, or of two parts that meet."""
     tile = {"first": F.least("part", "other"), "second": F.greatest("part", "other")}
-    tiles = attach(placed, held.drop("n_shingles"), ["set_id"]).withColumns(tile)
+    tiles = attach(placed, held.select("set_id", "shingles"), ["set_id"]).withColumns(tile)
     return tiles.groupBy("home", *tile).applyInArrow(
         lambda sets: walk(similarity.percent, sets.sort_by("set_id")), schema
     )
@@ -298,7 +337,7 @@ def _trees(tile: pa.Table) -> tuple[signature_tree.Node, signature_tree.Node]:
     """The trees of a tile's two parts, or the same tree twice."""
     lists = tile["shingles"].combine_chunks()
     sets = Ragged.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-    leaves = signature_tree.signatures(sets, tile["n_shingles"].to_numpy())
+    leaves = signature_tree.exact_leaves(sets)
     parts = tile["part"].to_pylist()
     trees = [
         signature_tree.build_tree([leaf for leaf in leaves if parts[leaf.member] == part])

@@ -79,7 +79,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies and near copies, named by its smallest id."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir)).drop("row_key")
+    return near_duplicate_groups(read_corpus_table(spark, data_dir)).drop("row_key", "leads")
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:

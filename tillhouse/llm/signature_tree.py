@@ -1,8 +1,11 @@
 """Signature trees: finding the similar pairs among the few sets that one task holds.
 
 A node has the OR of its sets' bitmaps and the range of their sizes. Two trees are walked together,
-and a pair of nodes is given up as soon as the largest overlap that they allow is too small. Every
-shingle that two of the sets share has a bit of its own, so at two leaves that bound is exact.
+and a pair of nodes is given up as soon as the largest overlap that they allow is too small.
+
+Bitmaps come in two kinds. A hashed one has a few bits per shingle, is cheap to move and rules pairs
+out. An exact one gives a bit of its own to every shingle that two of the sets share, so that at two
+leaves the bound is the overlap itself.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,32 +18,65 @@ from tillhouse.llm.blocks import Ragged
 
 @dataclass
 class Node:
-    """A leaf stands for the set numbered `member`; an inner node names any one of its sets."""
+    """A leaf stands for the set numbered `member`; an inner node names any one of its sets.
+
+    No set has more than `most_shingles` in its bitmap, or more than `collisions` beyond its bits.
+    """
 
     bitmap: int
     smallest: int
     largest: int
-    most_bits: int
+    most_shingles: int
+    collisions: int
     member: int
     children: tuple["Node", ...] = ()
     connected: bool = False
 
 
-def signatures(sets: Ragged, sizes: np.ndarray) -> list[Node]:
-    """A leaf for each set. `sizes` also counts shingles left out because no other set has them."""
+def _leaf(bits: np.ndarray, size: int, shingles: int, member: int) -> Node:
+    bitmap = int.from_bytes(bits.tobytes(), "little")
+    return Node(bitmap, size, size, shingles, shingles - bitmap.bit_count(), member, connected=True)
+
+
+def exact_leaves(sets: Ragged) -> list[Node]:
+    """A leaf with an exact bitmap for each set."""
     _, shingle, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     shared = holders > 1
     bits = sets.holding(np.cumsum(shared)[shingle] - 1).where(shared[shingle])
     leaves = []
-    for member, size in enumerate(sizes.tolist()):
+    for member, size in enumerate(sets.sizes.tolist()):
         own = bits[member]
         flags = np.zeros(own.max(initial=-1) + 1, bool)
         flags[own] = True
-        bitmap = int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-        leaves.append(Node(bitmap, size, size, len(own), member, connected=True))
+        leaves.append(_leaf(np.packbits(flags, bitorder="little"), size, len(own), member))
     return leaves
 
 
+def hashed_bitmaps(sets: Ragged) -> list[bytes]:
+    """Two to four bits per shingle. Widths are powers of two, so a bitmap can be folded."""
+    widths = 2 ** np.ceil(np.log2(np.maximum(2 * sets.sizes, 64))).astype(np.int64)
+    flags, owners = Ragged.of_sizes(np.zeros(widths.sum(), bool), widths), sets.owners
+    flags.values[flags.bounds[owners] + (sets.values.view(np.int64) & widths[owners] - 1)] = True
+    return [np.packbits(flags[member]).tobytes() for member in range(len(sets))]
+
+
+def may_have_partner(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, whether the hashed bitmaps leave room for a link with any of the others."""
+    widths, possible = np.array([len(bitmap) for bitmap in bitmaps]), np.zeros(len(sizes), bool)
+
+    def folded(member: int, width: int) -> Node:
+        layers = np.frombuffer(bitmaps[member], np.uint8).reshape(-1, width)
+        size = int(sizes[member])
+        return _leaf(np.bitwise_or.reduce(layers), size, size, member)
+
+    for width in set(widths.tolist()):
+        in_reach = (widths >= width) & (percent * sizes <= 100 * sizes[widths == width].max())
+        tree = build_tree([folded(member, width) for member in np.flatnonzero(in_reach).tolist()])
+        roots = connected_members(tree, tree, percent, len(sizes))
+        possible |= np.bincount(roots)[roots] > 1
+    return possible
+
+
 def build_tree(leaves: list[Node]) -> Node:
     """Bits are in hash order, so sorting by bitmap is min-hashing: similar sets become siblings."""
     level = sorted(leaves, key=lambda leaf: (leaf.bitmap, leaf.smallest))
@@ -55,7 +91,8 @@ def _parent(left: Node, right: Node) -> Node:
         left.bitmap | right.bitmap,
         min(left.smallest, right.smallest),
         max(left.largest, right.largest),
-        max(left.most_bits, right.most_bits),
+        max(left.most_shingles, right.most_shingles),
+        max(left.collisions, right.collisions),
         left.member,
         (left, right),
     )
@@ -74,7 +111,8 @@ def similar_pairs(
                 left, right = a.children
                 pending += [(left, right), (right, right), (left, left)]
             continue
-        overlap = min((a.bitmap & b.bitmap).bit_count(), a.most_bits, b.most_bits)
+        overlap = (a.bitmap & b.bitmap).bit_count() + min(a.collisions, b.collisions)
+        overlap = min(overlap, a.most_shingles, b.most_shingles)
         least_union = max(a.smallest, overlap) + max(b.smallest, overlap) - overlap
         if 100 * overlap < percent * least_union or (skip and skip(a, b)):
             continue
