@@ -55,8 +55,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     """Per row and leaked item: `doc_id`, `row_key`, `item_id`, `covered`, `coverage` and `tiles`.
 
     `benchmark` has an integer `item_id` and `text`. Texts of fewer than `min_match` tokens, null
-    and empty ones among them, match nothing on either side. Every row of both tables is compared
-    on its own, whatever its id. If either table is empty, so is the result.
+    and empty ones among them, match nothing on either side. Every row of both tables is compared on
+    its own, whatever its id. If either table is empty, so is the result. Texts of any length are
+    read whole, and other columns are ignored whatever their names. Equally long tiles go by their
+    start.
     """
     tokenized = map_blocks(
         benchmark,

@@ -110,7 +110,7 @@ def dedup_lines(
 
     A null or empty text is one empty line. Rows with the same id are one document, and each is
     returned. A row without an id keeps all its lines and claims none. An empty table gives an empty
-    result.
+    result. Texts of any length are read whole, and other columns are ignored whatever their names.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)

@@ -61,7 +61,8 @@ def select_mixture(docs: DataFrame, recipe: Recipe, tokens: Column | None = None
     Tokens are words unless `tokens` gives another count. Documents are never cut, so a leaf may
     exceed its quota by less than one. Rows that agree in `doc_id`, `lang` and `source`, null or
     not, are one document with all their tokens. Documents without tokens, as for null and empty
-    texts, are never used. An empty table gives an empty result.
+    texts, are never used. An empty table gives an empty result. Texts of any length are read whole,
+    and other columns are ignored whatever their names. Equal draws go by id.
     """
     scratch = Scratch(docs.sparkSession)
     tokens = F.size(words_of(whole_text())) if tokens is None else tokens

@@ -199,7 +199,8 @@ def find_personal_data(
     At the default score, context can't remove an email, IPv4 address, card, international phone
     number or IBAN, and the kinds without a checksum or a clear shape need a supporting word. Spans
     of one kind never overlap; those of different kinds may. Null and empty texts have none. Every
-    row is searched on its own, whatever its id, and an empty table gives an empty result.
+    row is searched on its own, whatever its id, and an empty table gives an empty result. Texts of
+    any length are read whole, and other columns are ignored whatever their names.
     """
 
     @F.pandas_udf(SPANS)

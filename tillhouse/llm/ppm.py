@@ -35,11 +35,12 @@ def score_with_ppm(
 ) -> DataFrame:
     """Per row: `doc_id`, `row_key`, `n_bytes`, its log10 probability `score`, and `bits_per_byte`.
 
-    The model is learned from the rows where `training` is true; to score with a reference corpus,
-    pass the union of both. A text is coded as its words, with A to Z lower-cased and single spaces
+    The model is learned from the rows where `training` is true; to score with another corpus, pass
+    the union of both. A text is coded as its words, with A to Z lower-cased and single spaces
     between them, and then an end. A null or empty text is its end alone. Every row is learned from
     and scored on its own, whatever its id. Without training rows each byte costs 8 bits, and an
-    empty table gives an empty result. `max_common` changes only the plan; see `sum_values`.
+    empty table gives an empty result. `max_common` changes only the plan; see `sum_values`. Texts
+    of any length are read whole, and other columns are ignored whatever their names.
     """
     if order not in ORDERS:
         raise ValueError(f"The order must be one of {list(ORDERS)}.")

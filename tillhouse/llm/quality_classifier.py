@@ -72,7 +72,8 @@ def classify_quality(docs: DataFrame, model: QualityModel | None = None) -> Data
     """Per row: `doc_id`, its `score` and whether it is `kept`, by `model` or the corpus's own.
 
     Null, empty and wordless texts score 0. Every row is scored on its own, whatever its id, and an
-    empty table gives an empty result.
+    empty table gives an empty result. Texts of any length are read whole, and other columns are
+    ignored whatever their names. A score of exactly `THRESHOLD` is kept.
     """
     score = (model or train_quality_model(docs)).score(docs.sparkSession)
     scored = docs.select("doc_id", score.alias("score"))

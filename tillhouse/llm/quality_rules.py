@@ -71,7 +71,9 @@ def apply_quality_rules(
     A document is kept if it passes the base rules and every rule at the level that `calibrate`
     gives its stratum. Null and empty texts have no words and fail the base rules. Null is a stratum
     of its own. Rows with a null id are judged but can't be labelled. Repeated rows are each judged
-    and count once in the holdout. An empty table gives an empty result.
+    and count once in the holdout. An empty table gives an empty result. Texts of any length are
+    read whole, and other columns are ignored whatever their names. A measure equal to its cutoff
+    passes.
     """
     scratch = Scratch(docs.sparkSession)
     statistics = scratch.stage(text_statistics(docs, strata))

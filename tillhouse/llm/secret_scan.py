@@ -71,9 +71,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Per candidate: `doc_id`, `path`, `start`, `end`, the `candidate`, and `before` and `after`.
 
     Positions count code points from 0, and `end` is exclusive. Null and empty texts have no
-    candidates, and a null path says nothing. Rows with a null id are scanned like others. Rows
-    that repeat an id, a path and a text give their candidates once. An empty table gives an empty
-    result.
+    candidates, and a null path says nothing. Rows with a null id are scanned like others. Rows that
+    repeat an id, a path and a text give their candidates once. An empty table gives an empty
+    result. Texts of any length are read whole, and other columns are ignored whatever their names.
     """
     text = whole_text()
     cut = docs.select(
