@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Every stage takes `(spark, docs, sf_dir)` and passes on all columns that it is given. A stage's
-docstring names its operator, which defines the result for nulls, repeated rows and empty tables.
+Every stage takes `(spark, docs, sf_dir)`, judges texts of any length whole, passes on all columns
+whatever their names, and turns an empty table into an empty one. Only the last adds columns, which
+replace any of the same name. Each names its operator, which also defines how ties are broken.
 """
 
 import argparse
