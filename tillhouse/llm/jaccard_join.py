@@ -33,8 +33,6 @@ from tillhouse.sources.scratch import Scratch
 
 # Every step ends in a stored table, after which its shuffle files are of no use.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# One task takes the hashed bitmaps of this many parts.
-_HASHED_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -216,7 +214,7 @@ def _placed(held: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
     """The `_homes` that are worth sending a set's shingles to.
 
     A text pieced together from many others has many homes, but hardly a partner in any. Homes too
-    large for one task, even as hashed bitmaps, keep all their sets.
+    large for one task keep all their sets.
     """
     homes = scratch.stage(_homes(held, similarity))
     columns = homes.columns
@@ -236,7 +234,7 @@ def _placed(held: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
     sized = attach(homes, described.where("sets > 1"), ["home"]).where(
         100 * F.col("shared") >= similarity.percent * least_union
     )
-    fits = F.col("parts") <= _HASHED_PARTS
+    fits = F.col("parts") == 1
     hashed = attach(sized.where(fits), held.select("set_id", "bitmap"), ["set_id"])
     screened = hashed.groupBy("home").applyInArrow(with_partner, homes.schema)
     return scratch.stage(screened.union(sized.where(~fits).select(*columns)))
