@@ -230,3 +230,19 @@ def test_a_stopped_compaction_shows_nothing_and_a_repeated_one_rewrites_nothing(
     maintenance.compact(lake)
     assert (lake.version, len(lake.data_files(SALES))) == (version, 1)
     assert rows(lake.read(SALES)) == before
+
+
+def test_adopted_tables_are_copied_into_buckets_on_request(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.lake.MAX_PLAIN_ROWS", 1)
+    tables = {
+        SALES: frame(spark, SALES, [sale("a"), sale("a", origem="S2")]),
+        LEDGER: frame(spark, LEDGER, [ledger_row("done"), ledger_row("open", status="falha")]),
+    }
+    for table, table_rows in tables.items():
+        table_rows.write.parquet(str(tmp_path / table.name))
+    lake.adopt({table: str(tmp_path / table.name) for table in tables})
+    maintenance.compact(lake, adopted=True)
+    for table, table_rows in tables.items():
+        assert rows(lake.read(table)) == rows(table_rows)
+        assert rows(lake.read_near(table, table_rows.limit(1))) == rows(table_rows.limit(1))
+    assert not gold.gold_is_stale(lake)

@@ -29,6 +29,7 @@ from tillhouse.streaming.sink import UNTIL_CAUGHT_UP, read_stream
 def deliver(spark, tmp_path, monkeypatch):
     """Add rows to the folders of some tables and run a job over those streams until it is idle."""
     monkeypatch.setattr(sink, "BATCHES_BETWEEN_MERGES", 2)
+    monkeypatch.setattr("tillhouse.plans.load.LOADS_BETWEEN_COMPACTIONS", 2)
 
     def run(start, rows_by_table):
         streams = []

@@ -176,7 +176,7 @@ def repair(spark: SparkSession, args: Arguments) -> DataFrame:
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files that many loads leave behind."""
     lake = _existing_lake(spark, args)
-    maintenance.compact(lake, file_bytes=args.file_bytes)
+    maintenance.compact(lake, file_bytes=args.file_bytes, adopted=args.adopted)
     return inspection.table_sizes(lake)
 
 
@@ -280,7 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(reprocess, "lake", "catalog")
     add(correct, "lake", "catalog", "records")
     add(repair, "lake")
-    add(compact, "lake").add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command = add(compact, "lake")
+    command.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    command.add_argument("--adopted", action="store_true", help="copy adopted tables in as well")
     add(export, "lake", "folder")
     command = add(generate, "catalog", "folder")
     command.add_argument("origins", nargs="+")

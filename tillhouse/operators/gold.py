@@ -1,8 +1,9 @@
 """The three Gold measures: revenue, number of sales and average ticket."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average_ticket, or_zero, revenue, signed_log
@@ -25,8 +26,19 @@ SUMS = ["faturamento", "quantidade_vendas"]
 
 
 def with_ticket(totals: DataFrame) -> DataFrame:
-    ticket = average_ticket(F.col("faturamento"), F.col("quantidade_vendas"))
-    return totals.withColumn("ticket_medio", ticket)
+    return totals.withColumn("ticket_medio", _ticket())
+
+
+# Every load needs these expressions for four tables, so they are kept.
+@cache
+def _ticket() -> Column:
+    return average_ticket(F.col("faturamento"), F.col("quantidade_vendas"))
+
+
+@cache
+def _summed_totals(kind: str) -> tuple[Column, Column]:
+    sales = or_zero(F.sum("quantidade_vendas")).alias("quantidade_vendas")
+    return revenue("faturamento", kind).alias("faturamento"), sales
 
 
 def measures(sales: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -37,11 +49,7 @@ def measures(sales: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roll_up(totals: DataFrame, by: Sequence[str], kind: str = REVENUE) -> DataFrame:
     """The three measures per group, from rows that already hold sums."""
-    sums = (
-        revenue("faturamento", kind).alias("faturamento"),
-        or_zero(F.sum("quantidade_vendas")).alias("quantidade_vendas"),
-    )
-    return with_ticket(totals.groupBy(*by).agg(*sums))
+    return with_ticket(totals.groupBy(*by).agg(*_summed_totals(kind)))
 
 
 def overall(sales: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import Enum, auto
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,6 +29,7 @@ from tillhouse.operators.keyed import absent_from, in_one_task_if_few, narrowed
 from tillhouse.operators.ledger import Action
 from tillhouse.operators.running import sum_before
 from tillhouse.plans.gold import GoldUpdate
+from tillhouse.plans.maintenance import compact
 from tillhouse.plans.run import Run
 from tillhouse.schemas import (
     ARCHIVE,
@@ -48,6 +50,9 @@ from tillhouse.sources.store import Part
 
 # A larger plan isn't broadcast, and joining it to the bytes then takes a shuffle of its own.
 MAX_BROADCAST_PLAN_BYTES = 256 * 1024 * 1024
+# Compacting this often bounds the small parts that every load has to scan.
+LOADS_BETWEEN_COMPACTIONS = 30
+_LOADS = "loads"
 
 
 class Step(Enum):
@@ -76,6 +81,7 @@ class Workload:
         return self.new_files + self.resumed_files
 
     @staticmethod
+    @cache
     def aggregates() -> dict[str, Column]:
         """The fields as aggregates over the rows of `plan_files`."""
         new, resumed = F.col("action") == Action.NEW, F.col("action") == Action.RESUME
@@ -104,6 +110,7 @@ class Load:
         self._run = run
         self._scratch = scratch
         self._files, self._workload = self._plan()
+        self._lanes = records.parsing_tasks(lake.spark, self._workload.pending_bytes)
 
     def execute(
         self,
@@ -120,17 +127,34 @@ class Load:
             self._register()
             return lake.read(OUTCOMES, [])
 
-        rows, counters = [], None
+        with_gold = until is Step.GOLD_REFRESHED
         if self._workload.pending_files:
             with self._files_in_lanes() as files:
-                _, (rows, counters) = concurrently(
+                rows, counters = self._register_and_write_rows(files)
+                if until is Step.ROWS_WRITTEN:
+                    return lake.read(OUTCOMES, [])
+                _, (derived, gold, marts) = concurrently(
                     lake.spark,
-                    lambda: self._register_and_archive(files),
-                    lambda: self._write_rows(files),
+                    lambda: self._archive(files),
+                    lambda: self._write_derived(rows, counters, with_gold),
                 )
-        if until is Step.ROWS_WRITTEN:
+        elif until is Step.ROWS_WRITTEN:
             return lake.read(OUTCOMES, [])
-
+        else:
+            rows, (derived, gold, marts) = [], self._write_derived([], None, with_gold)
+
+        loads = lake.marks.get(_LOADS, 0) + 1
+        marks = {**(marks or {}), **(gold.marks if with_gold else {}), _LOADS: loads}
+        lake.commit([*rows, *derived, *along_with], replace=marts, marks=marks)
+        if with_gold and loads % LOADS_BETWEEN_COMPACTIONS == 0:
+            compact(lake, self._run)
+        return lake.read(OUTCOMES, [part for part in derived if part.table is OUTCOMES])
+
+    def _write_derived(
+        self, rows: Sequence[Part], counters: DataFrame | None, with_gold: bool
+    ) -> tuple[list[Part], GoldUpdate, list[Part]]:
+        """Write what follows from the rows: ledger update and outcomes, and Gold's tables."""
+        lake = self._lake
         gold, (results, added) = concurrently(
             lake.spark,
             lambda: GoldUpdate(lake, rows, self._scratch),
@@ -141,11 +165,9 @@ class Load:
             lake.spark,
             lambda: self._write_ledger_update(results),
             lambda: lake.write(OUTCOMES, self._summarised(self._outcomes(results), *opening)),
-            lambda: gold.write(self._run) if until is Step.GOLD_REFRESHED else [],
+            lambda: gold.write(self._run) if with_gold else [],
         )
-        marks = {**(marks or {}), **(gold.marks if until is Step.GOLD_REFRESHED else {})}
-        lake.commit([*rows, *ledger_update, outcomes, *along_with], replace=marts, marks=marks)
-        return lake.read(OUTCOMES, [outcomes])
+        return [*ledger_update, outcomes], gold, marts
 
     def _per_attempt(self, table: DataFrame) -> DataFrame:
         """A table with no more rows than there are attempts."""
@@ -184,8 +206,7 @@ class Load:
     def _files_in_lanes(self) -> Iterator[DataFrame]:
         """The pending files with their bytes, partitioned by `lane` and kept for the block."""
         contents, key = self._deliveries.contents, self._deliveries.content_key
-        work = self._workload
-        lanes = records.parsing_tasks(self._lake.spark, work.pending_bytes)
+        work, lanes = self._workload, self._lanes
         lane = F.floor(F.col("work_before") / (work.pending_bytes + 1) * lanes).cast("int")
         described = {*key, *ARCHIVE.columns, "file_id", "archived"} - {"content"}
         pending = self._files.where(F.col("action") != Action.SKIP)
@@ -204,20 +225,23 @@ class Load:
         if self._workload.new_files:
             planned = self._files.withColumn("bronze_uri", F.lit(None))
             rows = ledger.new_ledger_rows(planned, self._run.id)
-            self._lake.commit(append=[self._lake.write(LEDGER, rows)])
+            # Free ids of adopted tables are looked for here, while the files are being parsed.
+            free_ids = self._lake.id_marks(SALES) | self._lake.id_marks(REJECTS)
+            self._lake.commit(append=[self._lake.write(LEDGER, rows)], marks=free_ids)
 
-    def _register_and_archive(self, files: DataFrame) -> None:
-        self._register()
+    def _archive(self, files: DataFrame) -> None:
+        """Two lanes to a task leave cores free for the small writes that run beside this one."""
         if self._workload.pending_without_address:
-            missing = files.where("NOT archived")
+            missing = files.where("NOT archived").coalesce((self._lanes + 1) // 2)
             self._lake.archive.append_gathered(missing, self._run.processing_date)
 
-    def _write_rows(self, files: DataFrame) -> tuple[list[Part], DataFrame]:
+    def _register_and_write_rows(self, files: DataFrame) -> tuple[list[Part], DataFrame]:
         """Write the new sales and rejects. Returns them, uncommitted, and each file's counters."""
-        classified, measured = self._scratch.stage_measured(
-            self._classify(files),
-            extent=silver.key_extent(F.isnull("motivo")),
-            rejects=F.count("motivo"),
+        sizes = {"extent": silver.key_extent(F.isnull("motivo")), "rejects": F.count("motivo")}
+        _, (classified, measured) = concurrently(
+            self._lake.spark,
+            self._register,
+            lambda: self._scratch.stage_measured(self._classify(files), **sizes),
         )
         rows = concurrently(
             self._lake.spark,

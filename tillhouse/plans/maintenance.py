@@ -86,14 +86,17 @@ def _commit_without(lake: Lake, unwanted: DataFrame, parts: Sequence[Part], run:
     commit_with_gold(lake, [rewritten, *parts], run, affected, lake.retiring(SALES, files))
 
 
-def compact(lake: Lake, run: Run | None = None, file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    lake: Lake, run: Run | None = None, file_bytes: int = TARGET_FILE_BYTES, adopted: bool = False
+) -> None:
     """Merge the small files that many loads leave behind into files of about `file_bytes` at most.
 
     No row changes, large parts stay, and readers see all the old files or all the new. Each table
-    is laid out by what it is searched by, so that a lookup can skip most files.
+    is laid out by what it is searched by, so that a lookup can skip most files. With `adopted`,
+    adopted tables are copied into that layout too; their own files stay as they are.
     """
     catch_up_gold(lake, run)
-    merges = (partial(lake.write_merged, table, file_bytes) for table in LAYOUTS)
+    merges = (partial(lake.write_merged, table, file_bytes, adopted) for table in LAYOUTS)
     retired, merged = (list(chain(*parts)) for parts in zip(*concurrently(lake.spark, *merges)))
     sales = [p for p in [*lake.parts(SALES), *merged] if p.table is SALES and p not in retired]
     if merged:

@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles more classes than the default cache holds, and a stream repeats the load.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each start of a stream would compile those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -131,12 +131,16 @@ class Lake(TableStore):
         part = self.write_laid_out(LEDGER, rows, most_rows)
         return replace(part, marks={_SETTLED_PARTS: len(self.parts(LEDGER))})
 
-    def write_merged(self, table: Table, file_bytes: int) -> tuple[list[Part], list[Part]]:
+    def write_merged(
+        self, table: Table, file_bytes: int, adopted: bool
+    ) -> tuple[list[Part], list[Part]]:
         """Rewrite a table's small parts as one, in files of about `file_bytes` at most.
 
-        Returns the old parts and the new. The ledger's unsettled parts are merged with them.
+        Returns the old parts and the new. The ledger's unsettled parts are merged with them, and
+        so is `adopted` data on request.
         """
         merged, parts, marks = self.small_parts(table), self.parts(table), {}
+        merged += [part for part in parts if adopted and part.adopted]
         if not merged:
             return [], []
         if table is LEDGER:

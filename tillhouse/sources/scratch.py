@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.sources.filesystem import Folder
 
+# Writer options for folders whose completeness is known without Hadoop's marker file.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -61,7 +64,7 @@ class Scratch(Folder):
     def stage(self, frame: DataFrame) -> DataFrame:
         """Write the rows and return them as a table."""
         path = self.child(uuid4().hex)
-        frame.write.parquet(path)
+        frame.write.options(**NO_MARKER).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def stage_measured(

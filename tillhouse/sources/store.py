@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import Table
 from tillhouse.session import concurrently
 from tillhouse.sources.filesystem import Folder
+from tillhouse.sources.scratch import NO_MARKER
 
 SMALL_PART_BYTES = 4 * 1024**3
 BUCKET = "bucket"
@@ -157,7 +158,7 @@ class TableStore:
         name = f"{self.version + 1:010d}-{uuid4().hex[:12]}{'-buckets' * bucketed}"
         part, folders = Part(table, f"{table.name}/{name}"), {BUCKET: "bigint"} if bucketed else {}
         conformed = Table(table.name, table.columns | folders).conform(rows)
-        conformed.write.partitionBy(list(folders)).parquet(self.path(part))
+        conformed.write.options(**NO_MARKER).partitionBy(list(folders)).parquet(self.path(part))
         return part
 
     def write_all(self, rows_by_table: Mapping[Table, DataFrame]) -> list[Part]:
