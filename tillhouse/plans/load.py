@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import Enum, auto
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -81,7 +80,6 @@ class Workload:
         return self.new_files + self.resumed_files
 
     @staticmethod
-    @cache
     def aggregates() -> dict[str, Column]:
         """The fields as aggregates over the rows of `plan_files`."""
         new, resumed = F.col("action") == Action.NEW, F.col("action") == Action.RESUME
