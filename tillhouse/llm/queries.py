@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_leaks
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.documents import row_key, whole_text
 from tillhouse.llm.jaccard_join import near_duplicate_groups
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.mixing import select_mixture
@@ -17,6 +17,7 @@ from tillhouse.llm.quality_rules import apply_quality_rules
 from tillhouse.llm.recipes import SHARDS, TRAINING_MIX
 from tillhouse.llm.sharding import assign_shards, even_tree, place
 from tillhouse.llm.unigram import score_with_unigrams
+from tillhouse.operators.keyed import attach
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -108,16 +109,21 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, how many, and the best coverage of one."""
+    """Per row: whether it holds benchmark items, how many, and the best coverage of one.
+
+    A row is judged by its own text, also where ids are null or repeated. Items count once per id.
+    """
     docs = read_corpus_table(spark, data_dir)
     leaks = (
         find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-        .groupBy("doc_id")
+        .groupBy("row_key", "item_id")
+        .agg(F.max("coverage").alias("coverage"))
+        .groupBy("row_key")
         .agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
     )
+    contaminated = F.isnotnull("n_items").alias("contaminated")
     return (
-        docs.select("doc_id")
-        .join(leaks, "doc_id", "left")
-        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "coverage")
+        attach(docs.select(row_key()), leaks, ["row_key"], "left")
+        .select("row_key.doc_id", contaminated, "n_items", "coverage")
         .fillna(0, ["n_items", "coverage"])
     )
