@@ -1,11 +1,13 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import rows
+from tests.comparing import ordered, rows
 from tests.llm.corpus import frame, odd_rows, prose
-from tillhouse.llm import queries
+from tillhouse.llm import queries, seed_join
 from tillhouse.llm.blocks import mixed
 from tillhouse.llm.decontamination import Tiling, find_leaks
 from tillhouse.llm.tiling import greedy_tiles
@@ -65,6 +67,41 @@ def test_whole_reordered_and_disguised_items_are_found(spark, tiling):
     ]
 
 
+@pytest.mark.parametrize("bitmap_words", [1, seed_join.MAX_BITMAP_WORDS])
+def test_the_join_loses_no_leak_of_items_that_share_a_template(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(seed_join, "MAX_BITMAP_WORDS", bitmap_words)
+    draws, template = random.Random(3), "which of these is the right answer".split()
+    items = [template + [f"w{n}x{at}" for at in range(4 + n)] for n in range(16)]
+
+    def piece(item: list[str]) -> list[str]:
+        return [*item[draws.randrange(len(item)) :][: draws.randint(2, 8)], "and"]
+
+    texts = [template * (n % 2) + piece(item) + piece(item) for n, item in enumerate(items * 4)]
+    texts.append([word for item in items for word in item])
+    expected = [
+        (doc_id, item_id, sorted(tiles))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (tiles := tiles_by_hand(item, text, 3)) and 2 * sum(t[2] for t in tiles) >= len(item)
+    ]
+    docs = frame(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS).coalesce(1)
+    found = find_leaks(docs, benchmark, Tiling(min_match=3, part_tokens=60))
+    assert rows(found, "doc_id", "item_id", "tiles") == ordered(expected)
+
+
+def test_the_query_judges_rows_with_null_or_repeated_ids_by_their_own_text(spark, tmp_path):
+    item = prose(1, 30)
+    corpus = [(None, item), (None, prose(2)), (1, item), (1, item), (1, prose(3)), (2, None)]
+    frame(spark, corpus).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark = spark.createDataFrame([(None, item)], ITEMS).coalesce(1)
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean, leaked = (False, 0, 0.0), (True, 1, 1.0)
+    assert rows(queries.decontamination(spark, tmp_path)) == ordered(
+        (doc_id, *(leaked if text == item else clean)) for doc_id, text in corpus
+    )
+
+
 def test_the_query_flags_every_document_that_quotes_an_item(spark, data_dir, duck):
     quoting = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     verdicts = dict(rows(queries.decontamination(spark, data_dir), "doc_id", "contaminated"))
@@ -76,4 +113,5 @@ def test_the_query_flags_every_document_that_quotes_an_item(spark, data_dir, duc
 def test_an_empty_table_on_either_side_gives_an_empty_result(spark):
     benchmark = spark.createDataFrame([(1, prose(1))], ITEMS)
     assert find_leaks(frame(spark, []), benchmark).collect() == []
+    assert find_leaks(frame(spark, []), benchmark, Tiling(part_tokens=1)).collect() == []
     assert find_leaks(frame(spark, [(1, prose(1))]), benchmark.limit(0)).collect() == []

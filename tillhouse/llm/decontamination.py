@@ -1,33 +1,38 @@
 """Finding documents that contain benchmark items, also with their passages reordered.
 
-A seed is a run of `min_match` tokens. Documents are joined to items on their seeds where they are
-read, so no text is shuffled. Every tile consists of seeds; only where those cover enough of an item
-are the two tiled. Tokens are words without ASCII punctuation and with A to Z lower-cased.
+A seed is a run of `min_match` tokens, and documents are joined to items on their seeds. Every tile
+consists of seeds; only where those cover enough of an item are the two tiled. Tokens are words
+without ASCII punctuation and with A to Z lower-cased.
+
+A benchmark counted to be small is broadcast, and nothing is shuffled. A larger one meets the
+documents in `seed_join`, and only the texts that may hold an item move to be tiled.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tillhouse.llm.blocks import (
     FOLD_CASE_AND_PUNCTUATION,
     KeyIndex,
     Ragged,
+    cut_into_blocks,
     map_blocks,
     ranges,
     shingles,
     split_words,
+    text_bytes,
 )
-from tillhouse.llm.documents import row_key, without_rows
+from tillhouse.llm.documents import only_rows, row_key, without_rows
+from tillhouse.llm.seed_join import seeded_pairs
 from tillhouse.llm.tiling import greedy_tiles
+from tillhouse.operators.keyed import attach
 from tillhouse.sources.scratch import Scratch
 
 _TILES = "array<struct<item_start: int, text_start: int, length: int>>"
@@ -38,8 +43,8 @@ _LEAKS = f"array<struct<item_id: long, covered: int, coverage: double, tiles: {_
 class Tiling:
     """An item has leaked if tiles of at least `min_match` tokens cover `percent` of its tokens.
 
-    The benchmark is broadcast in parts of about `part_tokens` tokens, 8 bytes each, and the corpus
-    is read once for each part. That bounds memory and doesn't change any result.
+    A benchmark is broadcast if it has at most `part_tokens` tokens, 8 bytes each. Of a larger one,
+    a text meets about that many at a time. That bounds memory and doesn't change any result.
     """
 
     min_match: int = 5
@@ -60,21 +65,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     read whole, and other columns are ignored whatever their names. Equally long tiles go by their
     start.
     """
-    tokenized = map_blocks(
-        benchmark,
-        lambda block: [_tokens(block).to_arrow()],
-        "tokens array<long>",
-        F.col("item_id").cast("long"),
-    )
+
+    def tokenize(block: Ragged) -> list:
+        tokens = _tokens(block)
+        return [tokens.to_arrow(), shingles(tokens, tiling.min_match).to_arrow()]
+
+    item_id = F.col("item_id").cast("long")
+    tokenized = map_blocks(benchmark, tokenize, "tokens array<long>, seeds array<long>", item_id)
     with Scratch(docs.sparkSession) as scratch:
         items, measured = scratch.stage_measured(
             tokenized.where(F.size("tokens") >= tiling.min_match).distinct(),
             tokens=F.coalesce(F.sum(F.size("tokens")), F.lit(0)),
         )
-        parts = max(math.ceil(measured["tokens"] / tiling.part_tokens), 1)
-        part = F.pmod(F.xxhash64("item_id", "tokens"), F.lit(parts))
-        found = [_leaks(docs, items.where(part == n).toArrow(), tiling) for n in range(parts)]
-    return reduce(DataFrame.union, found).select("row_key.doc_id", "row_key", F.inline("leaks"))
+        if measured["tokens"] <= tiling.part_tokens:
+            found = _leaks_by_broadcast(docs, items, tiling)
+        else:
+            found = _leaks_by_join(docs, items, tiling, scratch)
+    return found.select("row_key.doc_id", "row_key", F.inline("leaks"))
 
 
 def drop_contaminated(
@@ -89,11 +96,16 @@ def _tokens(block: Ragged) -> Ragged:
     return split_words(block, FOLD_CASE_AND_PUNCTUATION).hashes
 
 
-def _leaks(docs: DataFrame, items: pa.Table, tiling: Tiling) -> DataFrame:
+def _unpacked(items: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The items' ids, all their tokens, and how many each has."""
     lists = items["tokens"].combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (items["item_id"].to_pylist(), lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-    )
+    sizes = lists.value_lengths().to_numpy()
+    return items["item_id"].to_pylist(), lists.flatten().to_numpy(), sizes
+
+
+def _leaks_by_broadcast(docs: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    whole = _unpacked(items.select("item_id", "tokens").toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast(whole)
     arrow_type = to_arrow_type(DataType.fromDDL(_LEAKS))
     seeds = None
 
@@ -105,6 +117,54 @@ def _leaks(docs: DataFrame, items: pa.Table, tiling: Tiling) -> DataFrame:
     return map_blocks(docs, compute, f"leaks {_LEAKS}", row_key())
 
 
+def _leaks_by_join(
+    docs: DataFrame, items: DataFrame, tiling: Tiling, scratch: Scratch
+) -> DataFrame:
+    results = Scratch(docs.sparkSession)
+    parts = results.stage(_suspected_items(docs, items, tiling, scratch))
+    suspects = only_rows(docs, parts, results).select(row_key(), text_bytes())
+    schema = StructType([suspects.schema["row_key"]]).add("leaks", DataType.fromDDL(_LEAKS))
+    arrow_type = to_arrow_type(schema["leaks"].dataType)
+
+    def leaks_of(text: np.ndarray, part: pa.ListScalar) -> list[dict]:
+        seeds = _Seeds(*_unpacked(pa.Table.from_struct_array(part.values)), tiling)
+        return seeds.leaks_per_text(Ragged(text, np.array([0, len(text)])))[0]
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for covered, block in cut_into_blocks(batch["text_bytes"]):
+                texts, rows = _tokens(block), batch[covered]
+                leaks = [leaks_of(texts[row], part) for row, part in enumerate(rows["items"])]
+                columns = [rows["row_key"], pa.array(leaks, arrow_type)]
+                yield pa.record_batch(columns, ["row_key", "leaks"])
+
+    return attach(suspects, parts, ["row_key"]).mapInArrow(tile, schema)
+
+
+def _suspected_items(
+    docs: DataFrame, items: DataFrame, tiling: Tiling, scratch: Scratch
+) -> DataFrame:
+    """The `items` that each `row_key` may hold, over as many rows as keep each part small."""
+
+    def seeds_of(block: Ragged) -> Ragged:
+        return shingles(_tokens(block), tiling.min_match)
+
+    size = F.size("tokens").cast("long")
+    needed = F.ceil(size * tiling.percent / 100)
+    items = items.withColumns(
+        {"item": F.xxhash64("item_id", "tokens"), "size": size, "needed": needed}
+    )
+    pairs = scratch.stage(seeded_pairs(docs, items, seeds_of, tiling.min_match, scratch))
+    parts = pairs.groupBy("row_key").agg(F.ceil(F.sum("size") / tiling.part_tokens).alias("parts"))
+    contents = items.select("item", F.struct("item_id", "tokens").alias("content"))
+    return (
+        attach(attach(pairs, parts, ["row_key"]), contents, ["item"])
+        .groupBy("row_key", F.pmod("item", "parts"))
+        .agg(F.collect_list("content").alias("items"))
+        .select("row_key", "items")
+    )
+
+
 class _Seeds:
     """The seeds of some items, each with its positions among the items' tokens."""
 
