@@ -37,6 +37,14 @@ def test_quotas_add_up_to_the_budget_or_to_all_there_is(spark):
         assert all(0 <= row.quota <= row.tokens for row in found)
 
 
+def test_a_hundred_thousand_sources_of_one_language_fill_to_a_common_level(spark):
+    supply = spark.range(100_000).selectExpr(
+        "'web' AS domain", "'en' AS lang", "string(id) AS source", "IF(id % 2 = 0, 4, 90) AS tokens"
+    )
+    quotas = leaf_quotas(supply, Recipe(), 1_000_000)
+    assert rows(quotas.groupBy("tokens", "quota").count()) == [(4, 4, 50_000), (90, 16, 50_000)]
+
+
 def test_each_leaf_takes_whole_epochs_and_then_the_shortest_sufficient_prefix(spark):
     corpus = [(n, "w " * (1 + n % 9), "en", "rare" if n % 6 == 0 else "big") for n in range(600)]
     docs = frame(spark, corpus)

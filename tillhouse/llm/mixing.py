@@ -134,7 +134,9 @@ def _shared_out(
     siblings = Window.partitionBy(*ancestors, "budget")
     driest_first = siblings.orderBy(capacity / weight, level)
     remaining = F.col("budget") - sum_of_earlier(capacity, driest_first)
-    sharing = F.sum(weight).over(driest_first.rowsBetween(0, Window.unboundedFollowing))
+    # Spark sums a frame that is open towards the end anew for every row, so the order is reversed.
+    driest_last = siblings.orderBy((capacity / weight).desc(), F.desc(level))
+    sharing = weight + sum_of_earlier(weight, driest_last)
     share = F.least(capacity, F.max("rate").over(siblings) * weight)
     # Rounding the running total, not each share, loses no token.
     running = F.round(F.sum("share").over(driest_first)).cast("long")
