@@ -71,6 +71,19 @@ def test_rare_grams_get_the_same_price_through_the_join(spark, order, max_common
     assert rows(found, "doc_id", "score") == [pytest.approx(row) for row in expected]
 
 
+def test_stored_models_score_another_corpus_and_add_up(spark, tmp_path):
+    for part in (CORPUS[:10], CORPUS[10:20]):
+        ppm.train_ppm(frame(spark, part), 3).write.parquet(str(tmp_path), mode="append")
+    model, others = spark.read.parquet(str(tmp_path)), frame(spark, CORPUS[20:])
+
+    score = plain_ppm([text for _, text in CORPUS[:20]], 3)
+    expected = ordered((row[0], score(row[1])) for row in CORPUS[20:])
+    found = ppm.score_with_ppm(others, order=3, model=model)
+    assert rows(found, "doc_id", "score") == [pytest.approx(row) for row in expected]
+    with pytest.raises(ValueError, match="order 4"):
+        ppm.score_with_ppm(others, model=model)
+
+
 def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
     def packed(context: bytes, byte: int) -> int:
         return int.from_bytes(context) << 8 | byte

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import FOLD_CASE, SPACE, Ragged, eight_bytes, translated
-from tillhouse.llm.tallies import MAX_COMMON_KEYS, count_keys, sum_values
+from tillhouse.llm.tallies import MAX_COMMON_KEYS, KeysOf, count_keys, sum_values
 from tillhouse.sources.scratch import Scratch
 
 ORDERS = range(2, 5)
@@ -30,24 +30,38 @@ ALPHABET = 256
 START, END = ord("\t"), ord("\n")
 
 
+def train_ppm(docs: DataFrame, order: int = 4) -> DataFrame:
+    """A corpus's model as a table of grams and counts, to store and pass to `score_with_ppm`.
+
+    The union of two such tables is the model of both corpora. Texts are read as they are there.
+    """
+    counts = count_keys(docs, _grams_of(order), F.lit(True))
+    return counts.select(F.col("key").alias(_gram_column(order)), "count")
+
+
 def score_with_ppm(
-    docs: DataFrame, training: Column, order: int = 4, max_common: int = MAX_COMMON_KEYS
+    docs: DataFrame,
+    training: Column | None = None,
+    order: int = 4,
+    max_common: int = MAX_COMMON_KEYS,
+    model: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: `doc_id`, `row_key`, `n_bytes`, its log10 probability `score`, and `bits_per_byte`.
 
-    The model is learned from the rows where `training` is true; to score with another corpus, pass
-    the union of both. A text is coded as its words, with A to Z lower-cased and single spaces
+    Counts come from the rows where `training` is true, from a `model` that `train_ppm` has made,
+    or from both. A text is coded as its words, with A to Z lower-cased and single spaces
     between them, and then an end. A null or empty text is its end alone. Every row is learned from
     and scored on its own, whatever its id. Without training rows each byte costs 8 bits, and an
     empty table gives an empty result. `max_common` changes only the plan; see `sum_values`. Texts
     of any length are read whole, and other columns are ignored whatever their names.
     """
-    if order not in ORDERS:
-        raise ValueError(f"The order must be one of {list(ORDERS)}.")
-    grams_of = partial(_grams, order=order)
+    grams_of = _grams_of(order)
+    counts = count_keys(docs, grams_of, F.lit(False) if training is None else training)
+    if model is not None:
+        counts = _with_model(counts, model, order)
     with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.stage(count_keys(docs, grams_of, training))
-        prices = Scratch(docs.sparkSession).stage(price_grams(counts, order))
+        prices = price_grams(scratch.stage(counts), order).where("seen > 0")
+        prices = Scratch(docs.sparkSession).stage(prices)
     return sum_values(docs, grams_of, prices, ["score"], max_common).select(
         "row_key.doc_id",
         "row_key",
@@ -57,6 +71,26 @@ def score_with_ppm(
     )
 
 
+def _gram_column(order: int) -> str:
+    return f"gram_of_order_{order}"
+
+
+def _with_model(counts: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    if _gram_column(order) not in model.columns:
+        raise ValueError(f"The model wasn't trained with order {order}.")
+    return (
+        counts.union(model.select(_gram_column(order), F.lit(0), "count"))
+        .groupBy("key")
+        .agg(F.sum("seen").alias("seen"), F.sum("count").alias("count"))
+    )
+
+
+def _grams_of(order: int) -> KeysOf:
+    if order not in ORDERS:
+        raise ValueError(f"The order must be one of {list(ORDERS)}.")
+    return partial(_grams, order=order)
+
+
 def _grams(block: Ragged, order: int) -> Ragged:
     """One gram for each byte that a text is coded as."""
     folded = translated(block.values, FOLD_CASE).copy()
