@@ -6,7 +6,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows
+from tests.comparing import ordered, rows
 from tests.llm.corpus import frame, odd_rows, prose
 from tillhouse.llm import secret_scan
 
@@ -65,6 +65,23 @@ def test_the_forest_tells_held_out_secrets_from_their_look_alikes(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_masking_replaces_only_the_findings_and_keeps_every_row(spark):
+    feature = {name: f"f{number}" for number, name in enumerate(secret_scan.features([]))}
+    forest = secret_scan.SecretForest("{secret_name} - {harmless_path}".format(**feature), ("key",))
+    text = "é\U0001f600 pwd='hunter2222' commit = hunter2222\ntoken: abcd1234efgh=="
+    hidden = "é\U0001f600 pwd='<SECRET>' commit = hunter2222\ntoken: <SECRET>"
+    exposed = [(1, text, "en", "app"), (1, text, "en", "app"), (None, text, None, None)]
+    harmless = [(1, text, "en", "tests"), *odd_rows()]
+    docs = frame(spark, exposed + harmless)
+
+    masked = secret_scan.mask_secrets(docs, forest)
+    assert masked.columns == docs.columns
+    expected = [(doc_id, hidden, *rest) for doc_id, _, *rest in exposed] + harmless
+    found = rows(masked, "doc_id", "text", "lang", "source", "row", "path")
+    assert found == ordered((*row, "clash", "clash") for row in expected)
+    assert secret_scan.mask_secrets(frame(spark, []), forest).collect() == []
+
+
 def test_without_labels_every_candidate_is_kept_and_an_empty_table_gives_none(spark):
     unlabelled = spark.createDataFrame([(None,) * 5], FINDINGS)
     forest = secret_scan.train_secret_forest(unlabelled)

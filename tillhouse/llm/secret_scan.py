@@ -15,10 +15,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import row_key, whole_text
+from tillhouse.llm.documents import only_rows, row_key, whole_text, without_rows
+from tillhouse.operators.keyed import attach
 from tillhouse.sources.scratch import Scratch
 
 CONTEXT = 48
+MASK = "<SECRET>"
 _TOKEN = "[A-Za-z0-9_+/-]"
 # A token of 16 characters or more, or of 8 or more that is the value of an assignment.
 CANDIDATE = (
@@ -67,6 +69,35 @@ def scan_secrets(
     return forest.score(find_candidates(docs, path)).where(F.col("score") >= threshold)
 
 
+def mask_secrets(
+    docs: DataFrame, forest: SecretForest, path: str = "source", threshold: float = 0.5
+) -> DataFrame:
+    """The rows with everything that `scan_secrets` finds replaced by `MASK`.
+
+    Every row stays, also a repeated one, with all its other columns; null texts stay null. While
+    the rows with a finding are counted to be few, no other text is shuffled.
+    """
+    scratch = Scratch(docs.sparkSession)
+    secret = F.col("score") >= threshold
+    shown = F.struct("number", F.when(secret, MASK).otherwise(F.col("candidate")).alias("shown"))
+    changes = scratch.stage(
+        forest.score(_numbered_candidates(docs, path))
+        .groupBy("row_key", "path")
+        .agg(F.sort_array(F.collect_list(shown)).alias("found"), F.max(secret).alias("changed"))
+        .where("changed")
+        .select("row_key", F.struct("path").alias("place"), "found.shown")
+    )
+    place = F.struct(F.col(path).cast("string").alias("path")).alias("place")
+    rows = only_rows(docs, changes, scratch).select(F.struct("*").alias("row"), row_key(), place)
+    gaps = F.split("row.text", CANDIDATE)
+    pieces = F.zip_with(gaps, "shown", lambda gap, then: F.concat_ws("", gap, then))
+    text = F.coalesce(F.array_join(pieces, ""), "row.text")
+    masked = attach(rows, changes, ["row_key", "place"], "left").select(
+        F.col("row").withField("text", text).alias("row")
+    )
+    return without_rows(docs, changes, scratch).union(masked.select("row.*"))
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Per candidate: `doc_id`, `path`, `start`, `end`, the `candidate`, and `before` and `after`.
 
@@ -75,6 +106,10 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     repeat an id, a path and a text give their candidates once. An empty table gives an empty
     result. Texts of any length are read whole, and other columns are ignored whatever their names.
     """
+    return _numbered_candidates(docs, path).drop("row_key", "number")
+
+
+def _numbered_candidates(docs: DataFrame, path: str) -> DataFrame:
     text = whole_text()
     cut = docs.select(
         row_key(),
@@ -109,6 +144,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             "candidate",
             F.right(before, F.lit(CONTEXT)).alias("before"),
             "after",
+            "row_key",
+            "number",
         )
     )
 
