@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import ordered, rows
 from tests.llm.corpus import frame, odd_rows
-from tillhouse.llm.sharding import assign_shards, even_tree, group, place, shard, write_shards
+from tillhouse.llm.sharding import (
+    assign_shards,
+    even_tree,
+    group,
+    place,
+    plan_moves,
+    shard,
+    write_shards,
+)
 
 KEYS = 30_000
 
@@ -43,6 +51,13 @@ def test_one_more_shard_takes_rows_only_into_itself(spark, shards):
     assert {b for a, b in moved if a != b} == {shards}
 
 
+def test_the_planned_moves_are_exactly_the_rows_whose_shard_changes(spark):
+    planned = plan_moves(spark.range(KEYS).toDF("doc_id"), tree(1), tree(3))
+    changed = {(a, b): count for (a, b), count in moves(spark, tree(1), tree(3)).items() if a != b}
+    assert Counter(rows(planned, "old.shard", "new.shard")) == changed
+    assert plan_moves(frame(spark, odd_rows()), tree(1), tree(1)).collect() == []
+
+
 def test_slots_are_gapless_and_written_shards_hold_every_row(spark, tmp_path):
     corpus = [(n, f"text {n}") for n in range(700)] + odd_rows()
     docs = frame(spark, corpus)

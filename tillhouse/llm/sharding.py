@@ -118,6 +118,16 @@ def assign_shards(docs: DataFrame, regions: Sequence[Node], seed: int = 0) -> Da
     return numbered.select("row.*", *_LEVELS, F.col("offset").alias("slot"))
 
 
+def plan_moves(docs: DataFrame, before: Sequence[Node], after: Sequence[Node]) -> DataFrame:
+    """The rows that a change of the tree moves: `doc_id`, and its `old` and `new` place.
+
+    Only ids are read and nothing is shuffled. Rows with the same id, or with none, move together.
+    """
+    key = F.col("doc_id").cast("long")
+    places = F.struct(place(key, before).alias("old"), place(key, after).alias("new"))
+    return docs.select("doc_id", F.inline(F.array(places))).where(F.col("old") != F.col("new"))
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` as new Parquet folders `region=/rack=/shard=`.
 
