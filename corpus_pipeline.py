@@ -7,6 +7,8 @@ replace any of the same name. Each names its operator, which also defines how ti
 
 import argparse
 from dataclasses import replace
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from tillhouse.llm.queries import read_corpus_table
 from tillhouse.llm.recipes import SHARDS, TRAINING_MIX
 from tillhouse.llm.sharding import assign_shards, even_tree, write_shards
 from tillhouse.session import build_session
+from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import Scratch
 
 # A corpus that has just lost its copies shouldn't get any back, so weights are met by leaving out.
@@ -67,12 +70,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, data_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but every stage's result is kept in `work_dir` and returned under its name.
+
+    A result gets its name only when it is complete, and a later call for the same data folder goes
+    on after the last that has. Take a new `work_dir` once the data or the settings have changed.
+    """
+    work = Folder(spark, work_dir)
+    lineage = sha256(Folder(spark, data_dir).uri.encode())
+    docs, results = read_corpus_table(spark, data_dir), {}
+    for name, stage in STAGES:
+        lineage.update(f"/{name}".encode())
+        stored = f"{name}-{lineage.hexdigest()[:12]}"
+        if not work.exists(stored):
+            draft = f"draft-{uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(work.child(draft))
+            work.move(draft, stored)
+        docs = results[name] = spark.read.parquet(work.child(stored))
+    return results
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("shards", help="the new folder to write the shards to")
+    parser.add_argument("--work", help="a folder that keeps each stage's result, to resume from")
     args = parser.parse_args()
-    write_shards(run(build_session(), args.data), args.shards)
+    spark = build_session()
+    results = run_resumably(spark, args.data, args.work or Scratch(spark).uri)
+    for name, docs in results.items():
+        print(f"{name}: {docs.count():,} documents")
+    write_shards(results["sharding"], args.shards)
 
 
 if __name__ == "__main__":
