@@ -65,6 +65,32 @@ def test_the_whole_run_gives_distinct_documents_in_the_wanted_proportions(spark,
     assert 0.35 < crawled / len(sharded) < 0.48
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def drop_first(spark, docs, data_dir):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, data_dir):
+        started.append("second")
+        return docs.where("doc_id > 1" if len(started) > 2 else "raise_error('stopped') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    for name, size in (("data", 3), ("other", 4)):
+        spark.range(size).toDF("doc_id").write.parquet(str(tmp_path / name / "documents.parquet"))
+
+    def run(name: str) -> list[tuple]:
+        results = corpus_pipeline.run_resumably(spark, str(tmp_path / name), str(tmp_path / "work"))
+        return rows(results["second"])
+
+    with pytest.raises(Exception, match="stopped"):
+        run("data")
+    assert run("data") == [(2,)]
+    assert started == ["first", "second", "second"]
+    assert run("other") == [(2,), (3,)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
