@@ -91,6 +91,16 @@ def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, mo
     assert run("other") == [(2,), (3,)]
 
 
+def test_the_command_reports_its_stages_and_writes_shards(spark, tmp_path, monkeypatch, capsys):
+    spark.range(3, numPartitions=1).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/shards"])
+    corpus_pipeline.main()
+    assert capsys.readouterr().out == "sharding: 3 documents\n"
+    assert rows(spark.read.parquet(f"{tmp_path}/shards"), "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
