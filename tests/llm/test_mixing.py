@@ -1,12 +1,16 @@
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import ordered, rows
 from tests.llm.corpus import frame, odd_rows, words
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import Recipe, leaf_quotas, mix_documents, select_mixture
+from tillhouse.session import default_settings
 
 SUPPLY = "domain string, lang string, source string, tokens long"
+NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors(spark):
@@ -70,5 +74,34 @@ def test_odd_rows_are_repeated_with_all_their_columns_unless_they_have_no_tokens
     assert rows(mixed, "doc_id", "text", "lang", "source") == ordered(expected)
 
 
-def test_an_empty_table_gives_an_empty_result(spark):
-    assert select_mixture(frame(spark, []), Recipe()).collect() == []
+@pytest.mark.parametrize(("by_length", "room"), [(False, 10**6), (True, 0)])
+def test_cutoffs_keep_exactly_the_rows_of_the_selected_documents(
+    spark, monkeypatch, by_length, room
+):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CUTOFF_BYTES", room)
+    sources = ["big", "big", "big", "big", "rare", None, "banned"]
+    corpus = [(n, "w " * (n % 9), "en" if n % 5 else None, sources[n % 7]) for n in range(400)]
+    corpus += [(doc_id, None, *leaf) for doc_id, _, *leaf in corpus[:60]]
+    corpus += [(None, *rest) for _, *rest in corpus[:20]] + odd_rows()[:7]
+    weights = {"source": {"banned": 0}}
+    recipe = Recipe({"rare": "books"}, weights, budget=0.7, max_epochs=3, seed=3)
+    docs, tokens = frame(spark, corpus), F.length("text") if by_length else None
+
+    uses = rows(select_mixture(docs, recipe, tokens), "doc_id", "lang", "source")
+    expected = [row for row in corpus for use in uses if use == (row[0], *row[2:])]
+    with default_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        found = rows(mix_documents(docs, recipe, tokens), "doc_id", "text", "lang", "source")
+    assert {expected.count(row) for row in corpus if row[1] and row[3] != "banned"} >= {0, 1, 2}
+    assert found == ordered(expected)
+
+
+def test_mixing_shuffles_no_text(spark, capsys):
+    with default_settings(spark, NO_AUTOMATIC_BROADCASTS):
+        mix_documents(frame(spark, odd_rows()[:7]), Recipe(budget=0.5)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("operator", [select_mixture, mix_documents])
+def test_an_empty_table_gives_an_empty_result(spark, operator):
+    assert operator(frame(spark, []), Recipe()).collect() == []

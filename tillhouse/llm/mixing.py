@@ -13,13 +13,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import whole_text, words_of
+from tillhouse.llm.documents import WORD, whole_text, words_of
 from tillhouse.llm.offsets import sum_of_earlier, with_offsets
 from tillhouse.operators.keyed import attach
 from tillhouse.sources.scratch import Scratch
 
 LEVELS = ("domain", "lang", "source")
 OTHER_DOMAIN = "other"
+MAX_BROADCAST_CUTOFF_BYTES = 64 * 1024 * 1024
+_DOCUMENT = ("doc_id", "lang", "source")
 
 
 @dataclass(frozen=True)
@@ -64,42 +66,99 @@ def select_mixture(docs: DataFrame, recipe: Recipe, tokens: Column | None = None
     texts, are never used. An empty table gives an empty result. Texts of any length are read whole,
     and other columns are ignored whatever their names. Equal draws go by id.
     """
+    drawn, _ = _drawn_documents(docs, recipe, tokens, Scratch(docs.sparkSession))
+    uses = F.col("whole_epochs") + F.col("in_prefix").cast("long")
+    return (
+        drawn.where(uses > 0)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), (uses - 1).cast("int"))))
+        .select("doc_id", "leaf.*", "n_tokens", "epoch", "leaf_quota")
+    )
+
+
+def mix_documents(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+    """The rows, with all their columns, as often as `select_mixture` uses their document.
+
+    A leaf's prefix is known by its last draw, so every row is judged where it is read. Texts are
+    shuffled only if these cutoffs exceed `MAX_BROADCAST_CUTOFF_BYTES`.
+    """
     scratch = Scratch(docs.sparkSession)
+    drawn, partly_empty = _drawn_documents(docs, recipe, tokens, scratch)
+    turn = F.struct(_draw(recipe), "doc_id")
+    cutoffs, measured = scratch.stage_measured(
+        drawn.groupBy("leaf", "whole_epochs").agg(
+            F.max(F.when(F.col("in_prefix"), turn)).alias("last_turn")
+        ),
+        size=F.sum(F.octet_length(F.to_json(F.struct("*")))),
+    )
+    if (measured["size"] or 0) <= MAX_BROADCAST_CUTOFF_BYTES:
+        cutoffs = F.broadcast(cutoffs)
+    rows = _rows_of_counted_documents(docs, tokens, partly_empty).select(
+        "doc_id", _leaf(recipe), F.struct("*").alias("row")
+    )
+    uses = F.col("whole_epochs") + F.when(turn <= F.col("last_turn"), 1).otherwise(0)
+    return (
+        attach(rows, cutoffs, ["leaf"])
+        .withColumn("use", F.explode(F.array_repeat(F.lit(0), uses.cast("int"))))
+        .select("row.*")
+    )
+
+
+def _leaf(recipe: Recipe) -> Column:
+    domain = _looked_up("source", recipe.domains, OTHER_DOMAIN).alias("domain")
+    return F.struct(domain, "lang", "source").alias("leaf")
+
+
+def _draw(recipe: Recipe) -> Column:
+    """A document's place in the seeded order of its leaf's last, partial epoch."""
+    return F.xxhash64(F.lit(recipe.seed), "whole_epochs", "doc_id").alias("draw")
+
+
+def _drawn_documents(
+    docs: DataFrame, recipe: Recipe, tokens: Column | None, scratch: Scratch
+) -> tuple[DataFrame, DataFrame | None]:
+    """The documents of the leaves in use, with their `whole_epochs` and whether `in_prefix`.
+
+    Also each `document` that has rows both with and without tokens, if there are any such.
+    """
     tokens = F.size(words_of(whole_text())) if tokens is None else tokens
     counted, corpus = scratch.stage_measured(
-        docs.groupBy("doc_id", "lang", "source")
-        .agg(F.sum(tokens).alias("n_tokens"))
+        docs.select(*_DOCUMENT, F.greatest(tokens, F.lit(0)).alias("own"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.sum("own").alias("n_tokens"), (F.min("own") == 0).alias("partly_empty"))
         .where("n_tokens > 0")
-        .withColumn("domain", _looked_up("source", recipe.domains, OTHER_DOMAIN)),
+        .withColumn("leaf", _leaf(recipe)),
         rows=F.count("*"),
         tokens=F.sum("n_tokens"),
+        partly_empty=F.count_if("partly_empty"),
     )
-    supply = scratch.stage(counted.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")))
+    supply = counted.select("leaf.*", "n_tokens").groupBy(*LEVELS)
+    supply = scratch.stage(supply.agg(F.sum("n_tokens").alias("tokens")))
     quotas = leaf_quotas(supply, recipe, round(recipe.budget * (corpus["tokens"] or 0)))
-    leaf = F.struct(*LEVELS).alias("leaf")
     plan = quotas.where("quota > 0").select(
-        leaf,
+        F.struct(*LEVELS).alias("leaf"),
         F.col("quota").alias("leaf_quota"),
         F.expr("quota DIV tokens").alias("whole_epochs"),
         F.expr("quota % tokens").alias("prefix"),
     )
-    drawn = attach(counted.select("doc_id", "n_tokens", leaf), scratch.stage(plan), ["leaf"])
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "whole_epochs", "doc_id"))
-    uses = F.col("whole_epochs") + (F.col("offset") < F.col("prefix")).cast("long")
+    planned = attach(counted.select("doc_id", "n_tokens", "leaf"), scratch.stage(plan), ["leaf"])
+    drawn = planned.select("*", _draw(recipe))
+    drawn = with_offsets(drawn, "leaf", F.col("n_tokens"), corpus["rows"])
+    partly_empty = counted.where("partly_empty").select(F.struct(*_DOCUMENT).alias("document"))
     return (
-        with_offsets(drawn, "leaf", F.col("n_tokens"), corpus["rows"])
-        .where(uses > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), (uses - 1).cast("int"))))
-        .select("doc_id", "leaf.*", "n_tokens", "epoch", "leaf_quota")
+        drawn.withColumn("in_prefix", F.col("offset") < F.col("prefix")),
+        partly_empty if corpus["partly_empty"] else None,
     )
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """The rows, with all their columns, as often as `select_mixture` uses them."""
-    document = F.struct("doc_id", "lang", "source").alias("document")
-    uses = select_mixture(docs, recipe, tokens).select(document)
-    rows = docs.select(document, F.struct("*").alias("row"))
-    return rows.join(uses.hint("shuffle_hash"), "document").select("row.*")
+def _rows_of_counted_documents(
+    docs: DataFrame, tokens: Column | None, partly_empty: DataFrame | None
+) -> DataFrame:
+    """The rows whose document has tokens. Only those without any of their own are looked up."""
+    filled = whole_text().rlike(WORD) if tokens is None else F.greatest(tokens, F.lit(0)) > 0
+    if partly_empty is None:
+        return docs.where(filled)
+    belongs = F.struct(*_DOCUMENT) == partly_empty["document"]
+    return docs.where(filled).union(docs.where(~filled).join(partly_empty, belongs, "left_semi"))
 
 
 def leaf_quotas(supply: DataFrame, recipe: Recipe, budget: int) -> DataFrame:
