@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.operators import keyed
 from tillhouse.operators.keyed import (
     absent_from,
     attach,
@@ -26,6 +27,8 @@ BACKLOG_ORDER = ["received_at", *RECORD_KEY]
 STORED_ORDER = ["ingested_at", "venda_sk"]
 # What a branch states about a sale; the total is derived from it.
 STATED_VALUES = ["filial", "produto", "categoria", "data_venda", "quantidade", "valor_unitario"]
+# Broadcasting all keys of a large batch pays only against this many times as many stored sales.
+_STORED_PER_BROADCAST_KEY = 20
 
 
 def key_extent(is_candidate: Column) -> Column:
@@ -41,9 +44,51 @@ def possible_matches(stored: DataFrame, candidates: DataFrame, extent: Row) -> D
     Silver's files are sorted by key, so the ranges let Parquet skip nearly all of them when a
     batch comes from one origin. What is read isn't shuffled unless the batch is large.
     """
+    return narrowed(_within(stored, extent), candidates, SALE_KEY, extent["rows"])
+
+
+def _within(stored: DataFrame, extent: Row) -> DataFrame:
     for name in SALE_KEY:
         stored = stored.where(F.col(name).between(*extent[name]))
-    return narrowed(stored, candidates, SALE_KEY, extent["rows"])
+    return stored
+
+
+class Contest:
+    """Candidates of a given `key_extent`, and the `stored` sales that may have the key of one.
+
+    In a large batch, the keys that occur more than once are located first, from hashes alone. Only
+    their rows are then shuffled and compared. If they are too many to broadcast, all rows are.
+    """
+
+    def __init__(self, candidates: DataFrame, stored: DataFrame, extent: Row, scratch: Scratch):
+        self._contested, self._alone = candidates, None
+        if _is_small_batch(extent["rows"], stored):
+            self.stored = possible_matches(stored, candidates, extent)
+            return
+        self.stored = _within(stored, extent)
+        shared, measured = scratch.stage_measured(
+            keyed.shared_hashes(self.stored, candidates, SALE_KEY), keys=F.count("*")
+        )
+        if measured["keys"] <= keyed.MAX_BROADCAST_KEYS:
+            self.stored = keyed.by_hashes(self.stored, shared, SALE_KEY, "left_semi")
+            self._contested = keyed.by_hashes(candidates, shared, SALE_KEY, "left_semi")
+            self._alone = keyed.by_hashes(candidates, shared, SALE_KEY, "left_anti")
+
+    def corrections(self) -> DataFrame:
+        """The `corrections` among all candidates."""
+        change = {"action": F.lit("inserted"), "revenue_change": F.col("valor_total").cast(REVENUE)}
+        return self._with_uncontested(corrections(self._contested, self.stored), change)
+
+    def _with_uncontested(self, winners: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        if self._alone is None:
+            return winners
+        return winners.unionByName(self._alone.withColumns(columns))
+
+
+def _is_small_batch(rows: int, stored: DataFrame) -> bool:
+    if rows <= keyed.MAX_SINGLE_TASK_ROWS:
+        return True
+    return rows <= keyed.MAX_BROADCAST_KEYS and rows * _STORED_PER_BROADCAST_KEY <= stored.count()
 
 
 def new_sales(

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import silver, validation
+from tillhouse.operators import keyed, silver, validation
 from tillhouse.plans.gold import catch_up_gold, commit_with_gold, covering, gold_is_stale
 from tillhouse.plans.run import Run
 from tillhouse.schemas import LEDGER, RECOVERIES, REJECTS, REMOVED_SALES, SALE_KEY, SALES
@@ -51,10 +51,9 @@ def apply_corrections(
     candidates = validation.accepted(validation.classify(records, catalog))
     candidates, measured = scratch.stage_measured(candidates, extent=silver.key_extent(F.lit(True)))
     near = lake.read_with_files(SALES, lake.buckets_of(SALES, candidates))
-    stored = scratch.stage(silver.possible_matches(near, candidates, measured["extent"]))
-    changes, counted = scratch.stage_measured(
-        silver.corrections(candidates, stored), rows=F.count("*")
-    )
+    contest = silver.Contest(candidates, near, measured["extent"], scratch)
+    stored = contest.stored = scratch.stage(contest.stored)
+    changes, counted = scratch.stage_measured(contest.corrections(), rows=F.count("*"))
 
     stamped = changes.withColumn("ingested_at", F.lit(run.started_at))
     added = lake.write_numbered(SALES, stamped, counted["rows"])
@@ -76,12 +75,15 @@ def repair_silver(lake: Lake, run: Run | None = None) -> DataFrame:
 
 def _commit_without(lake: Lake, unwanted: DataFrame, parts: Sequence[Part], run: Run) -> None:
     """Append parts and remove stored sales, by rewriting only the data files that hold them."""
-    files = [name for (name,) in unwanted.select("data_file").distinct().collect()]
+    per_file = dict(keyed.count_by(unwanted, ["data_file"], "rows").collect())
+    files, row_ids = list(per_file), unwanted.select("venda_sk")
     if not files:
         commit_with_gold(lake, parts, run)
         return
+    if sum(per_file.values()) <= keyed.MAX_BROADCAST_KEYS:
+        row_ids = F.broadcast(row_ids)
     affected = lake.read_with_files(SALES).where(F.col("data_file").isin(files))
-    remaining = affected.join(unwanted.select("venda_sk"), "venda_sk", "left_anti")
+    remaining = affected.join(row_ids, "venda_sk", "left_anti")
     rewritten = lake.write_laid_out(SALES, remaining, affected.count())
     commit_with_gold(lake, [rewritten, *parts], run, affected, lake.retiring(SALES, files))
 
