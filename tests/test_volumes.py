@@ -1,12 +1,26 @@
 """How much large jobs move and hold. All sales and files here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, frame, record, sale
+from tests.builders import at, frame, line, record, sale, sales_file, upload
 from tests.comparing import rows
 from tillhouse.operators import keyed, silver
-from tillhouse.plans import maintenance
-from tillhouse.schemas import GOLD_OVERALL, RAW_RECORDS, SALES
+from tillhouse.plans import ingest, maintenance
+from tillhouse.schemas import GOLD_OVERALL, LOAD_REQUESTS, RAW_RECORDS, SALES, UPLOADS
+
+
+@pytest.fixture
+def broadcasts(monkeypatch) -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of every table that is marked for broadcast."""
+
+    def noting(table, broadcast=F.broadcast):
+        noted.append((table.columns, table.count()))
+        return broadcast(table)
+
+    noted = []
+    monkeypatch.setattr(F, "broadcast", noting)
+    return noted
 
 
 @pytest.mark.parametrize(("room", "compared_rows"), [(10, (4, 3)), (0, (104, 103))])
@@ -35,3 +49,18 @@ def test_a_large_correction_compares_only_sales_that_share_a_key(
     ]
     assert rows(lake.read(GOLD_OVERALL), "faturamento_total", "quantidade_vendas") == [(2050, 203)]
     assert (lake.read(SALES).count(), compared) == (203, [compared_rows])
+
+
+def test_files_reach_their_lanes_without_a_broadcast_of_their_descriptions(
+    spark, lake, catalog, broadcasts, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.operators.records._MAX_TASK_BYTES", 200)
+    uploads = [upload(n, f"V_N1_{n}", sales_file(line(n))) for n in range(6)]
+    requests = [
+        dict(zip(LOAD_REQUESTS.columns, (n, at(9), "landing", f"V_N1_{n}"))) for n in range(1, 7)
+    ]
+    outcomes = ingest.load_requests(
+        lake, frame(spark, LOAD_REQUESTS, requests), frame(spark, UPLOADS, uploads), catalog
+    )
+    assert rows(outcomes, "status", "gravadas") == [("ausente", 0)] + [("ok", 1)] * 5
+    assert {name for columns, _ in broadcasts for name in columns} == {"key_hash", "lane"}

@@ -129,8 +129,9 @@ def _answered(
         "origem": F.coalesce(F.nullif("origem", F.lit("")), origin("object_key")),
         "bronze_uri": F.lit(None).cast("string"),
     }
-    attempts = requests.withColumns(attempt).join(found.drop("content"), key, "left")
-    return Deliveries(attempts, found.select(*key, "content"), key, requests.count())
+    attempts = requests.withColumns(attempt).join(found.drop("content").hint("merge"), key, "left")
+    attempts, measured = scratch.stage_measured(attempts, rows=F.count("*"))
+    return Deliveries(attempts, found.select(*key, "content"), key, measured["rows"])
 
 
 def of_archive(archived: DataFrame, scratch: Scratch) -> Deliveries:

@@ -47,8 +47,11 @@ from tillhouse.sources.lake import MAX_PLAIN_ROWS, TARGET_FILE_BYTES, Lake
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Part
 
-# A larger plan isn't broadcast, and joining it to the bytes then takes a shuffle of its own.
+# Of the plan, only a hash and a lane per file are broadcast. Beyond this size not even those are,
+# and joining the plan to the bytes then takes a shuffle of its own.
 MAX_BROADCAST_PLAN_BYTES = 256 * 1024 * 1024
+# What a hash and a lane take in a broadcast table.
+_ROUTE_BYTES = 64
 # Compacting this often bounds the small parts that every load has to scan.
 LOADS_BETWEEN_COMPACTIONS = 30
 _LOADS = "loads"
@@ -73,7 +76,6 @@ class Workload:
     pending_without_address: int
     pending_bytes: int
     oversized_bytes: int
-    plan_bytes: int
 
     @property
     def pending_files(self) -> int:
@@ -84,7 +86,6 @@ class Workload:
         """The fields as aggregates over the rows of `plan_files`."""
         new, resumed = F.col("action") == Action.NEW, F.col("action") == Action.RESUME
         no_address, size = F.isnull("bronze_uri"), F.when(new | resumed, F.col("size_bytes"))
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
         return {
             "new_files": F.count_if(new),
             "resumed_files": F.count_if(resumed),
@@ -92,7 +93,6 @@ class Workload:
             "pending_without_address": F.count_if((new | resumed) & no_address),
             "pending_bytes": or_zero(F.sum(size)),
             "oversized_bytes": or_zero(F.sum(F.when(size > records.MAX_WHOLE_FILE_BYTES, size))),
-            "plan_bytes": or_zero(F.sum(F.when(new | resumed, row_bytes))),
         }
 
 
@@ -209,11 +209,12 @@ class Load:
         described = {*key, *ARCHIVE.columns, "file_id", "archived"} - {"content"}
         pending = self._files.where(F.col("action") != Action.SKIP)
         pending = pending.select(*sorted(described), lane.alias("lane"))
-        if work.plan_bytes <= MAX_BROADCAST_PLAN_BYTES:
-            files = contents.join(F.broadcast(pending), key)
+        if work.pending_files * _ROUTE_BYTES <= MAX_BROADCAST_PLAN_BYTES:
+            files = _joined_in_lanes(contents, pending, key, lanes)
         else:
             files = narrowed(contents, pending, key, work.pending_files).join(pending, key)
-        files = files.repartitionById(lanes, "lane").persist()
+            files = files.repartitionById(lanes, "lane")
+        files = files.persist()
         try:
             yield files
         finally:
@@ -355,3 +356,14 @@ class Load:
             .withColumns({"status": status, "flow_run_id": F.lit(self._run.id)})
             .withColumns({name: or_zero(F.when(loaded, F.col(of))) for name, of in figures.items()})
         )
+
+
+def _joined_in_lanes(
+    contents: DataFrame, pending: DataFrame, key: Sequence[str], lanes: int
+) -> DataFrame:
+    """Send the bytes to their lanes by their key's hash, and match them with the plan there."""
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    routes = F.broadcast(pending.select(key_hash, "lane").distinct())
+    routed = contents.select("*", key_hash).join(routes, "key_hash").drop("key_hash")
+    described = pending.repartitionById(lanes, "lane").hint("shuffle_hash")
+    return routed.repartitionById(lanes, "lane").join(described, ["lane", *key])
