@@ -64,3 +64,18 @@ def test_files_reach_their_lanes_without_a_broadcast_of_their_descriptions(
     )
     assert rows(outcomes, "status", "gravadas") == [("ausente", 0)] + [("ok", 1)] * 5
     assert {name for columns, _ in broadcasts for name in columns} == {"key_hash", "lane"}
+
+
+def test_a_large_batch_broadcasts_only_the_sale_keys_that_repeat(
+    spark, lake, catalog, broadcasts, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_SINGLE_TASK_ROWS", 10)
+    lake.commit(append=[lake.write(SALES, frame(spark, SALES, [sale("5"), sale("5x")]))])
+    uploads = [
+        upload(1, "V_N1_1", sales_file(line(7, "2"))),
+        upload(2, "V_N1_2", sales_file(*map(line, range(100)))),
+    ]
+    outcomes = ingest.load_uploads(lake, frame(spark, UPLOADS, uploads), catalog)
+    assert rows(outcomes, "delivery_id", "gravadas") == [(1, 1), (2, 98)]
+    assert rows(lake.read(GOLD_OVERALL), "faturamento_total", "quantidade_vendas") == [(1020, 101)]
+    assert max(size for _, size in broadcasts) == 2

@@ -74,6 +74,10 @@ class Contest:
             self._contested = keyed.by_hashes(candidates, shared, SALE_KEY, "left_semi")
             self._alone = keyed.by_hashes(candidates, shared, SALE_KEY, "left_anti")
 
+    def new_sales(self, order: Sequence[str] = BACKLOG_ORDER) -> DataFrame:
+        """The `new_sales` among all candidates."""
+        return self._with_uncontested(new_sales(self._contested, self.stored, order), {})
+
     def corrections(self) -> DataFrame:
         """The `corrections` among all candidates."""
         change = {"action": F.lit("inserted"), "revenue_change": F.col("valor_total").cast(REVENUE)}

@@ -107,9 +107,10 @@ def _classified(records: DataFrame, catalog: DataFrame, scratch: Scratch) -> tup
 
 def _write_sales(lake: Lake, classified: DataFrame, extent: Row, run: Run) -> Part:
     candidates = validation.accepted(classified)
-    stored = silver.possible_matches(lake.read_near(SALES, candidates), candidates, extent)
-    sales = silver.new_sales(candidates, stored).withColumn("ingested_at", F.lit(run.started_at))
-    return lake.write_numbered(SALES, sales, extent["rows"])
+    with Scratch(lake.spark) as scratch:
+        contest = silver.Contest(candidates, lake.read_near(SALES, candidates), extent, scratch)
+        sales = contest.new_sales().withColumn("ingested_at", F.lit(run.started_at))
+        return lake.write_numbered(SALES, sales, extent["rows"])
 
 
 def _write_rejects(lake: Lake, files: DataFrame, classified: DataFrame, run: Run) -> Part:

@@ -266,8 +266,8 @@ class Load:
 
     def _write_sales(self, candidates: DataFrame, extent: Row) -> Part:
         near = self._lake.read_near(SALES, candidates)
-        stored = silver.possible_matches(near, candidates, extent)
-        sales = silver.new_sales(candidates, stored, [*ARRIVAL, "linha_origem"])
+        contest = silver.Contest(candidates, near, extent, self._scratch)
+        sales = contest.new_sales([*ARRIVAL, "linha_origem"])
         stamped = sales.withColumn("ingested_at", F.lit(self._run.started_at))
         return self._lake.write_numbered(SALES, stamped, extent["rows"])
 

@@ -121,13 +121,13 @@ def file_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sale that isn't stored yet, the record that would bring it first."""
-    candidates = validation.accepted(_classified(spark, data_dir))
-    candidates, measured = Scratch(spark).stage_measured(
+    candidates, scratch = validation.accepted(_classified(spark, data_dir)), Scratch(spark)
+    candidates, measured = scratch.stage_measured(
         candidates.select(*SALE_KEY, *silver.BACKLOG_ORDER), extent=silver.key_extent(F.lit(True))
     )
     stored = read_table(spark, data_dir, SALES)
-    stored = silver.possible_matches(stored, candidates, measured["extent"])
-    return silver.new_sales(candidates, stored).select(*SALE_KEY, *RECORD_KEY)
+    contest = silver.Contest(candidates, stored, measured["extent"], scratch)
+    return contest.new_sales().select(*SALE_KEY, *RECORD_KEY)
 
 
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
