@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, line, record, sale, sales_file, upload
+from tests.builders import at, frame, ledger_row, line, record, sale, sales_file, upload
 from tests.comparing import rows
-from tillhouse.operators import keyed, silver
+from tests.test_plans import plan
+from tillhouse.operators import keyed, ledger, silver
 from tillhouse.plans import ingest, maintenance
-from tillhouse.schemas import GOLD_OVERALL, LOAD_REQUESTS, RAW_RECORDS, SALES, UPLOADS
+from tillhouse.schemas import GOLD_OVERALL, LEDGER, LOAD_REQUESTS, RAW_RECORDS, SALES, UPLOADS
 
 
 @pytest.fixture
@@ -79,3 +80,12 @@ def test_a_large_batch_broadcasts_only_the_sale_keys_that_repeat(
     assert rows(outcomes, "delivery_id", "gravadas") == [(1, 1), (2, 98)]
     assert rows(lake.read(GOLD_OVERALL), "faturamento_total", "quantidade_vendas") == [(1020, 101)]
     assert max(size for _, size in broadcasts) == 2
+
+
+def test_resent_files_and_results_meet_the_ledger_without_a_broadcast(spark, lake):
+    lake.commit(append=[lake.write(LEDGER, frame(spark, LEDGER, [ledger_row("f1")]))])
+    known = lake.read(LEDGER)
+    planned = ledger.plan_files(lake.read(LEDGER).select("sha256", "bronze_uri"), known)
+    updated = ledger.apply_results(known, lake.read(LEDGER).withColumn("blocked", F.lit(False)))
+    assert rows(planned, "file_id", "action") == [("f1", "skip")]
+    assert "Broadcast" not in plan(planned) + plan(updated)

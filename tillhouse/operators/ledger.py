@@ -49,7 +49,8 @@ def plan_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
         "file_id": F.coalesce("file_id", objects.file_id("sha256")),
         "bronze_uri": F.coalesce("bronze_uri", "address"),
     }
-    return files.join(known, "sha256", "left").withColumns(decided).drop("completed", "address")
+    planned = files.join(known.hint("merge"), "sha256", "left")
+    return planned.withColumns(decided).drop("completed", "address")
 
 
 def new_ledger_rows(planned: DataFrame, run_id: str) -> DataFrame:
@@ -78,4 +79,5 @@ def apply_results(unfinished: DataFrame, results: DataFrame) -> DataFrame:
     if "bronze_uri" in results.columns:
         changes["bronze_uri"] = F.coalesce(result["bronze_uri"], "bronze_uri")
     packed = results.select("file_id", F.struct(*results.columns).alias("result"))
-    return unfinished.join(packed, "file_id", "left").withColumns(changes).drop("result")
+    updated = unfinished.join(packed.hint("merge"), "file_id", "left")
+    return updated.withColumns(changes).drop("result")
