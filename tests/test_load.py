@@ -89,6 +89,38 @@ def test_a_stopped_load_shows_no_rows_until_it_is_resumed(spark, lake, catalog,
     assert_day_is_loaded(lake)
 
 
+def test_a_large_load_publishes_the_rows_written_before_its_stop(
+    spark, lake, catalog, day, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.plans.load.MIN_RESUMABLE_BYTES", 0)
+    ingest.load_uploads(Lake(spark, lake.root.uri), day, catalog, until=Step.ROWS_WRITTEN)
+    lake.refresh()
+    assert lake.read(SALES).isEmpty() and lake.read(REJECTS).isEmpty()
+    assert rows(ingest.load_uploads(lake, day, catalog), *OUTCOME_COLUMNS) == OUTCOMES_OF_THE_DAY
+    assert_day_is_loaded(lake)
+    assert len(list(tmp_path.glob(f"lake/{SALES.name}/*"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("change", "quantities"), [("catalog", []), ("order", [(2,)]), ("lake", [(9,)])]
+)
+def test_rows_written_before_a_stop_are_not_used_after_a_change(
+    spark, lake, catalog, monkeypatch, change, quantities
+):
+    def uploads(direction: int):
+        files = [upload(n, f"V_N1_{n}", sales_file(line("a", n)), n * direction) for n in (1, 2)]
+        return frame(spark, UPLOADS, files)
+
+    monkeypatch.setattr("tillhouse.plans.load.MIN_RESUMABLE_BYTES", 0)
+    ingest.load_uploads(lake, uploads(1), catalog, until=Step.ROWS_WRITTEN)
+    if change == "catalog":
+        catalog = catalog.where("produto != 'Panela'")
+    if change == "lake":
+        lake.commit(append=[lake.write(SALES, frame(spark, SALES, [sale("a", quantidade=9)]))])
+    ingest.load_uploads(lake, uploads(-1 if change == "order" else 1), catalog)
+    assert rows(lake.read(SALES), "quantidade") == quantities
+
+
 def test_an_error_in_one_write_publishes_none(lake, catalog, day, monkeypatch):
     def full_disk(*arguments):
         raise OSError("no space left")

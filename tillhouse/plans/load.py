@@ -30,6 +30,7 @@ from tillhouse.operators.running import sum_before
 from tillhouse.plans.gold import GoldUpdate
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.run import Run
+from tillhouse.plans.written_rows import WrittenRows
 from tillhouse.schemas import (
     ARCHIVE,
     ARRIVAL,
@@ -54,6 +55,8 @@ MAX_BROADCAST_PLAN_BYTES = 256 * 1024 * 1024
 _ROUTE_BYTES = 64
 # Compacting this often bounds the small parts that every load has to scan.
 LOADS_BETWEEN_COMPACTIONS = 30
+# A smaller load is quicker to repeat after a stop than to keep notes for.
+MIN_RESUMABLE_BYTES = 64 * 1024 * 1024
 _LOADS = "loads"
 
 
@@ -128,7 +131,7 @@ class Load:
         with_gold = until is Step.GOLD_REFRESHED
         if self._workload.pending_files:
             with self._files_in_lanes() as files:
-                rows, counters = self._register_and_write_rows(files)
+                rows, counters = self._rows(files)
                 if until is Step.ROWS_WRITTEN:
                     return lake.read(OUTCOMES, [])
                 _, (derived, gold, marts) = concurrently(
@@ -234,6 +237,14 @@ class Load:
             missing = files.where("NOT archived").coalesce((self._lanes + 1) // 2)
             self._lake.archive.append_gathered(missing, self._run.processing_date)
 
+    def _rows(self, files: DataFrame) -> tuple[list[Part], DataFrame]:
+        """`_register_and_write_rows`, unless the same large load got that far before it stopped."""
+        if self._workload.pending_bytes < MIN_RESUMABLE_BYTES:
+            return self._register_and_write_rows(files)
+        pending = self._files.where(F.col("action") != Action.SKIP)
+        written = WrittenRows(self._lake, pending, self._catalog, self._run)
+        return written.find() or written.keep(*self._register_and_write_rows(files))
+
     def _register_and_write_rows(self, files: DataFrame) -> tuple[list[Part], DataFrame]:
         """Write the new sales and rejects. Returns them, uncommitted, and each file's counters."""
         sizes = {"extent": silver.key_extent(F.isnull("motivo")), "rejects": F.count("motivo")}
