@@ -9,6 +9,7 @@ from tests.test_plans import plan
 from tillhouse.operators import keyed, ledger, silver
 from tillhouse.plans import ingest, maintenance
 from tillhouse.schemas import GOLD_OVERALL, LEDGER, LOAD_REQUESTS, RAW_RECORDS, SALES, UPLOADS
+from tillhouse.sources import landing
 
 
 @pytest.fixture
@@ -89,3 +90,24 @@ def test_resent_files_and_results_meet_the_ledger_without_a_broadcast(spark, lak
     updated = ledger.apply_results(known, lake.read(LEDGER).withColumn("blocked", F.lit(False)))
     assert rows(planned, "file_id", "action") == [("f1", "skip")]
     assert "Broadcast" not in plan(planned) + plan(updated)
+
+
+def test_links_that_lead_nowhere_stop_no_listing(spark, tmp_path):
+    (tmp_path / "file").write_bytes(b"x")
+    for name, target in {"link": "file", "broken": "gone", "loop": "loop"}.items():
+        (tmp_path / name).symlink_to(target)
+    listed = rows(landing.list_files(spark, str(tmp_path)), "location", "size")
+    assert listed == [(str(tmp_path / name), 1) for name in ("file", "link")]
+
+
+def test_the_files_of_a_flat_folder_are_looked_up_after_being_spread(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"_{number}").write_bytes(b"x" * number)
+    # Asking for the RDD runs every stage but the last, the first to have the files in many tasks.
+    spread = landing.list_files(spark, str(tmp_path)).rdd
+    (tmp_path / "_0").write_bytes(b"x" * 40)
+    listed = spread.glom().collect()
+    assert sorted(tuple(file) for files in listed for file in files) == sorted(
+        (str(file), file.stat().st_mtime_ns, file.stat().st_size) for file in tmp_path.iterdir()
+    )
+    assert len(listed) == spark.sparkContext.defaultParallelism

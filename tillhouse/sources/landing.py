@@ -12,10 +12,14 @@ its modification time. Two layouts hold objects of any name from several buckets
 """
 
 import errno
+import os
 import posixpath
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +37,7 @@ _LONG_NAME = "(.{200})(?=.)"
 # The top levels of the tree are listed one by one, to hand their subfolders to separate tasks.
 _FAN_OUT_LEVELS = 2
 _BATCH_BYTES = 32 * 1024 * 1024
+_BATCH_NAMES = 10_000
 _ENTRY = "location string, is_file boolean, modified bigint, size bigint"
 
 
@@ -96,6 +101,7 @@ def _write_files(uploads: DataFrame, folder: str, parent: Column, overwrite: boo
     path = F.concat_ws("/", parent, F.regexp_replace(name, _LONG_NAME, "$1~/"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = None
         for batch in batches:
             for relative, content in zip(batch["path"], batch["content"]):
                 target = f"{root}/{relative}"
@@ -104,7 +110,9 @@ def _write_files(uploads: DataFrame, folder: str, parent: Column, overwrite: boo
                 draft = new_draft()
                 with filesystem.open_output_stream(draft, compression=None) as out:
                     out.write(content.as_buffer())
-                filesystem.create_dir(posixpath.dirname(target))
+                if posixpath.dirname(target) != made:
+                    made = posixpath.dirname(target)
+                    filesystem.create_dir(made)
                 filesystem.move(draft, target)
             yield batch.select(["path"])
 
@@ -138,30 +146,53 @@ def _existing_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSys
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`: its `location`, time `modified` in nanoseconds, and `size`."""
+    """Every file under `folder`: its `location`, time `modified` in nanoseconds, and `size`.
+
+    An object store lists times and sizes with the names, but a mounted folder has to be asked file
+    by file. So its top levels give only names, and all tasks share the asking, even in a flat tree.
+    """
     filesystem, root = _existing_folder(spark, folder)
 
+    def as_entries(found: list[arrow_fs.FileInfo], schema: pa.Schema) -> pa.RecordBatch:
+        return pa.record_batch(
+            [
+                [info.path for info in found],
+                [info.is_file for info in found],
+                [info.mtime_ns or 0 for info in found],
+                [info.size or 0 for info in found],
+            ],
+            schema=schema,
+        )
+
+    def names_in(location: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        with suppress(FileNotFoundError), os.scandir(location) as listing:
+            sound = (entry for entry in listing if not entry.is_symlink() or os.path.exists(entry))
+            entries = (entry for entry in sound if entry.is_file() or entry.is_dir())
+            while some := list(islice(entries, _BATCH_NAMES)):
+                paths, kinds = [entry.path for entry in some], [entry.is_file() for entry in some]
+                unknown = pa.nulls(len(some), pa.int64())
+                yield pa.record_batch([paths, kinds, unknown, unknown], schema=schema)
+
     def open_folders(recursive: bool):
+        mounted = isinstance(filesystem, arrow_fs.LocalFileSystem)
+
         def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for entry in batch.to_pylist():
-                    if entry["is_file"]:
+                files = batch.filter(batch["is_file"])
+                if mounted and recursive:
+                    found = filesystem.get_file_info(files["location"].to_pylist())
+                    files = as_entries([info for info in found if info.is_file], batch.schema)
+                yield files
+                for location in batch["location"].filter(pc.invert(batch["is_file"])).to_pylist():
+                    if mounted and not recursive:
+                        yield from names_in(location, batch.schema)
                         continue
                     selector = arrow_fs.FileSelector(
-                        entry["location"], allow_not_found=True, recursive=recursive
+                        location, allow_not_found=True, recursive=recursive
                     )
                     found = filesystem.get_file_info(selector)
                     found = [info for info in found if info.is_file or not recursive]
-                    yield pa.record_batch(
-                        [
-                            [info.path for info in found],
-                            [info.is_file for info in found],
-                            [info.mtime_ns or 0 for info in found],
-                            [info.size or 0 for info in found],
-                        ],
-                        schema=batch.schema,
-                    )
+                    yield as_entries(found, batch.schema)
 
         return list_entries
 
