@@ -111,3 +111,18 @@ def test_the_files_of_a_flat_folder_are_looked_up_after_being_spread(spark, tmp_
         (str(file), file.stat().st_mtime_ns, file.stat().st_size) for file in tmp_path.iterdir()
     )
     assert len(listed) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("origins", [1, 50])
+def test_compaction_sorts_few_rows_per_task_and_adds_no_files(spark, lake, monkeypatch, origins):
+    monkeypatch.setattr("tillhouse.sources.lake.MAX_PLAIN_ROWS", 100)
+    monkeypatch.setattr("tillhouse.sources.lake.MAX_SORTED_ROWS", 100)
+    for part in "ab":
+        sales = [sale(f"{part}{n}", origem=f"N{n % origins}") for n in range(200)]
+        lake.commit(append=[lake.write(SALES, frame(spark, SALES, sales).repartition(4))])
+    before = rows(lake.read(SALES))
+    maintenance.compact(lake)
+    sizes = rows(keyed.count_by(lake.read_with_files(SALES), ["data_file"], "size"), "size")
+    assert len(sizes) == 4 and max(sizes) <= (120,)
+    assert [part.bucketed for part in lake.parts(SALES)] == [origins == 1]
+    assert rows(lake.read(SALES)) == before

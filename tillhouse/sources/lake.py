@@ -29,6 +29,7 @@ from tillhouse.schemas import (
     FileStatus,
     Table,
 )
+from tillhouse.session import task_count
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.scratch import observed
@@ -36,6 +37,8 @@ from tillhouse.sources.store import BUCKET, Part, TableStore
 
 MAX_PLAIN_ROWS = 1_000_000
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Rows take many times their stored size while they are sorted, so tasks are cut by rows as well.
+MAX_SORTED_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -107,8 +110,7 @@ class Lake(TableStore):
         """The buckets that the batch's rows fall into; None while the table has no buckets."""
         if not any(part.bucketed for part in self.parts(table)):
             return None
-        touched = batch.selectExpr(LAYOUTS[table].bucket).distinct()
-        return [bucket for (bucket,) in touched.collect()]
+        return [bucket for (bucket,) in _buckets(table, batch).collect()]
 
     def _ledger_rows(
         self, settled: Sequence[Part], current: Sequence[Part], buckets: Collection[int] | None
@@ -124,7 +126,7 @@ class Lake(TableStore):
 
     def write_laid_out(self, table: Table, rows: DataFrame, most_rows: int) -> Part:
         """Write at most `most_rows` rows in the table's layout, without publishing them yet."""
-        return self.write(table, _arranged(table, rows, most_rows), _in_buckets(table, most_rows))
+        return self.write(table, _laid_out(table, rows, most_rows), _in_buckets(table, most_rows))
 
     def write_ledger_update(self, rows: DataFrame, most_rows: int = 0) -> Part:
         """Write the new state of all rows of `unfinished_ledger`, as a part to append."""
@@ -137,7 +139,7 @@ class Lake(TableStore):
         """Rewrite a table's small parts as one, in files of about `file_bytes` at most.
 
         Returns the old parts and the new. The ledger's unsettled parts are merged with them, and
-        so is `adopted` data on request.
+        so is `adopted` data on request. Other data is put into buckets only if that adds no files.
         """
         merged, parts, marks = self.small_parts(table), self.parts(table), {}
         merged += [part for part in parts if adopted and part.adopted]
@@ -151,9 +153,16 @@ class Lake(TableStore):
         else:
             rows = self.read(table, merged)
         size = sum(Folder(self.spark, self.path(part)).size() for part in merged)
-        count = rows.count() if LAYOUTS[table].bucket else 0
-        arranged = _arranged(table, rows, count, max(math.ceil(size / file_bytes), 1))
-        part = self.write(table, arranged, _in_buckets(table, count))
+        count, files = rows.count(), len(self._files_of(table, merged))
+        copying = any(part.adopted for part in merged)
+        most_files = math.inf if copying else files
+        sorts = min(math.ceil(count / MAX_SORTED_ROWS), most_files)
+        ranges = max(math.ceil(size / file_bytes), sorts, 1)
+        # Every range but the first may cut a bucket into two files.
+        bucketed = _in_buckets(table, count) and (
+            copying or _buckets(table, rows).count() + ranges - 1 <= files
+        )
+        part = self.write(table, _arranged(table, rows, bucketed, ranges), bucketed)
         return merged, [replace(part, marks=marks)]
 
     def write_numbered(self, table: Table, rows: DataFrame, most_rows: int = 0) -> Part:
@@ -164,7 +173,7 @@ class Lake(TableStore):
         """
         row_id, (first, last) = _ROW_IDS[table.name], self._free_ids(table)
         new_id = F.monotonically_increasing_id() + first
-        numbered = _arranged(table, rows, most_rows).withColumn(row_id, new_id)
+        numbered = _laid_out(table, rows, most_rows).withColumn(row_id, new_id)
         numbered, written = observed(numbered, highest=F.max(row_id))
         part = self.write(table, numbered, _in_buckets(table, most_rows))
         highest = written.get["highest"] or first - 1
@@ -194,15 +203,24 @@ def _in_buckets(table: Table, rows: int) -> bool:
     return LAYOUTS[table].bucket is not None and rows > MAX_PLAIN_ROWS
 
 
-def _arranged(table: Table, rows: DataFrame, count: int, files: int | None = None) -> DataFrame:
-    """The rows in the order of the table's layout. Only a large or a merged part is shuffled."""
-    order, bucketed = LAYOUTS[table].order, _in_buckets(table, count)
+def _buckets(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(LAYOUTS[table].bucket).distinct()
+
+
+def _laid_out(table: Table, rows: DataFrame, count: int) -> DataFrame:
+    """The rows of a new part in the order of the table's layout. Only a large part is shuffled."""
+    if not _in_buckets(table, count):
+        return _arranged(table, rows, False)
+    return _arranged(table, rows, True, task_count(rows.sparkSession, count, 1, MAX_SORTED_ROWS))
+
+
+def _arranged(table: Table, rows: DataFrame, bucketed: bool, ranges: int = 0) -> DataFrame:
+    """The rows in the order of the table's layout, after cutting them into `ranges`, if any."""
+    order = LAYOUTS[table].order
     if bucketed:
         rows, order = rows.withColumn(BUCKET, F.expr(LAYOUTS[table].bucket)), [BUCKET, *order]
-    if files:
-        rows = rows.repartitionByRange(files, *order)
-    elif bucketed:
-        rows = rows.repartitionByRange(*order)
+    if ranges:
+        rows = rows.repartitionByRange(ranges, *order)
     return rows.sortWithinPartitions(*order)
 
 

@@ -142,7 +142,12 @@ class TableStore:
     def data_files(self, table: Table, buckets: Collection[int] | None = None) -> list[str]:
         """The files that hold the table's own parts, or some of their buckets."""
         own = [part for part in self.parts(table) if not part.adopted]
-        uris = self._scan(table, own, buckets).inputFiles()
+        return self._files_of(table, own, buckets)
+
+    def _files_of(
+        self, table: Table, parts: Sequence[Part], buckets: Collection[int] | None = None
+    ) -> list[str]:
+        uris = self._scan(table, parts, buckets).inputFiles()
         files = {re.sub(_BEFORE_PART, "", uri) for uri in uris}
         return sorted(files.difference(self.marks.get(_retired_mark(table), ())))
 
